@@ -68,7 +68,10 @@ def busiest_clients(staged_transactions: DataFrame, min_share: float = 0.001) ->
     sketches = ids.groupBy("group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(client_id, {tracked})").alias("sketch")
     )
-    merged = sketches.agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Spark fails to combine zero sketches. With a grouping key, a task without input does not try to.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
     return (
         merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")))
         .where(F.col("count") >= reported_share * F.col("rows"))

@@ -101,6 +101,11 @@ class Release:
         """The table, or ``default`` if there is none of that name yet."""
         return self.read(name) if name in self else default
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def version_of(self, name: str) -> str:
         """A token that changes whenever the table is written."""
         return _digest(repr(self._entry(name)["paths"]))
