@@ -67,10 +67,13 @@ def behaviour_clusters(star: Star, groups: int = 5, starts: int = 4, seed: int =
     count = F.count("*")
     habits = feature_vector([F.log1p(count), F.log1p(F.sum(F.abs("montant")) / count), *channel_shares()])
     clients = materialise(star.facts.groupBy("client_id").agg(count.alias("nb_transactions"), habits.alias("habits")))
-    if clients.isEmpty():
+    variety = clients.select("habits").distinct().limit(100).count()
+    if variety < 2:
         return clients.select("client_id", "nb_transactions", F.lit(1).alias("groupe"))
 
     scaled = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(clients).transform(clients)
-    runs = (partial(KMeans(k=groups, seed=seed + start, maxIter=30, tol=0.01).fit, scaled) for start in range(starts))
+    # MLlib fails if it finds fewer starting points than groups, so it looks longer among few distinct clients.
+    learner = KMeans(k=min(groups, variety), initSteps=2 if variety == 100 else 10, maxIter=30, tol=0.01)
+    runs = (partial(learner.fit, scaled, {learner.seed: seed + start}) for start in range(starts))
     best = min(concurrently(clients.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select("client_id", "nb_transactions", (F.col("prediction") + 1).alias("groupe"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerstar.functions.measures import or_zero
+from tellerstar.functions.standardise import empty_to_null
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise
 from tellerstar.schema import Table
@@ -43,22 +44,31 @@ class CsvExport:
     @classmethod
     def from_files(cls, spark: SparkSession, path: str) -> CsvExport:
         """A CSV file or a folder of them, one record per line. A large file is read by many tasks."""
-        # The files are scanned twice and must be split alike, even if executors come or go in between.
-        if spark.conf.get(_MIN_SPLITS, None) is None:
-            spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
         return cls.from_splits(locate_lines(spark.read.options(**TEXT_OPTIONS).text(path)), path)
 
     @classmethod
     def from_multiline_files(cls, spark: SparkSession, path: str, max_columns: int = 64) -> CsvExport:
         """Files whose quoted values may hold line breaks. Each is read by one task; ``line_no`` counts records."""
+        # Spark keeps the line breaks within values as they are only if it is told the line end, which may differ by file.
+        text = _with_split(spark.read.options(**TEXT_OPTIONS).text(path), F.col("value"))
+        openings = text.where(F.col("split_start") == 0).withColumn("ordinal", F.monotonically_increasing_id())
+        endings = openings.groupBy("path").agg(F.min_by(F.col("line").endswith("\r"), "ordinal").alias("crlf"))
+        uses_crlf = F.col("path").isin([file.path for file in endings.where("crlf").collect()])
+
         fields = [f"_{i}" for i in range(max_columns)]
         reader = spark.read.schema(_text_schema(fields)).options(**DIALECT, multiLine=True, recursiveFileLookup=True)
-        record = F.rtrim(F.to_csv(F.struct(*fields), DIALECT), F.lit(","))
-        return cls.from_splits(_with_split(reader.csv(path), F.concat(record, F.lit(","))), path)
+        record = F.coalesce(empty_to_null(F.rtrim(F.to_csv(F.struct(*fields), DIALECT), F.lit(","))), F.lit(","))
+        crlf, lf = (_with_split(reader.csv(path, lineSep=end), record) for end in ("\r\n", "\n"))
+        return cls.from_splits(crlf.where(uses_crlf).union(lf.where(~uses_crlf)), path)
 
     @classmethod
     def from_splits(cls, located: DataFrame, root: str) -> CsvExport:
         """Number the output of :func:`locate_lines` from the line count of each split, without moving a line."""
+        spark = located.sparkSession
+        # The files are scanned twice and must be split alike, even if executors come or go in between.
+        if spark.conf.get(_MIN_SPLITS, None) is None:
+            spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+
         counted = located.withColumn("ordinal", F.monotonically_increasing_id())
         opening_line = F.min_by(F.when(F.col("split_start") == 0, F.col("line")), "ordinal")
         earlier_splits = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +76,7 @@ class CsvExport:
             counted.groupBy("path", "split_start")
             .agg(F.min("ordinal").alias("first"), F.count("*").alias("lines"), opening_line.alias("header"))
             .withColumn("shift", or_zero(F.sum("lines").over(earlier_splits)) + 1 - F.col("first"))
-            .withColumn("file_name", _relative_name(F.col("path"), Folder(located.sparkSession.sparkContext, root)))
+            .withColumn("file_name", _relative_name(F.col("path"), Folder(spark.sparkContext, root)))
         )
         as_counted = (F.col("ordinal") - F.col("first")).between(0, F.col("lines") - 1)
         line_no = F.when(as_counted, F.col("ordinal") + F.col("shift")).otherwise(
