@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerstar.analytics.reports import totals_by
 from tellerstar.functions.measures import amount_total
 from tellerstar.operators.graphs import page_rank
 from tellerstar.operators.ordered import over_groups, previous
 from tellerstar.operators.sizing import materialise, reusable
+from tellerstar.operators.totals import totals_by
 from tellerstar.schema import AMOUNT_TOTAL
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 
 def top_clients_per_branch(star: Star, count: int = 10) -> DataFrame:
@@ -54,17 +54,39 @@ def branch_rolling_activity(star: Star, days: int = 30) -> DataFrame:
     """Per branch and active day, the transactions, amount and exact distinct clients of the last ``days`` days.
 
     Instead of copying each visit into every window it falls in, a visit enters the running figures on its
-    day and leaves them ``days`` later. A client is counted in and out only across a gap that long.
+    day and leaves them ``days`` later.
     """
-    day = F.col("date_complete")
     visits = totals_by(star.dated_facts, "agence_id", "client_id", "date_complete")
+    daily = (
+        _entries_and_exits(visits, days)
+        .groupBy("agence_id", "date_complete")
+        .agg(
+            F.sum(F.greatest("transactions", F.lit(0))).alias("nb_transactions"),
+            F.sum("transactions").alias("transactions"),
+            amount_total("amount").alias("amount"),
+            F.sum("clients").alias("clients"),
+        )
+    )
+    so_far = Window.partitionBy("agence_id").orderBy("date_complete")
+    return daily.select(
+        "agence_id",
+        "date_complete",
+        "nb_transactions",
+        F.sum("transactions").over(so_far).alias(f"nb_transactions_{days}j"),
+        F.sum("amount").over(so_far).cast(AMOUNT_TOTAL).alias(f"montant_{days}j"),
+        F.sum("clients").over(so_far).alias(f"nb_clients_{days}j"),
+    ).where(F.col("nb_transactions") > 0)
+
+
+def _entries_and_exits(visits: DataFrame, days: int) -> DataFrame:
+    """Two signed rows per visit. The client is counted in or out only across a gap of ``days`` to the nearest visit."""
+    day = F.col("date_complete")
     same_client = Window.partitionBy("agence_id", "client_id").orderBy(day)
 
-    def event(on: Column, sign: int, neighbour: Column) -> Column:
-        stays_counted = F.abs(F.datediff(day, neighbour)) < days
+    def event(on: Column, sign: int, nearest_visit: Column) -> Column:
+        stays_counted = F.abs(F.datediff(day, nearest_visit)) < days
         return F.struct(
             on.alias("date_complete"),
-            (F.col("nb_transactions") * max(sign, 0)).alias("today"),
             (F.col("nb_transactions") * sign).alias("transactions"),
             (F.col("montant_total") * sign).alias("amount"),
             F.when(stays_counted, 0).otherwise(sign).alias("clients"),
@@ -72,21 +94,7 @@ def branch_rolling_activity(star: Star, days: int = 30) -> DataFrame:
 
     enters = event(day, 1, F.lag(day).over(same_client))
     leaves = event(F.date_add(day, days), -1, F.lead(day).over(same_client))
-    daily = (
-        visits.select("agence_id", F.array(enters, leaves).alias("events"))
-        .select("agence_id", F.inline("events"))
-        .groupBy("agence_id", "date_complete")
-        .agg(*(F.sum(name).alias(name) for name in ("today", "transactions", "clients")), amount_total("amount").alias("amount"))
-    )
-    so_far = Window.partitionBy("agence_id").orderBy(day)
-    return daily.select(
-        "agence_id",
-        "date_complete",
-        F.col("today").alias("nb_transactions"),
-        F.sum("transactions").over(so_far).alias(f"nb_transactions_{days}j"),
-        F.sum("amount").over(so_far).cast(AMOUNT_TOTAL).alias(f"montant_{days}j"),
-        F.sum("clients").over(so_far).alias(f"nb_clients_{days}j"),
-    ).where(F.col("nb_transactions") > 0)
+    return visits.select("agence_id", F.array(enters, leaves).alias("events")).select("agence_id", F.inline("events"))
 
 
 def branch_client_overlap(star: Star) -> DataFrame:
@@ -121,7 +129,9 @@ def branch_client_overlap(star: Star) -> DataFrame:
 def branch_moves(star: Star) -> DataFrame:
     """``(source, target, weight)``: how often a client's next fact is at another branch."""
     visits = star.with_branch(star.dated_facts).select("client_id", "date_complete", "transaction_id", "agence_id")
-    steps = over_groups(visits, ["client_id"], ["date_complete", "transaction_id"], source=previous(F.col("agence_id")))
+    steps = over_groups(
+        visits, by=["client_id"], order=["date_complete", "transaction_id"], source=previous(F.col("agence_id"))
+    )
     moves = steps.where(F.col("source") != F.col("agence_id"))
     return moves.groupBy("source", F.col("agence_id").alias("target")).agg(F.count("*").alias("weight"))
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerstar.analytics.reports import totals_by
 from tellerstar.functions.measures import amount_total, has_failed, percentage, quotient
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.ordered import group_sum, over_groups, position, previous, running_sum
 from tellerstar.operators.sizing import reusable
-from tellerstar.sources.tables import Star
+from tellerstar.operators.totals import summed_measures, totals_by
+from tellerstar.star import Star
 
 
 def client_summary(star: Star) -> DataFrame:
@@ -51,9 +51,11 @@ def client_value_ranking(star: Star) -> DataFrame:
 
     Distinct totals are ranked rather than clients, so clients with equal totals get equal figures.
     """
-    clients = reusable(totals_by(star.facts, "client_id").select("client_id", "montant_total"))
+    clients = reusable(star.totals("client_id").select("client_id", "montant_total"))
     tied, money = F.col("tied"), F.col("money")
-    levels = clients.groupBy("montant_total").agg(F.count("*").alias("tied"), amount_total("montant_total").alias("money"))
+    levels = clients.groupBy("montant_total").agg(
+        F.count("*").alias("tied"), amount_total("montant_total").alias("money")
+    )
     ranked = over_groups(
         reusable(levels).withColumn("descending", -F.col("montant_total")),
         by=[],
@@ -75,18 +77,18 @@ def client_value_ranking(star: Star) -> DataFrame:
 
 def cohort_retention(star: Star) -> DataFrame:
     """Per month of first activity, how many of its clients are active in each later month."""
-    active_months = star.dated_facts.groupBy("client_id").agg(F.collect_set(F.trunc("date_complete", "month")).alias("months"))
     active = (
-        active_months.select(F.array_min("months").alias("cohorte"), F.explode("months").alias("month"))
+        star.dated_facts.groupBy("client_id")
+        .agg(F.collect_set(F.trunc("date_complete", "month")).alias("months"))
+        .select(F.array_min("months").alias("cohorte"), F.explode("months").alias("month"))
         .groupBy("cohorte", "month")
         .agg(F.count("*").alias("nb_clients"))
     )
     # Every client is active in its first month, so that month's count is the largest and is the cohort's size.
     size = F.max("nb_clients").over(Window.partitionBy("cohorte"))
     elapsed = 12 * (F.year("month") - F.year("cohorte")) + F.month("month") - F.month("cohorte")
-    return active.select("cohorte", elapsed.alias("mois_ecoules"), "nb_clients", size.alias("taille_cohorte")).withColumn(
-        "retention_pct", percentage(F.col("nb_clients"), F.col("taille_cohorte"))
-    )
+    cohorts = active.select("cohorte", elapsed.alias("mois_ecoules"), "nb_clients", size.alias("taille_cohorte"))
+    return cohorts.withColumn("retention_pct", percentage(F.col("nb_clients"), F.col("taille_cohorte")))
 
 
 def activity_cube(star: Star) -> DataFrame:
@@ -95,17 +97,13 @@ def activity_cube(star: Star) -> DataFrame:
     A client has one segment, so distinct counts do add up over segments. Only region and channel need
     the costly cube, which halves its rows.
     """
+    axes = ["region", "segment", "canal"]
     per_client = totals_by(star.with_branch(star.facts, "region"), "client_id", "region", "canal")
-    volume = [F.sum("nb_transactions").alias("nb_transactions"), amount_total("montant_total").alias("montant_total")]
-    per_segment = (
+    return (
         per_client.join(star.clients, "client_id")
-        .groupingSets(
-            [["segment", "region", "canal"], ["segment", "region"], ["segment", "canal"], ["segment"]],
-            "region",
-            "segment",
-            "canal",
-        )
-        .agg(*volume, F.count_distinct("client_id").alias("nb_clients_uniques"))
+        .groupingSets([axes, ["region", "segment"], ["segment", "canal"], ["segment"]], *axes)
+        .agg(*summed_measures(), F.count_distinct("client_id").alias("nb_clients_uniques"))
+        .groupingSets([axes, ["region", "canal"]], *axes)
+        .agg(*summed_measures(), F.sum("nb_clients_uniques").alias("nb_clients_uniques"))
+        .drop("frais_total")
     )
-    with_all_segments = per_segment.groupingSets([["region", "segment", "canal"], ["region", "canal"]], "region", "segment", "canal")
-    return with_all_segments.agg(*volume, F.sum("nb_clients_uniques").alias("nb_clients_uniques"))

@@ -141,7 +141,9 @@ QUALIFY rang <= 10
 
 BRANCH_MONTHLY_GROWTH = f"""
 WITH facts AS (SELECT *, date_trunc('month', date_complete)::DATE AS debut_mois FROM {_DATED}),
-months AS (SELECT unnest(generate_series(min(debut_mois), max(debut_mois), INTERVAL 1 MONTH))::DATE AS debut_mois FROM facts),
+months AS (
+    SELECT unnest(generate_series(min(debut_mois), max(debut_mois), INTERVAL 1 MONTH))::DATE AS debut_mois FROM facts
+),
 totals AS (
     SELECT agence_id, debut_mois, count(transaction_id) AS nb_transactions, {_TOTAL}
     FROM (SELECT agence_id, unnest((SELECT list(debut_mois) FROM months)) AS debut_mois FROM star_agence)
@@ -150,7 +152,8 @@ totals AS (
 )
 SELECT *, (montant_total - lag(montant_total, 1) OVER history)::DECIMAL(22, 2) AS ecart_mois,
        (montant_total - lag(montant_total, 12) OVER history)::DECIMAL(22, 2) AS ecart_annee,
-       (sum(montant_total) OVER (PARTITION BY agence_id, year(debut_mois) ORDER BY debut_mois))::DECIMAL(22, 2) AS cumul_annee
+       (sum(montant_total) OVER (PARTITION BY agence_id, year(debut_mois) ORDER BY debut_mois))::DECIMAL(22, 2)
+           AS cumul_annee
 FROM totals
 WINDOW history AS (PARTITION BY agence_id ORDER BY debut_mois)
 """
@@ -158,7 +161,8 @@ WINDOW history AS (PARTITION BY agence_id ORDER BY debut_mois)
 BRANCH_ROLLING_ACTIVITY = f"""
 WITH facts AS (FROM {_DATED})
 SELECT day.agence_id, day.date_complete, {rows_where("f.date_complete = day.date_complete")} AS nb_transactions,
-       count(*) AS nb_transactions_30j, {total_of("montant")} AS montant_30j, count(DISTINCT client_id) AS nb_clients_30j
+       count(*) AS nb_transactions_30j, {total_of("montant")} AS montant_30j,
+       count(DISTINCT client_id) AS nb_clients_30j
 FROM (SELECT DISTINCT agence_id, date_complete FROM facts) day
 JOIN facts f ON f.agence_id = day.agence_id AND day.date_complete - f.date_complete BETWEEN 0 AND 29
 GROUP BY day.agence_id, day.date_complete
@@ -210,8 +214,10 @@ WHERE nb_transactions >= 10 AND montant_median > 0 AND montant > 10 * montant_me
 CHANNEL_FAILURE_SPIKES = f"""
 WITH daily AS (SELECT canal, date_complete, count(*) AS total, {_FAILURES} AS nb_echecs FROM {_DATED} GROUP BY ALL),
 compared AS (
-    SELECT day.*, coalesce(sum(past.total), 0)::BIGINT AS total_28j, coalesce(sum(past.nb_echecs), 0)::BIGINT AS nb_echecs_28j
-    FROM daily day LEFT JOIN daily past ON past.canal = day.canal AND day.date_complete - past.date_complete BETWEEN 1 AND 28
+    SELECT day.*, coalesce(sum(past.total), 0)::BIGINT AS total_28j,
+           coalesce(sum(past.nb_echecs), 0)::BIGINT AS nb_echecs_28j
+    FROM daily day
+    LEFT JOIN daily past ON past.canal = day.canal AND day.date_complete - past.date_complete BETWEEN 1 AND 28
     GROUP BY ALL
 )
 SELECT *, nb_echecs >= 3 AND total_28j > 0 AND nb_echecs * total_28j > 2 * nb_echecs_28j * total AS est_pic

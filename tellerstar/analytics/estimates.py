@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.sources.tables import Star
 from tellerstar.sources.warehouse import Release, Warehouse
+from tellerstar.star import Star
 
 CLIENT_SKETCHES = "active_client_sketches"
 

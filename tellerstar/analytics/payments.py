@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerstar.analytics.reports import failure_counts
@@ -13,11 +13,12 @@ from tellerstar.operators.ordered import following, group_sum, over_groups, posi
 from tellerstar.operators.sampling import exact_sample
 from tellerstar.operators.sizing import reusable
 from tellerstar.schema import AMOUNT_TOTAL, DONE, FAILED
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 
 def double_payments(star: Star) -> DataFrame:
     """Groups of payments that did not fail and agree in client, branch, day, amount, type and channel."""
+    ids = ["premiere_transaction_id", "derniere_transaction_id"]
     return (
         star.facts.where(~has_failed())
         .groupBy("client_id", "agence_id", "date_id", "montant", "type_transaction", "canal")
@@ -27,7 +28,7 @@ def double_payments(star: Star) -> DataFrame:
             F.count("*").alias("nb_transactions"),
         )
         .where(F.col("nb_transactions") > 1)
-        .select("premiere_transaction_id", "derniere_transaction_id", "client_id", "date_id", "montant", "nb_transactions")
+        .select(*ids, "client_id", "date_id", "montant", "nb_transactions")
         .withColumn("montant_en_trop", (F.col("montant") * (F.col("nb_transactions") - 1)).cast(AMOUNT_TOTAL))
     )
 
@@ -60,7 +61,9 @@ def amount_outliers(star: Star, factor: int = 10, min_history: int = 10) -> Data
     """Facts above ``factor`` times the exact lower median of their client and type, given enough history."""
     group = ["client_id", "type_transaction"]
     facts = star.facts.select("transaction_id", *group, "montant")
-    ranked = over_groups(facts, group, ["montant", "transaction_id"], place=position(), nb_transactions=group_sum(F.lit(1)))
+    ranked = over_groups(
+        facts, by=group, order=["montant", "transaction_id"], place=position(), nb_transactions=group_sum(F.lit(1))
+    )
     count = F.col("nb_transactions")
     is_median = F.col("place") == quotient(count + 1, 2)
     medians = ranked.where(is_median & (count >= min_history) & (F.col("montant") > 0)).select(
@@ -79,7 +82,10 @@ def channel_failure_spikes(star: Star, days: int = 28, min_failures: int = 3, fa
     before = Window.partitionBy("canal").orderBy(F.unix_date("date_complete")).rangeBetween(-days, -1)
     earlier_total, earlier_failures = f"total_{days}j", f"nb_echecs_{days}j"
     compared = daily.withColumns(
-        {earlier_total: or_zero(F.sum("total").over(before)), earlier_failures: or_zero(F.sum("nb_echecs").over(before))}
+        {
+            earlier_total: or_zero(F.sum("total").over(before)),
+            earlier_failures: or_zero(F.sum("nb_echecs").over(before)),
+        }
     )
     # The shares are compared cross-multiplied, in decimals because products of counts can exceed 64 bits.
     failures, total = F.col("nb_echecs").cast("decimal(18,0)"), F.col("total").cast("decimal(18,0)")
@@ -89,6 +95,10 @@ def channel_failure_spikes(star: Star, days: int = 28, min_failures: int = 3, fa
 
 def audit_sample(star: Star, percent: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable sample of exactly ``percent`` in a hundred facts of every channel and status, at least one each."""
+
+    def share_rounded_up(count: Column) -> Column:
+        return quotient(count * percent + 99, 100)
+
     facts = star.facts.select("transaction_id", "client_id", "canal", "statut", "montant")
-    sample = exact_sample(facts, "transaction_id", ["canal", "statut"], lambda count: quotient(count * percent + 99, 100), seed)
+    sample = exact_sample(facts, "transaction_id", ["canal", "statut"], share_rounded_up, seed)
     return sample.select(*facts.columns, F.col("stratum_size").alias("taille_strate"))

@@ -1,8 +1,8 @@
 """The ten standard reports.
 
-Facts are totalled per foreign key before they meet a dimension. Those totals combine within each task,
-so the joins see one row per client, branch or day, however unevenly the facts are spread. Facts without
-a row in a dimension that a report uses are left out of it.
+Facts are totalled per client before they meet the client dimension, so that join sees one row per client
+however unevenly the facts are spread. All statuses count. Facts without a row in a dimension that a
+report uses are left out of it.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerstar.functions.dates import age_in_years
-from tellerstar.functions.measures import amount_total, has_failed, mean_amount, percentage
-from tellerstar.schema import FEE_TOTAL
-from tellerstar.sources.tables import Star
+from tellerstar.functions.measures import has_failed, mean_amount, percentage
+from tellerstar.operators.frames import size_of
+from tellerstar.operators.sizing import is_small, materialise
+from tellerstar.operators.totals import roll_up, summed_measures
+from tellerstar.star import Star
 
 # Ages are taken on the first day after the default calendar unless another day is given.
 DEFAULT_AS_OF = date(2026, 1, 1)
@@ -30,65 +32,43 @@ MONTH = ["annee", "mois", "nom_mois"]
 FACT_DETAILS = ["montant", "type_transaction", "canal", "statut", "frais"]
 _VOLUME = ["nb_transactions", "montant_total"]
 
-
-def totals_by(facts: DataFrame, *keys: Column | str) -> DataFrame:
-    """The count, amount and fees of the facts per key."""
-    return facts.groupBy(*keys).agg(
-        F.count("*").alias("nb_transactions"),
-        F.sum("montant").alias("montant_total"),
-        F.sum("frais").alias("frais_total"),
-    )
-
-
-def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
-    """Add the output of :func:`totals_by` up to coarser keys, and take the mean amount."""
-    summed = totals.groupBy(*keys).agg(
-        F.sum("nb_transactions").alias("nb_transactions"),
-        amount_total("montant_total").alias("montant_total"),
-        F.sum("frais_total").cast(FEE_TOTAL).alias("frais_total"),
-    )
-    return summed.withColumn("montant_moyen", mean_amount("montant_total", "nb_transactions"))
-
-
-def client_name() -> Column:
-    """Surname, a space, first name."""
-    return F.concat("nom", F.lit(" "), "prenom").alias("client")
+# A sample is first looked for among this many times as many facts as it needs.
+_SAMPLE_MARGIN = 100
 
 
 def segment_totals(star: Star) -> DataFrame:
     """Transactions, amounts and fees per client segment, largest amount first."""
-    per_client = totals_by(star.facts, "client_id").join(star.clients, "client_id")
-    report = roll_up(per_client, "segment").select("segment", *_VOLUME, "montant_moyen", "frais_total")
-    return report.orderBy(F.desc("montant_total"))
+    per_client = star.totals("client_id").join(star.clients, "client_id")
+    return (
+        roll_up(per_client, "segment")
+        .select("segment", *_VOLUME, _mean(), "frais_total")
+        .orderBy(F.desc("montant_total"))
+    )
 
 
 def branch_performance(star: Star) -> DataFrame:
     """Volume, amount and distinct clients per region and branch name; regions in alphabetical order."""
     return (
-        star.with_branch(star.facts, "region", "nom_agence")
+        star.with_branch(star.partial_totals("agence_id", "client_id"), "region", "nom_agence")
         .groupBy("region", "nom_agence")
-        .agg(
-            F.count("*").alias("nb_transactions"),
-            F.sum("montant").alias("montant_total"),
-            mean_amount(F.sum("montant"), F.count("*")).alias("montant_moyen"),
-            F.count_distinct("client_id").alias("nb_clients_uniques"),
-        )
+        .agg(*summed_measures(), F.count_distinct("client_id").alias("nb_clients_uniques"))
+        .select("region", "nom_agence", *_VOLUME, _mean(), "nb_clients_uniques")
         .orderBy(F.collate("region", "UNICODE"), "region", F.desc("montant_total"))
     )
 
 
 def monthly_trend(star: Star) -> DataFrame:
     """Volume and amounts per month, in date order."""
-    per_day = totals_by(star.facts, "date_id").join(star.calendar, "date_id")
-    return roll_up(per_day, *MONTH).select(*MONTH, *_VOLUME, "montant_moyen").orderBy("annee", "mois")
+    per_day = star.totals("date_id").join(star.calendar, "date_id")
+    return roll_up(per_day, *MONTH).select(*MONTH, *_VOLUME, _mean()).orderBy("annee", "mois")
 
 
 def type_channel_share(star: Star) -> DataFrame:
     """Volume and amount per type and channel, with each pair's share of the count, highest first."""
-    all_facts = star.facts.agg(F.count("*")).scalar()
+    share = percentage(F.col("nb_transactions"), size_of(star.facts))
     return (
-        totals_by(star.facts, "type_transaction", "canal")
-        .select("type_transaction", "canal", *_VOLUME, percentage(F.col("nb_transactions"), all_facts).alias("pourcentage"))
+        star.totals("type_transaction", "canal")
+        .select("type_transaction", "canal", *_VOLUME, share.alias("pourcentage"))
         .orderBy(F.desc("nb_transactions"))
     )
 
@@ -96,9 +76,9 @@ def type_channel_share(star: Star) -> DataFrame:
 def top_clients(star: Star, count: int = 10) -> DataFrame:
     """The clients with the largest total amount. Ties go to the smaller id."""
     return (
-        totals_by(star.facts, "client_id")
+        star.totals("client_id")
         .join(star.clients, "client_id")
-        .select("client_id", client_name(), "segment", "ville", *_VOLUME, "frais_total")
+        .select("client_id", _client_name(), "segment", "ville", *_VOLUME, "frais_total")
         .orderBy(F.desc("montant_total"), "client_id")
         .limit(count)
     )
@@ -106,31 +86,21 @@ def top_clients(star: Star, count: int = 10) -> DataFrame:
 
 def weekday_weekend(star: Star) -> DataFrame:
     """Activity on weekdays (``Semaine``), then at weekends."""
-    per_day = totals_by(star.facts, "date_id").join(star.calendar, "date_id")
+    per_day = star.totals("date_id").join(star.calendar, "date_id")
     period = F.when(F.col("est_weekend"), "Weekend").otherwise("Semaine").alias("periode")
-    return roll_up(per_day, period).select("periode", *_VOLUME, "montant_moyen").orderBy("periode")
+    return roll_up(per_day, period).select("periode", *_VOLUME, _mean()).orderBy("periode")
 
 
 def quarterly_region(star: Star) -> DataFrame:
     """Volume and amount per quarter and region; within a quarter, largest amount first."""
-    per_branch = totals_by(star.with_calendar(star.facts, "annee", "trimestre"), "annee", "trimestre", "agence_id")
+    dated = star.with_calendar(star.partial_totals("date_id", "agence_id"), "annee", "trimestre")
     return (
-        roll_up(per_branch.join(star.branches, "agence_id"), "annee", "trimestre", "region")
+        roll_up(star.with_branch(dated, "region"), "annee", "trimestre", "region")
         .select("annee", "trimestre", "region", *_VOLUME)
         .orderBy("annee", "trimestre", F.desc("montant_total"))
     )
 
 
-def failure_counts(transactions: DataFrame, *keys: Column | str) -> DataFrame:
-    """All transactions and the failed ones per key."""
-    return transactions.groupBy(*keys).agg(F.count("*").alias("total"), F.count_if(has_failed()).alias("nb_echecs"))
-
-
-def failure_rates(transactions: DataFrame, *keys: Column | str) -> DataFrame:
-    """:func:`failure_counts` with the failed share as a percentage."""
-    return failure_counts(transactions, *keys).withColumn("taux_echec_pct", percentage(F.col("nb_echecs"), F.col("total")))
-
-
 def channel_failure_rate(star: Star) -> DataFrame:
     """The share of failed transactions per channel, highest first."""
     return failure_rates(star.facts, "canal").orderBy(F.desc("taux_echec_pct"))
@@ -142,10 +112,10 @@ def age_bands(
     """Volume and amounts by the clients' age on one day. Clients without a birth date are left out."""
     age = age_in_years(F.col("date_naissance"), as_of)
     band = F.coalesce(*(F.when(age < limit, label) for label, limit in bands.items()), F.lit(oldest))
-    aged = star.clients.dropna(subset="date_naissance").select("client_id", band.alias("tranche_age"))
+    banded = star.clients.dropna(subset="date_naissance").select("client_id", band.alias("tranche_age"))
     return (
-        roll_up(totals_by(star.facts, "client_id").join(aged, "client_id"), "tranche_age")
-        .select("tranche_age", "nb_transactions", "montant_moyen", "montant_total")
+        roll_up(star.totals("client_id").join(banded, "client_id"), "tranche_age")
+        .select("tranche_age", "nb_transactions", _mean(), "montant_total")
         .orderBy("tranche_age")
     )
 
@@ -156,7 +126,7 @@ def branch_ranking(star: Star) -> DataFrame:
     def rank(measure: str) -> Column:
         return F.rank().over(Window.orderBy(F.desc(measure))).cast("long")
 
-    per_branch = totals_by(star.facts, "agence_id").join(star.branches, "agence_id")
+    per_branch = star.totals("agence_id").join(star.branches, "agence_id")
     return (
         roll_up(per_branch, "nom_agence", "region")
         .select("nom_agence", "region", "montant_total", "nb_transactions")
@@ -181,14 +151,45 @@ def standard_reports(as_of: date = DEFAULT_AS_OF) -> dict[str, Callable[[Star],
     }
 
 
+def failure_counts(transactions: DataFrame, *keys: Column | str) -> DataFrame:
+    """All transactions and the failed ones per key."""
+    return transactions.groupBy(*keys).agg(F.count("*").alias("total"), F.count_if(has_failed()).alias("nb_echecs"))
+
+
+def failure_rates(transactions: DataFrame, *keys: Column | str) -> DataFrame:
+    """:func:`failure_counts` with the failed share as a percentage."""
+    rate = percentage(F.col("nb_echecs"), F.col("total"))
+    return failure_counts(transactions, *keys).withColumn("taux_echec_pct", rate)
+
+
 def describe_facts(star: Star) -> DataFrame:
     """The facts that have all three dimension rows, with the attributes of their client, branch and day."""
-    with_client = star.with_client(star.facts, client_name(), "segment")
+    with_client = star.with_client(star.facts, _client_name(), "segment")
     with_branch = star.with_branch(with_client, "nom_agence", "ville", "region")
     return star.with_calendar(with_branch, "date_complete", "trimestre", *MONTH)
 
 
 def star_sample(star: Star, count: int = 10) -> DataFrame:
-    """The facts with the smallest ids, described through their dimensions, to spot-check a load."""
-    described = ["client", "segment", "nom_agence", "region", "date_complete", "nom_mois", "trimestre"]
-    return describe_facts(star).select("transaction_id", *described, *FACT_DETAILS).orderBy("transaction_id").limit(count)
+    """The facts with the smallest ids among those that have all three dimension rows, to spot-check a load.
+
+    Of a large table only the first facts are joined. All are, if too few of those have their dimension rows.
+    """
+
+    def first_described(facts: DataFrame) -> DataFrame:
+        described = ["client", "segment", "nom_agence", "region", "date_complete", "nom_mois", "trimestre"]
+        rows = describe_facts(star.with_facts(facts)).select("transaction_id", *described, *FACT_DETAILS)
+        return rows.orderBy("transaction_id").limit(count)
+
+    if not is_small(star.facts):
+        sample = first_described(materialise(star.facts.orderBy("transaction_id").limit(_SAMPLE_MARGIN * count)))
+        if sample.count() == count:
+            return sample
+    return first_described(star.facts)
+
+
+def _mean() -> Column:
+    return mean_amount("montant_total", "nb_transactions").alias("montant_moyen")
+
+
+def _client_name() -> Column:
+    return F.concat("nom", F.lit(" "), "prenom").alias("client")

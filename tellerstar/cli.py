@@ -10,12 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerstar.catalog import named_queries
-from tellerstar.plans import deliveries, incremental, refresh, staging
+from tellerstar.functions.draws import DEFAULT_SEED
+from tellerstar.plans import defects, deliveries, incremental, refresh, restatement, staging
 from tellerstar.plans.star_load import Period
 from tellerstar.quality.integrity import IntegrityError
 from tellerstar.quality.reconciliation import quarantine_summary
 from tellerstar.schema import CRM_FEED, STAGING_TABLES, STAR_TABLES, TRANSACTION_FEED
 from tellerstar.session import build_session
+from tellerstar.sources.csv_files import open_export
 from tellerstar.sources.tables import open_staging, open_star, read_table
 from tellerstar.sources.warehouse import Warehouse
 from tellerstar.streaming import ingest, monitors, tracking
@@ -23,18 +25,20 @@ from tellerstar.streaming.job import StreamJob, read_feed
 
 logger = logging.getLogger("tellerstar")
 
+Command = Callable[[SparkSession, Namespace], None]
+
 EXPORTABLE = {table.name: table for table in (*STAGING_TABLES, *STAR_TABLES)}
-STREAMS = (
-    "stage-csv",
-    "clean",
-    "upsert-facts",
-    "segment-totals",
-    "failure-rate",
-    "quality",
-    "velocity",
-    "orphans",
-    "settlements",
-)
+
+# The streams that need only the transaction feed and the star.
+FEED_STREAMS = {
+    "clean": lambda feed, star: ingest.clean_transactions(feed, star.clients),
+    "upsert-facts": ingest.upsert_facts,
+    "segment-totals": lambda feed, star: monitors.segment_totals(feed, star.clients),
+    "failure-rate": lambda feed, star: monitors.channel_failure_rate(feed),
+    "quality": lambda feed, star: monitors.quality_monitor(feed, star.clients),
+    "velocity": lambda feed, star: monitors.velocity_alerts(feed),
+    "settlements": lambda feed, star: tracking.pending_settlement(feed),
+}
 
 ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the warehouse's root folder"},
@@ -46,17 +50,35 @@ ARGUMENTS = {
     "--first-day": {"type": date.fromisoformat, "default": Period.first_day, "help": "of the calendar (%(default)s)"},
     "--last-day": {"type": date.fromisoformat, "default": Period.last_day, "help": "of the calendar (%(default)s)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are taken (default: today)"},
-    "--crm": {"help": "the CRM feed's folder, for the orphans stream"},
+    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "decides which rows get a defect (%(default)s)"},
     "--every": {"help": "keep running with a batch this often, such as '1 minute' (default: catch up and stop)"},
+    "--keep": {"type": int, "required": True, "help": "how many of the latest releases must stay readable"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of printing its first rows"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print (%(default)s)"},
     "table": {"choices": EXPORTABLE},
-    "stream": {"choices": STREAMS},
+    "stream": {"choices": FEED_STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
     "statement": {"help": "Spark SQL over the published tables"},
 }
 
+_EXPORTS = ("--warehouse", "--clients", "--transactions", "--multiline")
+_TABLES = ("--warehouse", "--source")
+_PERIOD = ("--first-day", "--last-day")
+
+_commands: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    """Make a function a subcommand that takes these ``ARGUMENTS``. Its docstring is the help text."""
 
+    def register(run: Command) -> Command:
+        _commands[name] = run, arguments
+        return run
+
+    return register
+
+
+@command("refresh", *_EXPORTS, *_PERIOD, "--rows")
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild every table from the two CSV exports, or go on with a refresh that stopped."""
     target = Warehouse(spark, args.warehouse)
@@ -64,6 +86,15 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
     _print(args, refresh.table_counts(release), quarantine_summary(release))
 
 
+@command("check-exports", *_EXPORTS, "--rows")
+def run_check_exports(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine and list the CSV records that staging would refuse, without loading the others."""
+    paths = zip(STAGING_TABLES, (args.clients, args.transactions))
+    exports = {table: open_export(spark, path, args.multiline) for table, path in paths}
+    _print(args, staging.rejected_records(staging.check_exports(Warehouse(spark, args.warehouse), exports)))
+
+
+@command("stage", *_EXPORTS, "--rows")
 def run_stage(spark: SparkSession, args: Namespace) -> None:
     """Recreate the tables and load the two CSV exports into staging."""
     target = Warehouse(spark, args.warehouse)
@@ -71,27 +102,31 @@ def run_stage(spark: SparkSession, args: Namespace) -> None:
     _print(args, staging.load_report(release), staging.rejected_records(release), release.read(staging.PREVIEW))
 
 
+@command("clean", *_TABLES, "--rows")
 def run_clean(spark: SparkSession, args: Namespace) -> None:
     """Profile and clean the staging tables."""
     release = refresh.run_cleaning(Warehouse(spark, args.warehouse), *open_staging(spark, _source(args)))
     _print(args, release.read(refresh.STAGING_PROFILE), release.read(refresh.CLEANING_SUMMARY))
 
 
+@command("load", *_TABLES, *_PERIOD, "--rows")
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Clean the staging tables and replace the star, quarantining the rows that break a constraint."""
     release = refresh.reload_star(Warehouse(spark, args.warehouse), *open_staging(spark, _source(args)), _period(args))
     _print(args, refresh.table_counts(release), quarantine_summary(release))
 
 
+@command("load-strictly", *_TABLES, *_PERIOD, "--rows")
 def run_load_strictly(spark: SparkSession, args: Namespace) -> None:
     """Like load, but fail and keep the published star if any row breaks a constraint."""
     target = Warehouse(spark, args.warehouse)
-    verdict = refresh.reload_star_strictly(target, *open_staging(spark, _source(args)), _period(args))
-    _print(args, verdict)
-    if not verdict.first().publie:
+    outcome = refresh.reload_star_strictly(target, *open_staging(spark, _source(args)), _period(args))
+    _print(args, outcome)
+    if not outcome.first().publie:
         raise IntegrityError("some rows break a constraint")
 
 
+@command("apply-feeds", *_TABLES, "--clients", "--transactions", "--rows")
 def run_apply_feeds(spark: SparkSession, args: Namespace) -> None:
     """Merge the two Parquet feeds into the star."""
     target, star = Warehouse(spark, args.warehouse), open_star(spark, _source(args))
@@ -99,70 +134,101 @@ def run_apply_feeds(spark: SparkSession, args: Namespace) -> None:
     _print(args, release.read(incremental.MERGE_COUNTS))
 
 
+@command("reports", *_TABLES, "--as-of", "--rows")
 def run_reports(spark: SparkSession, args: Namespace) -> None:
     """Store the ten standard reports and print their control totals."""
     target, star = Warehouse(spark, args.warehouse), open_star(spark, _source(args))
     _print(args, deliveries.control_totals(deliveries.publish_reports(target, star, args.as_of or date.today())))
 
 
+@command("restate", *_TABLES, "--transactions", "--rows")
+def run_restate(spark: SparkSession, args: Namespace) -> None:
+    """Merge the Parquet transaction feed, correct the stored monthly report, and print the months that moved."""
+    target, star = Warehouse(spark, args.warehouse), open_star(spark, _source(args))
+    feed = spark.read.schema(TRANSACTION_FEED.schema).parquet(args.transactions)
+    release = restatement.restate_monthly_report(target, star, feed)
+    _print(args, release.read(restatement.MOVED_MONTHS).orderBy("annee", "mois"))
+
+
+@command("extract", *_TABLES)
 def run_extract(spark: SparkSession, args: Namespace) -> None:
     """Store the star as one wide table, by year and month, and print its folder."""
     release = deliveries.publish_flat_extract(Warehouse(spark, args.warehouse), open_star(spark, _source(args)))
     print(*release.paths(deliveries.FLAT_EXTRACT))
 
 
+@command("export", "table", *_TABLES)
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Export a table as CSV files and print their folder."""
     table = EXPORTABLE[args.table]
-    print(deliveries.export_csv(Warehouse(spark, args.warehouse), read_table(spark, _source(args), table), table))
+    release = deliveries.export_csv(Warehouse(spark, args.warehouse), {table: read_table(spark, _source(args), table)})
+    print(release.export_folder(table.name))
 
 
+@command("dirty-exports", *_TABLES, "--seed")
+def run_dirty_exports(spark: SparkSession, args: Namespace) -> None:
+    """Write a star out as two dirty CSV exports on which to rehearse a refresh, and print their folders."""
+    exports = defects.dirty_exports(open_star(spark, _source(args)), seed=args.seed)
+    release = deliveries.export_csv(Warehouse(spark, args.warehouse), exports)
+    for table in exports:
+        print(release.export_folder(table.name))
+
+
+@command("stream", "stream", *_TABLES, "--transactions", "--every")
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Start or resume a stream over the transaction feed, or over a landing folder for stage-csv."""
-    _stream_job(spark, args).start(Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    """Start or resume a stream over the Parquet transaction feed."""
+    feed = read_feed(spark, args.transactions, TRANSACTION_FEED)
+    _follow(spark, args, FEED_STREAMS[args.stream](feed, open_star(spark, _source(args))))
+
+
+@command("stream-orphans", *_TABLES, "--clients", "--transactions", "--every")
+def run_stream_orphans(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume holding the transactions of unknown clients until the CRM feed delivers them."""
+    feeds = read_feed(spark, args.transactions, TRANSACTION_FEED), read_feed(spark, args.clients, CRM_FEED)
+    _follow(spark, args, tracking.orphan_release(*feeds, open_star(spark, _source(args)).clients))
+
 
+@command("stream-files", "--warehouse", "--transactions", "--every")
+def run_stream_files(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume staging the transaction CSV files that land in a folder."""
+    _follow(spark, args, ingest.stage_csv(spark, args.transactions))
 
+
+@command("query", "name", "--data", "--output", "--rows")
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query. Nothing in the data changes."""
     _deliver(args, named_queries()[args.name](spark, args.data))
 
 
+@command("sql", "statement", "--warehouse", "--output", "--rows")
 def run_sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the latest release."""
     Warehouse(spark, args.warehouse).current().create_views()
     _deliver(args, spark.sql(args.statement))
 
 
-_EXPORTS = ("--warehouse", "--clients", "--transactions", "--multiline")
-_TABLES = ("--warehouse", "--source")
-_PERIOD = ("--first-day", "--last-day")
+@command("compact", "table", "--warehouse")
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Gather the small files that merges have left in a table."""
+    draft = Warehouse(spark, args.warehouse).draft()
+    draft.compact(args.table)
+    draft.publish()
 
-COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
-    "refresh": (run_refresh, (*_EXPORTS, *_PERIOD, "--rows")),
-    "stage": (run_stage, (*_EXPORTS, "--rows")),
-    "clean": (run_clean, (*_TABLES, "--rows")),
-    "load": (run_load, (*_TABLES, *_PERIOD, "--rows")),
-    "load-strictly": (run_load_strictly, (*_TABLES, *_PERIOD, "--rows")),
-    "apply-feeds": (run_apply_feeds, (*_TABLES, "--clients", "--transactions", "--rows")),
-    "reports": (run_reports, (*_TABLES, "--as-of", "--rows")),
-    "extract": (run_extract, _TABLES),
-    "export": (run_export, ("table", *_TABLES)),
-    "stream": (run_stream, ("stream", *_TABLES, "--transactions", "--crm", "--every")),
-    "query": (run_query, ("name", "--data", "--output", "--rows")),
-    "sql": (run_sql, ("statement", "--warehouse", "--output", "--rows")),
-}
+
+@command("expired", "--warehouse", "--keep")
+def run_expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that only older releases use. Nothing is deleted."""
+    for folder in Warehouse(spark, args.warehouse).expired_folders(args.keep):
+        print(folder)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a check refused to publish."""
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__}")
         return 0
-    if args.command == "stream" and args.stream == "orphans" and not args.crm:
-        parser.error("the orphans stream needs --crm")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -176,33 +242,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tellerstar", description="Build, check and query a bank's star schema on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the named queries.")
-    for name, (run, arguments) in COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    subparsers.add_parser("list", help="List the named queries.")
+    for name, (run, arguments) in _commands.items():
+        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
         for argument in arguments:
-            command.add_argument(argument, **ARGUMENTS[argument])
+            subparser.add_argument(argument, **ARGUMENTS[argument])
     return parser
 
 
-def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
-    if args.stream == "stage-csv":
-        return ingest.stage_csv(spark, args.transactions)
-    feed, star = read_feed(spark, args.transactions, TRANSACTION_FEED), open_star(spark, _source(args))
-    jobs = {
-        "clean": lambda: ingest.clean_transactions(feed, star.clients),
-        "upsert-facts": lambda: ingest.upsert_facts(feed, star),
-        "segment-totals": lambda: monitors.segment_totals(feed, star.clients),
-        "failure-rate": lambda: monitors.channel_failure_rate(feed),
-        "quality": lambda: monitors.quality_monitor(feed, star.clients),
-        "velocity": lambda: monitors.velocity_alerts(feed),
-        "orphans": lambda: tracking.orphan_release(feed, read_feed(spark, args.crm, CRM_FEED), star.clients),
-        "settlements": lambda: tracking.pending_settlement(feed),
-    }
-    return jobs[args.stream]()
-
-
 def _source(args: Namespace) -> str:
     return args.source or args.warehouse
 
@@ -211,6 +260,14 @@ def _period(args: Namespace) -> Period:
     return Period(args.first_day, args.last_day)
 
 
+def _follow(spark: SparkSession, args: Namespace, job: StreamJob) -> None:
+    target = Warehouse(spark, args.warehouse)
+    if args.every:
+        job.start(target, args.every).awaitTermination()
+    else:
+        logger.info("%s has caught up in release %d", job.name, job.catch_up(target).number)
+
+
 def _print(args: Namespace, *results: DataFrame) -> None:
     for result in results:
         result.show(args.rows, truncate=200)

@@ -30,8 +30,8 @@ def _capitalise(word: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters and digits: ``Jean-Pierre`` and ``D'Arc``, which ``initcap`` gets wrong."""
     runs = F.regexp_extract_all(text, F.lit(f"{_WORD}|{_GAP}"), 0)
-    several_words = F.array_join(F.transform(runs, lambda run: F.when(run.rlike(_GAP), run).otherwise(_capitalise(run))), "")
-    return F.when(text.rlike(_GAP), several_words).otherwise(_capitalise(text))
+    cased_runs = F.transform(runs, lambda run: F.when(run.rlike(_GAP), run).otherwise(_capitalise(run)))
+    return F.when(text.rlike(_GAP), F.array_join(cased_runs, "")).otherwise(_capitalise(text))
 
 
 def clean_name(text: Column) -> Column:

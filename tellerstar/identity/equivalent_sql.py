@@ -26,7 +26,8 @@ grouped AS (SELECT client_id, min(other) AS smallest, count(*) AS members FROM r
 
 CLIENT_NEAR_DUPLICATES = f"""
 WITH spelled AS (
-    SELECT client_id, date_naissance, lower({trimmed("nom")}) AS nom, lower({trimmed("prenom")}) AS prenom FROM star_client
+    SELECT client_id, date_naissance, lower({trimmed("nom")}) AS nom, lower({trimmed("prenom")}) AS prenom
+    FROM star_client
 )
 SELECT a.client_id AS client_id_a, b.client_id AS client_id_b,
        {_edits("a.nom", "b.nom")} + {_edits("a.prenom", "b.prenom")} AS distance

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.analytics.reports import totals_by
 from tellerstar.functions.measures import amount_total, or_zero
 from tellerstar.functions.standardise import phone_digits
 from tellerstar.identity.misspellings import near_duplicate_links
 from tellerstar.operators.graphs import connected_components, link_by_shared_key
 from tellerstar.operators.joins import lookup
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 
 def identity_clusters(star: Star) -> DataFrame:
     """Each client with the person that chains of near-duplicates make it part of, and that person's totals."""
     records = _with_group(star.clients, connected_components(near_duplicate_links(star.clients)), "personne_id")
     persons = (
-        records.join(totals_by(star.facts, "client_id"), "client_id", "left")
+        records.join(star.totals("client_id"), "client_id", "left")
         .groupBy("personne_id")
         .agg(
             F.count("*").alias("nb_fiches"),
@@ -31,9 +30,9 @@ def identity_clusters(star: Star) -> DataFrame:
 
 def contact_groups(clients: DataFrame) -> DataFrame:
     """Each client with the group that chains of shared emails and phone numbers put it in, and the group's size."""
-    contacts = F.posexplode(F.array(F.lower(F.trim("email")), phone_digits(F.col("telephone")))).alias("kind", "contact")
-    links = link_by_shared_key(clients.select("client_id", contacts).where(F.col("contact") != ""), "client_id")
-    components = connected_components(links)
+    email, phone = F.lower(F.trim("email")), phone_digits(F.col("telephone"))
+    contacts = clients.select("client_id", F.posexplode(F.array(email, phone)).alias("kind", "contact"))
+    components = connected_components(link_by_shared_key(contacts.where(F.col("contact") != ""), "client_id"))
     sizes = components.groupBy("component").agg(F.count("*").alias("nb_clients"))
     return _with_group(clients, lookup(components, sizes, "component"), "groupe_id").fillna({"nb_clients": 1})
 

@@ -66,7 +66,8 @@ class MatchModel:
     @property
     def weights(self) -> np.ndarray:
         """Per pattern, the evidence for a match, in bits."""
-        agreeing, differing = self.same_person / self.different_persons, (1 - self.same_person) / (1 - self.different_persons)
+        agreeing = self.same_person / self.different_persons
+        differing = (1 - self.same_person) / (1 - self.different_persons)
         return np.log2(np.where(_AGREES, agreeing, differing)).sum(axis=1)
 
     @property
@@ -75,11 +76,12 @@ class MatchModel:
         return 1 / (1 + (1 - self.match_share) / self.match_share * np.exp2(-self.weights))
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add agreements, ``poids`` and ``probabilite`` to pairs of comparable records in structs ``left`` and ``right``."""
+        """Add agreements, ``poids`` and ``probabilite`` to comparable records in the structs ``left`` and ``right``."""
         agreements = {f"meme_{name}": (F.col("left")[name] == F.col("right")[name]).eqNullSafe(True) for name in FIELDS}
         pattern = _as_bits(list(agreements.values()))
-        figures = {"poids": self.weights, "probabilite": self.probabilities}
-        return pairs.withColumns({**agreements, **{name: F.get(F.lit(table.tolist()), pattern) for name, table in figures.items()}})
+        weight = F.get(F.lit(self.weights.tolist()), pattern)
+        probability = F.get(F.lit(self.probabilities.tolist()), pattern)
+        return pairs.withColumns({**agreements, "poids": weight, "probabilite": probability})
 
 
 def comparable_records(staged_clients: DataFrame) -> DataFrame:
@@ -113,13 +115,16 @@ def match_probabilities(staged_clients: DataFrame, min_probability: float = 0.01
     model = MatchModel.fit(count_pairs(records))
     telling = [int(pattern) for pattern in np.flatnonzero(model.probabilities >= min_probability) if pattern]
     pairs = reusable(link_by_shared_key(_shared_values(records, telling), "record").distinct())
+    details = F.struct("client_id", *FIELDS)
     for end, side in (("a", "left"), ("b", "right")):
-        pairs = lookup(pairs, records.select(F.col("record").alias(end), F.struct("client_id", *FIELDS).alias(side)), end)
+        pairs = lookup(pairs, records.select(F.col("record").alias(end), details.alias(side)), end)
 
     ids = ("left.client_id", "right.client_id")
-    scored = model.score(pairs.withColumns({"client_id_a": F.least(*ids), "client_id_b": F.greatest(*ids)})).drop(*pairs.columns)
-    between_ids = scored.where(F.col("client_id_a") != F.col("client_id_b"))
-    return first_per_key(between_ids, ["client_id_a", "client_id_b"], [F.desc("poids"), *(f"meme_{name}" for name in FIELDS)])
+    identified = pairs.withColumns({"client_id_a": F.least(*ids), "client_id_b": F.greatest(*ids)})
+    scored = model.score(identified.where(F.col("client_id_a") != F.col("client_id_b"))).drop(*pairs.columns)
+    # An id may have several records. Two ids are judged by the two that agree best.
+    best_first = [F.desc("poids"), *(f"meme_{name}" for name in FIELDS)]
+    return first_per_key(scored, ["client_id_a", "client_id_b"], best_first)
 
 
 def _shared_values(records: DataFrame, patterns: Sequence[int]) -> DataFrame:

@@ -7,7 +7,7 @@ or for none. Two different names share a pattern exactly when they are one edit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.operators.graphs import link_by_shared_key
@@ -60,7 +60,8 @@ def _spelled(clients: DataFrame) -> DataFrame:
 
 def _spellings(spelled: DataFrame) -> DataFrame:
     """The distinct spellings, each identified by its smallest client id."""
-    return reusable(spelled.groupBy(*_SPELLING).agg(F.min("client_id").alias("spelling"), F.count("*").alias("clients")))
+    spellings = spelled.groupBy(_SPELLING).agg(F.min("client_id").alias("spelling"), F.count("*").alias("clients"))
+    return reusable(spellings)
 
 
 def _patterns(spellings: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def _patterns(spellings: DataFrame) -> DataFrame:
     name, as nearly all are, needs no patterns.
     """
 
-    def varying(name: str, intact: str):
+    def varying(name: str, intact: str) -> Column:
         block = F.struct("date_naissance", F.lit(name).alias("varying"), F.col(intact).alias("intact"))
         return F.struct(block.alias("block"), F.col(name).alias("text"))
 

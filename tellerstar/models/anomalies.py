@@ -1,4 +1,8 @@
-"""How unusual each transaction is for its client, to order a fraud team's work."""
+"""How unusual each transaction is for its client, to order a fraud team's work.
+
+A score is the surprise, in nats, of a fact given its client's other facts. The fact itself is left out, so
+that it cannot make itself look normal, and a short history is filled up with everyone's behaviour.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from tellerstar.models.learning import log_amount
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise, reusable
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 # Each habit, with the column that it is about.
 HABITS = {"canal": "canal", "agence": "agence_id", "jour": "jour_semaine"}
@@ -20,34 +24,40 @@ MIN_VARIANCE = 0.01
 
 
 def anomaly_scores(star: Star) -> DataFrame:
-    """Every dated fact with a score for its amount, channel, branch and weekday, their sum, and the largest.
+    """Every dated fact with a score for its amount, channel, branch and weekday, their sum, and the largest."""
+    compared = _with_population(star.with_calendar(star.facts, "date_complete", "jour_semaine"))
+    surprises = {"montant": _amount_surprise(), **{habit: _habit_surprise(column) for habit, column in HABITS.items()}}
+    scored = lookup(compared, reusable(_client_profiles(compared)), "client_id").select(
+        "transaction_id",
+        "client_id",
+        "date_complete",
+        "montant",
+        *(surprise.alias(f"score_{name}") for name, surprise in surprises.items()),
+    )
+    scores = {name: F.col(f"score_{name}") for name in surprises}
+    largest = F.greatest(*scores.values())
+    main_factor = F.coalesce(*(F.when(score == largest, name) for name, score in scores.items()))
+    return scored.withColumns({"score": sum(scores.values()), "facteur_principal": main_factor})
+
+
+def _history() -> Column:
+    """The weight of what a fact is compared with: its client's other facts and the prior."""
+    return F.col("facts") - 1 + PRIOR_WEIGHT
 
-    A score is the surprise, in nats, of the fact given its client's other facts. The fact itself is left out,
-    so that it cannot make itself look normal, and a short history is filled up with everyone's behaviour.
-    Amounts are judged on a log scale, relative to what is usual for their type.
-    """
-    facts = star.with_calendar(star.facts, "date_complete", "jour_semaine")
-    compared = _with_population(facts)
-    judged = lookup(compared, reusable(_client_profiles(compared)), "client_id")
 
-    history = F.col("facts") - 1 + PRIOR_WEIGHT
+def _amount_surprise() -> Column:
+    """Half the squared z-score of the log amount, taken relative to what is usual for its type."""
     excess = F.col("excess")
-    usual_excess = (F.col("excess_sum") - excess) / history
-    variance = (F.col("excess_squares") - excess**2 + PRIOR_WEIGHT * F.col("type_variance")) / history - usual_excess**2
+    mean = (F.col("excess_sum") - excess) / _history()
+    mean_square = (F.col("excess_squares") - excess**2 + PRIOR_WEIGHT * F.col("type_variance")) / _history()
+    variance = F.greatest(mean_square - mean**2, F.lit(MIN_VARIANCE))
+    return (excess - mean) ** 2 / (2 * variance)
 
-    def rarity(column: str) -> Column:
-        seen_before = F.element_at(f"{column}_counts", F.col(column)) - 1
-        return F.log(history / (seen_before + PRIOR_WEIGHT * F.col(f"{column}_share")))
 
-    scores = {
-        "montant": (excess - usual_excess) ** 2 / (2 * F.greatest(variance, F.lit(MIN_VARIANCE))),
-        **{habit: rarity(column) for habit, column in HABITS.items()},
-    }
-    parts = {name: F.col(f"score_{name}") for name in scores}
-    largest = F.coalesce(*(F.when(part == F.greatest(*parts.values()), name) for name, part in parts.items()))
-    return judged.select(
-        "transaction_id", "client_id", "date_complete", "montant", *(s.alias(f"score_{name}") for name, s in scores.items())
-    ).withColumns({"score": sum(parts.values()), "facteur_principal": largest})
+def _habit_surprise(column: str) -> Column:
+    """Minus the log of the share of the client's history that has the fact's value."""
+    other_facts = F.element_at(f"{column}_counts", F.col(column)) - 1
+    return F.log(_history() / (other_facts + PRIOR_WEIGHT * F.col(f"{column}_share")))
 
 
 def _with_population(facts: DataFrame) -> DataFrame:
@@ -59,7 +69,8 @@ def _with_population(facts: DataFrame) -> DataFrame:
     )
     all_facts = cells.agg(F.sum("facts")).first()[0]
     for column in HABITS.values():
-        facts = lookup(facts, cells.groupBy(column).agg((F.sum("facts") / all_facts).alias(f"{column}_share")), column)
+        shares = cells.groupBy(column).agg((F.sum("facts") / all_facts).alias(f"{column}_share"))
+        facts = lookup(facts, shares, column)
     mean = F.sum("sum") / F.sum("facts")
     types = cells.groupBy("type_transaction").agg(
         mean.alias("type_mean"), (F.sum("squares") / F.sum("facts") - mean**2).alias("type_variance")
@@ -71,11 +82,15 @@ def _client_profiles(compared: DataFrame) -> DataFrame:
     """One row per client. Its maps are bounded by the number of channels, branches and weekdays."""
     columns = list(HABITS.values())
     per_value = compared.groupingSets([["client_id", column] for column in columns], "client_id", *columns).agg(
-        F.count("*").alias("facts"), F.sum("excess").alias("excess_sum"), F.sum(F.col("excess") ** 2).alias("excess_squares")
+        F.count("*").alias("facts"),
+        F.sum("excess").alias("excess_sum"),
+        F.sum(F.col("excess") ** 2).alias("excess_squares"),
     )
-    counts = (
-        F.map_from_entries(F.collect_list(F.when(F.isnotnull(column), F.struct(column, "facts")))).alias(f"{column}_counts")
-        for column in columns
-    )
-    totals = ((F.sum(name) / len(columns)).alias(name) for name in ("facts", "excess_sum", "excess_squares"))
-    return per_value.groupBy("client_id").agg(*counts, *totals)
+
+    def facts_per_value(column: str) -> Column:
+        entries = F.collect_list(F.when(F.isnotnull(column), F.struct(column, "facts")))
+        return F.map_from_entries(entries).alias(f"{column}_counts")
+
+    # Every fact is in one row per habit.
+    totals = [(F.sum(name) / len(columns)).alias(name) for name in ("facts", "excess_sum", "excess_squares")]
+    return per_value.groupBy("client_id").agg(*map(facts_per_value, columns), *totals)

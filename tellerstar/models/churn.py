@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerstar.models.learning import feature_vector, predict_probability
 from tellerstar.operators.sizing import materialise
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 SHRINKAGE = 1.0
 

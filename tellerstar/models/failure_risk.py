@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tellerstar.functions.measures import has_failed
 from tellerstar.models.learning import log_amount, predict_probability
 from tellerstar.operators.sizing import materialise
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 TRAITS = ["canal", "type_transaction", "agence_id", "region", "amount_band", "est_weekend"]
 HASHED_FEATURES = 2**14

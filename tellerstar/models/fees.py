@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerstar.functions.measures import or_zero
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import reusable
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 TARIFF = ["type_transaction", "canal"]
 
@@ -31,6 +31,8 @@ def fee_lines(facts: DataFrame) -> DataFrame:
 def missing_fee_estimates(star: Star) -> DataFrame:
     """Each fact without a fee, with the value of its line; null where no fee of its kind was ever recorded."""
     estimate = F.col("mean_fee") + F.col("slope") * (F.col("montant") - F.col("mean_amount"))
-    return lookup(star.facts.where(F.isnull("frais")), reusable(fee_lines(star.facts)), TARIFF, "left").select(
-        "transaction_id", *TARIFF, "montant", or_zero("nb_exemples").alias("nb_exemples"), estimate.alias("frais_estime")
+    return (
+        lookup(star.facts.where(F.isnull("frais")), reusable(fee_lines(star.facts)), TARIFF, "left")
+        .withColumns({"nb_exemples": or_zero("nb_exemples"), "frais_estime": estimate})
+        .select("transaction_id", *TARIFF, "montant", "nb_exemples", "frais_estime")
     )

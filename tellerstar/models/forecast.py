@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.functions.measures import or_zero
 from tellerstar.models.learning import feature_vector
 from tellerstar.operators.sizing import materialise
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 # A day counts half as much toward a branch's size for every this many days that it lies back.
 HALF_LIFE_DAYS = 120
@@ -19,6 +19,9 @@ HALF_LIFE_DAYS = 120
 PAY_DAYS = 5
 # A day with more than this many times the median volume is a one-off, such as a bulk booking.
 ONE_OFF_FACTOR = 10
+# The history that it takes to learn a weekly rhythm, and to tell the seasons from a trend.
+DAYS_FOR_RHYTHM = 28
+DAYS_FOR_SEASONS = 400
 
 
 def branch_volume_forecast(star: Star, first_day: date = date(2023, 9, 1), days: int = 28) -> DataFrame:
@@ -27,48 +30,58 @@ def branch_volume_forecast(star: Star, first_day: date = date(2023, 9, 1), days:
     A single branch has too few facts a day to show a rhythm. The rhythm is therefore learned on the whole
     network, and each branch only contributes its recent size relative to it.
     """
-    day = F.col("date_complete")
-    counts = materialise(star.dated_facts.groupBy("agence_id", "date_complete").agg(F.count("*").alias("nb_transactions")))
-    calendar = star.calendar.select("date_complete").where(day < first_day + timedelta(days=days))
-    rhythm = materialise(_network_rhythm(counts.where(day < first_day), calendar, first_day))
+    branch_day = ["agence_id", "date_complete"]
+    is_past = F.col("date_complete") < first_day
+    counts = materialise(star.dated_facts.groupBy(branch_day).agg(F.count("*").alias("nb_transactions")))
+    rhythm = materialise(_network_rhythm(counts.where(is_past), first_day, days))
+
+    days_ahead = rhythm.where(~is_past).agg(F.collect_list(F.struct("date_complete", "expected"))).scalar()
+    forecast = or_zero("share") * F.col("expected")
+    return (
+        star.branches.join(_branch_shares(counts, rhythm, first_day), "agence_id", "left")
+        .withColumn("days_ahead", days_ahead)
+        .select("agence_id", "share", F.inline("days_ahead"))
+        .join(counts, branch_day, "left")
+        .select(*branch_day, or_zero("nb_transactions").alias("nb_transactions"), forecast.alias("nb_prevu"))
+    )
 
-    recency = F.pow(0.5, F.datediff(F.lit(first_day), day) / HALF_LIFE_DAYS)
-    learned = rhythm.where("is_example")
-    network_size = learned.agg(F.sum(recency * F.col("expected"))).scalar()
-    sizes = counts.join(learned, "date_complete").groupBy("agence_id").agg(F.sum(recency * F.col("nb_transactions")).alias("size"))
 
-    ahead = rhythm.where(day >= first_day).agg(F.collect_list(F.struct("date_complete", "expected"))).scalar()
+def _branch_shares(counts: DataFrame, rhythm: DataFrame, first_day: date) -> DataFrame:
+    """``(agence_id, share)``: a branch's facts over the network's expected ones, recent days weighing more."""
+    recency = F.pow(0.5, F.datediff(F.lit(first_day), "date_complete") / HALF_LIFE_DAYS)
+    examples = rhythm.where("is_example")
+    network_size = examples.agg(F.sum(recency * F.col("expected"))).scalar()
     return (
-        star.branches.join(sizes, "agence_id", "left")
-        .select("agence_id", or_zero(F.try_divide("size", network_size)).alias("share"), ahead.alias("ahead"))
-        .select("agence_id", "share", F.inline("ahead"))
-        .join(counts, ["agence_id", "date_complete"], "left")
-        .select(
-            "agence_id",
-            "date_complete",
-            or_zero("nb_transactions").alias("nb_transactions"),
-            (F.col("share") * F.col("expected")).alias("nb_prevu"),
-        )
+        counts.join(examples, "date_complete")
+        .groupBy("agence_id")
+        .agg(F.sum(recency * F.col("nb_transactions")).alias("size"))
+        .select("agence_id", F.try_divide("size", network_size).alias("share"))
     )
 
 
-def _network_rhythm(past: DataFrame, calendar: DataFrame, first_day: date) -> DataFrame:
-    """``(date_complete, is_example, expected)`` by Poisson regression on weekday, month, pay days and trend."""
-    day, volume = F.col("date_complete"), F.col("label")
+def _network_rhythm(past: DataFrame, first_day: date, days: int) -> DataFrame:
+    """``(date_complete, is_example, expected)`` from the first fact to the last day ahead, by Poisson regression."""
     daily = past.groupBy("date_complete").agg(F.sum("nb_transactions").alias("label"))
-    opening, median = daily.agg(F.min(day), F.median(volume)).first()
-    if opening is None:
-        return calendar.withColumns({"is_example": F.lit(False), "expected": F.lit(0.0)})
+    opening, median = daily.agg(F.min("date_complete"), or_zero(F.median("label"))).first()
+    history = (first_day - opening).days if opening else 0
 
-    # Months and a trend can only be told apart once more than a year has been seen.
-    features = [*(F.weekday(day) == weekday for weekday in range(7)), F.dayofmonth(day) <= PAY_DAYS]
-    if (first_day - opening).days > 400:
-        features += [*(F.month(day) == month for month in range(1, 13)), F.datediff(day, F.lit(first_day)) / 365]
-    is_example = (day >= opening) & (day < first_day) & (volume <= ONE_OFF_FACTOR * median)
-    series = materialise(calendar.join(daily, "date_complete", "left").fillna(0).withColumn("is_example", is_example))
-    if (first_day - opening).days < 28:
+    calendar = past.sparkSession.range(-history, days, numPartitions=1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_complete")
+    )
+    is_example = (F.col("date_complete") < first_day) & (F.col("label") <= ONE_OFF_FACTOR * median)
+    series = calendar.join(daily, "date_complete", "left").fillna(0).withColumn("is_example", is_example)
+    if history < DAYS_FOR_RHYTHM:
         return series.select("date_complete", "is_example", F.lit(1.0).alias("expected"))
 
-    described = series.withColumn("features", feature_vector(features))
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, predictionCol="expected").fit(described.where("is_example"))
+    described = materialise(series.withColumn("features", _day_features(first_day, history > DAYS_FOR_SEASONS)))
+    learner = GeneralizedLinearRegression(family="poisson", regParam=1e-4, predictionCol="expected")
+    model = learner.fit(described.where("is_example"))
     return model.transform(described).select("date_complete", "is_example", "expected")
+
+
+def _day_features(first_day: date, with_seasons: bool) -> Column:
+    day = F.col("date_complete")
+    features = [*(F.weekday(day) == weekday for weekday in range(7)), F.dayofmonth(day) <= PAY_DAYS]
+    if with_seasons:
+        features += [*(F.month(day) == month for month in range(1, 13)), F.datediff(day, F.lit(first_day)) / 365]
+    return feature_vector(features)

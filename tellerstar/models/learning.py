@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerstar.functions.measures import or_zero
 from tellerstar.schema import CHANNELS
 
 
@@ -33,8 +34,11 @@ def predict_probability(examples: DataFrame, cases: DataFrame, shrinkage: float)
     ``shrinkage`` is the precision of a normal prior on the coefficients, so it fades as examples grow.
     Where the examples show only one outcome, or none, every case gets their smoothed share.
     """
-    total, positive = (value or 0 for value in examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first())
+    weight = F.col("weight")
+    total, positive = examples.agg(or_zero(F.sum(weight)), or_zero(F.sum(weight * F.col("label")))).first()
     if positive in (0, total):
         return cases.withColumn("probabilite", F.lit((positive + 0.5) / (total + 1)))
-    learner = LogisticRegression(weightCol="weight", regParam=shrinkage / total, standardization=False, maxIter=60, tol=1e-5)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=shrinkage / total, standardization=False, maxIter=60, tol=1e-5
+    )
     return learner.fit(examples).transform(cases).withColumn("probabilite", vector_to_array("probability")[1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,48 +16,54 @@ from tellerstar.models.learning import channel_shares, feature_vector, log_amoun
 from tellerstar.operators.frames import stack
 from tellerstar.operators.sizing import materialise
 from tellerstar.session import concurrently
-from tellerstar.sources.tables import Star
+from tellerstar.star import Star
 
 # Birth years at which the model may bend; between two of them it interpolates.
 BIRTH_YEAR_KNOTS = range(1920, 2021, 5)
 
+# With at least this many different clients, K-means has no trouble finding its starting points.
+_AMPLE_VARIETY = 100
+
 
 def predict_segments(star: Star, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each client's segment as predicted from age and behaviour, flagged where it differs from the stored one.
 
     Clients are split into folds, and each fold is predicted by a model learned on the others.
     """
-    behaviour = star.facts.groupBy("client_id").agg(
-        F.array(F.log1p(F.count("*")), F.avg(log_amount()), F.avg(log_amount()) ** 2, *channel_shares()).alias("behaviour")
-    )
-    clients = materialise(
-        star.clients.join(behaviour, "client_id", "left").select(
-            "client_id",
-            "segment",
-            "behaviour",
-            F.year("date_naissance").alias("born"),
-            F.floor(uniform("client_id", "fold", seed) * folds).alias("fold"),
-        )
-    )
-    nearness = [F.greatest(F.lit(0), 1 - F.abs(F.col("born") - year) / BIRTH_YEAR_KNOTS.step) for year in BIRTH_YEAR_KNOTS]
-    habits = [F.get("behaviour", i) for i in range(3 + len(channel_shares()))]
-    described = clients.withColumn("features", feature_vector([*nearness, F.isnull("behaviour"), *habits]))
-
+    fold = F.floor(uniform("client_id", "fold", seed) * folds)
+    clients = materialise(_described_clients(star).withColumn("fold", fold))
     used_folds = [row.fold for row in clients.select("fold").distinct().collect()]
-    if len(used_folds) < 2:
-        predicted = clients.withColumn("segment_predit", clients.agg(F.min("segment")).scalar())
+    if len(used_folds) > 1:
+        predicted = _predict_across_folds(clients, used_folds)
     else:
-        labels = StringIndexer(inputCol="segment", outputCol="label", stringOrderType="alphabetAsc").fit(clients)
-        per_fold = (partial(_predict_fold, labels.transform(described), fold) for fold in used_folds)
-        segment = F.get(F.lit(labels.labelsArray[0]), F.col("prediction").cast("int"))
-        predicted = stack(concurrently(clients.sparkSession, *per_fold)).withColumn("segment_predit", segment)
+        predicted = clients.withColumn("segment_predit", clients.agg(F.min("segment")).scalar())
     differs = F.col("segment") != F.col("segment_predit")
     return predicted.select("client_id", "segment", "segment_predit", differs.alias("a_revoir"))
 
 
-def _predict_fold(clients: DataFrame, fold: int) -> DataFrame:
-    learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, tol=1e-4)
-    return learner.fit(clients.where(F.col("fold") != fold)).transform(clients.where(F.col("fold") == fold))
+def _described_clients(star: Star) -> DataFrame:
+    """``(client_id, segment, features)``: birth year, number of facts, size of amounts and use of channels."""
+    measures = [F.log1p(F.count("*")), F.avg(log_amount()), F.avg(log_amount()) ** 2, *channel_shares()]
+    behaviour = star.facts.groupBy("client_id").agg(F.array(*measures).alias("behaviour"))
+    habits = [F.get("behaviour", i) for i in range(len(measures))]
+    nearness = [
+        F.expr(f"greatest(0, 1 - abs(year(date_naissance) - {knot}) / {BIRTH_YEAR_KNOTS.step})")
+        for knot in BIRTH_YEAR_KNOTS
+    ]
+    features = feature_vector([*nearness, F.isnull("behaviour"), *habits])
+    return star.clients.join(behaviour, "client_id", "left").select("client_id", "segment", features.alias("features"))
+
+
+def _predict_across_folds(clients: DataFrame, folds: Sequence[int]) -> DataFrame:
+    labels = StringIndexer(inputCol="segment", outputCol="label", stringOrderType="alphabetAsc").fit(clients)
+    examples = labels.transform(clients)
+
+    def predict(fold: int) -> DataFrame:
+        learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, tol=1e-4)
+        return learner.fit(examples.where(F.col("fold") != fold)).transform(clients.where(F.col("fold") == fold))
+
+    predicted = stack(concurrently(clients.sparkSession, *(partial(predict, fold) for fold in folds)))
+    return predicted.withColumn("segment_predit", F.get(F.lit(labels.labelsArray[0]), F.col("prediction").cast("int")))
 
 
 def behaviour_clusters(star: Star, groups: int = 5, starts: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -67,13 +74,13 @@ def behaviour_clusters(star: Star, groups: int = 5, starts: int = 4, seed: int =
     count = F.count("*")
     habits = feature_vector([F.log1p(count), F.log1p(F.sum(F.abs("montant")) / count), *channel_shares()])
     clients = materialise(star.facts.groupBy("client_id").agg(count.alias("nb_transactions"), habits.alias("habits")))
-    variety = clients.select("habits").distinct().limit(100).count()
+    variety = clients.select("habits").distinct().limit(_AMPLE_VARIETY).count()
     if variety < 2:
         return clients.select("client_id", "nb_transactions", F.lit(1).alias("groupe"))
 
     scaled = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(clients).transform(clients)
     # MLlib fails if it finds fewer starting points than groups, so it looks longer among few distinct clients.
-    learner = KMeans(k=min(groups, variety), initSteps=2 if variety == 100 else 10, maxIter=30, tol=0.01)
+    learner = KMeans(k=min(groups, variety), initSteps=2 if variety == _AMPLE_VARIETY else 10, maxIter=30, tol=0.01)
     runs = (partial(learner.fit, scaled, {learner.seed: seed + start}) for start in range(starts))
     best = min(concurrently(clients.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select("client_id", "nb_transactions", (F.col("prediction") + 1).alias("groupe"))

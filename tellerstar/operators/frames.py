@@ -1,12 +1,27 @@
-"""Stacking and counting DataFrames."""
+"""Shaping, stacking and counting DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tellerstar.schema import Table
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows. Unlike with ``createDataFrame``, Spark knows that, and drops the joins and unions they are in."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
+def conform(df: DataFrame, table: Table) -> DataFrame:
+    """The columns of a declared table, in its order and with its types. One that ``df`` lacks takes its default."""
+    defaults = {field.name: F.lit(field.default) for field in table.fields if field.name not in df.columns}
+    return df.withColumns(defaults).select([F.col(field.name).cast(field.type) for field in table.fields])
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,6 +29,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def size_of(df: DataFrame) -> Column:
+    """The number of rows of ``df``, as a value to use in a query on another frame."""
+    return df.agg(F.count("*")).scalar()
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, nb_lignes)`` for each named table."""
     return stack(

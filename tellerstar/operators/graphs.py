@@ -7,13 +7,14 @@ that run in a task are self-contained, so executors need not have this package i
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.functions.measures import or_zero
-from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise, reusable
 
@@ -27,9 +28,9 @@ def link_by_shared_key(memberships: DataFrame, node: str) -> DataFrame:
     Each node is linked to the smallest of its group: n - 1 edges for n members, instead of all pairs.
     """
     keys = [column for column in memberships.columns if column != node]
-    groups = memberships.groupBy(*keys).agg(F.min(node).alias("a"), F.max(node).alias("largest"))
-    shared = groups.where(F.col("a") < F.col("largest")).drop("largest")
-    return lookup(memberships, reusable(shared), keys).select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
+    groups = memberships.groupBy(keys).agg(F.min(node).alias("a"), F.max(node).alias("largest"))
+    shared = reusable(groups.where(F.col("a") < F.col("largest")).drop("largest"))
+    return lookup(memberships, shared, keys).select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 
 def connected_components(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
@@ -40,49 +41,19 @@ def connected_components(edges: DataFrame, task_limit: int = TASK_LIMIT) -> Data
     """
     edges, contractions = materialise(_simplified(edges)), []
     while edges.count() > task_limit:
-        leaders = materialise(_pick_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        for end in ("a", "b"):
-            moved = lookup(edges, leaders.withColumnRenamed("node", end), end).withColumn(end, F.col("leader"))
-            edges = materialise(moved.select("a", "b") if end == "a" else _simplified(moved))
+        contractions.append(materialise(_pick_leaders(edges, seed=len(contractions))))
+        edges = materialise(_contracted(edges, contractions[-1]))
 
     labels = materialise(_components_in_task(edges))
+    if not contractions:
+        return labels
     for leaders in reversed(contractions):
         inherited = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = materialise(inherited.select("node", F.coalesce("component", "leader").alias("component")))
-    if not contractions:
-        return labels
     names = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     return lookup(labels, names, "component").select("node", F.col("smallest").alias("component"))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
-
-
-def _components_in_task(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, indexes = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-        indexes, root = indexes.reshape(2, -1), np.arange(len(nodes))
-        while (root[indexes[0]] != root[indexes[1]]).any():
-            np.minimum.at(root, root[indexes].max(axis=0), root[indexes].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
-
-
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, task_limit: int = TASK_LIMIT
 ) -> DataFrame:
@@ -92,18 +63,17 @@ def page_rank(
     errors to at most ``tolerance``.
     """
     node_count = nodes.count()
-    max_steps = int(np.ceil(np.log(tolerance / 2) / np.log(damping)))
+    max_steps = math.ceil(math.log(tolerance / 2, damping))
     if node_count + edges.count() <= task_limit:
         return _page_rank_in_task(nodes, edges, damping, max_steps)
 
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, "source").select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-    shares, scores = materialise(shares), nodes.withColumn("score", F.lit(1 / node_count))
+    shares = materialise(lookup(edges, outgoing, "source").withColumn("share", F.col("weight") / F.col("outgoing")))
+    scores = nodes.withColumn("score", F.lit(1 / node_count))
     for _ in range(max_steps):
-        handed = lookup(shares, scores.withColumnRenamed("node", "source"), "source")
-        received = handed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-        step = materialise(scores.join(received, "node", "left").withColumn("received", damping * or_zero("received")))
-        new_score = F.col("received") + (1 - step.agg(F.sum("received")).first()[0]) / node_count
+        step = materialise(_hand_on(scores, shares, damping))
+        unassigned = 1 - step.agg(F.sum("received")).first()[0]
+        new_score = F.col("received") + unassigned / node_count
         change = step.agg(F.sum(F.abs(new_score - F.col("score")))).first()[0]
         scores = step.select("node", new_score.alias("score"))
         if change * damping / (1 - damping) <= tolerance:
@@ -111,6 +81,51 @@ def page_rank(
     return scores
 
 
+def _simplified(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """``(node, leader)``: the one with the lowest hash among a node and its neighbours."""
+    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in ("a", "b")]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that remain when each node is replaced by its leader."""
+
+    def with_leader_at(end: str, rows: DataFrame) -> DataFrame:
+        return lookup(rows, leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+
+    return _simplified(with_leader_at("b", materialise(with_leader_at("a", edges))))
+
+
+def _hand_on(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    """``(node, score, received)``: the damped sum of what each node gets along its incoming edges."""
+    handed = lookup(shares, scores.withColumnRenamed("node", "source"), "source")
+    inflow = handed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+    return scores.join(inflow, "node", "left").select("node", "score", (damping * or_zero("inflow")).alias("received"))
+
+
+def _components_in_task(edges: DataFrame) -> DataFrame:
+    def label(batches):
+        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+        if not pairs:
+            return
+        nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        # Hang the larger root of each edge under the smaller, then flatten the trees, until no edge spans two.
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+    return edges.coalesce(1).mapInArrow(label, "node long, component long")
+
+
 def _page_rank_in_task(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
     def rank(batches):
         batches = list(batches)
@@ -129,4 +144,4 @@ def _page_rank_in_task(nodes: DataFrame, edges: DataFrame, damping: float, steps
 
     # A weightless loop on every node brings the unconnected ones along.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    return stack([edges, loops]).coalesce(1).mapInArrow(rank, "node long, score double")
+    return edges.unionByName(loops).coalesce(1).mapInArrow(rank, "node long, score double")

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.operators.sizing import is_small
+from tellerstar.functions.measures import or_zero
+from tellerstar.operators.frames import stack
+from tellerstar.operators.sizing import fits_broadcast, is_small
 from tellerstar.session import shuffle_partitions
 
+# The share of rows that is looked at to find hot keys. It decides how rows are spread, never which are kept.
 SAMPLE_FRACTION = 0.01
 MAX_SALTED_KEYS = 500
+SALTS_PER_TASK = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,18 +26,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     ``table`` are copied to each.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
+    if is_small(rows):
+        return rows.join(table, keys, how)
+
     tasks = shuffle_partitions(rows.sparkSession)
-    hot_hashes = [] if is_small(rows) else _hot_values(rows, key_hash, min_share=0.5 / tasks)
+    key_types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
+    hot_hashes = _hot_values(rows, key_hash, min_share=0.5 / tasks)
     if not hot_hashes:
         return rows.join(table, keys, how)
 
     # The partition a row comes from separates even identical rows, and is the same when a task is retried.
-    is_hot = key_hash.isin(hot_hashes)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % (4 * tasks)).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, 4 * tasks - 1).otherwise(0))))
+    is_hot, salts = key_hash.isin(hot_hashes), SALTS_PER_TASK * tasks
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -43,24 +49,36 @@ def _hot_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
     """The commonest values of a non-null column that hold at least ``min_share`` of a sample."""
     counts = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
     commonest = dict(counts.orderBy(F.desc("count"), "value").limit(MAX_SALTED_KEYS + 1).collect())
-    sampled = commonest.pop(None, 0)
-    return [value for value, count in commonest.items() if count >= min_share * sampled]
+    sample_size = commonest.pop(None, 0)
+    return [value for value, count in commonest.items() if count >= min_share * sample_size]
 
 
 def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column telling whether a row has a match in ``keys``, whose rows must be distinct."""
     found = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
-    return found.withColumn(flag, F.col(flag).isNotNull())
+    return found.withColumn(flag, F.isnotnull(flag))
+
 
+def count_unmatched(rows: DataFrame, keys: DataFrame) -> Column:
+    """How many rows have no match in ``keys``, as a value for another query. Rows are counted per key first."""
+    unmatched = rows.groupBy(keys.columns).count().join(keys.distinct(), keys.columns, "left_anti")
+    return unmatched.agg(or_zero(F.sum("count"))).scalar()
 
-def count_unmatched(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row with ``violations``: how many rows have no match in ``keys``. Rows are counted per key first."""
-    unmatched = rows.groupBy(*keys.columns).count().join(keys, keys.columns, "left_anti")
-    return unmatched.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
+
+def outer_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The full outer join on a key that is unique on both sides.
+
+    Spark shuffles both sides of such a join, however small one is. If ``others`` is small, it is broadcast
+    to a left join instead, and those of its rows that matched nothing are added.
+    """
+    if not is_small(others):
+        return rows.join(others, key, "full")
+    matched_keys = rows.select(key).join(F.broadcast(others), key, "left_semi")
+    return stack([rows.join(F.broadcast(others), key, "left"), others.join(matched_keys, key, "left_anti")])
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """``left.join(right, on, how)`` with null matching null, for inner, left, semi and anti joins."""
     renamed = {key: f"_right_{key}" for key in on}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

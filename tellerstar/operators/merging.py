@@ -4,23 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.operators.joins import join_nulls_equal
+from tellerstar.operators.joins import join_nulls_equal, outer_join
 from tellerstar.operators.ordered import first_per_key
-from tellerstar.operators.sizing import materialise, reusable
+from tellerstar.operators.sizing import reusable
 from tellerstar.schema import ENVELOPE
-from tellerstar.sources.warehouse import Draft, Release
+from tellerstar.sources.warehouse import Draft
 
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+# What a merge did to a row.
+INSERTED = "inserted"
+UPDATED = "updated"
+UNCHANGED = "unchanged"
 
-LATEST_FIRST = ("recu_le", "message_id")
-
-
-def changes_of(name: str) -> str:
-    """The name of the table that tells what the last merge into ``name`` did."""
-    return f"{name}_changes"
+# Messages are ordered by their time of receipt, then their id.
+MESSAGE_ORDER = ["recu_le", "message_id"]
 
 
 def upsert(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -28,72 +27,76 @@ def upsert(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None
     if name in draft:
         rows = reusable(rows)
         keys = rows.select(*key)
-        rows = join_nulls_equal(draft.detach(name, keys), keys, key, "left_anti").unionByName(rows)
+        neighbours = join_nulls_equal(draft.detach(name, keys), keys, key, "left_anti")
+        rows = neighbours.unionByName(rows)
     draft.write(name, rows, append=True)
 
 
-def insert_new(draft: Draft, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """Add the rows whose key is not stored yet, and return them."""
+def insert_new(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
+    """Add the rows whose key is not stored yet."""
     if name in draft:
         repeats = draft.read(name).select(key).join(rows.select(key), key, "left_semi")
         rows = rows.join(repeats, key, "left_anti").select(rows.columns)
-    return draft.write(name, rows, append=True)
+    draft.write(name, rows, append=True)
 
 
 def add_to_totals(draft: Draft, name: str, deltas: DataFrame, key: Sequence[str]) -> None:
     """Add ``deltas`` to a stored summary with one row per key, column by column."""
     rows = draft.read_or(name, deltas.limit(0)).unionByName(deltas)
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in deltas.schema if field.name not in key]
+    sums = [F.sum(column).cast(kind).alias(column) for column, kind in deltas.dtypes if column not in key]
     draft.write(name, rows.groupBy(*key).agg(*sums))
 
 
 def latest_per_key(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's message with the latest time of receipt, then the highest id."""
-    return first_per_key(messages, key, [F.desc(column) for column in LATEST_FIRST])
+    return first_per_key(messages, key, [F.desc(column) for column in MESSAGE_ORDER])
 
 
-def merge_latest(draft: Draft, name: str, messages: DataFrame, key: str, initial: DataFrame | None = None) -> DataFrame:
-    """Let each key's latest message replace or add a row, unless the stored row came from a later message.
+def merge_latest(draft: Draft, name: str, latest: DataFrame, key: str, initial: DataFrame) -> DataFrame:
+    """Let each message replace or add the row of its key, unless the stored row came from a later message.
 
-    ``messages`` hold the table's columns, ``message_id`` and ``recu_le``. The last two are stored with the
-    row, so the outcome does not depend on how messages are ordered, batched or repeated. A table that the
-    warehouse lacks starts as a copy of ``initial``, made in the same pass as the merge.
+    ``latest`` is a written table with one message per key: the table's columns, ``message_id`` and
+    ``recu_le``. The last two are stored with the row, so the outcome does not depend on how messages are
+    ordered, batched or repeated. A table that the warehouse lacks starts as a copy of ``initial``, which
+    is made in the same pass as the merge.
 
-    Returns the messages that took effect, each with its ``effet`` and the earlier row as ``avant``.
+    Returns every row that was written, as read back, with its ``effet`` and, if it was updated, the
+    earlier row as ``avant``.
     """
-    values = [column for column in messages.columns if column not in (key, *LATEST_FIRST)]
-    winners = materialise(latest_per_key(messages, [key]))
-    keys = winners.select(key)
-    if name in draft:
-        stored = draft.detach(name, keys)
-    else:
-        stored = winners.limit(0) if initial is None else initial
-    stored = with_envelope(stored).select(winners.columns)
+    values = [column for column in latest.columns if column not in (key, *MESSAGE_ORDER)]
+    stored = draft.detach(name, latest.select(key)) if name in draft else initial
 
-    earlier = stored.join(keys, key, "left_semi").select(key, F.struct(*values, *LATEST_FIRST).alias("avant"))
-    is_later = F.struct(*LATEST_FIRST) > F.struct(*(f"avant.{column}" for column in LATEST_FIRST))
-    is_same = F.struct(*values) == F.struct(*(f"avant.{column}" for column in values))
-    effect = F.when(F.col("avant").isNull(), INSERTED).when(is_same, UNCHANGED).otherwise(UPDATED)
-    changes = draft.write(changes_of(name), winners.join(earlier, key, "left").where(is_later).withColumn("effet", effect))
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(key, F.struct(*values, *MESSAGE_ORDER).alias(side))
 
-    kept = stored.join(changes.select(key), key, "left_anti")
-    draft.write(name, kept.unionByName(changes.select(kept.columns)), append=True)
-    return changes
+    def fields(side: str, columns: Sequence[str]) -> Column:
+        return F.struct(*(f"{side}.{column}" for column in columns))
 
+    # Within a struct, null sorts before any value: a message beats a row that is absent or came from none.
+    message_wins = fields("new", MESSAGE_ORDER) > fields("old", MESSAGE_ORDER)
+    is_same = fields("row", values) == fields("old", values)
+    merged = (
+        outer_join(packed(_with_envelope(stored), "old"), packed(latest, "new"), key)
+        .withColumn("row", F.when(message_wins, F.col("new")).otherwise(F.col("old")))
+        .withColumn("effet", F.when(F.isnull("old"), INSERTED).when(is_same, UNCHANGED).otherwise(UPDATED))
+        .select(key, "row.*", "effet", F.when(F.col("effet") == UPDATED, F.col("old")).alias("avant"))
+    )
+    return draft.write(name, merged, columns=latest.columns, append=True)
 
-def signed_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that a merge added, with ``sign`` 1, and those it replaced, with ``sign`` -1."""
-    added = changes.select(*columns, F.lit(1).alias("sign"))
-    replaced = changes.where(F.col("avant").isNotNull()).select(*(f"avant.{c}" for c in columns), F.lit(-1).alias("sign"))
-    return added.unionByName(replaced)
 
+def changed_rows(merged: DataFrame) -> DataFrame:
+    """The rows that :func:`merge_latest` inserted or updated."""
+    return merged.where(F.col("effet") != UNCHANGED)
 
-def with_envelope(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``message_id`` and ``recu_le``, which are null where a row did not come from a message."""
-    return rows.withColumns({f.name: F.lit(None).cast(f.type) for f in ENVELOPE if f.name not in rows.columns})
+
+def signed_changes(merged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that :func:`merge_latest` brought in, with ``sign`` 1, and those it replaced, with ``sign`` -1."""
+    added = changed_rows(merged).select(*columns)
+    replaced = merged.where(F.col("effet") == UPDATED).select([f"avant.{column}" for column in columns])
+    return added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
 
 
-def with_effect(release: Release, name: str, key: str) -> DataFrame:
-    """A merged table, each row with the ``effet`` that the last merge had on it."""
-    effects = release.read(changes_of(name)).select(key, "effet")
-    return release.read(name).drop(*LATEST_FIRST).join(effects, key, "left").fillna({"effet": UNCHANGED})
+def _with_envelope(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``message_id`` and ``recu_le``, which are null where a row did not come from a message."""
+    lacking = [field for field in ENVELOPE if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.type) for field in lacking})

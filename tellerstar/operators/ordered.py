@@ -19,6 +19,7 @@ from tellerstar.operators.joins import join_nulls_equal
 from tellerstar.operators.sizing import is_small, materialise
 from tellerstar.session import shuffle_partitions
 
+# The share of rows that is looked at to place the cuts. It decides how rows are spread, never which are kept.
 SAMPLE_FRACTION = 0.01
 CHUNKS_PER_TASK = 4
 
@@ -129,7 +130,9 @@ def _carried(chunked: DataFrame, by: Sequence[str], order: Sequence[str], measur
     summaries = chunked.groupBy(*by, "_chunk").agg(
         *(m.summary(F.struct(*order)).alias(name) for name, m in measures.items())
     )
-    carried = (m.over(F.col(name), by, ["_chunk"], m.last_chunk).alias(f"_carried_{name}") for name, m in measures.items())
+    carried = [
+        m.over(F.col(name), by, ["_chunk"], m.last_chunk).alias(f"_carried_{name}") for name, m in measures.items()
+    ]
     return summaries.select(*by, "_chunk", *carried)
 
 

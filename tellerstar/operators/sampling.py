@@ -24,7 +24,8 @@ def exact_sample(
     draws shows which buckets can hold a winner, so little more than the sample itself is ever shuffled.
     The ``strata`` columns must not be null.
     """
-    drawn = df.withColumn("_draw", uniform(key, "sample", seed)).withColumn("_bucket", F.floor(F.col("_draw") * BUCKETS))
+    draw = uniform(key, "sample", seed)
+    drawn = df.withColumns({"_draw": draw, "_bucket": F.floor(draw * BUCKETS)})
     stratum = Window.partitionBy(*strata)
     needed_buckets = (
         drawn.groupBy(*strata, "_bucket")

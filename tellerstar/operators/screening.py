@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,25 +10,27 @@ from pyspark.sql import functions as F
 
 from tellerstar.schema import Table
 
+# The column that holds a row's broken rule as a struct of ``motif`` and ``colonne``, or null.
 FAULT = "fault"
 
 
 class Rule(NamedTuple):
-    """A reason to refuse a row, the column it concerns, and the condition under which it applies."""
+    """A reason to refuse a row, the column it concerns, and the Spark SQL condition under which it applies."""
 
     reason: str
     column: str
-    broken: Column
+    broken_if: str
 
 
-def not_null(columns: Iterable[str], reason: str = "missing_value") -> list[Rule]:
-    return [Rule(reason, name, F.col(name).isNull()) for name in columns]
+def not_null(columns: Iterable[str]) -> list[Rule]:
+    """One rule per required column."""
+    return [Rule("missing_value", name, f"{name} IS NULL") for name in columns]
 
 
 def within_widths(widths: Mapping[str, int]) -> list[Rule]:
-    """Widths are in code points. Counting bytes first is cheaper and clears nearly every value."""
+    """One rule per width in code points. Counting bytes first is cheaper and clears nearly every value."""
     return [
-        Rule("too_long", name, (F.octet_length(name) > width) & (F.length(name) > width))
+        Rule("too_long", name, f"octet_length({name}) > {width} AND length({name}) > {width}")
         for name, width in widths.items()
     ]
 
@@ -38,22 +40,29 @@ def declared_rules(table: Table) -> list[Rule]:
     return not_null(table.required) + within_widths(table.widths)
 
 
-def fault(reason: Column | str, column: Column | str) -> Column:
-    return F.struct(F.lit(reason).alias("motif"), F.lit(column).alias("colonne"))
-
-
 def screen(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Set the ``fault`` column to the first broken rule, or null. A fault found by an earlier screening stays."""
-    earlier = [F.col(FAULT)] if FAULT in df.columns else []
-    found = [F.when(rule.broken, fault(rule.reason, rule.column)) for rule in rules]
-    return df.withColumn(FAULT, F.coalesce(*earlier, *found))
+    cases = (f"WHEN {r.broken_if} THEN struct('{r.reason}' AS motif, '{r.column}' AS colonne)" for r in rules)
+    fault = F.expr(f"CASE {' '.join(cases)} END")
+    return df.withColumn(FAULT, F.coalesce(FAULT, fault) if FAULT in df.columns else fault)
+
+
+def is_faulty() -> Column:
+    """Whether a screened row breaks a rule."""
+    return F.isnotnull(FAULT)
 
 
 def passed(screened: DataFrame) -> DataFrame:
     """The rows without a fault."""
-    return screened.where(F.col(FAULT).isNull()).drop(FAULT)
+    return screened.where(~is_faulty()).drop(FAULT)
 
 
 def refused(screened: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The given columns of the rows with a fault, followed by ``motif`` and ``colonne``."""
-    return screened.where(F.col(FAULT).isNotNull()).select(*columns, f"{FAULT}.*")
+    return screened.where(is_faulty()).select(*columns, f"{FAULT}.*")
+
+
+def count_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``(motif, colonne, violations)`` per rule, from one scan. A row counts under every rule that it breaks."""
+    counts = ", ".join(f"'{rule.reason}', '{rule.column}', count_if({rule.broken_if})" for rule in rules)
+    return df.selectExpr(f"stack({len(rules)}, {counts}) AS (motif, colonne, violations)")

@@ -14,9 +14,13 @@ def is_small(df: DataFrame) -> bool:
     from the sizes of the input files, not from a guess at how much a filter or an aggregation removes.
     A source of unknown size is not small.
     """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
+    return sum(_bytes(inputs.apply(i)) for i in range(inputs.size())) <= _broadcast_limit(df.sparkSession)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is small, or is within the same limit once the columns that it does not use are left out."""
+    return is_small(df) or _bytes(df._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(df.sparkSession)
 
 
 def materialise(df: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -32,3 +36,12 @@ def materialise(df: DataFrame, session: SparkSession | None = None) -> DataFrame
 def reusable(df: DataFrame) -> DataFrame:
     """``df`` in a form that is cheap to read several times: itself if it is small, else a written copy."""
     return df if is_small(df) else materialise(df)
+
+
+def _bytes(plan) -> int:
+    """The size that ``explain("cost")`` prints, for which PySpark has no accessor."""
+    return int(plan.stats().sizeInBytes())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

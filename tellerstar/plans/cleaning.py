@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.functions.parsing import parse_date, parse_id
 from tellerstar.functions.standardise import clean_amount, clean_email, clean_fee, clean_gender, clean_name
-from tellerstar.operators.joins import flag_known, lookup
+from tellerstar.operators.joins import flag_known
 from tellerstar.operators.ordered import first_per_key
-from tellerstar.operators.screening import Rule, not_null, passed, refused, screen
-from tellerstar.operators.sizing import materialise, reusable
+from tellerstar.operators.screening import Rule, passed, refused, screen
 from tellerstar.schema import CLEAN_CLIENTS, CLEAN_TRANSACTIONS, STAGING_CLIENTS, STAGING_TRANSACTIONS
 from tellerstar.session import concurrently
 from tellerstar.sources.warehouse import Draft, rejects_of
 
-# The rule for each column other than the ids.
-CLIENT_RULES = {
+# How each column other than the ids is cleaned. The feeds share these, but deliver their ids as numbers.
+CLIENT_CLEANERS = {
     "nom": clean_name,
     "prenom": clean_name,
     "date_naissance": parse_date,
@@ -26,7 +27,7 @@ CLIENT_RULES = {
     "ville": clean_name,
     "segment": F.trim,
 }
-TRANSACTION_RULES = {
+TRANSACTION_CLEANERS = {
     "nom_agence": F.trim,
     "ville_agence": F.trim,
     "region_agence": F.trim,
@@ -38,27 +39,41 @@ TRANSACTION_RULES = {
     "frais": clean_fee,
 }
 
-# Records that agree on these cleaned columns, nulls included, are one person.
-PERSON = ["nom", "prenom", "date_naissance"]
-
 # The column in which a cleaned row carries the record as it was received.
 SOURCE = "source"
 
+# Why a record is dropped. The first rule that applies gives the reason.
+CLIENT_RULES = [
+    Rule("missing_value", "client_id", "source.client_id IS NULL"),
+    Rule("malformed", "client_id", "client_id IS NULL"),
+]
+TRANSACTION_RULES = [
+    Rule("bad_date", "date_transaction", "date_transaction IS NULL"),
+    Rule("no_amount", "montant", "source.montant IS NULL"),
+    Rule("unknown_client", "client_id", "NOT client_is_known"),
+    Rule("malformed", "transaction_id", "transaction_id IS NULL AND source.transaction_id IS NOT NULL"),
+    Rule("malformed", "montant", "montant IS NULL"),
+    Rule("malformed", "frais", "frais IS NULL"),
+]
+
+# Records that agree on these cleaned columns, nulls included, are one person.
+PERSON = ["nom", "prenom", "date_naissance"]
+
 
-def apply_rules(records: DataFrame, rules: dict) -> DataFrame:
-    """Clean each column by its rule, keeping the received record as ``source``."""
-    cleaned = {name: rule(F.col(name)) for name, rule in rules.items()}
-    return records.withColumns({**cleaned, SOURCE: F.struct(*records.columns)})
+def clean_columns(records: DataFrame, cleaners: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Pass each column through its cleaner, keeping the received record as ``source``."""
+    cleaned = {name: cleaner(F.col(name)) for name, cleaner in cleaners.items()}
+    return records.withColumns({**cleaned, SOURCE: F.struct("*")})
 
 
 def type_clients(staged: DataFrame) -> DataFrame:
     """Every staged client, cleaned. Values that are not well formed are null."""
-    return apply_rules(staged, {"client_id": parse_id, **CLIENT_RULES})
+    return clean_columns(staged, {"client_id": parse_id, **CLIENT_CLEANERS})
 
 
 def standardise_clients(staged: DataFrame) -> DataFrame:
     """The staged clients with a well-formed id, cleaned but not deduplicated."""
-    return type_clients(staged).where(F.col("client_id").isNotNull()).select(STAGING_CLIENTS.columns)
+    return type_clients(staged).where(F.isnotnull("client_id")).select(STAGING_CLIENTS.columns)
 
 
 def clean_clients(staged: DataFrame) -> DataFrame:
@@ -67,21 +82,24 @@ def clean_clients(staged: DataFrame) -> DataFrame:
     return first_per_key(standardise_clients(staged), PERSON, preference)
 
 
-def surviving_ids(staged_clients: DataFrame) -> DataFrame:
-    """The distinct ids of :func:`clean_clients`, found without sorting whole records."""
-    survivors = standardise_clients(staged_clients).groupBy(*PERSON).agg(F.min("client_id").alias("client_id"))
-    return survivors.select("client_id").distinct()
+def distinct_ids(clients: DataFrame) -> DataFrame:
+    """The client ids, each once: even after cleaning, two persons may share one."""
+    return clients.select("client_id").distinct()
 
 
-def screen_transactions(typed: DataFrame, client_ids: DataFrame) -> DataFrame:
-    """Tag cleaned transactions that lack a date, an amount or one of the distinct ``client_ids``, or are malformed."""
-    known = flag_known(typed, client_ids, "client_is_known")
-    return screen(known, _transaction_faults(~F.col("client_is_known"))).drop("client_is_known")
+def surviving_ids(staged_clients: DataFrame) -> DataFrame:
+    """The distinct ids of :func:`clean_clients`, found without sorting whole records."""
+    return distinct_ids(standardise_clients(staged_clients).groupBy(PERSON).agg(F.min("client_id").alias("client_id")))
 
 
 def type_transactions(staged: DataFrame) -> DataFrame:
     """Every staged transaction, cleaned. Values that are not well formed are null."""
-    return apply_rules(staged, {"transaction_id": parse_id, "client_id": parse_id, **TRANSACTION_RULES})
+    return clean_columns(staged, {"transaction_id": parse_id, "client_id": parse_id, **TRANSACTION_CLEANERS})
+
+
+def screen_transactions(typed: DataFrame, client_ids: DataFrame) -> DataFrame:
+    """Tag cleaned transactions that lack a date, an amount or one of the distinct ``client_ids``, or are malformed."""
+    return screen(flag_known(typed, client_ids, "client_is_known"), TRANSACTION_RULES).drop("client_is_known")
 
 
 def clean_transactions(staged: DataFrame, client_ids: DataFrame) -> DataFrame:
@@ -89,53 +107,13 @@ def clean_transactions(staged: DataFrame, client_ids: DataFrame) -> DataFrame:
     return passed(screen_transactions(type_transactions(staged), client_ids)).select(STAGING_TRANSACTIONS.columns)
 
 
-def _transaction_faults(client_is_unknown: Column) -> list[Rule]:
-    def received(name: str) -> Column:
-        return F.col(SOURCE)[name].isNotNull()
-
-    return [
-        *not_null(["date_transaction"], "bad_date"),
-        Rule("no_amount", "montant", ~received("montant")),
-        Rule("unknown_client", "client_id", client_is_unknown),
-        Rule("malformed", "transaction_id", received("transaction_id") & F.col("transaction_id").isNull()),
-        *not_null(["montant", "frais"], "malformed"),
-    ]
-
-
-def duplicate_map(staged_clients: DataFrame) -> DataFrame:
-    """``(client_id, client_id_conserve)``: each id that deduplication removes, and the id kept in its place.
-
-    An id that several persons use stays if it is the smallest of any of them.
-    """
-    records = materialise(standardise_clients(staged_clients).select("client_id", F.struct(*PERSON).alias("person")))
-    survivors = records.groupBy("person").agg(F.min("client_id").alias("survivor"))
-    return (
-        lookup(records, survivors, "person")
-        .groupBy("client_id")
-        .agg(F.min("survivor").alias("client_id_conserve"), F.max("survivor").alias("largest_survivor"))
-        .where(F.col("largest_survivor") < F.col("client_id"))
-        .drop("largest_survivor")
-    )
-
-
-def recover_lost_transactions(staged_clients: DataFrame, staged_transactions: DataFrame) -> DataFrame:
-    """The otherwise sound transactions of removed duplicate ids, moved to the surviving client."""
-    moved = lookup(type_transactions(staged_transactions), reusable(duplicate_map(staged_clients)), "client_id", "left")
-    return (
-        passed(screen(moved, _transaction_faults(F.col("client_id_conserve").isNull())))
-        .withColumns({"client_id": F.col("client_id_conserve"), "client_id_origine": F.col("client_id")})
-        .select(*STAGING_TRANSACTIONS.columns, "client_id_origine")
-    )
-
-
 def write_clean_clients(draft: Draft, staged: DataFrame) -> DataFrame:
     """Replace the clean client table and return it. Records without a usable id are quarantined as received."""
-    client_id = F.col("client_id")
-    unusable_id = [*not_null(["client_id"]), Rule("malformed", "client_id", parse_id(client_id).isNull())]
+    unusable = refused(screen(clean_columns(staged, {"client_id": parse_id}), CLIENT_RULES), [SOURCE])
     clients, _ = concurrently(
         draft.spark,
         lambda: draft.write(CLEAN_CLIENTS, clean_clients(staged)),
-        lambda: draft.write(rejects_of(CLEAN_CLIENTS), refused(screen(staged, unusable_id), staged.columns)),
+        lambda: draft.write(rejects_of(CLEAN_CLIENTS), unusable),
     )
     return clients
 
@@ -150,4 +128,4 @@ def write_clean_transactions(draft: Draft, staged: DataFrame, client_ids: DataFr
 def write_clean_tables(draft: Draft, staged_clients: DataFrame, staged_transactions: DataFrame) -> None:
     """Replace both clean tables and their quarantines."""
     clients = write_clean_clients(draft, staged_clients)
-    write_clean_transactions(draft, staged_transactions, clients.select("client_id").distinct())
+    write_clean_transactions(draft, staged_transactions, distinct_ids(clients))

@@ -7,16 +7,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from tellerstar.functions.measures import or_zero, quotient
 from tellerstar.functions.standardise import GENDER_SPELLINGS
+from tellerstar.operators.frames import conform
 from tellerstar.operators.sampling import exact_sample
-from tellerstar.schema import DONE, FAILED, INVALID_DATE, PENDING
-from tellerstar.sources.tables import Star
-
+from tellerstar.operators.sizing import materialise
+from tellerstar.schema import (
+    BRANCH_COLUMNS,
+    DONE,
+    FAILED,
+    INVALID_DATE,
+    PENDING,
+    STAGING_CLIENTS,
+    STAGING_TRANSACTIONS,
+    Table,
+)
+from tellerstar.star import Star
+
+# How often each status is drawn, in percent.
 STATUS_WEIGHTS = {DONE: 90, PENDING: 5, FAILED: 5}
 
 # How many different unknown client ids the orphans share.
@@ -36,45 +48,67 @@ class DefectRates:
     missing_fee: float = 0.05
 
 
-def inject_client_defects(clients: DataFrame, rates: DefectRates = DefectRates(), seed: int = DEFAULT_SEED) -> DataFrame:
+def inject_client_defects(
+    clients: DataFrame, rates: DefectRates = DefectRates(), seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Lose some emails and birth dates, cut other emails off at the @, and spell genders in every known way."""
-    email_draw = uniform("client_id", "email", seed)
+
+    def draw(purpose: str) -> Column:
+        return uniform("client_id", purpose, seed)
+
+    cut_off = F.concat(F.substring_index("email", "@", 1), F.lit("@"))
     email = (
-        F.when(email_draw < rates.missing_email, None)
-        .when(email_draw < rates.missing_email + rates.cut_off_email, F.concat(F.substring_index("email", "@", 1), F.lit("@")))
+        F.when(draw("email") < rates.missing_email, None)
+        .when(draw("email") < rates.missing_email + rates.cut_off_email, cut_off)
         .otherwise(F.col("email"))
     )
-    birth_date = F.when(uniform("client_id", "birth date", seed) >= rates.missing_birth_date, F.col("date_naissance"))
-    spellings = [*(spelling for group in GENDER_SPELLINGS.values() for spelling in group), None]
-    gender = weighted_choice(uniform("client_id", "gender", seed), dict.fromkeys(spellings, 1))
+    birth_date = F.when(draw("birth date") >= rates.missing_birth_date, F.col("date_naissance"))
+    spellings = [spelling for group in GENDER_SPELLINGS.values() for spelling in group]
+    gender = weighted_choice(draw("gender"), dict.fromkeys([*spellings, None], 1))
     return clients.withColumns({"email": email, "date_naissance": birth_date, "genre": gender})
 
 
+def inject_duplicate_clients(clients: DataFrame, percent: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Append copies of ``percent`` in a hundred clients under the next free ids. ``copie_de`` names the original."""
+    originals = exact_sample(clients, "client_id", [], lambda count: quotient(count * percent, 100), seed)
+    new_id = clients.agg(F.max("client_id")).scalar() + F.col("draw_no")
+    copies = originals.withColumns({"copie_de": F.col("client_id"), "client_id": new_id})
+    return clients.unionByName(copies.select(*clients.columns, "copie_de"), allowMissingColumns=True)
+
+
 def inject_transaction_defects(star: Star, rates: DefectRates = DefectRates(), seed: int = DEFAULT_SEED) -> DataFrame:
     """Give some facts an unknown client, an impossible date, a negative amount or no fee, and all a new status."""
+    columns = [name for name in STAGING_TRANSACTIONS.columns if name not in BRANCH_COLUMNS]
+    return _dirty_facts(star.dated_facts, star.clients, rates, seed).select(columns)
+
 
-    def draw(purpose: str):
+def dirty_exports(star: Star, rates: DefectRates = DefectRates(), seed: int = DEFAULT_SEED) -> dict[Table, DataFrame]:
+    """What the CRM and the payment system would export for a star: text in the staging layouts, with all defects."""
+    with_defects = inject_client_defects(star.clients, rates, seed)
+    clients = materialise(inject_duplicate_clients(with_defects, seed=seed))
+    facts = star.with_branch(star.dated_facts, *(F.col(name).alias(raw) for raw, name in BRANCH_COLUMNS.items()))
+    return {
+        STAGING_CLIENTS: conform(clients, STAGING_CLIENTS),
+        STAGING_TRANSACTIONS: conform(_dirty_facts(facts, clients, rates, seed), STAGING_TRANSACTIONS),
+    }
+
+
+def _dirty_facts(dated_facts: DataFrame, clients: DataFrame, rates: DefectRates, seed: int) -> DataFrame:
+    def draw(purpose: str) -> Column:
         return uniform("transaction_id", purpose, seed)
 
+    # An unknown id lies above all known ones or, if 64 bits leave no room there, below them.
+    id_range = clients.agg(F.array(or_zero(F.min("client_id")), or_zero(F.max("client_id")))).scalar()
     step = F.floor(draw("orphan id") * ORPHAN_IDS) + 1
-    ids = star.clients.agg(F.array(or_zero(F.min("client_id")), or_zero(F.max("client_id")))).scalar()
-    unknown_id = F.coalesce(F.try_add(ids[1], step), ids[0] - step)
+    unknown_id = F.coalesce(F.try_add(id_range[1], step), id_range[0] - step)
+
     day, amount = F.col("date_complete").cast("string"), F.col("montant")
-    return star.dated_facts.select(
-        "transaction_id",
-        F.when(draw("orphan") < rates.orphan, unknown_id).otherwise(F.col("client_id")).alias("client_id"),
-        F.when(draw("date") < rates.invalid_date, INVALID_DATE).otherwise(day).alias("date_transaction"),
-        "type_transaction",
-        F.when(draw("sign") < rates.negative_amount, -amount).otherwise(amount).alias("montant"),
-        "canal",
-        weighted_choice(draw("status"), STATUS_WEIGHTS).alias("statut"),
-        F.when(draw("fee") >= rates.missing_fee, F.col("frais")).alias("frais"),
+    return dated_facts.withColumns(
+        {
+            "client_id": F.when(draw("orphan") < rates.orphan, unknown_id).otherwise(F.col("client_id")),
+            "date_transaction": F.when(draw("date") < rates.invalid_date, INVALID_DATE).otherwise(day),
+            "montant": F.when(draw("sign") < rates.negative_amount, -amount).otherwise(amount),
+            "statut": weighted_choice(draw("status"), STATUS_WEIGHTS),
+            "frais": F.when(draw("fee") >= rates.missing_fee, F.col("frais")),
+        }
     )
-
-
-def inject_duplicate_clients(clients: DataFrame, percent: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Append copies of ``percent`` in a hundred clients under the next free ids. ``copie_de`` names the original."""
-    originals = exact_sample(clients, "client_id", [], lambda count: quotient(count * percent, 100), seed)
-    new_id = clients.agg(F.max("client_id")).scalar() + F.col("draw_no")
-    copies = originals.withColumns({"copie_de": F.col("client_id"), "client_id": new_id})
-    return clients.unionByName(copies.select(*clients.columns, "copie_de"), allowMissingColumns=True)

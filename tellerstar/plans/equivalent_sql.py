@@ -37,7 +37,9 @@ def _staging_steps(lines: str, table: Table) -> str:
     )
     WHERE place > 1 AND line <> ''
 ),
-{table.name} AS (SELECT {", ".join(table.columns)} FROM {table.name}_records WHERE missing IS NULL AND too_long IS NULL)"""
+{table.name} AS (
+    SELECT {", ".join(table.columns)} FROM {table.name}_records WHERE missing IS NULL AND too_long IS NULL
+)"""
 
 
 CLIENT_STAGING_STEPS = _staging_steps("clients_csv", STAGING_CLIENTS)
@@ -61,7 +63,8 @@ _CLIENT_FITS = """coalesce(
     AND length(coalesce(telephone, '')) <= 20 AND length(coalesce(email, '')) <= 150, false)"""
 _BRANCH_FITS = "coalesce(length(nom_agence) <= 150 AND length(ville) <= 100 AND length(region) <= 100, false)"
 _FACT_FITS = """coalesce(
-    transaction_id IS NOT NULL AND length(type_transaction) <= 50 AND length(canal) <= 30 AND length(statut) <= 20, false)"""
+    transaction_id IS NOT NULL
+    AND length(type_transaction) <= 50 AND length(canal) <= 30 AND length(statut) <= 20, false)"""
 _FACT_COLUMNS = "transaction_id, client_id, agence_id, date_id, montant, type_transaction, canal, statut, frais"
 _LATEST = "ORDER BY recu_le DESC, message_id DESC"
 
@@ -84,11 +87,14 @@ sound_transactions AS (
     WHERE date_transaction IS NOT NULL AND montant IS NOT NULL AND frais IS NOT NULL
       AND (transaction_id IS NOT NULL OR staged.transaction_id IS NULL)
 ),
-staging_transactions_clean AS (FROM sound_transactions WHERE client_id IN (SELECT client_id FROM staging_clients_clean))"""
+staging_transactions_clean AS (
+    FROM sound_transactions WHERE client_id IN (SELECT client_id FROM staging_clients_clean)
+)"""
 
 _CALENDAR_STEPS = """
 dim_date AS (
-    SELECT day - DATE '2024-01-01' + 1 AS date_id, day AS date_complete, day(day)::INTEGER AS jour, month(day)::INTEGER AS mois,
+    SELECT day - DATE '2024-01-01' + 1 AS date_id, day AS date_complete,
+           day(day)::INTEGER AS jour, month(day)::INTEGER AS mois,
            ['Janvier', 'Fevrier', 'Mars', 'Avril', 'Mai', 'Juin', 'Juillet', 'Aout', 'Septembre', 'Octobre',
             'Novembre', 'Decembre'][month(day)] AS nom_mois,
            quarter(day)::INTEGER AS trimestre, year(day)::INTEGER AS annee,
@@ -98,11 +104,17 @@ dim_date AS (
 )"""
 
 STAR_STEPS = f"""{CLEANING_STEPS}, {_CALENDAR_STEPS},
-judged_clients AS (SELECT *, {_CLIENT_FITS} AND count(*) OVER (PARTITION BY client_id) = 1 AS fits FROM staging_clients_clean),
+judged_clients AS (
+    SELECT *, {_CLIENT_FITS} AND count(*) OVER (PARTITION BY client_id) = 1 AS fits FROM staging_clients_clean
+),
 dim_client AS (SELECT * EXCLUDE (fits) FROM judged_clients WHERE fits),
-named_branches AS (SELECT DISTINCT nom_agence, ville_agence AS ville, region_agence AS region FROM staging_transactions_clean),
+named_branches AS (
+    SELECT DISTINCT nom_agence, ville_agence AS ville, region_agence AS region FROM staging_transactions_clean
+),
 dim_agence AS (
-    SELECT row_number() OVER (ORDER BY nom_agence, ville, region) AS agence_id, * FROM named_branches WHERE {_BRANCH_FITS}
+    SELECT row_number() OVER (ORDER BY nom_agence, ville, region) AS agence_id, *
+    FROM named_branches
+    WHERE {_BRANCH_FITS}
 ),
 fact_candidates AS (
     SELECT {_FACT_COLUMNS}
@@ -111,7 +123,9 @@ fact_candidates AS (
     JOIN dim_date ON date_complete = date_transaction
     WHERE {_FACT_FITS} AND client_id IN (SELECT client_id FROM dim_client)
 ),
-fact_transactions AS (FROM (SELECT DISTINCT * FROM fact_candidates) QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1)"""
+fact_transactions AS (
+    FROM (SELECT DISTINCT * FROM fact_candidates) QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1
+)"""
 
 INGEST_REJECTS = f"""
 WITH {CLIENT_STAGING_STEPS}, {TRANSACTION_STAGING_STEPS}
@@ -132,7 +146,8 @@ CLEAN_TRANSACTIONS = f"WITH {CLEANING_STEPS} FROM staging_transactions_clean"
 
 CLEANING_RUN = f"""
 WITH {CLEANING_STEPS}
-SELECT (SELECT count(*) FROM staging_clients) AS clients_avant, (SELECT count(*) FROM staging_clients_clean) AS clients_apres,
+SELECT (SELECT count(*) FROM staging_clients) AS clients_avant,
+       (SELECT count(*) FROM staging_clients_clean) AS clients_apres,
        (SELECT count(*) FROM staging_transactions) AS transactions_avant, count(*) AS transactions_apres,
        min(montant) AS montant_min, max(montant) AS montant_max, {mean_of("montant")} AS montant_moyen,
        {rows_where("client_id NOT IN (SELECT client_id FROM staging_clients_clean)")} AS orphelines_restantes
@@ -142,7 +157,8 @@ FROM staging_transactions_clean
 _DUPLICATE_STEPS = """
 duplicates AS (
     SELECT client_id, min(survivor) AS client_id_conserve
-    FROM (SELECT client_id, min(client_id) OVER (PARTITION BY nom, prenom, date_naissance) AS survivor FROM typed_clients)
+    FROM (SELECT client_id, min(client_id) OVER (PARTITION BY nom, prenom, date_naissance) AS survivor
+          FROM typed_clients)
     WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT client_id FROM staging_clients_clean)
     GROUP BY client_id
 )"""
@@ -155,9 +171,23 @@ SELECT t.* REPLACE (client_id_conserve AS client_id), t.client_id AS client_id_o
 FROM sound_transactions t JOIN duplicates USING (client_id)
 """
 
+_FIRST_KNOWN_DETAILS = ", ".join(
+    f"first({name} ORDER BY client_id, {name}) FILTER ({name} <> '') AS {name}"
+    for name in ("genre", "email", "telephone", "ville", "segment")
+)
+
+CLIENT_MERGED_RECORDS = f"""
+WITH {CLIENT_CLEANING_STEPS}
+SELECT min(client_id) AS client_id, nom, prenom, date_naissance, {_FIRST_KNOWN_DETAILS}, count(*) AS nb_fiches
+FROM typed_clients
+WHERE client_id IS NOT NULL
+GROUP BY nom, prenom, date_naissance
+"""
+
 LOAD_DIM_DATE = f"""
 WITH {_CALENDAR_STEPS}
-SELECT *, (SELECT count(*) FROM staging_transactions WHERE date_transaction = date_complete::VARCHAR) AS nb_lignes_brutes
+SELECT *,
+       (SELECT count(*) FROM staging_transactions WHERE date_transaction = date_complete::VARCHAR) AS nb_lignes_brutes
 FROM dim_date
 """
 
@@ -180,9 +210,11 @@ verdict(table_name, nb_candidats, nb_fautifs, earlier) AS (
     UNION ALL
     SELECT 'dim_client', count(*), {rows_where("NOT fits")}, (SELECT count(*) FROM star_client) FROM judged_clients
     UNION ALL
-    SELECT 'dim_agence', count(*), {rows_where(f"NOT {_BRANCH_FITS}")}, (SELECT count(*) FROM star_agence) FROM named_branches
+    SELECT 'dim_agence', count(*), {rows_where(f"NOT {_BRANCH_FITS}")}, (SELECT count(*) FROM star_agence)
+    FROM named_branches
     UNION ALL
-    SELECT 'fact_transactions', count(*), {rows_where("NOT fits")}, (SELECT count(*) FROM star_transactions) FROM judged_facts
+    SELECT 'fact_transactions', count(*), {rows_where("NOT fits")}, (SELECT count(*) FROM star_transactions)
+    FROM judged_facts
 )
 SELECT table_name, nb_candidats, nb_fautifs, max(nb_fautifs) OVER () = 0 AS publie,
        if(publie, nb_candidats, earlier) AS nb_lignes
@@ -200,7 +232,8 @@ def _merged(stored: str, winners: str, key: str) -> str:
     return f"""
     SELECT fresh.*, CASE WHEN kept.{key} IS NULL THEN 'inserted'
                          WHEN fresh IS DISTINCT FROM kept THEN 'updated' ELSE 'unchanged' END AS effet
-    FROM (SELECT * EXCLUDE (message_id, recu_le) FROM {winners}) fresh LEFT JOIN {stored} kept ON fresh.{key} = kept.{key}
+    FROM (SELECT * EXCLUDE (message_id, recu_le) FROM {winners}) fresh
+    LEFT JOIN {stored} kept ON fresh.{key} = kept.{key}
     UNION ALL
     SELECT *, 'unchanged' FROM {stored} ANTI JOIN {winners} USING ({key})"""
 
@@ -302,7 +335,8 @@ SELECT message_id, client_id, recu_le, coalesce(from_crm, segment) AS segment,
        CASE WHEN from_crm IS NOT NULL THEN 'crm' WHEN segment IS NOT NULL THEN 'star' ELSE 'none' END AS origine
 FROM (
     SELECT *, (SELECT {trimmed("segment")} FROM crm_feed
-               WHERE client_id = m.client_id AND segment IS NOT NULL AND recu_le <= m.recu_le {_LATEST} LIMIT 1) AS from_crm
+               WHERE client_id = m.client_id AND segment IS NOT NULL AND recu_le <= m.recu_le
+               {_LATEST} LIMIT 1) AS from_crm
     FROM (SELECT DISTINCT message_id, client_id, recu_le FROM transaction_feed) m
 )
 LEFT JOIN star_client USING (client_id)
@@ -334,5 +368,8 @@ REPORT_PACK = " UNION ALL ".join(
 STAR_FLAT_EXTRACT = """
 SELECT transaction_id, client_id, nom || ' ' || prenom AS client, segment, nom_agence, region, date_complete,
        montant, type_transaction, canal, statut, frais, annee, mois
-FROM star_transactions JOIN star_client USING (client_id) JOIN star_agence USING (agence_id) JOIN star_date USING (date_id)
+FROM star_transactions
+JOIN star_client USING (client_id)
+JOIN star_agence USING (agence_id)
+JOIN star_date USING (date_id)
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.functions.standardise import clean_name
@@ -20,23 +20,23 @@ def client_history(clients: DataFrame, crm_feed: DataFrame) -> DataFrame:
 
     The stored client is the first version and has no start. A version ends where the next one starts.
     """
-    messages = crm_feed.dropna(subset=["client_id", "segment"]).select("client_id", "recu_le", "message_id", "segment", "ville")
-    updates = latest_per_key(messages, ["client_id", "recu_le"]).select(
+    stored = clients.select("client_id", F.struct("segment", "ville").alias("state"))
+    updates = latest_per_key(_with_segment(crm_feed), ["client_id", "recu_le"]).select(
         "client_id",
         F.col("recu_le").alias("valide_du"),
         F.struct(F.trim("segment").alias("segment"), clean_name(F.col("ville")).alias("ville")).alias("state"),
     )
-    states = stack([clients.select("client_id", F.struct("segment", "ville").alias("state")), reusable(updates)])
-    compared = over_groups(states, ["client_id"], ["valide_du"], before=previous(F.col("state")))
-    openings = reusable(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
-    versions = over_groups(openings, ["client_id"], ["valide_du"], number=position(), valide_au=following(F.col("valide_du")))
+    in_time_order = {"by": ["client_id"], "order": ["valide_du"]}
+    states = over_groups(stack([stored, reusable(updates)]), **in_time_order, before=previous(F.col("state")))
+    openings = reusable(states.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
+    versions = over_groups(openings, **in_time_order, number=position(), valide_au=following(F.col("valide_du")))
     return versions.select(
         "client_id",
         F.col("number").cast("int").alias("numero_version"),
         "state.*",
         "valide_du",
         "valide_au",
-        F.col("valide_au").isNull().alias("est_actuelle"),
+        F.isnull("valide_au").alias("est_actuelle"),
     )
 
 
@@ -54,21 +54,24 @@ def segment_at_transaction_time(transaction_feed: DataFrame, crm_feed: DataFrame
     looks back to the nearest segment instead of being joined to all of its client's messages.
     """
 
-    def known(segment, origin: str):
+    def known(segment: Column, origin: str) -> Column:
         return F.struct(segment.alias("segment"), F.lit(origin).alias("origine")).alias("known")
 
-    event = ["client_id", "recu_le", "message_id"]
-    timeline = stack(
-        [
-            clients.select("client_id", known(F.col("segment"), "star")),
-            reusable(crm_feed.dropna(subset=["client_id", "segment"]).select(*event, known(F.trim("segment"), "crm")).distinct()),
-            reusable(transaction_feed.select(*event).distinct()).withColumn("is_transaction", F.lit(True)),
-        ]
-    )
+    message = ["message_id", "client_id", "recu_le"]
+    stored = clients.select("client_id", known(F.col("segment"), "star"))
+    updates = reusable(_with_segment(crm_feed).select(*message, known(F.trim("segment"), "crm")).distinct())
+    transactions = reusable(transaction_feed.select(message).distinct()).withColumn("is_transaction", F.lit(True))
+
     # Nulls sort first: the stored client before any message, a CRM message before a transaction of the same instant.
-    order = ["recu_le", "is_transaction", "message_id"]
-    return (
-        over_groups(timeline, ["client_id"], order, then=previous(F.col("known")))
-        .where("is_transaction")
-        .select("message_id", "client_id", "recu_le", "then.segment", F.coalesce("then.origine", F.lit("none")).alias("origine"))
+    timeline = over_groups(
+        stack([stored, updates, transactions]),
+        by=["client_id"],
+        order=["recu_le", "is_transaction", "message_id"],
+        then=previous(F.col("known")),
     )
+    origin = F.coalesce("then.origine", F.lit("none")).alias("origine")
+    return timeline.where("is_transaction").select(*message, "then.segment", origin)
+
+
+def _with_segment(crm_feed: DataFrame) -> DataFrame:
+    return crm_feed.dropna(subset=["client_id", "segment"])

@@ -1,17 +1,28 @@
-"""Trial runs of the batch jobs: each reads the tables at ``location``, writes to a warehouse of its own
-in the work folder, and returns the result. Nothing at ``location`` changes.
+"""Trial runs of the batch jobs.
+
+Each reads the tables at ``location``, writes to a warehouse of its own in the work folder, and returns
+the result. Nothing at ``location`` changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tellerstar.analytics import reports
 from tellerstar.operators.joins import flag_known
-from tellerstar.operators.merging import with_effect
 from tellerstar.operators.sizing import materialise, reusable
-from tellerstar.plans import cleaning, defects, deliveries, history, incremental, refresh, staging, star_load
+from tellerstar.plans import (
+    cleaning,
+    defects,
+    deliveries,
+    duplicates,
+    history,
+    incremental,
+    refresh,
+    restatement,
+    staging,
+    star_load,
+)
 from tellerstar.plans.star_load import Period
 from tellerstar.quality import profiling
 from tellerstar.schema import (
@@ -21,6 +32,7 @@ from tellerstar.schema import (
     DIM_CLIENT,
     FACT,
     STAGING_CLIENTS,
+    STAGING_TABLES,
     STAGING_TRANSACTIONS,
     TRANSACTION_FEED,
     TRANSACTION_LINES,
@@ -32,17 +44,18 @@ from tellerstar.sources.warehouse import Warehouse
 
 def ingest_rejects(spark: SparkSession, location: str) -> DataFrame:
     """Every CSV record that staging refuses, with its place and reason."""
-    draft = Warehouse.temporary(spark).draft()
-    exports = (CsvExport.from_lines(read_table(spark, location, table)) for table in (CLIENT_LINES, TRANSACTION_LINES))
-    staging.stage_exports(draft, *exports)
-    return staging.rejected_records(draft.publish())
+    exports = {
+        STAGING_CLIENTS: CsvExport.from_lines(read_table(spark, location, CLIENT_LINES)),
+        STAGING_TRANSACTIONS: CsvExport.from_lines(read_table(spark, location, TRANSACTION_LINES)),
+    }
+    return staging.rejected_records(staging.check_exports(Warehouse.temporary(spark), exports))
 
 
 def csv_export(spark: SparkSession, location: str) -> DataFrame:
     """The staged transactions, exported as CSV files and read back."""
-    staged = read_table(spark, location, STAGING_TRANSACTIONS)
-    folder = deliveries.export_csv(Warehouse.temporary(spark), staged, STAGING_TRANSACTIONS)
-    return read_csv(spark, folder, STAGING_TRANSACTIONS)
+    table = STAGING_TRANSACTIONS
+    release = deliveries.export_csv(Warehouse.temporary(spark), {table: read_table(spark, location, table)})
+    return read_csv(spark, release.export_folder(table.name), table)
 
 
 def clean_clients(spark: SparkSession, location: str) -> DataFrame:
@@ -71,12 +84,17 @@ def cleaning_run(spark: SparkSession, location: str) -> DataFrame:
 
 def client_duplicate_map(spark: SparkSession, location: str) -> DataFrame:
     """Each client id that deduplication removes, with the id that survives for the same person."""
-    return cleaning.duplicate_map(read_table(spark, location, STAGING_CLIENTS))
+    return duplicates.duplicate_map(read_table(spark, location, STAGING_CLIENTS))
 
 
 def recover_lost_transactions(spark: SparkSession, location: str) -> DataFrame:
     """The transactions that cleaning loses with duplicate clients, moved to the surviving client."""
-    return cleaning.recover_lost_transactions(*open_staging(spark, location))
+    return duplicates.recover_lost_transactions(*open_staging(spark, location))
+
+
+def client_merged_records(spark: SparkSession, location: str) -> DataFrame:
+    """One record per person, with the gaps of the surviving record filled from its duplicates."""
+    return duplicates.merged_clients(read_table(spark, location, STAGING_CLIENTS))
 
 
 def load_dim_date(spark: SparkSession, location: str, period: Period = Period()) -> DataFrame:
@@ -120,7 +138,7 @@ def star_strict_reload(spark: SparkSession, location: str) -> DataFrame:
 
 def segment_totals_from_raw(spark: SparkSession, location: str) -> DataFrame:
     """Totals per client segment, straight from the staged data through cleaning and the star's rules."""
-    return reports.segment_totals(star_load.derive_star(*open_staging(spark, location)))
+    return reports.segment_totals(star_load.star_from_staged(*open_staging(spark, location)))
 
 
 def warehouse_incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
@@ -131,32 +149,35 @@ def warehouse_incremental_refresh(spark: SparkSession, location: str) -> DataFra
 
 
 def dim_client_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """The client dimension after the CRM feed is merged in, with the effect on each row."""
+    """A copy of the client dimension with the CRM feed merged in, and the effect on each row."""
+    clients, feed = read_table(spark, location, DIM_CLIENT), read_table(spark, location, CRM_FEED)
     draft = Warehouse.temporary(spark).draft()
-    incremental.merge_clients(draft, read_table(spark, location, DIM_CLIENT), read_table(spark, location, CRM_FEED))
-    return with_effect(draft.publish(), DIM_CLIENT.name, DIM_CLIENT.key)
+    merged = incremental.merge_clients(draft, clients, feed)
+    draft.publish()
+    return merged.select(*DIM_CLIENT.columns, "effet")
 
 
 def dim_agence_extend(spark: SparkSession, location: str) -> DataFrame:
-    """The branch dimension with the branches first seen in the transaction feed."""
+    """A copy of the branch dimension with the branches first seen in the transaction feed."""
+    branches, feed = read_table(spark, location, DIM_BRANCH), read_table(spark, location, TRANSACTION_FEED)
     draft = Warehouse.temporary(spark).draft()
-    feed = read_table(spark, location, TRANSACTION_FEED)
-    added = incremental.extend_branches(draft, read_table(spark, location, DIM_BRANCH), feed)
+    added = incremental.extend_branches(draft, branches, feed)
     return flag_known(draft.publish().read(DIM_BRANCH.name), added.select(DIM_BRANCH.key), "est_nouvelle")
 
 
 def fact_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """The fact table after the transaction feed is merged in, with the effect on each row."""
-    star, draft = open_star(spark, location), Warehouse.temporary(spark).draft()
-    incremental.merge_facts(draft, star.facts, star, read_table(spark, location, TRANSACTION_FEED))
-    return with_effect(draft.publish(), FACT.name, FACT.key)
+    """A copy of the fact table with the transaction feed merged in, and the effect on each row."""
+    star, feed = open_star(spark, location), read_table(spark, location, TRANSACTION_FEED)
+    draft = Warehouse.temporary(spark).draft()
+    merged = incremental.merge_facts(draft, star, feed)
+    draft.publish()
+    return merged.select(*FACT.columns, "effet")
 
 
 def monthly_trend_restatement(spark: SparkSession, location: str) -> DataFrame:
     """The months of the stored monthly report that late and corrected transactions move."""
-    feed = read_table(spark, location, TRANSACTION_FEED)
-    release = deliveries.restate_monthly_report(Warehouse.temporary(spark), open_star(spark, location), feed)
-    return release.read(deliveries.MONTHLY_RESTATEMENT).drop("nom_mois")
+    star, feed = open_star(spark, location), read_table(spark, location, TRANSACTION_FEED)
+    return restatement.restate_monthly_report(Warehouse.temporary(spark), star, feed).read(restatement.MOVED_MONTHS)
 
 
 def dim_client_history(spark: SparkSession, location: str) -> DataFrame:
@@ -173,8 +194,8 @@ def segment_at_transaction_time(spark: SparkSession, location: str) -> DataFrame
 
 def report_pack(spark: SparkSession, location: str) -> DataFrame:
     """Control totals of the ten standard reports, as stored from one state of the star."""
-    star = open_star(spark, location)
-    return deliveries.control_totals(deliveries.publish_reports(Warehouse.temporary(spark), star, reports.DEFAULT_AS_OF))
+    release = deliveries.publish_reports(Warehouse.temporary(spark), open_star(spark, location), reports.DEFAULT_AS_OF)
+    return deliveries.control_totals(release)
 
 
 def star_flat_extract(spark: SparkSession, location: str) -> DataFrame:
@@ -196,3 +217,10 @@ def inject_transaction_defects(spark: SparkSession, location: str) -> DataFrame:
 def inject_duplicate_clients(spark: SparkSession, location: str) -> DataFrame:
     """The star's clients, followed by copies of 3% of them under new ids."""
     return defects.inject_duplicate_clients(read_table(spark, location, DIM_CLIENT))
+
+
+def generate_dirty_exports(spark: SparkSession, location: str) -> DataFrame:
+    """The star written out as the two dirty CSV exports that a refresh starts from, and the profile of those files."""
+    release = deliveries.export_csv(Warehouse.temporary(spark), defects.dirty_exports(open_star(spark, location)))
+    written = (read_csv(spark, release.export_folder(table.name), table) for table in STAGING_TABLES)
+    return profiling.raw_profile(*written)

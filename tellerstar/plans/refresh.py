@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.functions.measures import or_zero
-from tellerstar.operators.frames import row_counts, stack
-from tellerstar.operators.screening import FAULT, declared_rules, passed, screen
+from tellerstar.operators.frames import empty_frame, row_counts, stack
+from tellerstar.operators.screening import declared_rules, is_faulty, passed, screen
 from tellerstar.operators.sizing import materialise
 from tellerstar.plans import cleaning, staging, star_load
 from tellerstar.plans.star_load import Period
@@ -22,13 +23,16 @@ from tellerstar.schema import (
     DIM_CLIENT,
     DIM_DATE,
     FACT,
+    STAGING_CLIENTS,
     STAGING_TABLES,
+    STAGING_TRANSACTIONS,
     STAR_TABLES,
+    Table,
 )
 from tellerstar.session import concurrently
 from tellerstar.sources.files import fingerprint
-from tellerstar.sources.tables import Star
 from tellerstar.sources.warehouse import Draft, Release, Warehouse
+from tellerstar.star import Star
 
 logger = logging.getLogger(__name__)
 
@@ -54,9 +58,13 @@ def full_refresh(
     Readers keep the earlier star until the new one is complete and checked. A run that stopped is simply
     started again: it goes on after its last finished step, unless the exports or the arguments have changed.
     """
-    steps: dict[str, Callable[[Draft], object]] = {
+
+    def clean(draft: Draft) -> None:
+        cleaning.write_clean_tables(draft, draft.read(STAGING_CLIENTS.name), draft.read(STAGING_TRANSACTIONS.name))
+
+    steps = {
         "staging": lambda draft: staging.stage_files(draft, clients_path, transactions_path, multiline=multiline),
-        "cleaning": lambda draft: cleaning.write_clean_tables(draft, *(draft.read(t.name) for t in STAGING_TABLES)),
+        "cleaning": clean,
         "dimensions": lambda draft: star_load.write_dimensions(draft, period),
         "facts": star_load.write_facts,
         "checks": lambda draft: integrity.require_sound_star(Star.of(draft)),
@@ -76,9 +84,10 @@ def run_cleaning(target: Warehouse, staged_clients: DataFrame, staged_transactio
     draft = target.draft()
     draft.write(STAGING_PROFILE, profiling.raw_profile(staged_clients, staged_transactions))
     cleaning.write_clean_tables(draft, staged_clients, staged_transactions)
-    clean = draft.read(CLEAN_CLIENTS), draft.read(CLEAN_TRANSACTIONS)
-    summary = draft.write(CLEANING_SUMMARY, integrity.cleaning_summary(staged_clients, staged_transactions, *clean))
-    integrity.require_sound_cleaning(summary)
+    summary = integrity.cleaning_summary(
+        staged_clients, staged_transactions, draft.read(CLEAN_CLIENTS), draft.read(CLEAN_TRANSACTIONS)
+    )
+    integrity.require_sound_cleaning(draft.write(CLEANING_SUMMARY, summary))
     return draft.publish()
 
 
@@ -100,17 +109,17 @@ def reload_star_strictly(
     """
     draft = target.draft()
     cleaning.write_clean_tables(draft, staged_clients, staged_transactions)
-    verdict = materialise(_count_faulty_candidates(draft.read(CLEAN_CLIENTS), draft.read(CLEAN_TRANSACTIONS), period))
-    accepted = verdict.where(F.col("nb_fautifs") > 0).isEmpty()
+    counts = materialise(_count_faulty_candidates(draft.read(CLEAN_CLIENTS), draft.read(CLEAN_TRANSACTIONS), period))
+    accepted = counts.where(F.col("nb_fautifs") > 0).isEmpty()
     release = _load_and_publish(draft, period) if accepted else target.current()
-    visible = row_counts({table.name: release.read_or(table.name, target.spark.range(0)) for table in STAR_TABLES})
-    return verdict.withColumn("publie", F.lit(accepted)).join(visible, "table_name")
+    visible = {t.name: release.read_or(t.name, empty_frame(target.spark, t.schema)) for t in STAR_TABLES}
+    return counts.withColumn("publie", F.lit(accepted)).join(row_counts(visible), "table_name")
 
 
 def import_star(target: Warehouse, star: Star) -> Release:
     """Publish a copy of an existing star, as it is."""
     draft = target.draft()
-    concurrently(target.spark, *(lambda table=table: draft.write(table.name, star.table(table)) for table in STAR_TABLES))
+    concurrently(target.spark, *(partial(draft.replace, table, star.table(table)) for table in STAR_TABLES))
     return draft.publish()
 
 
@@ -122,29 +131,31 @@ def _load_and_publish(draft: Draft, period: Period) -> Release:
 
 
 def _count_faulty_candidates(clean_clients: DataFrame, clean_transactions: DataFrame, period: Period) -> DataFrame:
-    calendar = star_load.build_calendar(clean_clients.sparkSession, period)
+    """``(table_name, nb_candidats, nb_fautifs)`` for a star from which no row is removed for a constraint."""
+    calendar = screen(star_load.build_calendar(clean_clients.sparkSession, period), declared_rules(DIM_DATE))
+    clients = star_load.screen_clients(clean_clients)
     branches = materialise(star_load.screen_branches(clean_transactions))
-    is_faulty = F.col(FAULT).isNotNull()
 
     # A transaction stands for one candidate per matching branch; which key a branch would get is immaterial.
     matched = passed(star_load.with_keys(clean_transactions, branches.withColumn("agence_id", F.lit(0)), calendar))
-    facts = (
+    fact_ids = (
         screen(matched, declared_rules(FACT))
         .groupBy(FACT.key)
-        .agg(F.sum("nb_agences").alias("rows"), F.bool_or(is_faulty).alias("has_fault"))
-        .withColumn("faulty", F.col("has_fault") | (F.col("rows") > 1))
+        .agg(F.sum("nb_agences").alias("rows"), F.bool_or(is_faulty()).alias("has_fault"))
     )
-    dimensions = {
-        DIM_DATE: screen(calendar, declared_rules(DIM_DATE)),
-        DIM_CLIENT: star_load.screen_clients(clean_clients),
-        DIM_BRANCH: branches,
-    }
-    candidates = {table: rows.withColumns({"rows": F.lit(1), "faulty": is_faulty}) for table, rows in dimensions.items()}
-    return stack(
-        rows.agg(
+
+    def count(table: Table, groups: DataFrame, rows: Column, faulty: Column) -> DataFrame:
+        return groups.agg(
             F.lit(table.name).alias("table_name"),
-            or_zero(F.sum("rows")).alias("nb_candidats"),
-            or_zero(F.sum(F.when(F.col("faulty"), F.col("rows")))).alias("nb_fautifs"),
+            or_zero(F.sum(rows)).alias("nb_candidats"),
+            or_zero(F.sum(F.when(faulty, rows))).alias("nb_fautifs"),
         )
-        for table, rows in {**candidates, FACT: facts}.items()
+
+    return stack(
+        [
+            count(DIM_DATE, calendar, F.lit(1), is_faulty()),
+            count(DIM_CLIENT, clients, F.lit(1), is_faulty()),
+            count(DIM_BRANCH, branches, F.lit(1), is_faulty()),
+            count(FACT, fact_ids, F.col("rows"), F.col("has_fault") | (F.col("rows") > 1)),
+        ]
     )

@@ -2,61 +2,62 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.operators.frames import stack
-from tellerstar.operators.screening import Rule, screen, within_widths
+from tellerstar.operators.frames import size_of, stack
+from tellerstar.operators.screening import Rule, refused, screen, within_widths
+from tellerstar.operators.sizing import materialise
 from tellerstar.schema import STAGING_CLIENTS, STAGING_TABLES, STAGING_TRANSACTIONS, STAR_TABLES, Table
 from tellerstar.session import concurrently
 from tellerstar.sources.csv_files import CsvExport, open_export
 from tellerstar.sources.warehouse import Draft, Release, Warehouse, rejects_of
 
-logger = logging.getLogger(__name__)
-
 PREVIEW = "staging_preview"
 PREVIEW_ROWS = 5
 
+# What the quarantine keeps of a refused record.
+EVIDENCE = ["file_name", "line_no", "line"]
+
 
 def files_of(table: Table) -> str:
     """The name of the table that lists the files staged into ``table``, with their layouts."""
     return f"{table.name}_files"
 
 
+def screen_records(table: Table, export: CsvExport, layouts: DataFrame) -> DataFrame:
+    """An export's records, tagged if their file lacks a column of the table or one of their values is too long."""
+    complete_header = [Rule("missing_column", name, f"positions[{i}] = 0") for i, name in enumerate(table.columns)]
+    return screen(export.records(layouts, table.columns), complete_header + within_widths(table.widths))
+
+
 def stage_export(draft: Draft, table: Table, export: CsvExport, *, append: bool = False) -> None:
-    """Write an export's records to a staging table, each with the name of its file.
+    """Write an export's records, each with the name of its file, to a staging table or to its quarantine."""
+    layouts = draft.write(files_of(table), export.layouts(table.columns), append=append)
+    screened = screen_records(table, export, layouts)
+    draft.write_screened(table.name, screened, ["file_name", *table.columns], EVIDENCE, append=append)
 
-    A record is quarantined, with its place and its line, if its file lacks a column or a value is too long.
+
+def stage_files(draft: Draft, clients_path: str, transactions_path: str, *, multiline: bool = False) -> None:
+    """Recreate the staging and star tables, empty, and fill the staging tables from two CSV files or folders.
+
+    Set ``multiline`` if quoted values may hold line breaks.
     """
-    layouts = draft.write(files_of(table), export.layouts(table.columns), append=append)
-    complete_header = [Rule("missing_column", name, F.col("positions")[i] == 0) for i, name in enumerate(table.columns)]
-    screened = screen(export.records(layouts, table.columns), complete_header + within_widths(table.widths))
-    draft.write_screened(
-        table.name, screened, ["file_name", *table.columns], evidence=["file_name", "line_no", "line"], append=append
-    )
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%s: %d records in quarantine", table.name, draft.read(rejects_of(table.name)).count())
 
+    def stage(table: Table, path: str) -> None:
+        stage_export(draft, table, open_export(draft.spark, path, multiline))
 
-def stage_exports(draft: Draft, clients: CsvExport, transactions: CsvExport) -> None:
-    """Recreate the staging and star tables, empty, and fill the staging tables."""
     draft.create(*STAGING_TABLES, *STAR_TABLES)
     concurrently(
         draft.spark,
-        lambda: stage_export(draft, STAGING_CLIENTS, clients),
-        lambda: stage_export(draft, STAGING_TRANSACTIONS, transactions),
+        lambda: stage(STAGING_CLIENTS, clients_path),
+        lambda: stage(STAGING_TRANSACTIONS, transactions_path),
     )
 
 
-def stage_files(draft: Draft, clients_path: str, transactions_path: str, *, multiline: bool = False) -> None:
-    """:func:`stage_exports` for two CSV files or folders. Set ``multiline`` if values may hold line breaks."""
-    reads = (partial(open_export, draft.spark, path, multiline) for path in (clients_path, transactions_path))
-    stage_exports(draft, *concurrently(draft.spark, *reads))
-
-
 def load_table(target: Warehouse, table: Table, path: str, *, multiline: bool = False) -> Release:
     """Replace one staging table by the records of a CSV file or folder."""
     draft = target.draft()
@@ -72,23 +73,32 @@ def load_staging(target: Warehouse, clients_path: str, transactions_path: str, *
     return draft.publish()
 
 
+def check_exports(target: Warehouse, exports: Mapping[Table, CsvExport]) -> Release:
+    """Replace the quarantines by the records that staging would refuse, without loading the others."""
+
+    def quarantine(table: Table, export: CsvExport) -> None:
+        screened = screen_records(table, export, materialise(export.layouts(table.columns)))
+        draft.write(rejects_of(table.name), refused(screened, EVIDENCE))
+
+    draft = target.draft()
+    concurrently(target.spark, *(partial(quarantine, table, export) for table, export in exports.items()))
+    return draft.publish()
+
+
 def load_report(release: Release) -> DataFrame:
     """Per staging table and file, the records inserted and refused, and the size of the whole table."""
 
     def report(table: Table) -> DataFrame:
         staged = release.read(table.name)
-        outcomes = stack(
-            [
-                release.read(files_of(table)).select("file_name"),
-                staged.select("file_name", F.lit(True).alias("inserted")),
-                release.read(rejects_of(table.name)).select("file_name", F.lit(False).alias("inserted")),
-            ]
-        )
-        per_file = outcomes.groupBy("file_name").agg(
-            F.count_if("inserted").alias("lignes_inserees"), F.count_if(~F.col("inserted")).alias("lignes_erreur")
+        files = release.read(files_of(table)).select("file_name")
+        accepted = staged.select("file_name", F.lit(True).alias("inserted"))
+        rejected = release.read(rejects_of(table.name)).select("file_name", F.lit(False).alias("inserted"))
+        return (
+            stack([files, accepted, rejected])
+            .groupBy(F.lit(table.name).alias("table_name"), "file_name")
+            .agg(F.count_if("inserted").alias("lignes_inserees"), F.count_if(~F.col("inserted")).alias("lignes_erreur"))
+            .withColumn("nb_lignes_table", size_of(staged))
         )
-        size = staged.agg(F.count("*")).scalar()
-        return per_file.select(F.lit(table.name).alias("table_name"), "*", size.alias("nb_lignes_table"))
 
     return stack(map(report, STAGING_TABLES))
 

@@ -12,12 +12,23 @@ from tellerstar.functions.dates import is_weekend, month_name, weekday_name
 from tellerstar.operators.joins import flag_known, lookup
 from tellerstar.operators.ordered import over_groups, position
 from tellerstar.operators.screening import FAULT, Rule, declared_rules, not_null, passed, refused, screen, within_widths
-from tellerstar.operators.sizing import materialise
+from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.plans import cleaning
 from tellerstar.schema import BRANCH_COLUMNS, CLEAN_CLIENTS, CLEAN_TRANSACTIONS, DIM_BRANCH, DIM_CLIENT, DIM_DATE, FACT
 from tellerstar.session import concurrently
-from tellerstar.sources.tables import Star
 from tellerstar.sources.warehouse import Draft, rejects_of
+from tellerstar.star import Star
+
+# Why a clean row stays out of its table. The first rule that applies gives the reason.
+CLIENT_RULES = [*declared_rules(DIM_CLIENT), Rule("repeated_key", "client_id", "id_is_shared")]
+BRANCH_RULES = not_null(DIM_BRANCH.attributes) + within_widths(DIM_BRANCH.widths)
+LOOKUP_RULES = [
+    Rule("outside_calendar", "date_transaction", "date_id IS NULL"),
+    Rule("unknown_branch", "nom_agence", "agence_id IS NULL"),
+]
+FACT_RULES = [*declared_rules(FACT), Rule("refused_client", "client_id", "client_is_refused")]
+CONFLICTING_VERSIONS = Rule("conflicting_versions", "transaction_id", "id_is_disputed")
+AMBIGUOUS_BRANCH = Rule("ambiguous_branch", "nom_agence", "nb_agences > 1")
 
 
 @dataclass(frozen=True)
@@ -54,24 +65,19 @@ def build_calendar(spark: SparkSession, period: Period) -> DataFrame:
 
 def screen_clients(clean_clients: DataFrame) -> DataFrame:
     """Tag the clean clients that the dimension cannot hold. All rows that share an id are refused."""
-    shared_ids = clean_clients.groupBy("client_id").count().where(F.col("count") > 1).select("client_id")
-    rules = [*declared_rules(DIM_CLIENT), Rule("repeated_key", "client_id", F.col("id_is_shared"))]
-    return screen(flag_known(clean_clients, shared_ids, "id_is_shared"), rules).drop("id_is_shared")
+    shared_ids = reusable(clean_clients.groupBy("client_id").count().where(F.col("count") > 1).select("client_id"))
+    return screen(flag_known(clean_clients, shared_ids, "id_is_shared"), CLIENT_RULES).drop("id_is_shared")
 
 
 def screen_branches(clean_transactions: DataFrame) -> DataFrame:
     """The distinct branches that transactions name, the incomplete and overlong ones tagged."""
     branches = clean_transactions.select(*BRANCH_COLUMNS).withColumnsRenamed(BRANCH_COLUMNS).distinct()
-    return screen(branches, branch_rules())
-
-
-def branch_rules() -> list[Rule]:
-    return not_null(DIM_BRANCH.attributes) + within_widths(DIM_BRANCH.widths)
+    return screen(branches, BRANCH_RULES)
 
 
 def number_branches(branches: DataFrame) -> DataFrame:
     """Number branches from 1 by name, city and region, so that a reload gives the same keys."""
-    return over_groups(branches, [], DIM_BRANCH.attributes, agence_id=position()).select(DIM_BRANCH.columns)
+    return over_groups(branches, by=[], order=DIM_BRANCH.attributes, agence_id=position()).select(DIM_BRANCH.columns)
 
 
 def with_keys(transactions: DataFrame, branches: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -84,46 +90,47 @@ def with_keys(transactions: DataFrame, branches: DataFrame, calendar: DataFrame)
     places = branches.groupBy("nom_agence", F.col("ville").alias("ville_agence")).agg(
         F.min("agence_id").alias("agence_id"), F.count("*").alias("nb_agences")
     )
-    keyed = lookup(lookup(transactions, days, "date_transaction", "left"), places, ["nom_agence", "ville_agence"], "left")
-    unmatched = [
-        Rule("outside_calendar", "date_transaction", F.col("date_id").isNull()),
-        Rule("unknown_branch", "nom_agence", F.col("agence_id").isNull()),
-    ]
-    return screen(keyed, unmatched)
+    dated = lookup(transactions, days, "date_transaction", "left")
+    return screen(lookup(dated, places, ["nom_agence", "ville_agence"], "left"), LOOKUP_RULES)
 
 
-def screen_facts(clean_transactions: DataFrame, dimensions: Star) -> DataFrame:
-    """Clean transactions with their keys, tagged where one cannot be a fact whatever the other rows hold."""
-    known = flag_known(clean_transactions, dimensions.clients.select("client_id"), "client_is_loaded")
-    keyed = with_keys(known, dimensions.branches, dimensions.calendar)
-    return screen(keyed, [*declared_rules(FACT), Rule("refused_client", "client_id", ~F.col("client_is_loaded"))])
+def screen_facts(clean_transactions: DataFrame, dimensions: Star, refused_clients: DataFrame) -> DataFrame:
+    """Clean transactions with their keys, tagged where one cannot be a fact whatever the other rows hold.
+
+    Every clean transaction has a clean client, so it is enough to look for it among the few that the
+    dimension refused. That spares a second shuffle of all transactions by client.
+    """
+    flagged = flag_known(clean_transactions, reusable(cleaning.distinct_ids(refused_clients)), "client_is_refused")
+    return screen(with_keys(flagged, dimensions.branches, dimensions.calendar), FACT_RULES)
 
 
-def settle_facts(screened: DataFrame) -> DataFrame:
-    """One row per transaction id among the sound candidates, with the number of its ``copies``.
+def settle_facts(candidates: DataFrame) -> DataFrame:
+    """The facts among the sound candidates, each with the number of its ``copies``, and the disputed ids, tagged.
 
-    An id is tagged if its candidates disagree or match several branches, as none can be preferred.
-    The least and the greatest version are enough to tell, and both combine before the shuffle.
+    An id is disputed if its candidates disagree, as none can be preferred. The least and the greatest
+    version are enough to tell, and both combine before the shuffle, however often an id is repeated.
+    A transaction that matches several branches gives no fact either.
     """
     version = F.struct(*FACT.attributes, "nb_agences")
-    versions = passed(screened).groupBy(FACT.key).agg(
-        F.min(version).alias("least"), F.max(version).alias("greatest"), F.count("*").alias("copies")
+    versions = (
+        passed(candidates)
+        .groupBy(FACT.key)
+        .agg(F.min(version).alias("least"), F.max(version).alias("greatest"), F.count("*").alias("copies"))
+        .withColumn("id_is_disputed", F.col("least") != F.col("greatest"))
+        .where("id_is_disputed OR least.nb_agences = 1")
     )
-    rules = [
-        Rule("conflicting_versions", FACT.key, F.col("least") != F.col("greatest")),
-        Rule("ambiguous_branch", "nom_agence", F.col("least.nb_agences") > 1),
-    ]
-    return screen(versions, rules).select(FACT.key, "least.*", "copies", FAULT).drop("nb_agences")
+    return screen(versions, [CONFLICTING_VERSIONS]).select(FACT.key, "least.*", "copies", FAULT).drop("nb_agences")
 
 
 def write_calendar(draft: Draft, period: Period) -> DataFrame:
     """Replace the calendar dimension and return it."""
-    return draft.write(DIM_DATE.name, build_calendar(draft.spark, period))
+    return draft.replace(DIM_DATE, build_calendar(draft.spark, period))
 
 
 def write_clients(draft: Draft, clean_clients: DataFrame) -> DataFrame:
     """Replace the client dimension and its quarantine, and return the dimension."""
-    draft.write_screened(DIM_CLIENT.name, screen_clients(clean_clients), DIM_CLIENT.columns, DIM_CLIENT.columns)
+    screened = screen_clients(clean_clients)
+    draft.write_screened(DIM_CLIENT.name, screened, DIM_CLIENT.columns, evidence=DIM_CLIENT.columns)
     return draft.read(DIM_CLIENT.name)
 
 
@@ -132,7 +139,7 @@ def write_branches(draft: Draft, clean_transactions: DataFrame) -> DataFrame:
     screened = materialise(screen_branches(clean_transactions))
     branches, _ = concurrently(
         draft.spark,
-        lambda: draft.write(DIM_BRANCH.name, number_branches(passed(screened))),
+        lambda: draft.replace(DIM_BRANCH, number_branches(passed(screened))),
         lambda: draft.write(rejects_of(DIM_BRANCH.name), refused(screened, DIM_BRANCH.attributes)),
     )
     return branches
@@ -152,29 +159,31 @@ def write_dimensions(draft: Draft, period: Period) -> None:
 def write_facts(draft: Draft) -> None:
     """Replace the fact table from the draft's clean transactions, quarantining every row that gives no fact."""
     transactions = draft.read(CLEAN_TRANSACTIONS)
-    screened = screen_facts(transactions, Star.of(draft))
-    draft.write_screened(FACT.name, settle_facts(screened), FACT.columns, evidence=[FACT.key])
+    candidates = screen_facts(transactions, Star.of(draft), draft.read(rejects_of(DIM_CLIENT.name)))
+    draft.write_screened(FACT.name, settle_facts(candidates), FACT.columns, evidence=[FACT.key])
 
-    # So far the quarantine only names the disputed ids. Put the rows themselves in their place.
-    disputed = draft.read(rejects_of(FACT.name)).select(FACT.key, F.struct("motif", "colonne").alias("dispute"))
-    explained = lookup(screened, disputed, FACT.key, "left").withColumn(FAULT, F.coalesce(FAULT, "dispute"))
+    # So far the quarantine only names the disputed ids. Put all refused rows in their place.
+    disputed_ids = draft.read(rejects_of(FACT.name)).select(FACT.key)
+    explained = screen(flag_known(candidates, disputed_ids, "id_is_disputed"), [CONFLICTING_VERSIONS, AMBIGUOUS_BRANCH])
     draft.write(rejects_of(FACT.name), refused(explained, transactions.columns))
 
 
-def derive_dimensions(clean_clients: DataFrame, clean_transactions: DataFrame, period: Period) -> Star:
-    """The dimensions that a load would give, without a warehouse."""
+def star_from_clean(clean_clients: DataFrame, clean_transactions: DataFrame, period: Period) -> Star:
+    """The star that a load would give, without a warehouse. Its facts also have their number of ``copies``."""
     spark = clean_clients.sparkSession
     clients, branches = concurrently(
         spark,
-        lambda: materialise(passed(screen_clients(clean_clients))),
+        lambda: materialise(screen_clients(clean_clients)),
         lambda: materialise(passed(screen_branches(clean_transactions))),
     )
-    return Star({DIM_DATE: build_calendar(spark, period), DIM_CLIENT: clients, DIM_BRANCH: number_branches(branches)}.get)
+    calendar = build_calendar(spark, period)
+    dimensions = Star({DIM_DATE: calendar, DIM_CLIENT: passed(clients), DIM_BRANCH: number_branches(branches)}.get)
+    candidates = screen_facts(clean_transactions, dimensions, refused(clients, ["client_id"]))
+    return dimensions.with_facts(passed(settle_facts(candidates)))
 
 
-def derive_star(staged_clients: DataFrame, staged_transactions: DataFrame, period: Period = Period()) -> Star:
+def star_from_staged(staged_clients: DataFrame, staged_transactions: DataFrame, period: Period = Period()) -> Star:
     """The star that cleaning and loading would give, to run reports on staged data without publishing it."""
     clients = materialise(cleaning.clean_clients(staged_clients))
-    transactions = cleaning.clean_transactions(staged_transactions, clients.select("client_id").distinct())
-    dimensions = derive_dimensions(clients, transactions, period)
-    return dimensions.with_facts(passed(settle_facts(screen_facts(transactions, dimensions))).select(FACT.columns))
+    transactions = reusable(cleaning.clean_transactions(staged_transactions, cleaning.distinct_ids(clients)))
+    return star_from_clean(clients, transactions, period)

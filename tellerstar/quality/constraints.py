@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.functions.parsing import parse_amount, parse_date, parse_id
@@ -24,7 +24,8 @@ from tellerstar.schema import (
     STAGING_TRANSACTIONS,
     TRANSACTION_FEED,
 )
-from tellerstar.sources.tables import STAR_FILES, Star
+from tellerstar.sources.tables import STAR_FILES
+from tellerstar.star import Star
 
 # What the foreign key check calls each dimension.
 DIMENSION_LABELS = {DIM_CLIENT: "client", DIM_BRANCH: "agence", DIM_DATE: "date"}
@@ -32,13 +33,12 @@ DIMENSION_LABELS = {DIM_CLIENT: "client", DIM_BRANCH: "agence", DIM_DATE: "date"
 
 def null_counts(name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the size of the table and the rows where the column is null."""
-    return aggregate_rows(
-        rows,
-        (
-            {"table_name": name, "colonne": column, "nb_lignes": F.count("*"), "violations": F.count_if(F.isnull(column))}
-            for column in columns
-        ),
-    )
+
+    def finding(column: str) -> dict:
+        nulls = F.count_if(F.isnull(column))
+        return {"table_name": name, "colonne": column, "nb_lignes": F.count("*"), "violations": nulls}
+
+    return aggregate_rows(rows, map(finding, columns))
 
 
 def check_not_null(clean_clients: DataFrame, clean_transactions: DataFrame) -> DataFrame:
@@ -97,8 +97,9 @@ def dangling_facts(star: Star) -> DataFrame:
     facts = star.facts
     for dimension, label in DIMENSION_LABELS.items():
         used = star.facts.select(dimension.key).distinct()
-        facts = flag_known(facts, reusable(used.join(star.table(dimension), dimension.key, "left_anti")), label)
-    return _per_missing_dimension(facts, STAR_FILES[FACT], FACT.key, {label: F.col(label) for label in DIMENSION_LABELS.values()})
+        dangling = reusable(used.join(star.table(dimension), dimension.key, "left_anti"))
+        facts = flag_known(facts, dangling, label)
+    return _per_missing_dimension(facts, STAR_FILES[FACT], FACT.key)
 
 
 def dangling_messages(star: Star, feed: DataFrame) -> DataFrame:
@@ -116,12 +117,13 @@ def dangling_messages(star: Star, feed: DataFrame) -> DataFrame:
         DIM_DATE: star.calendar.select("date_complete"),
     }
     for dimension, label in DIMENSION_LABELS.items():
-        messages = flag_known(messages, known[dimension], label)
-    missing = {label: ~F.col(label) for label in DIMENSION_LABELS.values()}
-    return _per_missing_dimension(messages, TRANSACTION_FEED.name, "message_id", missing).distinct()
+        messages = flag_known(messages, known[dimension], label).withColumn(label, ~F.col(label))
+    return _per_missing_dimension(messages, TRANSACTION_FEED.name, "message_id").distinct()
 
 
-def _per_missing_dimension(rows: DataFrame, name: str, key: str, missing: dict[str, Column]) -> DataFrame:
-    labels = F.explode(F.array(*(F.when(is_missing, label) for label, is_missing in missing.items())))
-    findings = rows.select(F.lit(name).alias("table_name"), F.col(key).alias("cle"), labels.alias("dimension"))
-    return findings.where(F.col("dimension").isNotNull())
+def _per_missing_dimension(rows: DataFrame, name: str, key: str) -> DataFrame:
+    """``rows`` have one column per dimension label, which is true where they lack a row in that dimension."""
+    labels = DIMENSION_LABELS.values()
+    missing = F.explode(F.array_compact(F.array(*(F.when(F.col(label), label) for label in labels))))
+    incomplete = rows.where(F.greatest(*labels))
+    return incomplete.select(F.lit(name).alias("table_name"), F.col(key).alias("cle"), missing.alias("dimension"))

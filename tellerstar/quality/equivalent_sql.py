@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from tellerstar.functions.equivalent_sql import date_of, fee_of, id_of, money_of, rows_where, total_of, trimmed
 from tellerstar.plans.equivalent_sql import CLEANING_STEPS, CLIENT_CLEANING_STEPS, CLIENT_VALUES, STAR_STEPS
-from tellerstar.schema import DIMENSIONS, STAGING_CLIENTS, STAGING_TABLES, STAGING_TRANSACTIONS
+from tellerstar.schema import (
+    DIM_DATE,
+    DIMENSIONS,
+    FACT,
+    STAGING_CLIENTS,
+    STAGING_TABLES,
+    STAGING_TRANSACTIONS,
+    STAR_TABLES,
+    Table,
+)
 from tellerstar.sources.tables import STAR_FILES
 
 
@@ -22,12 +31,14 @@ WAREHOUSE_COUNTS = _union(
 RAW_PROFILE = """
 SELECT (SELECT count(*) FROM staging_clients) AS total_clients,
        (SELECT sum(if(coalesce(email, '') = '', 1, 0))::BIGINT FROM staging_clients) AS emails_vides,
-       (SELECT sum(if(regexp_full_match(email, '[^@]*(@[^.]*)?@'), 1, 0))::BIGINT FROM staging_clients) AS emails_invalides,
+       (SELECT sum(if(regexp_full_match(email, '[^@]*(@[^.]*)?@'), 1, 0))::BIGINT FROM staging_clients)
+           AS emails_invalides,
        count(*) AS total_transactions,
        sum(if(date_transaction = '2025-13-45', 1, 0))::BIGINT AS dates_invalides,
        sum(if(regexp_full_match(montant, ' *-[0-9]*[.]?[0-9]* *') AND regexp_matches(montant, '[1-9]'), 1, 0))::BIGINT
            AS montants_negatifs,
-       (SELECT count(*) FROM staging_transactions ANTI JOIN staging_clients USING (client_id)) AS transactions_orphelines
+       (SELECT count(*) FROM staging_transactions ANTI JOIN staging_clients USING (client_id))
+           AS transactions_orphelines
 FROM staging_transactions
 """
 
@@ -41,7 +52,9 @@ SELECT 'clean', genre, count(*) FROM staging_clients_clean GROUP BY genre
 COLUMN_PROFILE = _union(
     f"""(
     WITH cells AS (SELECT {column} AS cell FROM {table.name}),
-    commonest AS (SELECT cell, count(*) AS n FROM cells WHERE cell IS NOT NULL GROUP BY cell ORDER BY n DESC, cell LIMIT 1)
+    commonest AS (
+        SELECT cell, count(*) AS n FROM cells WHERE cell IS NOT NULL GROUP BY cell ORDER BY n DESC, cell LIMIT 1
+    )
     SELECT '{table.name}' AS table_name, '{column}' AS colonne, count(*) AS nb_lignes,
            {rows_where("cell IS NULL")} AS nb_nuls, {rows_where("regexp_full_match(cell, ' *')")} AS nb_blancs,
            {rows_where("(cell LIKE ' %' OR cell LIKE '% ') AND NOT regexp_full_match(cell, ' *')")} AS nb_avec_espaces,
@@ -58,7 +71,8 @@ compared_clients AS (SELECT {id_of("client_id")} AS client_id, {CLIENT_VALUES},
 """ + _union(
     f"""
     SELECT '{table.name}' AS table_name, '{column}' AS colonne,
-           {rows_where("before IS NOT DISTINCT FROM after")} AS nb_inchangees, {rows_where("before <> after")} AS nb_reecrites,
+           {rows_where("before IS NOT DISTINCT FROM after")} AS nb_inchangees,
+           {rows_where("before <> after")} AS nb_reecrites,
            {rows_where("before IS NOT NULL AND after IS NULL")} AS nb_annulees,
            {rows_where("before IS NULL AND after IS NOT NULL")} AS nb_completees
     FROM (SELECT staged.{column} AS before, {column}::VARCHAR AS after FROM {compared})"""
@@ -66,9 +80,26 @@ compared_clients AS (SELECT {id_of("client_id")} AS client_id, {CLIENT_VALUES},
     for column in table.columns
 )
 
+LABEL_VARIANTS = rf"""
+WITH labels AS (
+    SELECT 'segment' AS colonne, segment AS label FROM staging_clients
+    UNION ALL
+    FROM (UNPIVOT (SELECT nom_agence, region_agence, type_transaction, canal, statut FROM staging_transactions)
+          ON COLUMNS(*) INTO NAME colonne VALUE label)
+)
+SELECT colonne, valeur, first(valeur) OVER alike AS valeur_usuelle, nb_lignes
+FROM (SELECT colonne, {trimmed("label")} AS valeur, count(*) AS nb_lignes FROM labels GROUP BY ALL)
+WINDOW alike AS (
+    PARTITION BY colonne, regexp_replace(strip_accents(lower(valeur)), '[^\pL\p{{Nd}}]', '', 'g')
+    ORDER BY nb_lignes DESC, valeur
+)
+QUALIFY valeur <> valeur_usuelle
+"""
+
 ORPHAN_CLIENT_IDS = f"""
 SELECT client_id, count(*) AS nb_transactions, {total_of(f"abs({money_of('montant')})")} AS montant_total,
-       coalesce({id_of("client_id")} IN (SELECT {id_of("c.client_id")} FROM staging_clients c), false) AS connu_en_nombre
+       coalesce({id_of("client_id")} IN (SELECT {id_of("c.client_id")} FROM staging_clients c), false)
+           AS connu_en_nombre
 FROM staging_transactions ANTI JOIN staging_clients USING (client_id)
 GROUP BY client_id
 """
@@ -130,9 +161,14 @@ _LIMITS = {
     },
 }
 
+
+def _misfit(column: str, limit: int | Callable[[str], str]) -> str:
+    return f"{limit(column)} IS NULL" if callable(limit) else f"size > {limit}"
+
+
 CHECK_WIDTHS = _union(
     f"""SELECT '{table}' AS table_name, '{column}' AS colonne,
-               count({column}) FILTER ({f"{limit(column)} IS NULL" if callable(limit) else f"size > {limit}"}) AS violations,
+               count({column}) FILTER ({_misfit(column, limit)}) AS violations,
                max(size)::INTEGER AS longueur_max
         FROM (SELECT {column}, length({trimmed(column)}) AS size FROM {table})"""
     for table, limits in _LIMITS.items()
@@ -147,47 +183,38 @@ WITH messages AS (
 )
 SELECT 'star_transactions' AS table_name, transaction_id AS cle, 'client' AS dimension
 FROM star_transactions ANTI JOIN star_client USING (client_id)
-UNION ALL SELECT 'star_transactions', transaction_id, 'agence' FROM star_transactions ANTI JOIN star_agence USING (agence_id)
-UNION ALL SELECT 'star_transactions', transaction_id, 'date' FROM star_transactions ANTI JOIN star_date USING (date_id)
-UNION ALL SELECT 'transaction_feed', message_id, 'client' FROM messages ANTI JOIN star_client USING (client_id)
-UNION ALL SELECT 'transaction_feed', message_id, 'agence' FROM messages ANTI JOIN star_agence USING (nom_agence, ville)
-UNION ALL SELECT 'transaction_feed', message_id, 'date' FROM messages ANTI JOIN star_date USING (date_complete)
+UNION ALL
+SELECT 'star_transactions', transaction_id, 'agence' FROM star_transactions ANTI JOIN star_agence USING (agence_id)
+UNION ALL
+SELECT 'star_transactions', transaction_id, 'date' FROM star_transactions ANTI JOIN star_date USING (date_id)
+UNION ALL
+SELECT 'transaction_feed', message_id, 'client' FROM messages ANTI JOIN star_client USING (client_id)
+UNION ALL
+SELECT 'transaction_feed', message_id, 'agence' FROM messages ANTI JOIN star_agence USING (nom_agence, ville)
+UNION ALL
+SELECT 'transaction_feed', message_id, 'date' FROM messages ANTI JOIN star_date USING (date_complete)
 """
 
 
-def _violations(table: str, reason: str, column: str, count: str, rows: str) -> str:
-    return f"SELECT '{table}' AS table_name, '{reason}' AS motif, '{column}' AS colonne, {count} AS violations FROM {rows}"
-
-
-STAR_INTEGRITY = _union(
-    [
-        *(
-            _violations(table.name, "missing_value", column, rows_where(f"{column} IS NULL"), stored)
-            for table, stored in STAR_FILES.items()
-            for column in table.required
-        ),
-        *(
-            _violations(table.name, "too_long", column, rows_where(f"length({column}) > {width}"), stored)
-            for table, stored in STAR_FILES.items()
-            for column, width in table.widths.items()
-        ),
-        *(
-            _violations(table.name, "repeated_key", table.key, f"count({table.key}) - count(DISTINCT {table.key})", stored)
-            for table, stored in STAR_FILES.items()
-        ),
-        _violations("dim_date", "repeated_key", "date_complete", "count(date_complete) - count(DISTINCT date_complete)", "star_date"),
-        *(
-            _violations(
-                "fact_transactions",
-                "dangling_key",
-                dimension.key,
-                "count(*)",
-                f"star_transactions ANTI JOIN {STAR_FILES[dimension]} USING ({dimension.key})",
-            )
-            for dimension in DIMENSIONS
-        ),
-    ]
-)
+def _violations(table: Table, reason: str, column: str, clause: str = "", count: str = "count(*)") -> str:
+    return f"""
+    SELECT '{table.name}' AS table_name, '{reason}' AS motif, '{column}' AS colonne, {count} AS violations
+    FROM {STAR_FILES[table]} {clause}"""
+
+
+def _star_constraints() -> Iterable[str]:
+    for table in STAR_TABLES:
+        for column in table.required:
+            yield _violations(table, "missing_value", column, f"WHERE {column} IS NULL")
+        for column, width in table.widths.items():
+            yield _violations(table, "too_long", column, f"WHERE length({column}) > {width}")
+    for table, key in [*((table, table.key) for table in STAR_TABLES), (DIM_DATE, "date_complete")]:
+        yield _violations(table, "repeated_key", key, count=f"count({key}) - count(DISTINCT {key})")
+    for table in DIMENSIONS:
+        yield _violations(FACT, "dangling_key", table.key, f"ANTI JOIN {STAR_FILES[table]} USING ({table.key})")
+
+
+STAR_INTEGRITY = _union(_star_constraints())
 
 TRANSACTION_RECONCILIATION = f"""
 WITH {STAR_STEPS},

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from tellerstar.functions.measures import amount_total, or_zero
 from tellerstar.functions.parsing import is_negative_number, parse_id
-from tellerstar.functions.standardise import EMAIL_SHAPE, clean_amount, empty_to_null
+from tellerstar.functions.standardise import EMAIL_SHAPE, clean_amount, empty_to_null, plain_letters
 from tellerstar.operators.frames import aggregate_rows, stack
-from tellerstar.operators.joins import count_unmatched, flag_known
-from tellerstar.operators.sizing import reusable
+from tellerstar.operators.joins import count_unmatched, flag_known, lookup
+from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.plans import cleaning
 from tellerstar.schema import BRANCH_COLUMNS, INVALID_DATE, STAGING_CLIENTS, STAGING_TRANSACTIONS
 
+# The staged columns by whose exact text the reports group.
+LABEL_COLUMNS = {
+    STAGING_CLIENTS: ["segment"],
+    STAGING_TRANSACTIONS: ["nom_agence", "region_agence", "type_transaction", "canal", "statut"],
+}
+
 
 def _rows_where(condition: Column) -> Column:
     """Unlike ``count_if``, null for an empty table, which tells "nothing arrived" from "nothing is wrong"."""
@@ -44,7 +50,7 @@ def transaction_profile(transactions: DataFrame, invalid_date: str = INVALID_DAT
 def raw_profile(clients: DataFrame, transactions: DataFrame) -> DataFrame:
     """Both profiles in one row, with the transactions whose client id, as exact text, is no staged client's."""
     emails = email_profile(clients).select(F.struct("*")).scalar()
-    orphans = count_unmatched(transactions, clients.select("client_id").distinct()).scalar()
+    orphans = count_unmatched(transactions, clients.select("client_id"))
     profile = transaction_profile(transactions)
     return profile.withColumns({"emails": emails, "transactions_orphelines": orphans}).select(
         "emails.*", *profile.columns, "transactions_orphelines"
@@ -67,8 +73,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def value_counts(name: str, table: DataFrame) -> DataFrame:
         counts = table.unpivot([], table.columns, "colonne", "value").groupBy("colonne", "value").count()
-        every_column = table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(table.columns)).alias("colonne"))
-        return stack([counts, every_column]).withColumn("table_name", F.lit(name))
+        # A row without a count for every column keeps an empty table in the profile.
+        blanks = table.sparkSession.tvf.explode(F.lit(table.columns)).toDF("colonne")
+        return stack([counts, blanks]).withColumn("table_name", F.lit(name))
 
     def rows(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
@@ -114,6 +121,27 @@ def rule_impact(staged_clients: DataFrame, staged_transactions: DataFrame) -> Da
     )
 
 
+def label_variants(staged_clients: DataFrame, staged_transactions: DataFrame) -> DataFrame:
+    """The labels that differ from a commoner one only in case, accents or punctuation, with that ``valeur_usuelle``.
+
+    Cleaning only trims labels, so each of these would get a row of its own in the reports.
+    """
+    tables = {STAGING_CLIENTS: staged_clients, STAGING_TRANSACTIONS: staged_transactions}
+    labels = stack(rows.unpivot([], LABEL_COLUMNS[table], "colonne", "valeur") for table, rows in tables.items())
+    spellings = materialise(
+        labels.groupBy("colonne", F.trim("valeur").alias("valeur"))
+        .agg(F.count("*").alias("nb_lignes"))
+        .withColumn("letters", plain_letters(F.col("valeur")))
+    )
+    commonest = F.min(F.struct((-F.col("nb_lignes")).alias("rarity"), "valeur"))["valeur"]
+    usual = spellings.groupBy("colonne", "letters").agg(commonest.alias("valeur_usuelle"))
+    return (
+        lookup(spellings, usual, ["colonne", "letters"])
+        .where(F.col("valeur") != F.col("valeur_usuelle"))
+        .select("colonne", "valeur", "valeur_usuelle", "nb_lignes")
+    )
+
+
 def orphan_client_ids(clients: DataFrame, transactions: DataFrame) -> DataFrame:
     """The client ids that transactions use and no staged client has as exact text, with the money involved.
 
@@ -138,9 +166,9 @@ def branch_conflicts(transactions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("nb_lignes"))
     )
     branch = Window.partitionBy("nom_agence", "ville_agence")
+    place = F.row_number().over(branch.orderBy(F.desc("nb_lignes"), "region_agence"))
     return (
-        regions.withColumn("est_majoritaire", F.row_number().over(branch.orderBy(F.desc("nb_lignes"), "region_agence")) == 1)
-        .withColumn("nb_regions", F.count("*").over(branch))
+        regions.withColumns({"est_majoritaire": place == 1, "nb_regions": F.count("*").over(branch)})
         .where(F.col("nb_regions") > 1)
         .drop("nb_regions")
     )

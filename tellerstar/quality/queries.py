@@ -40,6 +40,11 @@ def cleaning_rule_impact(spark: SparkSession, location: str) -> DataFrame:
     return profiling.rule_impact(*open_staging(spark, location))
 
 
+def label_variants(spark: SparkSession, location: str) -> DataFrame:
+    """The stray spellings of segments, branches, types, channels and statuses that would split a report's rows."""
+    return profiling.label_variants(*open_staging(spark, location))
+
+
 def orphan_client_ids(spark: SparkSession, location: str) -> DataFrame:
     """The client ids that staged transactions use but the CRM does not know, with the money involved."""
     return profiling.orphan_client_ids(*open_staging(spark, location))
@@ -89,4 +94,4 @@ def quarantine_summary(spark: SparkSession, location: str) -> DataFrame:
 def _clean_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     staged_clients, staged_transactions = open_staging(spark, location)
     clients = reusable(cleaning.clean_clients(staged_clients))
-    return clients, cleaning.clean_transactions(staged_transactions, clients.select("client_id").distinct())
+    return clients, cleaning.clean_transactions(staged_transactions, cleaning.distinct_ids(clients))

@@ -10,7 +10,7 @@ from tellerstar.functions.parsing import parse_id
 from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import flag_known
 from tellerstar.operators.screening import FAULT, passed
-from tellerstar.operators.sizing import materialise
+from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.plans import cleaning, star_load
 from tellerstar.plans.star_load import Period
 from tellerstar.schema import AMOUNT_TOTAL
@@ -27,44 +27,46 @@ def reconcile_transactions(
     """
     clients = materialise(cleaning.clean_clients(staged_clients))
     typed = cleaning.type_transactions(staged_transactions)
-    screened = materialise(cleaning.screen_transactions(typed, clients.select("client_id").distinct()).drop(cleaning.SOURCE))
-    dimensions = star_load.derive_dimensions(clients, passed(screened), period)
-    facts = passed(star_load.settle_facts(star_load.screen_facts(passed(screened), dimensions)))
-
-    copies, amount = F.col("copies"), F.col("montant")
-    moves = [_entry(fate, rows, rows * amount) for fate, rows in {"loaded": F.lit(1), "repeat": copies - 1, "refused": -copies}.items()]
+    screened = materialise(cleaning.screen_transactions(typed, cleaning.distinct_ids(clients)).drop(cleaning.SOURCE))
+    facts = star_load.star_from_clean(clients, passed(screened), period).facts
     return (
-        _fates_before_load(screened, staged_clients, period)
-        .unionByName(facts.select(F.inline(F.array(*moves))))
+        stack([_fates_before_load(screened, staged_clients, period), _moves_by_load(facts)])
         .groupBy("motif")
         .agg(F.sum("rows").alias("nb_lignes"), amount_total("amount").alias("montant_total"))
         .where(F.col("nb_lignes") > 0)
     )
 
 
+def quarantine_summary(release: Release) -> DataFrame:
+    """How many rows each of a release's quarantines holds, per reason and column."""
+    suffix = rejects_of("")
+    reasons = stack(
+        release.read(name).select(F.lit(name.removesuffix(suffix)).alias("table_name"), "motif", "colonne")
+        for name in release.tables
+        if name.endswith(suffix)
+    )
+    return reasons.groupBy(reasons.columns).agg(F.count("*").alias("nb_lignes"))
+
+
 def _fates_before_load(screened: DataFrame, staged_clients: DataFrame, period: Period) -> DataFrame:
+    """A client that cleaning does not know, but that was staged, was removed as a duplicate."""
+    reason = F.col(FAULT)["motif"]
     in_period = F.col("date_transaction").between(period.first_day, period.last_day)
-    fate = F.coalesce(F.col(FAULT)["motif"], F.when(in_period, "refused").otherwise("outside_calendar"))
-    unknown_id = F.when(F.col(FAULT)["motif"] == "unknown_client", F.col("client_id"))
+    fate = F.coalesce(reason, F.when(in_period, "refused").otherwise("outside_calendar"))
+    unknown_id = F.when(reason == "unknown_client", F.col("client_id"))
     totals = screened.groupBy(fate.alias("motif"), unknown_id.alias("client_id")).agg(
         F.count("*").alias("rows"), amount_total("montant").alias("amount")
     )
     staged_ids = staged_clients.select(parse_id(F.col("client_id")).alias("client_id")).distinct()
-    return flag_known(totals, staged_ids, "was_staged").select(
-        F.when(F.col("was_staged"), "duplicate_client").otherwise(F.col("motif")).alias("motif"), "rows", "amount"
-    )
-
+    refined = F.when(F.col("was_staged"), "duplicate_client").otherwise(F.col("motif"))
+    return flag_known(reusable(totals), staged_ids, "was_staged").select(refined.alias("motif"), "rows", "amount")
 
-def _entry(fate: str, rows: Column, amount: Column) -> Column:
-    return F.struct(F.lit(fate).alias("motif"), rows.cast("long").alias("rows"), amount.cast(AMOUNT_TOTAL).alias("amount"))
 
+def _moves_by_load(facts: DataFrame) -> DataFrame:
+    def entry(fate: str, rows: Column) -> Column:
+        amount = F.sum(rows * F.col("montant")).cast(AMOUNT_TOTAL)
+        return F.struct(F.lit(fate).alias("motif"), F.sum(rows).alias("rows"), amount.alias("amount"))
 
-def quarantine_summary(release: Release) -> DataFrame:
-    """How many rows each of a release's quarantines holds, per reason and column."""
-    suffix = rejects_of("")
-    reasons = stack(
-        release.read(name).select(F.lit(name.removesuffix(suffix)).alias("table_name"), "motif", "colonne")
-        for name in release.tables
-        if name.endswith(suffix)
-    )
-    return reasons.groupBy(*reasons.columns).agg(F.count("*").alias("nb_lignes"))
+    copies = F.col("copies")
+    entries = F.array(entry("loaded", F.lit(1)), entry("repeat", copies - 1), entry("refused", -copies))
+    return facts.agg(entries.alias("entries")).select(F.inline("entries"))

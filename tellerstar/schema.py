@@ -31,12 +31,13 @@ INVALID_DATE = "2025-13-45"
 
 @dataclass(frozen=True)
 class Field:
-    """A column, with the most code points it may hold and whether it may be null."""
+    """A column: the most code points it may hold, whether it may be null, and its value if an insert omits it."""
 
     name: str
     type: T.DataType = TEXT
     width: int | None = None
     required: bool = False
+    default: object = None
 
 
 @dataclass(frozen=True)
@@ -158,7 +159,7 @@ FACT = Table(
         Field("type_transaction", width=50, required=True),
         Field("canal", width=30, required=True),
         Field("statut", width=20, required=True),
-        Field("frais", FEE),
+        Field("frais", FEE, default=0),
     ),
     key="transaction_id",
 )

@@ -4,34 +4,55 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import lru_cache
+from functools import cache
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tellerstar.sources.files import Folder
 
-SETTINGS = {
+# Settings that can only be made before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has made them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A table and its quarantine are written in one pass; this spares that pass a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Lateness has no bound, so a stream's state only grows. It belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _scope: ContextVar[str | None] = ContextVar("work_scope", default=None)
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Every job also runs in a session of your own."""
-    builder = SparkSession.builder.appName("tellerstar").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tellerstar").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Make those of the settings that the session does not have yet."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -54,8 +75,9 @@ def work_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-@lru_cache(maxsize=None)
+@cache
 def _work_root(context: SparkContext, configured: str | None) -> str:
+    """The application's own folder within the shared one. Only a local session may go without a shared one."""
     shared = configured or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tellerstar.functions.measures import or_zero
 from tellerstar.functions.standardise import empty_to_null
 from tellerstar.operators.joins import lookup
-from tellerstar.operators.sizing import materialise
+from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.schema import Table
+from tellerstar.session import set_defaults
 from tellerstar.sources.files import Folder
 
 # Commas between fields, quotes doubled inside quotes, nothing trimmed, backslashes ordinary.
@@ -25,7 +26,9 @@ DIALECT = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _HEADER_FIELD = r'("(?:[^"]|"")*+"|[^,]*),'
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+# ``monotonically_increasing_id`` counts the rows of a partition in its lowest bits.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,8 @@ class CsvExport:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> CsvExport:
         """An export that is kept as a table of numbered lines."""
-        first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-        return cls(lines, lines.join(first_lines, ["file_name", "line_no"], "left_semi"))
+        first_lines = reusable(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+        return cls(lines, lookup(lines, first_lines, ["file_name", "line_no"], "left_semi"))
 
     @classmethod
     def from_files(cls, spark: SparkSession, path: str) -> CsvExport:
@@ -49,52 +52,50 @@ class CsvExport:
     @classmethod
     def from_multiline_files(cls, spark: SparkSession, path: str, max_columns: int = 64) -> CsvExport:
         """Files whose quoted values may hold line breaks. Each is read by one task; ``line_no`` counts records."""
-        # Spark keeps the line breaks within values as they are only if it is told the line end, which may differ by file.
-        text = _with_split(spark.read.options(**TEXT_OPTIONS).text(path), F.col("value"))
-        openings = text.where(F.col("split_start") == 0).withColumn("ordinal", F.monotonically_increasing_id())
-        endings = openings.groupBy("path").agg(F.min_by(F.col("line").endswith("\r"), "ordinal").alias("crlf"))
-        uses_crlf = F.col("path").isin([file.path for file in endings.where("crlf").collect()])
-
-        fields = [f"_{i}" for i in range(max_columns)]
-        reader = spark.read.schema(_text_schema(fields)).options(**DIALECT, multiLine=True, recursiveFileLookup=True)
-        record = F.coalesce(empty_to_null(F.rtrim(F.to_csv(F.struct(*fields), DIALECT), F.lit(","))), F.lit(","))
-        crlf, lf = (_with_split(reader.csv(path, lineSep=end), record) for end in ("\r\n", "\n"))
-        return cls.from_splits(crlf.where(uses_crlf).union(lf.where(~uses_crlf)), path)
+        reader = spark.read.schema(_text_fields(max_columns)).options(**DIALECT, recursiveFileLookup=True)
+        without_padding = F.rtrim(F.to_csv(F.struct("*"), DIALECT), F.lit(","))
+        record = F.coalesce(empty_to_null(without_padding), F.lit(","))
+
+        # Spark keeps the line breaks within values only if it is told the line end, which may differ by file.
+        uses_crlf = F.col("path").isin(_files_with_crlf(spark, path))
+        crlf_records = _with_split(reader.csv(path, multiLine=True, lineSep="\r\n"), record).where(uses_crlf)
+        lf_records = _with_split(reader.csv(path, multiLine=True, lineSep="\n"), record).where(~uses_crlf)
+        return cls.from_splits(crlf_records.union(lf_records), path)
 
     @classmethod
     def from_splits(cls, located: DataFrame, root: str) -> CsvExport:
         """Number the output of :func:`locate_lines` from the line count of each split, without moving a line."""
         spark = located.sparkSession
         # The files are scanned twice and must be split alike, even if executors come or go in between.
-        if spark.conf.get(_MIN_SPLITS, None) is None:
-            spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+        set_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
 
         counted = located.withColumn("ordinal", F.monotonically_increasing_id())
-        opening_line = F.min_by(F.when(F.col("split_start") == 0, F.col("line")), "ordinal")
-        earlier_splits = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-        splits = materialise(
-            counted.groupBy("path", "split_start")
-            .agg(F.min("ordinal").alias("first"), F.count("*").alias("lines"), opening_line.alias("header"))
-            .withColumn("shift", or_zero(F.sum("lines").over(earlier_splits)) + 1 - F.col("first"))
-            .withColumn("file_name", _relative_name(F.col("path"), Folder(spark.sparkContext, root)))
-        )
-        as_counted = (F.col("ordinal") - F.col("first")).between(0, F.col("lines") - 1)
-        line_no = F.when(as_counted, F.col("ordinal") + F.col("shift")).otherwise(
-            F.raise_error(F.concat(F.lit("a file changed while it was being read: "), "path"))
-        )
+        file_name = _relative_name(F.col("path"), Folder(spark.sparkContext, root))
+        splits = materialise(_describe_splits(counted).withColumn("file_name", file_name))
+
+        place_in_split = F.col("ordinal") - F.col("first_ordinal") + 1
+        was_counted = place_in_split.between(1, F.col("lines"))
+        error = F.raise_error(F.concat(F.lit("a file changed while it was being read: "), "path"))
+        line_no = F.when(was_counted, F.col("earlier_lines") + place_in_split).otherwise(error)
         lines = lookup(counted, splits.drop("header"), ["path", "split_start"], "left")
-        headers = splits.where(F.col("split_start") == 0).withColumn("line_no", F.lit(1).cast("long"))
+        openings = splits.where(F.col("split_start") == 0)
         return cls(
             lines.select("file_name", line_no.alias("line_no"), "line"),
-            headers.select("file_name", "line_no", F.col("header").alias("line")),
+            openings.select("file_name", F.lit(1).cast("long").alias("line_no"), F.col("header").alias("line")),
         )
 
     def layouts(self, columns: Sequence[str]) -> DataFrame:
         """Per file, its ``header_no`` and the ``positions`` of the columns in it, from 1; 0 for one it lacks."""
+
+        def position(name: Column) -> Column:
+            quoted = F.format_string('"%s"', name)
+            return F.greatest(F.array_position("names", name), F.array_position("names", quoted)).cast("int")
+
         names = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_HEADER_FIELD))
-        positions = [F.greatest(F.array_position("names", c), F.array_position("names", f'"{c}"')) for c in columns]
         return self.headers.withColumn("names", names).select(
-            "file_name", F.col("line_no").alias("header_no"), F.array(*positions).cast("array<int>").alias("positions")
+            "file_name",
+            F.col("line_no").alias("header_no"),
+            F.transform(F.lit(list(columns)), position).alias("positions"),
         )
 
     def records(self, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,26 +103,27 @@ class CsvExport:
 
         Empty and missing fields are null, and surplus ones are ignored.
         """
-        fields = [f"_{i}" for i in range(layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1)]
+        last_position = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
         return (
             lookup(self.lines, layouts, "file_name")
             .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
-            .withColumn("fields", F.from_csv("line", _text_schema(fields), DIALECT))
+            .withColumn("fields", F.from_csv("line", _text_fields(last_position), DIALECT))
             .withColumn("fields", F.array("fields.*"))
-            .withColumns({name: F.get("fields", F.col("positions")[i] - 1) for i, name in enumerate(columns)})
+            .withColumns({name: F.expr(f"get(fields, positions[{i}] - 1)") for i, name in enumerate(columns)})
             .drop("fields", "header_no")
         )
 
 
 def open_export(spark: SparkSession, path: str, multiline: bool = False) -> CsvExport:
     """A CSV file or a folder of them. Set ``multiline`` only if quoted values may hold line breaks."""
-    return (CsvExport.from_multiline_files if multiline else CsvExport.from_files)(spark, path)
+    return CsvExport.from_multiline_files(spark, path) if multiline else CsvExport.from_files(spark, path)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """A batch or streaming text source as ``(path, split_start, line)``, for LF and CRLF line ends alike."""
     value = F.col("value")
-    return _with_split(text, F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value))
+    without_last_byte = F.substring(value.cast("binary"), 1, F.octet_length(value) - 1).cast("string")
+    return _with_split(text, F.when(value.endswith("\r"), without_last_byte).otherwise(value))
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -131,7 +133,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
     A first file with only the header keeps an empty export readable.
     """
     header = ",".join(df.columns)
-    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
     records = df.select(F.concat(F.when(opens_file, f"{header}\r\n").otherwise(""), F.to_csv(F.struct("*"), DIALECT)))
     header_file = df.sparkSession.range(1, numPartitions=1).select(F.lit(header))
     header_file.union(records).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
@@ -143,15 +145,39 @@ def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).options(**options).csv(folder)
 
 
-def _text_schema(fields: Sequence[str]) -> str:
-    return ", ".join(f"{field} string" for field in fields)
+def _describe_splits(counted: DataFrame) -> DataFrame:
+    """One row per split: its first ordinal, its lines, those before it, and the header if it opens its file."""
+    splits = counted.groupBy("path", "split_start").agg(
+        F.min("ordinal").alias("first_ordinal"),
+        F.count("*").alias("lines"),
+        F.min_by(F.when(F.col("split_start") == 0, F.col("line")), "ordinal").alias("header"),
+    )
+    earlier_splits = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("earlier_lines", or_zero(F.sum("lines").over(earlier_splits)))
+
+
+def _files_with_crlf(spark: SparkSession, path: str) -> list[str]:
+    """The files whose first line ends in CRLF."""
+    lines = _with_split(spark.read.options(**TEXT_OPTIONS).text(path), F.col("value"))
+    openings = lines.where(F.col("split_start") == 0).withColumn("ordinal", F.monotonically_increasing_id())
+    files = openings.groupBy("path").agg(F.min_by(F.col("line").endswith("\r"), "ordinal").alias("crlf"))
+    return [file.path for file in files.where("crlf").collect()]
+
+
+def _text_fields(count: int) -> str:
+    return ", ".join(f"_{i} string" for i in range(count))
 
 
 def _with_split(source: DataFrame, line: Column) -> DataFrame:
-    file = F.col("_metadata")
-    return source.select(file["file_path"].alias("path"), file["file_block_start"].alias("split_start"), line.alias("line"))
+    return source.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        line.alias("line"),
+    )
 
 
 def _relative_name(uri: Column, root: Folder) -> Column:
+    """A file's name below ``root``, or its bare name if it is ``root`` itself."""
     parent = root.uri.rpartition("/")[0] if root.is_file() else root.uri
-    return F.url_decode(F.replace(F.substr(uri, F.lit(len(parent) + 2)), F.lit("+"), F.lit("%2B")))
+    encoded = F.substr(uri, F.lit(len(parent) + 2))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

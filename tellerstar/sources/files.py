@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -75,8 +75,14 @@ class Folder:
         return self._folder.suffix(f"/{name}")
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A token that changes when a file under ``paths`` is added, removed or rewritten. No content is read."""
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(path, length, modificationTime)`` of the data files under ``paths``. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return files.select("path", "length", "modificationTime")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A token that changes when a file under ``paths`` is added, removed or rewritten."""
+    files = list_files(spark, paths)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{count}:{digest}"

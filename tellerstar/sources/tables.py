@@ -3,74 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerstar.operators.joins import lookup
-from tellerstar.schema import (
-    DIM_BRANCH,
-    DIM_CLIENT,
-    DIM_DATE,
-    FACT,
-    STAGING_CLIENTS,
-    STAGING_TRANSACTIONS,
-    Table,
-)
-from tellerstar.sources.warehouse import Release, Warehouse
+from tellerstar.schema import DIM_BRANCH, DIM_CLIENT, DIM_DATE, FACT, STAGING_CLIENTS, STAGING_TRANSACTIONS, Table
+from tellerstar.sources.warehouse import Warehouse
+from tellerstar.star import Star
 
 # What the star's tables are called in a plain folder.
 STAR_FILES = {DIM_DATE: "star_date", DIM_CLIENT: "star_client", DIM_BRANCH: "star_agence", FACT: "star_transactions"}
 
 
-class Star:
-    """One state of the fact table and its three dimensions, each opened when first used."""
-
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
-        self.table = cache(open_table)
-
-    @classmethod
-    def of(cls, release: Release) -> Star:
-        return cls(lambda table: release.read(table.name).select(table.columns))
-
-    @property
-    def facts(self) -> DataFrame:
-        return self.table(FACT)
-
-    @property
-    def clients(self) -> DataFrame:
-        return self.table(DIM_CLIENT)
-
-    @property
-    def branches(self) -> DataFrame:
-        return self.table(DIM_BRANCH)
-
-    @property
-    def calendar(self) -> DataFrame:
-        return self.table(DIM_DATE)
-
-    @property
-    def dated_facts(self) -> DataFrame:
-        """The facts that have a calendar row, with their ``date_complete``."""
-        return self.with_calendar(self.facts, "date_complete")
-
-    def with_facts(self, facts: DataFrame) -> Star:
-        """The same dimensions around other facts."""
-        return Star(lambda table: facts if table == FACT else self.table(table))
-
-    def with_client(self, rows: DataFrame, *columns, how: str = "inner") -> DataFrame:
-        """Add columns of the client to rows that have a ``client_id``."""
-        return lookup(rows, self.clients.select("client_id", *columns), "client_id", how)
-
-    def with_branch(self, rows: DataFrame, *columns, how: str = "inner") -> DataFrame:
-        """Add columns of the branch to rows that have an ``agence_id``."""
-        return lookup(rows, self.branches.select("agence_id", *columns), "agence_id", how)
-
-    def with_calendar(self, rows: DataFrame, *columns) -> DataFrame:
-        """Add columns of the day to rows that have a ``date_id``."""
-        return lookup(rows, self.calendar.select("date_id", *columns), "date_id")
-
-
 def table_path(folder: str, table: Table) -> str:
     """Where a table lies in a plain folder."""
     return f"{folder.rstrip('/')}/{STAR_FILES.get(table, table.name)}.parquet"
@@ -89,10 +32,12 @@ def open_tables(spark: SparkSession, location: str) -> Callable[[Table], DataFra
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """One declared table."""
     return open_tables(spark, location)(table)
 
 
 def open_star(spark: SparkSession, location: str) -> Star:
+    """The fact table and its dimensions."""
     return Star(open_tables(spark, location))
 
 

@@ -4,7 +4,7 @@ Parquet has no transaction across tables, so a job writes into new folders and t
 one small JSON file naming the folders and files that make up each table. Readers open the latest release
 and never see work in progress. Nothing is overwritten or deleted, so earlier releases stay readable::
 
-    <root>/tables/<table>/<write id>/    Parquet files
+    <root>/tables/<table>/<write id>/    Parquet files, or the CSV files of an export
     <root>/releases/<n>.json             what readers see
     <root>/progress/<run>/<n>.json       the finished steps of a run that has not published yet
 
@@ -23,11 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerstar.operators.frames import conform, empty_frame
 from tellerstar.operators.joins import join_nulls_equal
-from tellerstar.operators.screening import FAULT
+from tellerstar.operators.screening import FAULT, is_faulty
 from tellerstar.schema import Table
 from tellerstar.session import work_folder
-from tellerstar.sources.files import Folder
+from tellerstar.sources.files import Folder, list_files
+
+# Compaction rewrites the files below this size.
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 def rejects_of(name: str) -> str:
@@ -54,12 +58,12 @@ class Warehouse:
 
     def release(self, number: int) -> Release:
         """An earlier or the latest release, counting from 1."""
-        return Release(self, number, **self.releases.read(number))
+        return Release(self, number, self.releases.read(number))
 
     def draft(self) -> Draft:
         """Start the next release, with the tables of the latest."""
         number = self.releases.last_number()
-        return Draft(self, number + 1, **self.releases.read(number))
+        return Draft(self, number + 1, self.releases.read(number))
 
     def run_steps(
         self, run_key: str, steps: Mapping[str, Callable[[Draft], object]], on_step: Callable[[str], None]
@@ -69,33 +73,50 @@ class Warehouse:
         progress = _Journal(self.spark, f"{self.root}/progress/{draft.number}-{_digest(run_key)}")
         finished = progress.last_number()
         if finished:
-            draft = Draft(self, draft.number, **progress.read(finished))
+            draft = Draft(self, draft.number, progress.read(finished))
         for number, name in enumerate(list(steps)[finished:], start=finished + 1):
             on_step(name)
             steps[name](draft)
-            progress.write(number, draft)
+            progress.write(number, draft.content)
         return draft
 
+    def expired_folders(self, keep: int) -> list[str]:
+        """The folders that older releases use and the last ``keep`` do not, for a retention policy to remove."""
+        if keep < 1:
+            raise ValueError("the latest release must be kept")
+        last = self.releases.last_number()
+        older, kept = set(), set()
+        for number in range(1, last + 1):
+            (kept if number > last - keep else older).update(self.release(number).folders())
+        return sorted(older - kept)
+
 
 class Release:
-    """One unchanging state of all tables, with the notes that jobs left for their next run."""
+    """One unchanging state of a warehouse.
 
-    def __init__(self, warehouse: Warehouse, number: int, tables: dict[str, dict], notes: dict):
+    ``tables`` holds each table's schema and paths, ``exports`` the folder of each CSV export, and ``notes``
+    what jobs left for their next run. Paths are relative, so a warehouse can be moved.
+    """
+
+    def __init__(self, warehouse: Warehouse, number: int, content: Mapping[str, dict]):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.number = number
-        self.tables = tables
-        self.notes = notes
+        self.tables = dict(content.get("tables", {}))
+        self.exports = dict(content.get("exports", {}))
+        self.notes = dict(content.get("notes", {}))
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str) -> list[str]:
-        """The folders and files that hold a table."""
-        return [f"{self.warehouse.root}/{path}" for path in self._entry(name)["paths"]]
+    @property
+    def content(self) -> dict[str, dict]:
+        """What the release's JSON file holds."""
+        return {"tables": self.tables, "exports": self.exports, "notes": self.notes}
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(name, self.paths(name))
+        """A table. Raises ``LookupError`` if there is none of that name."""
+        return self._scan(self._schema(name), self.paths(name))
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         """The table, or ``default`` if there is none of that name yet."""
@@ -106,21 +127,37 @@ class Release:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
+    def paths(self, name: str) -> list[str]:
+        """The folders and files that hold a table."""
+        return [self._absolute(path) for path in self._entry(name)["paths"]]
+
+    def export_folder(self, name: str) -> str:
+        """The folder of a table's latest CSV export."""
+        return self._absolute(self.exports[name])
+
+    def folders(self) -> set[str]:
+        """Every written folder of which this release uses a file."""
+        paths = [path for table in self.tables.values() for path in table["paths"]] + list(self.exports.values())
+        return {self._absolute("/".join(path.split("/")[:2])) for path in paths}
+
     def version_of(self, name: str) -> str:
         """A token that changes whenever the table is written."""
         return _digest(repr(self._entry(name)["paths"]))
 
-    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise LookupError(f"release {self.number} of {self.warehouse.root} has no table {name}")
         return self.tables[name]
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+
+    def _absolute(self, path: str) -> str:
+        return f"{self.warehouse.root}/tables/{path}"
+
 
 class Draft(Release):
     """The next release. Its writes are visible only through itself until it is published."""
@@ -128,70 +165,95 @@ class Draft(Release):
     def create(self, *tables: Table) -> None:
         """Declare tables, empty, in place of any earlier content."""
         for table in tables:
-            self.register(table.name, table.schema, [])
+            self._register(table.name, table.schema, [])
 
-    def write(self, name: str, df: DataFrame, *, append: bool = False, **options) -> DataFrame:
+    def insert(self, table: Table, df: DataFrame) -> DataFrame:
+        """Add rows to a declared table, with its types and defaults, and return them as read back."""
+        return self.write(table.name, conform(df, table), append=True)
+
+    def replace(self, table: Table, df: DataFrame) -> DataFrame:
+        """Like :meth:`insert`, in place of the table's earlier rows."""
+        self.create(table)
+        return self.insert(table, df)
+
+    def write(
+        self, name: str, df: DataFrame, *, columns: Sequence[str] | None = None, append: bool = False, **options
+    ) -> DataFrame:
         """Replace a table's rows, or add to them, and return the written rows as read back.
 
-        ``options`` go to ``DataFrameWriter.save``.
+        If ``columns`` are given, only those belong to the table. ``options`` go to ``DataFrameWriter.save``.
         """
-        folder = self.new_folder(name)
+        folder = self._new_folder(name)
         df.write.save(folder, format="parquet", **options)
-        self.register(name, df.schema, [folder], append=append)
-        return self._scan(name, [folder])
+        self._register(name, StructType([df.schema[c] for c in columns or df.columns]), [folder], append=append)
+        return self._scan(df.schema, [folder])
 
     def write_screened(
         self, name: str, screened: DataFrame, columns: Sequence[str], evidence: Sequence[str], *, append: bool = False
     ) -> None:
-        """In one pass, write ``columns`` of the sound rows to a table and ``evidence`` of the others to its quarantine."""
-        refused = F.col(FAULT).isNotNull()
+        """Write ``columns`` of the sound rows to a table and ``evidence`` of the others to its quarantine.
+
+        Both are partitions of one write, so the rows are computed once.
+        """
+        is_refused = is_faulty()
         both = screened.select(
-            *(F.col(c) if c in evidence else F.when(~refused, F.col(c)).alias(c) for c in columns),
-            *(F.when(refused, F.col(c)).alias(c) for c in evidence if c not in columns),
+            *(c for c in columns if c in evidence),
+            *(F.when(~is_refused, F.col(c)).alias(c) for c in columns if c not in evidence),
+            *(F.when(is_refused, F.col(c)).alias(c) for c in evidence if c not in columns),
             f"{FAULT}.*",
-            refused.alias("refused"),
+            is_refused.alias("refused"),
         )
-        folder = Folder(self.spark.sparkContext, self.new_folder(name))
+        folder = Folder(self.spark.sparkContext, self._new_folder(name))
         both.write.partitionBy("refused").parquet(folder.path)
-        sides = ((name, columns, "refused=false"), (rejects_of(name), [*evidence, "motif", "colonne"], "refused=true"))
-        for table, kept, side in sides:
-            paths = [f"{folder.path}/{side}"] if folder.has(side) else []
-            self.register(table, StructType([both.schema[c] for c in kept]), paths, append=append)
+
+        def register(table: str, kept: Sequence[str], partition: str) -> None:
+            paths = [f"{folder.path}/{partition}"] if folder.has(partition) else []
+            self._register(table, StructType([both.schema[c] for c in kept]), paths, append=append)
+
+        register(name, columns, "refused=false")
+        register(rejects_of(name), [*evidence, "motif", "colonne"], "refused=true")
+
+    def new_export_folder(self, name: str) -> str:
+        """A path for the CSV export of a table, which takes the place of the earlier export."""
+        self.exports[name] = _relative(self._new_folder(f"{name}_export"))
+        return self.export_folder(name)
 
     def detach(self, name: str, keys: DataFrame) -> DataFrame:
         """Take the files that hold any of ``keys`` out of a table and return all their rows, to be written anew.
 
-        Only the key columns are scanned, and only file names are collected.
+        Only the key columns are scanned to find them.
         """
         if not self.paths(name):
             return self.read(name)
-        stored = self.read(name)
-        located = stored.select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
-        holders = join_nulls_equal(located, keys, keys.columns, "left_semi").select("_file").distinct()
-        touched = {row["_file"] for row in holders.collect()}
-        files = {uri.rpartition("/")[2]: self._own_path(name, uri) for uri in sorted(stored.inputFiles())}
-        if touched:
-            self.register(name, stored.schema, [path for file, path in files.items() if file not in touched])
-        return self._scan(name, [files[file] for file in sorted(touched)])
-
-    def new_folder(self, name: str) -> str:
-        """A path under the root that nothing has been written to."""
-        return f"{self.warehouse.root}/tables/{name}/{uuid.uuid4().hex}"
-
-    def register(self, name: str, schema: StructType, paths: Sequence[str], *, append: bool = False) -> None:
-        """Record that a table consists of, or now also includes, these paths under the root."""
-        earlier = self.tables[name]["paths"] if append and name in self else []
-        relative = [path.removeprefix(f"{self.warehouse.root}/") for path in paths]
-        self.tables[name] = {"schema": schema.jsonValue(), "paths": earlier + relative}
+        located = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        return self._take_out(name, join_nulls_equal(located, keys, keys.columns, "left_semi").select("_file"))
+
+    def compact(self, name: str) -> None:
+        """Rewrite the small files that appends and merges have left in a table as few larger ones."""
+        if len(self.paths(name)) > 1:
+            small_files = list_files(self.spark, self.paths(name)).where(F.col("length") < SMALL_FILE_BYTES)
+            self.write(name, self._take_out(name, small_files.select("path")).hint("rebalance"), append=True)
 
     def publish(self, **notes) -> Release:
         """Make every write visible at once."""
         self.notes.update(notes)
-        self.warehouse.releases.write(self.number, self)
-        return Release(self.warehouse, self.number, dict(self.tables), dict(self.notes))
+        self.warehouse.releases.write(self.number, self.content)
+        return Release(self.warehouse, self.number, self.content)
 
-    def _own_path(self, name: str, uri: str) -> str:
-        return f"{self.warehouse.root}/tables/{name}/{uri.rpartition(f'/tables/{name}/')[2]}"
+    def _take_out(self, name: str, files: DataFrame) -> DataFrame:
+        """Only file names are collected, which Spark holds for any scan of the table anyway."""
+        taken = {_relative(path) for (path,) in files.distinct().collect()}
+        if taken:
+            remaining = {_relative(path) for path in self.read(name).inputFiles()} - taken
+            self._register(name, self._schema(name), [self._absolute(path) for path in sorted(remaining)])
+        return self._scan(self._schema(name), [self._absolute(path) for path in sorted(taken)])
+
+    def _new_folder(self, name: str) -> str:
+        return self._absolute(f"{name}/{uuid.uuid4().hex}")
+
+    def _register(self, name: str, schema: StructType, paths: Sequence[str], *, append: bool = False) -> None:
+        earlier = self.tables[name]["paths"] if append and name in self else []
+        self.tables[name] = {"schema": schema.jsonValue(), "paths": earlier + [_relative(path) for path in paths]}
 
 
 class _Journal:
@@ -201,21 +263,26 @@ class _Journal:
         self._folder = Folder(spark.sparkContext, path)
 
     def last_number(self) -> int:
-        """Found by bisection, as a stream may have published a great many."""
+        """0 if there is none. It is found by bisection, as a stream may have published a great many."""
         beyond = 1
         while self._has(beyond):
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda number: not self._has(number))
 
     def read(self, number: int) -> dict:
-        return json.loads(self._folder.read_text(f"{number}.json")) if number else {"tables": {}, "notes": {}}
+        return json.loads(self._folder.read_text(f"{number}.json")) if number else {}
 
-    def write(self, number: int, release: Release) -> None:
-        self._folder.create_text(f"{number}.json", json.dumps({"tables": release.tables, "notes": release.notes}))
+    def write(self, number: int, content: dict) -> None:
+        self._folder.create_text(f"{number}.json", json.dumps(content))
 
     def _has(self, number: int) -> bool:
         return self._folder.has(f"{number}.json")
 
 
+def _relative(path: str) -> str:
+    """The part of a path or URI below the warehouse's ``tables`` folder."""
+    return path.rpartition("/tables/")[2]
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -5,7 +5,9 @@ from __future__ import annotations
 from tellerstar.functions.equivalent_sql import date_of, mean_of, money_of, percent_of, rows_where, total_of, trimmed
 from tellerstar.plans.equivalent_sql import FACT_MERGE_STEPS, TRANSACTION_VALUES
 
-_MESSAGES = f"(SELECT DISTINCT message_id, recu_le, transaction_id, client_id, {TRANSACTION_VALUES} FROM transaction_feed)"
+_MESSAGES = f"""(
+    SELECT DISTINCT message_id, recu_le, transaction_id, client_id, {TRANSACTION_VALUES} FROM transaction_feed
+)"""
 _FAILURES = rows_where("statut = 'Echouee'")
 
 STREAM_CLEAN_TRANSACTIONS = f"""
@@ -16,7 +18,8 @@ WHERE date_transaction IS NOT NULL AND montant IS NOT NULL AND frais IS NOT NULL
 STREAM_FACT_UPSERT = f"WITH {FACT_MERGE_STEPS} FROM fact_winners"
 
 STREAM_SEGMENT_TOTALS = f"""
-SELECT segment, count(*) AS nb_transactions, {total_of("montant")} AS montant_total, {mean_of("montant")} AS montant_moyen
+SELECT segment, count(*) AS nb_transactions, {total_of("montant")} AS montant_total,
+       {mean_of("montant")} AS montant_moyen
 FROM (
     FROM {_MESSAGES} JOIN star_client USING (client_id)
     WHERE transaction_id IS NOT NULL AND date_transaction IS NOT NULL AND montant IS NOT NULL

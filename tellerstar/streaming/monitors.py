@@ -11,7 +11,8 @@ from tellerstar.functions.parsing import parse_amount, parse_date
 from tellerstar.functions.standardise import clean_amount
 from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import flag_known, lookup
-from tellerstar.operators.merging import add_to_totals, merge_latest, signed_changes, upsert
+from tellerstar.operators.merging import add_to_totals, latest_per_key, merge_latest, signed_changes, upsert
+from tellerstar.operators.sizing import materialise
 from tellerstar.sources.warehouse import Draft, Release
 from tellerstar.streaming.job import StreamJob
 
@@ -30,9 +31,13 @@ def segment_totals(feed: DataFrame, clients: DataFrame) -> StreamJob:
 
     def update(draft: Draft, messages: DataFrame) -> None:
         contributions = lookup(messages, clients.select("client_id", "segment"), "client_id").drop("client_id")
-        changes = merge_latest(draft, SEGMENT_CONTRIBUTIONS, contributions, "transaction_id")
-        deltas = signed_changes(changes, ["segment", "montant"]).groupBy("segment").agg(
-            F.sum("sign").alias("nb_transactions"), amount_total(F.col("sign") * F.col("montant")).alias("montant_total")
+        latest = materialise(latest_per_key(contributions, ["transaction_id"]))
+        merged = merge_latest(draft, SEGMENT_CONTRIBUTIONS, latest, "transaction_id", initial=latest.limit(0))
+        sign = F.col("sign")
+        deltas = (
+            signed_changes(merged, ["segment", "montant"])
+            .groupBy("segment")
+            .agg(F.sum(sign).alias("nb_transactions"), amount_total(sign * F.col("montant")).alias("montant_total"))
         )
         add_to_totals(draft, SEGMENT_TOTALS, deltas, ["segment"])
 
@@ -41,7 +46,7 @@ def segment_totals(feed: DataFrame, clients: DataFrame) -> StreamJob:
         .select("transaction_id", "client_id", clean_amount(F.col("montant")).alias("montant"), "message_id", "recu_le")
         .dropna()
     )
-    return StreamJob("segment_totals", sound, update)
+    return StreamJob("segment_totals", sound, update, copy_batches=False)
 
 
 def read_segment_totals(release: Release) -> DataFrame:
@@ -52,13 +57,13 @@ def read_segment_totals(release: Release) -> DataFrame:
 
 def channel_failure_rate(feed: DataFrame) -> StreamJob:
     """Keep each channel's messages, failures and failure rate per hour of receipt in ``hourly_failure_rates``."""
-    messages = feed.select("message_id", "recu_le", F.trim("canal").alias("canal"), F.trim("statut").alias("statut"))
-    hourly = failure_rates(messages.dropDuplicates(["message_id"]), F.window("recu_le", "1 hour"), "canal")
-    rates = hourly.select(F.col("window.start").alias("heure"), *hourly.columns[1:])
 
     def store(draft: Draft, changed: DataFrame) -> None:
         upsert(draft, FAILURE_RATES, changed, ["heure", "canal"])
 
+    deliveries = feed.select("message_id", "recu_le", F.trim("canal").alias("canal"), F.trim("statut").alias("statut"))
+    hourly = failure_rates(deliveries.dropDuplicates(["message_id"]), F.window("recu_le", "1 hour"), "canal")
+    rates = hourly.select(F.col("window.start").alias("heure"), "*").drop("window")
     return StreamJob("channel_failure_rate", rates, store, output_mode="update")
 
 
@@ -76,16 +81,22 @@ def quality_monitor(feed: DataFrame, clients: DataFrame) -> StreamJob:
         }
         is_message = F.isnotnull("message_id")
         messages = flag_known(rows.where(is_message), clients.select("client_id"), "client_is_known")
-        counts = stack([rows.where(~is_message), messages.withColumns(defects)]).groupBy("jour_recu").agg(
-            F.count_if(~is_message).alias("nb_livraisons"),
-            F.count_if(is_message).alias("nb_messages"),
-            *(F.count_if(name).alias(name) for name in defects),
+        counts = (
+            stack([rows.where(~is_message), messages.withColumns(defects)])
+            .groupBy("jour_recu")
+            .agg(
+                F.count_if(~is_message).alias("nb_livraisons"),
+                F.count_if(is_message).alias("nb_messages"),
+                *(F.count_if(name).alias(name) for name in defects),
+            )
         )
         add_to_totals(draft, FEED_QUALITY, counts, ["jour_recu"])
 
     # Every delivery passes as its bare day, and the first of each message passes once more in full.
-    deliveries = feed.select(F.col("recu_le").cast("date").alias("jour_recu"), "message_id", "client_id", "date_transaction", "montant")
-    return StreamJob("quality_monitor", stack([deliveries.dropDuplicates(["message_id"]), deliveries.select("jour_recu")]), count)
+    received_on = F.col("recu_le").cast("date").alias("jour_recu")
+    deliveries = feed.select(received_on, "message_id", "client_id", "date_transaction", "montant")
+    both = stack([deliveries.dropDuplicates(["message_id"]), deliveries.select("jour_recu")])
+    return StreamJob("quality_monitor", both, count)
 
 
 def velocity_alerts(feed: DataFrame, threshold: int = 3, period: str = "24 hours", every: str = "6 hours") -> StreamJob:
@@ -94,9 +105,14 @@ def velocity_alerts(feed: DataFrame, threshold: int = 3, period: str = "24 hours
     State is one small entry per transaction and period, not one growing set per client, so a busy
     client is spread over all tasks.
     """
+
+    def store(draft: Draft, changed: DataFrame) -> None:
+        upsert(draft, VELOCITY_ALERTS, changed, ["client_id", "debut"])
+
     sightings = feed.dropna(subset=["client_id", "transaction_id"]).select(
         "client_id", "transaction_id", "recu_le", F.window("recu_le", period, every)["start"].alias("debut")
     )
+    # Only a transaction's first sighting in a period adds to the count, but any may move the latest time.
     first_sightings = sightings.drop("recu_le").dropDuplicates()
     alerts = (
         stack([first_sightings, sightings.drop("transaction_id")])
@@ -104,8 +120,4 @@ def velocity_alerts(feed: DataFrame, threshold: int = 3, period: str = "24 hours
         .agg(F.count("transaction_id").alias("nb_transactions"), F.max("recu_le").alias("dernier_recu_le"))
         .where(F.col("nb_transactions") >= threshold)
     )
-
-    def store(draft: Draft, changed: DataFrame) -> None:
-        upsert(draft, VELOCITY_ALERTS, changed, ["client_id", "debut"])
-
     return StreamJob("velocity_alerts", alerts, store, output_mode="update")

@@ -38,7 +38,8 @@ def orphan_release(transaction_feed: DataFrame, crm_feed: DataFrame, clients: Da
         incoming = strangers.where(~F.col("from_crm")).select(message)
         waiting = lookup(draft.read_or(ORPHANS, incoming.limit(0)), news, "client_id", "left_semi").select(message)
         affected = lookup(incoming.unionByName(waiting), draft.read(CLIENT_ARRIVALS), "client_id", "left").distinct()
-        state = F.when(F.isnull("connu_le"), "held").when(F.col("connu_le") > F.col("recu_le"), "released").otherwise("known")
+        came_later = F.col("connu_le") > F.col("recu_le")
+        state = F.when(F.isnull("connu_le"), "held").when(came_later, "released").otherwise("known")
         upsert(draft, ORPHANS, affected.select(*message, "connu_le", state.alias("etat")), ["message_id"])
 
     feeds = {False: transaction_feed, True: crm_feed}
@@ -66,7 +67,7 @@ def pending_settlement(feed: DataFrame, deadline: timedelta = timedelta(hours=16
 
     statuses = feed.select("transaction_id", "recu_le", "message_id", F.trim("statut").alias("statut"))
     relevant = statuses.where(F.isnotnull("transaction_id") & F.col("statut").isin(PENDING, DONE, FAILED))
-    return StreamJob("pending_settlement", relevant, follow, as_it_comes=True)
+    return StreamJob("pending_settlement", relevant, follow, copy_batches=False)
 
 
 def settlements(statuses: DataFrame, deadline: timedelta) -> DataFrame:

@@ -17,13 +17,21 @@ from tellerstar.schema import Table
 
 BUSY_CLIENT = 7
 
-ODD_IDS = [None, "", " ", "007", " 8 ", "+9", "-3", "7.0", "1e1", "\t4", "5\n", "٣", "9223372036854775807", "9223372036854775808"]
-ODD_DATES = [None, "", "2025-13-45", "2025-02-30", "0000-01-01", "0001-01-01", "1582-10-10", "2024-1-5", " 2024-01-05", "2024-01-05\n", "2024"]
-ODD_MONEY = [None, "", " ", ".5", "5.", ".", "-.005", "-0.004", "-0.00", "1.005", " 2.50 ", "+3", "1,5", "1e2", "1.2.3", "\t1", "NaN"]
+ODD_IDS = [None, "", " ", "007", " 8 ", "+9", "-3", "7.0", "1e1", "\t4", "5\n", "٣", str(2**63 - 1), str(2**63)]
+ODD_DATES = [
+    *(None, "", "2025-13-45", "2025-02-30", "0000-01-01", "0001-01-01", "1582-10-10"),
+    *("2024-1-5", " 2024-01-05", "2024-01-05\n", "2024"),
+]
+ODD_MONEY = [
+    *(None, "", " ", ".5", "5.", ".", "-.005", "-0.004", "-0.00", "1.005", " 2.50 ", "+3"),
+    *("1,5", "1e2", "1.2.3", "\t1", "NaN"),
+]
 LARGE_MONEY = ["999999.994", "999999.995", "9999999999.994", "9999999999.995", "-" + "9" * 45]
-SURNAMES = ["martin", " MARTIN ", "marti", "martn", "artin", "xmartin", "martyn", "d'ARC", "le goff", "", " ", "a", "𡈽ab", "éa", "ⅷ b", "жук"]
-FIRST_NAMES = ["anne", "ANNE ", "ane", "jean-pierre", "élodie", "b2b\tc", "o neil"]
-EMAILS = ["", " ", "a@", "a@b", "@.", "a.b@", "a@b.c@", "a@\n.b", " Shared@Example.test ", "shared@example.test", "0102", "x" * 150 + "@a.b"]
+MISSPELLINGS = ["martin", " MARTIN ", "marti", "martn", "artin", "xmartin", "martyn"]
+SURNAMES = [*MISSPELLINGS, "d'ARC", "le goff", "", " ", "a", "𡈽ab", "e\u0301a", "ⅷ b", "жук"]
+FIRST_NAMES = ["anne", "ANNE ", "ane", "jean-pierre", "élodie", "b2b\tc", "o\u00a0neil"]
+BROKEN_EMAILS = ["", " ", "a@", "a@b", "@.", "a.b@", "a@b.c@", "a@\n.b"]
+EMAILS = [*BROKEN_EMAILS, " Shared@Example.test ", "shared@example.test", "0102", "x" * 150 + "@a.b"]
 PHONES = ["", "n/a", "01 02", " (01)-02 ", "0" * 20, "0" * 21, " " + "0" * 20, "0" * 31]
 SEGMENTS = ["Particulier", "Premium", " Premium ", "PREMIUM", "Senior", ""]
 TYPES = ["Virement", "Retrait"]
@@ -38,6 +46,7 @@ BRANCHES = [
     ("Agence C", "Nice", "Sud"),
     ("Agence C", "Nice", "Nord"),
 ]
+IDLE_BRANCH = ("Idle", "Sète", "Sud")
 
 
 def build(seed: int) -> dict[Table, list[tuple]]:
@@ -49,7 +58,7 @@ def build(seed: int) -> dict[Table, list[tuple]]:
         schema.CLIENT_LINES: make.csv_lines(schema.STAGING_CLIENTS, make.staged_client, 40),
         schema.TRANSACTION_LINES: make.csv_lines(schema.STAGING_TRANSACTIONS, make.staged_transaction, 150),
         schema.DIM_DATE: [make.calendar_row(key, day) for key, day in make.days.items()],
-        schema.DIM_BRANCH: [(2 * number, *branch) for number, branch in enumerate([*BRANCHES, ("Idle", "Sète", "Sud")])],
+        schema.DIM_BRANCH: [(2 * number, *branch) for number, branch in enumerate([*BRANCHES, IDLE_BRANCH])],
         schema.DIM_CLIENT: make.clients,
         schema.FACT: make.facts,
         schema.CRM_FEED: make.with_repeats([make.crm_message(number) for number in range(200)]),
@@ -71,7 +80,8 @@ class _Maker(random.Random):
         return self.choice(odd) if self.random() < share else usual
 
     def label(self, usual: str, width: int) -> str | None:
-        return self.mostly(usual, [None, "", f" {usual} ", usual.upper(), f"{usual}\t", 'a "b", c\\', "é" * width, "é" * (width + 1)])
+        odd = [None, "", f" {usual} ", usual.upper(), f"{usual}\t", 'a "b", c\\', "é" * width, "é" * (width + 1)]
+        return self.mostly(usual, odd)
 
     def client_id(self) -> int:
         return self.mostly(self.randrange(-2, 100), [BUSY_CLIENT], share=0.33)
@@ -116,11 +126,12 @@ class _Maker(random.Random):
 
     def csv_lines(self, table: Table, make_record, count: int) -> list[tuple]:
         shuffled = self.sample(table.columns, len(table.columns))
+        misnamed = [name.upper() if name in shuffled[:2] else name for name in shuffled]
         files = {
             "plain.csv": (table.columns, csv.QUOTE_MINIMAL, count),
             "_re ordered+é%.csv": (['a "note", free', *shuffled], csv.QUOTE_MINIMAL, count),
             "quoted.csv": (shuffled, csv.QUOTE_ALL, count),
-            "misnamed.csv": ([name.upper() if name in shuffled[:2] else name for name in shuffled], csv.QUOTE_MINIMAL, 3),
+            "misnamed.csv": (misnamed, csv.QUOTE_MINIMAL, 3),
             "header only.csv": (table.columns, csv.QUOTE_MINIMAL, 0),
         }
         lines = []
@@ -131,7 +142,8 @@ class _Maker(random.Random):
                 records.append(self.mostly(fields, [fields[:3], [*fields, "surplus"], [], ["  "], header, records[-1]]))
             text = io.StringIO()
             csv.writer(text, quoting=quoting).writerows(records)
-            lines += [(file_name, 2 * number + 3, line) for number, line in enumerate(text.getvalue().split("\r\n")[:-1])]
+            written = text.getvalue().split("\r\n")[:-1]
+            lines += [(file_name, 2 * number + 3, line) for number, line in enumerate(written)]
         return self.sample(lines, len(lines))
 
     def calendar_row(self, key: int, day: date) -> tuple:
@@ -139,7 +151,8 @@ class _Maker(random.Random):
         return (key, day, day.day, day.month, month, (day.month + 2) // 3, day.year, weekday, day.weekday() > 4)
 
     def client(self, client_id: int) -> tuple:
-        births = [None, date(1, 1, 1), date(2030, 1, 1), *(date(year, 1, day) for year in (1961, 1976, 1991, 2001) for day in (1, 2))]
+        at_band_limits = [date(year, 1, day) for year in (1961, 1976, 1991, 2001) for day in (1, 2)]
+        births = [None, date(1, 1, 1), date(2030, 1, 1), *at_band_limits]
         return (
             client_id,
             self.choice(SURNAMES),
@@ -153,12 +166,13 @@ class _Maker(random.Random):
         )
 
     def fact(self, transaction_id: int) -> tuple:
+        rare_amounts = ["0.00", "-7.50", "100.00", "100.01", "9999999999.99"]
         return (
             transaction_id,
             self.mostly(self.client_id(), range(200, 260)),
             self.mostly(2 * self.randrange(len(BRANCHES)), [99]),
             self.mostly(self.randrange(len(self.days)), [999, 3, 3]),
-            Decimal(self.mostly(self.choice(["10.00", "10.00", "0.01"]), ["0.00", "-7.50", "100.00", "100.01", "9999999999.99"], 0.2)),
+            Decimal(self.mostly(self.choice(["10.00", "10.00", "0.01"]), rare_amounts, share=0.2)),
             self.mostly(self.choice(TYPES), ["", "virement"]),
             self.mostly(self.choice(schema.CHANNELS), ["", "GAB ", "É"]),
             self.mostly(self.choice(STATUSES), ["ECHOUEE", "Echouee "]),

@@ -8,11 +8,13 @@ from pathlib import Path
 import pytest
 
 from tellerstar.operators import joins, ordered
-from tellerstar.session import build_session
+from tellerstar.session import DEFAULT_SETTINGS, build_session, set_defaults
 from tellerstar.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import setting, write_tables
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +22,14 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Paris",
-        "spark.sql.ui.retainedExecutions": "5",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, whose time goes into planning and compiling.
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "5",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -49,12 +57,19 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in awkward_tables.build(seed=1)})
 
 
+@pytest.fixture(scope="module")
+def full_samples():
+    """Let the operators that sample for skew see every row, as a hundredth of a tiny table would show none."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(ordered, "SAMPLE_FRACTION", 1.0)
+        yield
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark, full_samples):
     """Take the paths meant for large data: nothing is broadcast, hot keys are salted and groups are cut."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(ordered, "SAMPLE_FRACTION", 1.0)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, BROADCAST_LIMIT, "-1"):
         yield
 
 
@@ -65,6 +80,19 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture(scope="module")
+def scenarios(spark, full_samples, sample_data, awkward_data, empty_data):
+    """A session and a folder of tables per scenario. Unlike with ``as_if_large``, they can be used side by side."""
+    large = spark.newSession()
+    set_defaults(large, {**DEFAULT_SETTINGS, BROADCAST_LIMIT: "-1"})
+    return {
+        "sample": (spark, sample_data),
+        "awkward": (spark, awkward_data),
+        "awkward_as_if_large": (large, awkward_data),
+        "empty": (spark, empty_data),
+    }
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse, in a folder whose name needs escaping in a URI."""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,6 +20,7 @@ from tellerstar.schema import Table
 from tellerstar.sources.tables import table_path
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_CHECKS_AT_ONCE = 6
 
 
 def arrow_table(table: Table, records: Iterable[Sequence | Mapping]) -> pa.Table:
@@ -60,6 +64,11 @@ def printed(df: DataFrame) -> list[str]:
     return [", ".join(map(str, row)) for row in df.collect()]
 
 
+def indexed(df: DataFrame, *key: str) -> pd.DataFrame:
+    """The rows in pandas, sorted and indexed by their key."""
+    return df.toPandas().set_index(list(key)).sort_index()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view on each table of a plain folder."""
     connection = duckdb.connect()
@@ -78,8 +87,26 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}; missing: {list(wanted - found)[:3]}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` would print."""
+    return df._jdf.queryExecution().simpleString()
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: start ``check`` on the parameters of every selected test of the module that uses it.
+
+    A small Spark job leaves most cores idle, so several checks run at once. Each test waits for its own.
+    """
+    tests = [t for t in request.session.items if t.module is request.module and request.fixturename in t.fixturenames]
+    cases = [tuple(test.callspec.params.values()) for test in tests]
+    pool = ThreadPoolExecutor(_CHECKS_AT_ONCE)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
     before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:

@@ -16,7 +16,8 @@ from tests.support import bag, frame, rows, setting
 
 NOTES = Table("notes", (Field("a", width=5), Field("b", width=5), Field("c", width=5)))
 
-AWKWARD_VALUES = ["a\nb", "a\r\nb", "a\r", "\n", " a ", "\t", "", None, 'a"b', '"', '""', "a,b", "\\", 'a\\"', "#a", "é𡈽", "null"]
+LINE_BREAKS = ["a\nb", "a\r\nb", "a\r", "\n"]
+AWKWARD_VALUES = [*LINE_BREAKS, " a ", "\t", "", None, 'a"b', '"', '""', "a,b", "\\", 'a\\"', "#a", "é𡈽", "null"]
 
 
 def stage(warehouse, path: Path | str, **options):
@@ -61,7 +62,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_
         (tmp_path / name).write_bytes("\r\n".join(texts).encode())
     with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
         export = CsvExport.from_files(spark, str(tmp_path))
-        assert sorted(rows(export.lines)) == [(name, n, text) for name in lines for n, text in enumerate(lines[name], 1)]
+        numbered = [(name, n, text) for name in lines for n, text in enumerate(lines[name], 1)]
+        assert sorted(rows(export.lines)) == numbered
         assert sorted(rows(export.headers)) == [("a", 1, "a0"), ("b", 1, "b0")]
 
 
@@ -76,8 +78,9 @@ def test_an_export_is_read_back_without_loss_by_spark_python_and_staging(spark,
     records = [(value, "x", value) for value in AWKWARD_VALUES] + [(None, None, None), (" ", None, " ")] * 2
     expected = bag([tuple(value or None for value in record) for record in records])
     for _ in range(2):
-        folder = deliveries.export_csv(warehouse, frame(spark, NOTES, records).repartition(3), NOTES)
-    assert folder == deliveries.export_folder(warehouse.current(), NOTES)
+        release = deliveries.export_csv(warehouse, {NOTES: frame(spark, NOTES, records).repartition(3)})
+    folder = warehouse.current().export_folder(NOTES.name)
+    assert folder == release.export_folder(NOTES.name)
     assert bag(read_csv(spark, folder, NOTES)) == expected
 
     found = []
@@ -92,7 +95,7 @@ def test_an_export_is_read_back_without_loss_by_spark_python_and_staging(spark,
 
 
 def test_an_empty_export_still_has_a_header(spark, warehouse):
-    folder = deliveries.export_csv(warehouse, frame(spark, NOTES, []), NOTES)
+    folder = deliveries.export_csv(warehouse, {NOTES: frame(spark, NOTES, [])}).export_folder(NOTES.name)
     assert [path.read_bytes() for path in Path(folder).glob("part-*")] == [b"a,b,c\r\n"]
 
 

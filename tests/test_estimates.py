@@ -12,7 +12,7 @@ from tellerstar.analytics import estimates, payments, queries
 from tellerstar.plans import cleaning, defects
 from tellerstar.schema import STAGING_TRANSACTIONS
 from tellerstar.sources.tables import open_star, read_table
-from tests.support import bag, duck, setting
+from tests.support import bag, duck, indexed, setting
 
 
 @pytest.fixture(scope="module")
@@ -75,17 +75,18 @@ def test_busiest_clients_among_far_more_ids_than_are_tracked(spark, data, adapti
 def test_audit_sample_is_exact_even_and_repeatable(spark, data):
     star = open_star(spark, data)
     sample = payments.audit_sample(star).collect()
-    strata = duck(data).sql("SELECT canal, statut, count(*), median(transaction_id) FROM star_transactions GROUP BY ALL")
-    for channel, status, size, middle_id in strata.fetchall():
+    strata = "SELECT canal, statut, count(*), median(transaction_id) FROM star_transactions GROUP BY ALL"
+    for channel, status, size, middle_id in duck(data).sql(strata).fetchall():
         drawn = [row for row in sample if (row.canal, row.statut, row.taille_strate) == (channel, status, size)]
         assert len({row.transaction_id for row in drawn}) == len(drawn) == math.ceil(size / 100)
-        assert abs(sum(row.transaction_id < middle_id for row in drawn) - len(drawn) / 2) <= 2.5 * math.sqrt(len(drawn)) + 1
+        from_lower_half = sum(row.transaction_id < middle_id for row in drawn)
+        assert abs(from_lower_half - len(drawn) / 2) <= 2.5 * math.sqrt(len(drawn)) + 1
     assert bag(payments.audit_sample(star.with_facts(star.facts.repartition(5)))) == bag(sample)
 
 
 def test_client_defects(spark, data):
     clients = open_star(spark, data).clients
-    before, after = (df.toPandas().set_index("client_id").sort_index() for df in (clients, defects.inject_client_defects(clients)))
+    before, after = (indexed(df, "client_id") for df in (clients, defects.inject_client_defects(clients)))
     emails, births = after.email[before.email.notna()], after.date_naissance[before.date_naissance.notna()]
     assert_share(emails.isna().sum(), len(emails), 0.10)
     assert_share((after.email == before.email.str.split("@").str[0] + "@").sum(), len(emails), 0.05)
@@ -102,7 +103,7 @@ def test_client_defects(spark, data):
 
 def test_transaction_defects(spark, data):
     star = open_star(spark, data)
-    before, after = (df.toPandas().set_index("transaction_id").sort_index() for df in (star.facts, defects.inject_transaction_defects(star)))
+    before, after = (indexed(df, "transaction_id") for df in (star.facts, defects.inject_transaction_defects(star)))
     orphaned = ~after.client_id.isin(star.clients.toPandas().client_id)
     assert orphaned.equals(after.client_id != before.client_id)
     shares = [

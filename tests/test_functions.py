@@ -21,7 +21,8 @@ CASES = {
     parsing.parse_date: {
         "2024-02-29": date(2024, 2, 29),
         "0001-01-01": date(1, 1, 1),
-        **dict.fromkeys(["2025-02-29", "2025-13-45", "0000-01-01", "2024-1-5", "2024", " 2024-01-05", "2024-01-05\n", None]),
+        **dict.fromkeys(["2025-02-29", "2025-13-45", "0000-01-01"]),
+        **dict.fromkeys(["2024-1-5", "2024", " 2024-01-05", "2024-01-05\n", None]),
     },
     parsing.parse_amount: {
         "1.005": Decimal("1.01"),
@@ -32,7 +33,11 @@ CASES = {
         "9999999999.994": Decimal("9999999999.99"),
         **dict.fromkeys(["9999999999.995", "9" * 60, "12,5", "1e2", ".", "NaN", "", None]),
     },
-    parsing.is_negative_number: {"-0.004": True, " -" + "9" * 60: True, "-0.00": False, "1-": False, "5": False, None: None},
+    parsing.is_negative_number: {
+        **dict.fromkeys(["-0.004", " -" + "9" * 60], True),
+        **dict.fromkeys(["-0.00", "1-", "5"], False),
+        None: None,
+    },
     standardise.clean_amount: {"-50.25": Decimal("50.25"), "x": None},
     standardise.clean_fee: {None: 0, "": 0, "-1": -1, " ": None, "1000000": None},
     standardise.clean_name: {

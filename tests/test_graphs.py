@@ -16,7 +16,8 @@ from tests.support import duck, rows
 def components_by_search(edges: list[tuple[int, int]]) -> dict[int, int]:
     groups: list[set[int]] = []
     for edge in (set(edge) for edge in edges if edge[0] != edge[1]):
-        groups = [group for group in groups if not group & edge] + [edge.union(*(group for group in groups if group & edge))]
+        joined = edge.union(*(group for group in groups if group & edge))
+        groups = [group for group in groups if not group & edge] + [joined]
     return {node: min(group) for group in groups for node in group}
 
 
@@ -53,7 +54,7 @@ def test_hub_scores_solve_the_equations_of_the_moves(spark, awkward_data, either
     moves = tables.sql(
         """
         SELECT source, agence_id, count(*)
-        FROM (SELECT agence_id, lag(agence_id) OVER (PARTITION BY client_id ORDER BY date_complete, transaction_id) AS source
+        FROM (SELECT *, lag(agence_id) OVER (PARTITION BY client_id ORDER BY date_complete, transaction_id) AS source
               FROM star_transactions JOIN star_date USING (date_id) JOIN star_agence USING (agence_id))
         WHERE source <> agence_id
         GROUP BY ALL

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tellerstar.identity import groups, matching
 from tellerstar.schema import DIM_CLIENT, FACT, STAGING_CLIENTS
-from tellerstar.sources.tables import Star, open_star, read_table
+from tellerstar.sources.tables import open_star, read_table
+from tellerstar.star import Star
 
 
 def pattern_of(left, right) -> int:
@@ -26,7 +27,8 @@ def test_every_records_likeliest_earlier_match_is_reported(spark, data_root):
     staged = read_table(spark, str(data_root / "sf0.001"), STAGING_CLIENTS)
     records = matching.comparable_records(staged)
     probabilities = matching.MatchModel.fit(matching.count_pairs(records)).probabilities
-    found = {(row.client_id_a, row.client_id_b): row.probabilite for row in matching.match_probabilities(staged).collect()}
+    matches = matching.match_probabilities(staged).collect()
+    found = {(row.client_id_a, row.client_id_b): row.probabilite for row in matches}
     ordered, checked = records.orderBy("record").collect(), 0
     for place, record in enumerate(ordered[1:], start=1):
         best = max(ordered[:place], key=lambda other: probabilities[pattern_of(record, other)])
@@ -61,9 +63,11 @@ def test_planted_duplicates_are_found_and_namesakes_are_not(spark, sample_data):
 def test_a_huge_group_of_copies_is_linked_without_forming_its_pairs(spark, sample_data):
     star = open_star(spark, sample_data)
     person = star.clients.dropna().orderBy("client_id").first().asDict()
-    copies = spark.range(30_000).select(*(F.col("id").alias(k) if k == "client_id" else F.lit(v).alias(k) for k, v in person.items()))
+    details = {name: F.lit(person[name]) for name in DIM_CLIENT.attributes}
+    copies = spark.range(30_000).toDF("client_id").withColumns(details)
     clients = star.clients.unionByName(copies)
     assert groups.contact_groups(clients).where("groupe_id = 0").count() > 30_000
-    assert groups.identity_clusters(Star({DIM_CLIENT: clients, FACT: star.facts}.get)).where("personne_id = 0").count() > 30_000
+    persons = groups.identity_clusters(Star({DIM_CLIENT: clients, FACT: star.facts}.get))
+    assert persons.where("personne_id = 0").count() > 30_000
     staged = clients.select(*(F.col(name).cast("string") for name in clients.columns))
     assert 30_000 <= matching.match_probabilities(staged).count() < 32_000

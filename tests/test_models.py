@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tellerstar.models import anomalies, churn, failure_risk, fees, forecast, segments
 from tellerstar.schema import CHANNELS, DIM_CLIENT, FACT
-from tellerstar.sources.tables import Star, open_star
-from tests.support import duck, frame
+from tellerstar.sources.tables import open_star
+from tellerstar.star import Star
+from tests.support import duck, frame, indexed
 
 JULY, SEPTEMBER = date(2023, 7, 1), date(2023, 9, 1)
 
@@ -27,10 +28,6 @@ def dated_facts(data: str) -> pd.DataFrame:
     return duck(data).sql("FROM star_transactions JOIN star_date USING (date_id)").df().set_index("transaction_id")
 
 
-def indexed(df, *key: str) -> pd.DataFrame:
-    return df.toPandas().set_index(list(key)).sort_index()
-
-
 def before(star: Star, day: date) -> Star:
     return star.with_facts(star.dated_facts.where(F.col("date_complete") < day).select(FACT.columns))
 
@@ -87,7 +84,8 @@ def test_segments_are_predicted_better_than_by_birth_decade(spark, data):
 def test_a_client_is_not_predicted_from_its_own_segment(spark, sample_data):
     star = open_star(spark, sample_data)
     busiest = star.facts.groupBy("client_id").count().orderBy(F.desc("count")).first().client_id
-    relabelled = star.clients.withColumn("segment", F.when(F.col("client_id") == busiest, "Unique").otherwise(F.col("segment")))
+    segment = F.when(F.col("client_id") == busiest, "Unique").otherwise(F.col("segment"))
+    relabelled = star.clients.withColumn("segment", segment)
     predicted = segments.predict_segments(Star({DIM_CLIENT: relabelled, FACT: star.facts}.get))
     assert predicted.where("segment_predit = 'Unique'").isEmpty()
 
@@ -152,7 +150,7 @@ def test_fee_estimates_are_least_squares_lines(spark, sample_data):
 
 
 def test_fee_estimates_from_one_amount_or_none(spark):
-    examples = [("flat", "0.10", "1"), ("flat", "0.10", "2"), ("flat", "0.10", "6"), ("flat", "9", None), ("new", "9", None)]
+    examples = [*(("flat", "0.10", fee) for fee in ("1", "2", "6")), ("flat", "9", None), ("new", "9", None)]
     facts = [
         (number, 1, 1, 1, Decimal(amount), kind, "GAB", "Effectuee", fee and Decimal(fee))
         for number, (kind, amount, fee) in enumerate(examples)
@@ -167,11 +165,13 @@ def test_a_transaction_out_of_character_tops_its_clients_scores(spark, sample_da
     sunday = int(facts[facts.jour_semaine == "Dimanche"].date_id.iloc[0])
     quiet_branch = int(facts.agence_id.value_counts().idxmin())
     # Frauds made up for the test: a large withdrawal on a Sunday at a branch that hardly anyone uses.
+    withdrawal = ("Retrait", "GAB", "Effectuee", None)
     planted = [
-        (-number, int(client), quiet_branch, sunday, Decimal(int(100 * group.montant.median())), "Retrait", "GAB", "Effectuee", None)
+        (-number, int(client), quiet_branch, sunday, Decimal(int(100 * group.montant.median())), *withdrawal)
         for number, (client, group) in enumerate(list(regulars)[:20], start=1)
     ]
-    scores = indexed(anomalies.anomaly_scores(star.with_facts(star.facts.union(frame(spark, FACT, planted)))), "transaction_id")
+    with_frauds = star.with_facts(star.facts.union(frame(spark, FACT, planted)))
+    scores = indexed(anomalies.anomaly_scores(with_frauds), "transaction_id")
     assert len(scores) == len(facts) + 20 and np.isfinite(scores.score).all() and (scores.score >= 0).all()
     assert area_under_curve(scores.index.to_series() < 0, scores.score) > 0.99
     assert sum(scores.groupby("client_id").score.idxmax() < 0) >= 18

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerstar.functions.draws import uniform
 from tellerstar.operators import ordered
-from tellerstar.operators.joins import lookup
+from tellerstar.operators.joins import lookup, outer_join
 from tellerstar.operators.sampling import exact_sample
 from tellerstar.operators.sizing import is_small, materialise
 from tests.support import bag, rows, setting
@@ -32,7 +32,7 @@ def largest_task_share(df) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_join(spark, skewed, either_size, how):
-    table = spark.range(120).select(F.nullif(F.col("id") % 60, F.lit(5)).cast("int").alias("key"), F.col("id").alias("found"))
+    table = spark.range(120).selectExpr("int(nullif(id % 60, 5)) AS key", "id AS found")
     assert bag(lookup(skewed, table, "key", how)) == bag(skewed.join(table, "key", how))
 
 
@@ -42,6 +42,11 @@ def test_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     assert largest_task_share(lookup(skewed, table, "key", "left")) < 0.2
 
 
+def test_outer_join_equals_a_full_join(spark, skewed, either_size):
+    others = spark.range(2900, 3100, 3).withColumn("other", -F.col("id"))
+    assert bag(outer_join(skewed, others, "id")) == bag(skewed.join(others, "id", "full"))
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_over_groups_equals_window_functions(skewed, either_size, by):
     value, in_order = F.col("value"), Window.partitionBy(*by).orderBy("id")

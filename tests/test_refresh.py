@@ -8,14 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tellerstar.analytics import reports
 from tellerstar.catalog import named_queries
-from tellerstar.plans import deliveries, refresh, staging, star_load
+from tellerstar.plans import defects, deliveries, refresh, staging, star_load
 from tellerstar.plans.star_load import Period
 from tellerstar.quality.integrity import IntegrityError, star_violations
 from tellerstar.quality.reconciliation import quarantine_summary
 from tellerstar.schema import CLEAN_CLIENTS, CLEAN_TRANSACTIONS, DIM_BRANCH, DIM_CLIENT, DIM_DATE, FACT
-from tellerstar.sources.tables import Star, open_staging, open_star
+from tellerstar.sources.tables import open_staging, open_star
 from tellerstar.sources.warehouse import Warehouse, rejects_of
+from tellerstar.star import Star
 from tests import small_bank
 from tests.support import bag, printed, rows
 
@@ -102,7 +104,8 @@ def test_dimensions(bank):
         "7, Noir, Sam, 1970-06-15, None, sam@example.net, 0100000007, Nantes, Particulier",
         "9, Durand, Luc, 1955-03-01, Homme, None, 0100000009, Nice, Senior",
     ]
-    assert sorted(rows(star.branches.select("agence_id", "ville"))) == [(1, "Paris"), (2, "Lyon"), (3, "Nice"), (4, "Lille")]
+    cities = star.branches.select("agence_id", "ville")
+    assert sorted(rows(cities)) == [(1, "Paris"), (2, "Lyon"), (3, "Nice"), (4, "Lille")]
     assert printed(star.calendar.where("date_id = 60")) == ["60, 2024-02-29, 29, 2, Fevrier, 1, 2024, Jeudi, False"]
     assert star.calendar.where("est_weekend").count() == 208
 
@@ -134,12 +137,54 @@ def test_loaded_and_quarantined_rows_add_up(spark, warehouse, awkward_data):
     staged_clients, staged_transactions = open_staging(spark, awkward_data)
     release = refresh.reload_star(warehouse, staged_clients, staged_transactions)
     size = {name: release.read(name).count() for name in release.tables}
-    fates = {row.motif: row.nb_lignes for row in named_queries()["transaction_reconciliation"](spark, awkward_data).collect()}
+    fates = dict(rows(named_queries()["transaction_reconciliation"](spark, awkward_data).select("motif", "nb_lignes")))
     assert size[CLEAN_TRANSACTIONS] + size[rejects_of(CLEAN_TRANSACTIONS)] == staged_transactions.count()
     assert size[DIM_CLIENT.name] + size[rejects_of(DIM_CLIENT.name)] == size[CLEAN_CLIENTS]
     assert size[FACT.name] + fates["repeat"] + size[rejects_of(FACT.name)] == size[CLEAN_TRANSACTIONS]
 
 
+def test_each_reason_to_refuse_a_fact(warehouse, tmp_path):
+    clients = small_bank.CLIENTS.replace("Etudiant", "")
+    transactions = small_bank.TRANSACTIONS + (
+        "4,9,Agence C,Nice,Sud,2025-12-31,Virement,10.005,Mobile,Effectuee,2.00\n"
+        "14,7,Agence C,Nice,Sud,2025-04-02,Virement,-30,Mobile,Effectuee,3\n"
+        "15,1,Agence A,Paris,Sud,2024-01-01,Depot,1,GAB,Effectuee,0\n"
+        "16,1,Agence E,Pau,,2024-01-01,Depot,1,GAB,Effectuee,0\n"
+        "17,1,Agence C,Nice,Sud,2024-01-01,Depot,1,,Effectuee,0\n"
+    )
+    release = refresh.full_refresh(warehouse, *small_bank.write_exports(tmp_path, clients, transactions))
+    assert sorted(rows(release.read(FACT.name).select(FACT.key))) == [(10,), (12,), (14,)]
+    assert sorted(rows(release.read(rejects_of(FACT.name)).select(FACT.key, "motif"))) == [
+        (1, "ambiguous_branch"),
+        (2, "ambiguous_branch"),
+        (3, "refused_client"),
+        (4, "conflicting_versions"),
+        (4, "conflicting_versions"),
+        (9, "outside_calendar"),
+        (15, "ambiguous_branch"),
+        (16, "unknown_branch"),
+        (17, "missing_value"),
+    ]
+
+
+def test_a_refresh_of_generated_exports_gives_back_every_fact_that_can_be_repaired(spark, warehouse, sample_data):
+    star = Star.of(refresh.reload_star(warehouse, *open_staging(spark, sample_data)))
+    exports = defects.dirty_exports(star)
+    written = deliveries.export_csv(warehouse, exports)
+    release = refresh.full_refresh(warehouse, *(written.export_folder(table.name) for table in exports), multiline=True)
+
+    lost = release.read(rejects_of(CLEAN_TRANSACTIONS))
+    shares = {reason: count / star.facts.count() for reason, count in rows(lost.groupBy("motif").count())}
+    assert shares == pytest.approx({"bad_date": 0.02, "unknown_client": 0.03}, abs=0.005)
+    lost_ids = lost.select(F.col("source.transaction_id").cast("long").alias(FACT.key))
+    # CSV cannot tell empty text from none, so an empty required label costs its fact. Statuses are drawn anew.
+    has_all_labels = "'' NOT IN (nom, prenom, segment, nom_agence, ville, region, type_transaction, canal)"
+    repairable = star.with_client(reports.describe_facts(star), "nom", "prenom").where(has_all_labels)
+    kept = ["transaction_id", "client", "nom_agence", "ville", "date_complete", "montant", "type_transaction", "canal"]
+    found = reports.describe_facts(Star.of(release)).select(kept)
+    assert bag(found) == bag(repairable.join(lost_ids, FACT.key, "left_anti").select(kept))
+
+
 def test_a_stopped_refresh_stays_hidden_and_goes_on_where_it_was(bank, warehouse, tmp_path):
     exports = small_bank.write_exports(tmp_path)
     earlier = refresh.import_star(warehouse, Star.of(bank.current()).with_facts(Star.of(bank.current()).facts.limit(1)))
@@ -213,7 +258,8 @@ def test_the_staging_load_empties_the_star_and_reports_per_file(bank, warehouse,
         "staging_clients, clients.csv, 9, 1, 9",
         "staging_transactions, transactions.csv, 14, 0, 14",
     ]
-    assert printed(staging.rejected_records(release).drop("line")) == ["staging_clients, clients.csv, 8, too_long, telephone"]
+    rejected = staging.rejected_records(release).drop("line")
+    assert printed(rejected) == ["staging_clients, clients.csv, 8, too_long, telephone"]
     assert release.read(staging.PREVIEW).count() == 10
     assert release.read(FACT.name).isEmpty()
 
@@ -226,6 +272,13 @@ def test_one_month_of_the_flat_extract_is_read_without_the_others(spark, bank, w
     assert spark.read.parquet(f"{folder}/annee=2025/mois=4").agg(F.sum("montant")).first()[0] == Decimal("50.00")
 
 
+def test_the_sample_looks_past_any_number_of_dangling_facts(spark, bank, as_if_large):
+    star = Star.of(bank.current())
+    dangling = star.facts.limit(1).withColumns({FACT.key: F.explode(F.expr("sequence(-500, -1)")), "date_id": F.lit(0)})
+    sample = reports.star_sample(star.with_facts(star.facts.unionByName(dangling)), count=3)
+    assert [row.transaction_id for row in sample.collect()] == [1, 2, 3]
+
+
 def test_a_period_must_not_end_before_it_starts():
     with pytest.raises(ValueError):
         Period(date(2025, 1, 2), date(2025, 1, 1))

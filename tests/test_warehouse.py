@@ -9,7 +9,7 @@ from tellerstar.operators.merging import add_to_totals, insert_new, upsert
 from tellerstar.schema import FACT
 from tellerstar.session import concurrently, work_folder, work_scope
 from tellerstar.sources.files import Folder
-from tests.support import bag, rows
+from tests.support import bag, printed, rows
 
 
 def test_writes_are_hidden_until_published_together(spark, warehouse):
@@ -46,6 +46,41 @@ def test_a_created_table_is_empty_and_has_its_declared_schema(spark, warehouse):
     assert facts.schema == FACT.schema and facts.isEmpty()
 
 
+def test_inserted_rows_take_the_declared_types_and_defaults(spark, warehouse):
+    draft = warehouse.draft()
+    draft.replace(FACT, spark.sql("SELECT '1.005' AS montant, 1 AS transaction_id, 'ignored' AS remark"))
+    draft.insert(FACT, spark.sql("SELECT 2 AS transaction_id, NULL AS frais"))
+    facts = draft.read(FACT.name)
+    assert facts.schema == FACT.schema
+    assert sorted(printed(facts.select(FACT.key, "montant", "frais"))) == ["1, 1.01, 0.00", "2, None, None"]
+
+
+def test_compaction_gathers_small_files_and_leaves_large_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tellerstar.sources.warehouse.SMALL_FILE_BYTES", 10_000)
+    draft = warehouse.draft()
+    large = draft.write("a", spark.range(10_000, numPartitions=1))
+    for size in (0, 5, 20):
+        draft.write("a", spark.range(size), append=True)
+    before = bag(draft.read("a"))
+    draft.compact("a")
+    after = draft.read("a")
+    assert bag(after) == before
+    assert len(after.inputFiles()) == 2 and set(large.inputFiles()) < set(after.inputFiles())
+
+
+def test_a_folder_expires_only_when_no_kept_release_uses_any_of_its_files(spark, warehouse):
+    draft = warehouse.draft()
+    for name in ("replaced", "changed", "untouched"):
+        draft.write(name, spark.range(10, numPartitions=2))
+    first = draft.publish()
+    draft = warehouse.draft()
+    draft.write("replaced", spark.range(1))
+    upsert(draft, "changed", spark.range(1), ["id"])
+    draft.publish()
+    assert warehouse.expired_folders(keep=1) == first.paths("replaced")
+    assert warehouse.expired_folders(keep=2) == []
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(LookupError, match="no table dim_date"):
         warehouse.current().read("dim_date")
