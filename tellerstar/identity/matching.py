@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tellerstar.functions.parsing import parse_date, parse_id
 from tellerstar.functions.standardise import clean_email, empty_to_null, phone_digits, plain_letters
 from tellerstar.operators.graphs import link_by_shared_key
-from tellerstar.operators.joins import lookup
+from tellerstar.operators.joins import flag_known, lookup
 from tellerstar.operators.ordered import first_per_key
 from tellerstar.operators.sizing import materialise, reusable
 
@@ -111,7 +111,7 @@ def match_probabilities(staged_clients: DataFrame, min_probability: float = 0.01
     That includes every record's likeliest earlier match, and connects any two records that reach
     ``min_probability`` through pairs at least as likely, while n copies give n - 1 pairs.
     """
-    records = materialise(comparable_records(staged_clients))
+    records = materialise(_without_unshared_contacts(materialise(comparable_records(staged_clients))))
     model = MatchModel.fit(count_pairs(records))
     telling = [int(pattern) for pattern in np.flatnonzero(model.probabilities >= min_probability) if pattern]
     pairs = reusable(link_by_shared_key(_shared_values(records, telling), "record").distinct())
@@ -127,6 +127,16 @@ def match_probabilities(staged_clients: DataFrame, min_probability: float = 0.01
     return first_per_key(scored, ["client_id_a", "client_id_b"], best_first)
 
 
+def _without_unshared_contacts(records: DataFrame) -> DataFrame:
+    """Void each email and phone that only one record has. No agreement changes, but most records lose most patterns."""
+    pruned = records
+    for name in ("email", "telephone"):
+        shared = reusable(records.groupBy(name).count().where(F.col("count") > 1).select(name))
+        pruned = flag_known(pruned, shared, "is_shared").withColumn(name, F.when(F.col("is_shared"), F.col(name)))
+        pruned = pruned.drop("is_shared")
+    return pruned
+
+
 def _shared_values(records: DataFrame, patterns: Sequence[int]) -> DataFrame:
     """``(record, pattern, values)``: a hash of a pattern's fields, for each pattern of which a record has them all."""
     pattern = F.col("pattern")

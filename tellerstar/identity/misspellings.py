@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tellerstar.operators.graphs import link_by_shared_key
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise, reusable
+from tellerstar.session import shuffle_partitions
 
 _SPELLING = ["date_naissance", "nom", "prenom"]
 
@@ -65,10 +66,10 @@ def _spellings(spelled: DataFrame) -> DataFrame:
 
 
 def _patterns(spellings: DataFrame) -> DataFrame:
-    """``(spelling, block, head, tail)``: the text on both sides of each gap in one of the two names.
+    """``(spelling, block, head, tail)``: the text on both sides of a gap in one of the names, where it is shared.
 
     A single edit leaves the other name intact. A spelling that is alone with its birth date and that other
-    name, as nearly all are, needs no patterns.
+    name, as nearly all are, is not even expanded. The others grow manyfold, so they are first spread out.
     """
 
     def varying(name: str, intact: str) -> Column:
@@ -76,12 +77,23 @@ def _patterns(spellings: DataFrame) -> DataFrame:
         return F.struct(block.alias("block"), F.col(name).alias("text"))
 
     names = spellings.select("spelling", F.inline(F.array(varying("nom", "prenom"), varying("prenom", "nom"))))
-    shared_blocks = reusable(names.groupBy("block").count().where(F.col("count") > 1).select("block"))
     rest = F.col("start") + F.col("gap")
-    return materialise(
-        lookup(names, shared_blocks, "block", "left_semi")
+    patterns = (
+        _without_loners(names, "block")
+        .repartition(shuffle_partitions(spellings.sparkSession), "spelling")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("gap", F.explode(F.lit([0, 1])))
         .where(rest <= F.length("text"))
         .select("spelling", "block", F.left("text", "start").alias("head"), F.substr("text", rest + 1).alias("tail"))
     )
+    return _without_loners(patterns, "block", "head", "tail")
+
+
+def _without_loners(rows: DataFrame, *columns: str) -> DataFrame:
+    """A written copy without the rows that agree with no other on ``columns``.
+
+    They are told by counting hashes, which are cheap to shuffle. A collision only lets a loner through.
+    """
+    hashed = rows.withColumn("digest", F.xxhash64(*columns))
+    shared = reusable(hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+    return materialise(lookup(hashed, shared, "digest", "left_semi").drop("digest"))

@@ -16,8 +16,9 @@ from tellerstar.schema import CLEAN_CLIENTS, CLEAN_TRANSACTIONS, STAGING_CLIENTS
 from tellerstar.session import concurrently
 from tellerstar.sources.warehouse import Draft, rejects_of
 
-# How each column other than the ids is cleaned. The feeds share these, but deliver their ids as numbers.
+# How each column is cleaned.
 CLIENT_CLEANERS = {
+    "client_id": parse_id,
     "nom": clean_name,
     "prenom": clean_name,
     "date_naissance": parse_date,
@@ -28,6 +29,8 @@ CLIENT_CLEANERS = {
     "segment": F.trim,
 }
 TRANSACTION_CLEANERS = {
+    "transaction_id": parse_id,
+    "client_id": parse_id,
     "nom_agence": F.trim,
     "ville_agence": F.trim,
     "region_agence": F.trim,
@@ -60,15 +63,9 @@ TRANSACTION_RULES = [
 PERSON = ["nom", "prenom", "date_naissance"]
 
 
-def clean_columns(records: DataFrame, cleaners: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Pass each column through its cleaner, keeping the received record as ``source``."""
-    cleaned = {name: cleaner(F.col(name)) for name, cleaner in cleaners.items()}
-    return records.withColumns({**cleaned, SOURCE: F.struct("*")})
-
-
-def type_clients(staged: DataFrame) -> DataFrame:
-    """Every staged client, cleaned. Values that are not well formed are null."""
-    return clean_columns(staged, {"client_id": parse_id, **CLIENT_CLEANERS})
+def type_clients(records: DataFrame) -> DataFrame:
+    """Every staged client or CRM message, cleaned. Values that are not well formed are null."""
+    return records.withColumns(_cleaned_columns(records, CLIENT_CLEANERS))
 
 
 def standardise_clients(staged: DataFrame) -> DataFrame:
@@ -92,24 +89,33 @@ def surviving_ids(staged_clients: DataFrame) -> DataFrame:
     return distinct_ids(standardise_clients(staged_clients).groupBy(PERSON).agg(F.min("client_id").alias("client_id")))
 
 
-def type_transactions(staged: DataFrame) -> DataFrame:
-    """Every staged transaction, cleaned. Values that are not well formed are null."""
-    return clean_columns(staged, {"transaction_id": parse_id, "client_id": parse_id, **TRANSACTION_CLEANERS})
+def type_transactions(records: DataFrame) -> DataFrame:
+    """Every staged transaction or transaction message, cleaned. Values that are not well formed are null."""
+    return records.withColumns(_cleaned_columns(records, TRANSACTION_CLEANERS))
+
 
+def screen_transactions(records: DataFrame, client_ids: DataFrame) -> DataFrame:
+    """:func:`type_transactions`, tagged by ``TRANSACTION_RULES`` given the distinct ids of the known clients.
 
-def screen_transactions(typed: DataFrame, client_ids: DataFrame) -> DataFrame:
-    """Tag cleaned transactions that lack a date, an amount or one of the distinct ``client_ids``, or are malformed."""
-    return screen(flag_known(typed, client_ids, "client_is_known"), TRANSACTION_RULES).drop("client_is_known")
+    The client is looked up first, so that a shuffle carries each row only as received and not cleaned as well.
+    """
+    cleaned = _cleaned_columns(records, TRANSACTION_CLEANERS)
+    known = flag_known(records.withColumn("_id", cleaned["client_id"]), client_ids.toDF("_id"), "client_is_known")
+    return screen(known.withColumns(cleaned), TRANSACTION_RULES).drop("_id", "client_is_known")
 
 
 def clean_transactions(staged: DataFrame, client_ids: DataFrame) -> DataFrame:
-    """The sound transactions of the given distinct clients. Repeated rows stay; the fact load settles them."""
-    return passed(screen_transactions(type_transactions(staged), client_ids)).select(STAGING_TRANSACTIONS.columns)
+    """The sound transactions of the given distinct clients. Repeated rows stay; the fact load settles them.
+
+    Here the rows are cleaned before the lookup. After it, Spark would clean them twice: to filter and to select.
+    """
+    known = flag_known(type_transactions(staged), client_ids, "client_is_known")
+    return passed(screen(known, TRANSACTION_RULES)).select(STAGING_TRANSACTIONS.columns)
 
 
 def write_clean_clients(draft: Draft, staged: DataFrame) -> DataFrame:
     """Replace the clean client table and return it. Records without a usable id are quarantined as received."""
-    unusable = refused(screen(clean_columns(staged, {"client_id": parse_id}), CLIENT_RULES), [SOURCE])
+    unusable = refused(screen(type_clients(staged), CLIENT_RULES), [SOURCE])
     clients, _ = concurrently(
         draft.spark,
         lambda: draft.write(CLEAN_CLIENTS, clean_clients(staged)),
@@ -120,7 +126,7 @@ def write_clean_clients(draft: Draft, staged: DataFrame) -> DataFrame:
 
 def write_clean_transactions(draft: Draft, staged: DataFrame, client_ids: DataFrame) -> DataFrame:
     """Replace the clean transaction table and return it. Every dropped row is quarantined as received."""
-    screened = screen_transactions(type_transactions(staged), client_ids)
+    screened = screen_transactions(staged, client_ids)
     draft.write_screened(CLEAN_TRANSACTIONS, screened, STAGING_TRANSACTIONS.columns, evidence=[SOURCE])
     return draft.read(CLEAN_TRANSACTIONS)
 
@@ -129,3 +135,10 @@ def write_clean_tables(draft: Draft, staged_clients: DataFrame, staged_transacti
     """Replace both clean tables and their quarantines."""
     clients = write_clean_clients(draft, staged_clients)
     write_clean_transactions(draft, staged_transactions, distinct_ids(clients))
+
+
+def _cleaned_columns(records: DataFrame, cleaners: Mapping[str, Callable[[Column], Column]]) -> dict[str, Column]:
+    """Each column's cleaned form, and the received record as ``source``. The feeds' ids are numbers already."""
+    is_text = {name: kind == "string" for name, kind in records.dtypes}
+    cleaned = {name: clean(F.col(name)) if is_text[name] else F.col(name) for name, clean in cleaners.items()}
+    return {**cleaned, SOURCE: F.struct(*records.columns)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerstar.functions.parsing import parse_id
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.screening import passed, screen
 from tellerstar.operators.sizing import materialise, reusable
@@ -29,14 +30,15 @@ def duplicate_map(staged_clients: DataFrame) -> DataFrame:
 
 
 def recover_lost_transactions(staged_clients: DataFrame, staged_transactions: DataFrame) -> DataFrame:
-    """The otherwise sound transactions of removed duplicate ids, moved to the surviving client."""
-    moves = reusable(duplicate_map(staged_clients))
-    moved = lookup(type_transactions(staged_transactions), moves, "client_id")
-    return (
-        passed(screen(moved.withColumn("client_is_known", F.isnotnull("client_id_conserve")), TRANSACTION_RULES))
-        .withColumns({"client_id": F.col("client_id_conserve"), "client_id_origine": F.col("client_id")})
-        .select(*STAGING_TRANSACTIONS.columns, "client_id_origine")
-    )
+    """The otherwise sound transactions of removed duplicate ids, moved to the surviving client.
+
+    They are picked by their id first, so only those few are cleaned.
+    """
+    moves = reusable(duplicate_map(staged_clients)).toDF("client_id_origine", "survivor")
+    identified = staged_transactions.withColumn("client_id_origine", parse_id(F.col("client_id")))
+    lost = type_transactions(lookup(identified, moves, "client_id_origine"))
+    moved = lost.withColumns({"client_id": F.col("survivor"), "client_is_known": F.isnotnull("survivor")})
+    return passed(screen(moved, TRANSACTION_RULES)).select(*STAGING_TRANSACTIONS.columns, "client_id_origine")
 
 
 def merged_clients(staged_clients: DataFrame) -> DataFrame:

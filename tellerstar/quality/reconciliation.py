@@ -26,8 +26,8 @@ def reconcile_transactions(
     fact then moves one of its rows to ``loaded`` and the others to ``repeat``.
     """
     clients = materialise(cleaning.clean_clients(staged_clients))
-    typed = cleaning.type_transactions(staged_transactions)
-    screened = materialise(cleaning.screen_transactions(typed, cleaning.distinct_ids(clients)).drop(cleaning.SOURCE))
+    client_ids = cleaning.distinct_ids(clients)
+    screened = materialise(cleaning.screen_transactions(staged_transactions, client_ids).drop(cleaning.SOURCE))
     facts = star_load.star_from_clean(clients, passed(screened), period).facts
     return (
         stack([_fates_before_load(screened, staged_clients, period), _moves_by_load(facts)])

@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pytest
 
+from tellerstar.operators.screening import passed
 from tellerstar.plans import deliveries, staging
 from tellerstar.schema import Field, Table
 from tellerstar.sources.csv_files import CsvExport, read_csv
 from tellerstar.sources.warehouse import rejects_of
-from tests.support import bag, frame, rows, setting
+from tests.support import bag, frame, physical_plan, rows, setting
 
 NOTES = Table("notes", (Field("a", width=5), Field("b", width=5), Field("c", width=5)))
 
@@ -56,6 +57,13 @@ def test_each_file_is_read_under_its_own_header(warehouse, tmp_path):
     ]
 
 
+def test_a_line_is_parsed_once_however_many_rules_look_at_it(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b,c\n1,2,3\n")
+    export = CsvExport.from_files(spark, str(tmp_path))
+    screened = staging.screen_records(NOTES, export, export.layouts(NOTES.columns))
+    assert physical_plan(passed(screened)).count("from_csv") == 1
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_size):
     lines = {name: ["" if n % 50 == 7 else f"{name}{n}" * (n % 5 + 1) for n in range(800)] for name in ("a", "b")}
     for name, texts in lines.items():
