@@ -1,4 +1,4 @@
-"""The reports and analyses, run on the star at ``location``."""
+"""The reports and analyses, run on the star at ``location``. Each docstring names the query's ``options``."""
 
 from __future__ import annotations
 
@@ -30,9 +30,9 @@ def type_channel_share(spark: SparkSession, location: str) -> DataFrame:
     return reports.type_channel_share(open_star(spark, location))
 
 
-def top_clients(spark: SparkSession, location: str) -> DataFrame:
-    """The ten clients with the largest total amount."""
-    return reports.top_clients(open_star(spark, location))
+def top_clients(spark: SparkSession, location: str, **options) -> DataFrame:
+    """The ``count`` clients, by default ten, with the largest total amount."""
+    return reports.top_clients(open_star(spark, location), **options)
 
 
 def weekday_weekend(spark: SparkSession, location: str) -> DataFrame:
@@ -50,9 +50,9 @@ def channel_failure_rate(spark: SparkSession, location: str) -> DataFrame:
     return reports.channel_failure_rate(open_star(spark, location))
 
 
-def age_bands(spark: SparkSession, location: str) -> DataFrame:
-    """Transactions by the clients' age band."""
-    return reports.age_bands(open_star(spark, location))
+def age_bands(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Transactions by the band of the clients' age on the day ``as_of``."""
+    return reports.age_bands(open_star(spark, location), **options)
 
 
 def branch_ranking(spark: SparkSession, location: str) -> DataFrame:
@@ -60,9 +60,9 @@ def branch_ranking(spark: SparkSession, location: str) -> DataFrame:
     return reports.branch_ranking(open_star(spark, location))
 
 
-def star_sample(spark: SparkSession, location: str) -> DataFrame:
-    """Ten facts with their client, branch and day."""
-    return reports.star_sample(open_star(spark, location))
+def star_sample(spark: SparkSession, location: str, **options) -> DataFrame:
+    """The first ``count`` facts, by default ten, with their client, branch and day."""
+    return reports.star_sample(open_star(spark, location), **options)
 
 
 def client_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -90,9 +90,9 @@ def activity_cube(spark: SparkSession, location: str) -> DataFrame:
     return clients.activity_cube(open_star(spark, location))
 
 
-def top_clients_per_branch(spark: SparkSession, location: str) -> DataFrame:
-    """Each branch's ten largest clients of each year."""
-    return branches.top_clients_per_branch(open_star(spark, location))
+def top_clients_per_branch(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Each branch's ``count`` largest clients of each year, by default ten."""
+    return branches.top_clients_per_branch(open_star(spark, location), **options)
 
 
 def branch_monthly_growth(spark: SparkSession, location: str) -> DataFrame:
@@ -100,9 +100,9 @@ def branch_monthly_growth(spark: SparkSession, location: str) -> DataFrame:
     return branches.branch_monthly_growth(open_star(spark, location))
 
 
-def branch_rolling_activity(spark: SparkSession, location: str) -> DataFrame:
-    """Each branch's transactions, amount and distinct clients over the last thirty days."""
-    return branches.branch_rolling_activity(open_star(spark, location))
+def branch_rolling_activity(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Each branch's transactions, amount and distinct clients over the last ``days``, by default thirty."""
+    return branches.branch_rolling_activity(open_star(spark, location), **options)
 
 
 def branch_client_overlap(spark: SparkSession, location: str) -> DataFrame:
@@ -120,24 +120,24 @@ def double_payments(spark: SparkSession, location: str) -> DataFrame:
     return payments.double_payments(open_star(spark, location))
 
 
-def failed_payment_retries(spark: SparkSession, location: str) -> DataFrame:
-    """Whether each failed payment was completed within a week."""
-    return payments.failed_payment_retries(open_star(spark, location))
+def failed_payment_retries(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Whether each failed payment was completed ``within_days``, by default seven."""
+    return payments.failed_payment_retries(open_star(spark, location), **options)
 
 
-def amount_outliers(spark: SparkSession, location: str) -> DataFrame:
-    """Transactions far larger than is usual for their client and type."""
-    return payments.amount_outliers(open_star(spark, location))
+def amount_outliers(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Transactions over ``factor`` times the median of their client and type, given ``min_history`` facts."""
+    return payments.amount_outliers(open_star(spark, location), **options)
 
 
-def channel_failure_spikes(spark: SparkSession, location: str) -> DataFrame:
-    """Days on which a channel fails far more often than in the four weeks before."""
-    return payments.channel_failure_spikes(open_star(spark, location))
+def channel_failure_spikes(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Days on which a channel fails over ``factor`` times as often as in the ``days`` before."""
+    return payments.channel_failure_spikes(open_star(spark, location), **options)
 
 
-def audit_sample(spark: SparkSession, location: str) -> DataFrame:
-    """A repeatable 1% sample of transactions that covers every channel and status."""
-    return payments.audit_sample(open_star(spark, location))
+def audit_sample(spark: SparkSession, location: str, **options) -> DataFrame:
+    """A ``percent`` of the transactions of every channel and status, the same for the same ``seed``."""
+    return payments.audit_sample(open_star(spark, location), **options)
 
 
 def approx_active_clients(spark: SparkSession, location: str) -> DataFrame:
@@ -151,6 +151,6 @@ def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return estimates.amount_quantiles(open_star(spark, location))
 
 
-def approx_busiest_clients(spark: SparkSession, location: str) -> DataFrame:
-    """The client ids that dominate the staged transactions."""
-    return estimates.busiest_clients(read_table(spark, location, STAGING_TRANSACTIONS))
+def approx_busiest_clients(spark: SparkSession, location: str, **options) -> DataFrame:
+    """The client ids on at least ``min_share`` of the staged transactions, by default one in a thousand."""
+    return estimates.busiest_clients(read_table(spark, location, STAGING_TRANSACTIONS), **options)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,7 @@ ARGUMENTS = {
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "decides which rows get a defect (%(default)s)"},
     "--every": {"help": "keep running with a batch this often, such as '1 minute' (default: catch up and stop)"},
     "--keep": {"type": int, "required": True, "help": "how many of the latest releases must stay readable"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an option of the query"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of printing its first rows"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print (%(default)s)"},
     "table": {"choices": EXPORTABLE},
@@ -194,10 +196,11 @@ def run_stream_files(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, ingest.stage_csv(spark, args.transactions))
 
 
-@command("query", "name", "--data", "--output", "--rows")
+@command("query", "name", "--data", "--set", "--output", "--rows")
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query. Nothing in the data changes."""
-    _deliver(args, named_queries()[args.name](spark, args.data))
+    options = dict(map(_option, args.set))
+    _deliver(args, named_queries()[args.name](spark, args.data, **options))
 
 
 @command("sql", "statement", "--warehouse", "--output", "--rows")
@@ -252,6 +255,15 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _option(assignment: str) -> tuple[str, object]:
+    """``NAME=VALUE`` as a name and a number, a day or, failing those, text."""
+    name, _, text = assignment.partition("=")
+    for parse in (int, float, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(text)
+    return name, text
+
+
 def _source(args: Namespace) -> str:
     return args.source or args.warehouse
 

@@ -1,4 +1,4 @@
-"""The models, learned from and applied to the star at ``location``."""
+"""The models, learned from and applied to the star at ``location``. Each docstring names the query's ``options``."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from tellerstar.models import anomalies, churn, failure_risk, fees, forecast, se
 from tellerstar.sources.tables import open_star
 
 
-def failure_risk_model(spark: SparkSession, location: str) -> DataFrame:
-    """Later transactions scored by their chance of failing, as learned from earlier ones."""
-    return failure_risk.failure_risk(open_star(spark, location))
+def failure_risk_model(spark: SparkSession, location: str, **options) -> DataFrame:
+    """The transactions from ``first_scored_day`` on with their chance of failing, as learned from earlier ones."""
+    return failure_risk.failure_risk(open_star(spark, location), **options)
 
 
-def client_churn_model(spark: SparkSession, location: str) -> DataFrame:
-    """Each client's chance of making no transaction in the coming quarter."""
-    return churn.churn_risk(open_star(spark, location))
+def client_churn_model(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Each client's chance of making no transaction from ``first_day`` to ``last_day``."""
+    return churn.churn_risk(open_star(spark, location), **options)
 
 
 def client_segment_model(spark: SparkSession, location: str) -> DataFrame:
@@ -23,14 +23,14 @@ def client_segment_model(spark: SparkSession, location: str) -> DataFrame:
     return segments.predict_segments(open_star(spark, location))
 
 
-def client_behaviour_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """Clients in five groups by how often, how much and through which channels they transact."""
-    return segments.behaviour_clusters(open_star(spark, location))
+def client_behaviour_clusters(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Clients in ``groups``, by default five, by how often, how much and through which channels they transact."""
+    return segments.behaviour_clusters(open_star(spark, location), **options)
 
 
-def branch_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
-    """Each branch's daily number of transactions, four weeks ahead."""
-    return forecast.branch_volume_forecast(open_star(spark, location))
+def branch_volume_forecast(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Each branch's expected number of transactions on each of the ``days`` from ``first_day``."""
+    return forecast.branch_volume_forecast(open_star(spark, location), **options)
 
 
 def missing_fee_estimates(spark: SparkSession, location: str) -> DataFrame:

@@ -65,6 +65,19 @@ def count_unmatched(rows: DataFrame, keys: DataFrame) -> Column:
     return unmatched.agg(or_zero(F.sum("count"))).scalar()
 
 
+def within_range_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table`` without the rows that lie outside the range of ``keys`` and so cannot match one.
+
+    The bounds reach the Parquet scan as constants, so a batch of recent keys does not read a table's history.
+    """
+    if is_small(table):
+        return table
+    bounds = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)).first()
+    for (name, kind), (low, high) in zip(keys.dtypes, bounds):
+        table = table.where(F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) | F.isnull(name))
+    return table
+
+
 def outer_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The full outer join on a key that is unique on both sides.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.operators.joins import join_nulls_equal, outer_join
+from tellerstar.operators.joins import join_nulls_equal, outer_join, within_range_of
 from tellerstar.operators.ordered import first_per_key
 from tellerstar.operators.sizing import reusable
 from tellerstar.schema import ENVELOPE
@@ -35,7 +35,8 @@ def upsert(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None
 def insert_new(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
     """Add the rows whose key is not stored yet."""
     if name in draft:
-        repeats = draft.read(name).select(key).join(rows.select(key), key, "left_semi")
+        keys = rows.select(key)
+        repeats = within_range_of(draft.read(name).select(key), keys).join(keys, key, "left_semi")
         rows = rows.join(repeats, key, "left_anti").select(rows.columns)
     draft.write(name, rows, append=True)
 

@@ -138,18 +138,20 @@ def _carried(chunked: DataFrame, by: Sequence[str], order: Sequence[str], measur
 
 def _cut_points(df: DataFrame, key: Column, chunks: int) -> DataFrame:
     """One row with a sorted array of at most ``chunks`` evenly spaced keys, written so that it cannot vary."""
-    sample = df.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    # Partitioning by range reads its input twice. After ``distinct``, that is the shuffled sample and not the table.
+    sample = df.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).distinct()
     ends = sample.repartitionByRange(chunks, "key").groupBy(F.spark_partition_id()).agg(F.max("key").alias("key"))
     return materialise(ends.agg(F.sort_array(F.collect_list("key")).alias("cuts")))
 
 
 def _with_chunk(df: DataFrame, key: Column, cuts: DataFrame, chunks: int) -> DataFrame:
-    """Add ``_chunk``, the number of cuts below the row's key, found by bisection."""
+    """Add ``_chunk``, the number of cuts below the row's key, found by bisection from its highest bit down."""
     sorted_cuts, chunk = cuts.scalar(), F.col("_chunk")
-    df = df.withColumn("_chunk", F.lit(0))
-    for step in (2**bit for bit in reversed(range(chunks.bit_length()))):
-        df = df.withColumn("_chunk", chunk + F.when(F.get(sorted_cuts, chunk + (step - 1)) < key, step).otherwise(0))
-    return df
+    df = df.withColumns({"_key": key, "_chunk": F.lit(0)})
+    for bit in (2**power for power in reversed(range(chunks.bit_length()))):
+        is_past = F.get(sorted_cuts, chunk.bitwiseOR(bit - 1)) < F.col("_key")
+        df = df.withColumn("_chunk", F.when(is_past, chunk.bitwiseOR(bit)).otherwise(chunk))
+    return df.drop("_key")
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

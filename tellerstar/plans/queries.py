@@ -1,11 +1,13 @@
 """Trial runs of the batch jobs.
 
 Each reads the tables at ``location``, writes to a warehouse of its own in the work folder, and returns
-the result. Nothing at ``location`` changes.
+the result. Nothing at ``location`` changes. Each docstring names the query's ``options``.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerstar.analytics import reports
@@ -97,10 +99,10 @@ def client_merged_records(spark: SparkSession, location: str) -> DataFrame:
     return duplicates.merged_clients(read_table(spark, location, STAGING_CLIENTS))
 
 
-def load_dim_date(spark: SparkSession, location: str, period: Period = Period()) -> DataFrame:
-    """The calendar dimension, with the number of staged transactions on each day."""
+def load_dim_date(spark: SparkSession, location: str, **options) -> DataFrame:
+    """The calendar from ``first_day`` to ``last_day``, with the number of staged transactions on each day."""
     draft = Warehouse.temporary(spark).draft()
-    calendar = star_load.write_calendar(draft, period)
+    calendar = star_load.write_calendar(draft, Period(**options))
     draft.publish()
     return profiling.calendar_coverage(calendar, read_table(spark, location, STAGING_TRANSACTIONS))
 
@@ -124,21 +126,22 @@ def load_dim_agence(spark: SparkSession, location: str) -> DataFrame:
     return branches
 
 
-def load_fact_transactions(spark: SparkSession, location: str) -> DataFrame:
-    """The fact table loaded from the staged data, together with its dimensions."""
-    return refresh.reload_star(Warehouse.temporary(spark), *open_staging(spark, location)).read(FACT.name)
+def load_fact_transactions(spark: SparkSession, location: str, **options) -> DataFrame:
+    """The facts from ``first_day`` to ``last_day``, loaded from the staged data together with their dimensions."""
+    release = refresh.reload_star(Warehouse.temporary(spark), *open_staging(spark, location), Period(**options))
+    return release.read(FACT.name)
 
 
-def star_strict_reload(spark: SparkSession, location: str) -> DataFrame:
-    """The outcome of trying to replace the running star by the staged data, all or nothing."""
+def star_strict_reload(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Whether the staged data from ``first_day`` to ``last_day`` may replace the running star, all or nothing."""
     target = Warehouse.temporary(spark)
     refresh.import_star(target, open_star(spark, location))
-    return refresh.reload_star_strictly(target, *open_staging(spark, location))
+    return refresh.reload_star_strictly(target, *open_staging(spark, location), Period(**options))
 
 
-def segment_totals_from_raw(spark: SparkSession, location: str) -> DataFrame:
-    """Totals per client segment, straight from the staged data through cleaning and the star's rules."""
-    return reports.segment_totals(star_load.star_from_staged(*open_staging(spark, location)))
+def segment_totals_from_raw(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Totals per segment from ``first_day`` to ``last_day``, straight from the staged data by the star's rules."""
+    return reports.segment_totals(star_load.star_from_staged(*open_staging(spark, location), Period(**options)))
 
 
 def warehouse_incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
@@ -192,9 +195,9 @@ def segment_at_transaction_time(spark: SparkSession, location: str) -> DataFrame
     return history.segment_at_transaction_time(*tables)
 
 
-def report_pack(spark: SparkSession, location: str) -> DataFrame:
-    """Control totals of the ten standard reports, as stored from one state of the star."""
-    release = deliveries.publish_reports(Warehouse.temporary(spark), open_star(spark, location), reports.DEFAULT_AS_OF)
+def report_pack(spark: SparkSession, location: str, as_of: date = reports.DEFAULT_AS_OF) -> DataFrame:
+    """Control totals of the ten standard reports, as stored from one state of the star, with ages ``as_of`` a day."""
+    release = deliveries.publish_reports(Warehouse.temporary(spark), open_star(spark, location), as_of)
     return deliveries.control_totals(release)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,6 +17,8 @@ from tellerstar.session import concurrently
 from tellerstar.sources.csv_files import CsvExport, open_export
 from tellerstar.sources.warehouse import Draft, Release, Warehouse, rejects_of
 
+logger = logging.getLogger(__name__)
+
 PREVIEW = "staging_preview"
 PREVIEW_ROWS = 5
 
@@ -41,27 +44,31 @@ def stage_export(draft: Draft, table: Table, export: CsvExport, *, append: bool
     draft.write_screened(table.name, screened, ["file_name", *table.columns], EVIDENCE, append=append)
 
 
-def stage_files(draft: Draft, clients_path: str, transactions_path: str, *, multiline: bool = False) -> None:
-    """Recreate the staging and star tables, empty, and fill the staging tables from two CSV files or folders.
+def stage_path(draft: Draft, table: Table, path: str, *, multiline: bool = False) -> int:
+    """Stage a CSV file or folder, and return the number of refused records.
 
     Set ``multiline`` if quoted values may hold line breaks.
     """
+    stage_export(draft, table, open_export(draft.spark, path, multiline))
+    refusals = draft.read(rejects_of(table.name)).count()
+    logger.info("%s: %d records refused, see %s", path, refusals, rejects_of(table.name))
+    return refusals
 
-    def stage(table: Table, path: str) -> None:
-        stage_export(draft, table, open_export(draft.spark, path, multiline))
 
+def stage_files(draft: Draft, clients_path: str, transactions_path: str, *, multiline: bool = False) -> None:
+    """Recreate the staging and star tables, empty, and fill the staging tables from two CSV files or folders."""
     draft.create(*STAGING_TABLES, *STAR_TABLES)
     concurrently(
         draft.spark,
-        lambda: stage(STAGING_CLIENTS, clients_path),
-        lambda: stage(STAGING_TRANSACTIONS, transactions_path),
+        lambda: stage_path(draft, STAGING_CLIENTS, clients_path, multiline=multiline),
+        lambda: stage_path(draft, STAGING_TRANSACTIONS, transactions_path, multiline=multiline),
     )
 
 
 def load_table(target: Warehouse, table: Table, path: str, *, multiline: bool = False) -> Release:
     """Replace one staging table by the records of a CSV file or folder."""
     draft = target.draft()
-    stage_export(draft, table, open_export(target.spark, path, multiline))
+    stage_path(draft, table, path, multiline=multiline)
     return draft.publish()
 
 

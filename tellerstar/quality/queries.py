@@ -1,4 +1,4 @@
-"""The profiles and checks, run on the tables at ``location``."""
+"""The profiles and checks, run on the tables at ``location``. Each docstring names the query's ``options``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerstar.operators.frames import row_counts
 from tellerstar.operators.sizing import reusable
 from tellerstar.plans import cleaning, refresh
+from tellerstar.plans.star_load import Period
 from tellerstar.quality import constraints, integrity, profiling, reconciliation
 from tellerstar.schema import STAGING_CLIENTS, STAGING_TABLES, STAGING_TRANSACTIONS, STAR_TABLES, TRANSACTION_FEED
 from tellerstar.sources.tables import open_staging, open_star, open_tables, read_table
@@ -80,14 +81,14 @@ def star_integrity(spark: SparkSession, location: str) -> DataFrame:
     return integrity.star_violations(open_star(spark, location))
 
 
-def transaction_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """Staged transactions and their money by fate: loaded, or lost for exactly one reason."""
-    return reconciliation.reconcile_transactions(*open_staging(spark, location))
+def transaction_reconciliation(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Staged transactions and their money by their fate in a load from ``first_day`` to ``last_day``."""
+    return reconciliation.reconcile_transactions(*open_staging(spark, location), Period(**options))
 
 
-def quarantine_summary(spark: SparkSession, location: str) -> DataFrame:
-    """The rows that cleaning and loading the staged data would set aside, per table, reason and column."""
-    release = refresh.reload_star(Warehouse.temporary(spark), *open_staging(spark, location))
+def quarantine_summary(spark: SparkSession, location: str, **options) -> DataFrame:
+    """The rows that a load from ``first_day`` to ``last_day`` would set aside, per table, reason and column."""
+    release = refresh.reload_star(Warehouse.temporary(spark), *open_staging(spark, location), Period(**options))
     return reconciliation.quarantine_summary(release)
 
 

@@ -104,15 +104,14 @@ class CsvExport:
         Empty and missing fields are null, and surplus ones are ignored.
         """
         last_position = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
-        # Through a generator, a line is parsed once. As a plain column, Spark would parse it anew for every filter.
-        parsed = F.explode(F.array(F.from_csv("line", _text_fields(last_position), DIALECT)))
+        values = [F.expr(f"get(fields, positions[{i}] - 1)").alias(name) for i, name in enumerate(columns)]
         return (
             lookup(self.lines, layouts, "file_name")
             .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
-            .withColumn("fields", parsed)
+            .withColumn("fields", F.from_csv("line", _text_fields(last_position), DIALECT))
             .withColumn("fields", F.array("fields.*"))
-            .withColumns({name: F.expr(f"get(fields, positions[{i}] - 1)") for i, name in enumerate(columns)})
-            .drop("fields", "header_no")
+            # Filters stop at a generator. Pushed further down, they would parse the line anew for every condition.
+            .select("file_name", "line_no", "line", "positions", F.inline(F.array(F.struct(*values))))
         )
 
 

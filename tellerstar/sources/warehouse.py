@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerstar.operators.frames import conform, empty_frame
-from tellerstar.operators.joins import join_nulls_equal
+from tellerstar.operators.joins import join_nulls_equal, within_range_of
 from tellerstar.operators.screening import FAULT, is_faulty
 from tellerstar.schema import Table
 from tellerstar.session import work_folder
@@ -226,7 +226,8 @@ class Draft(Release):
         if not self.paths(name):
             return self.read(name)
         located = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        return self._take_out(name, join_nulls_equal(located, keys, keys.columns, "left_semi").select("_file"))
+        holders = join_nulls_equal(within_range_of(located, keys), keys, keys.columns, "left_semi")
+        return self._take_out(name, holders.select("_file"))
 
     def compact(self, name: str) -> None:
         """Rewrite the small files that appends and merges have left in a table as few larger ones."""
@@ -252,8 +253,12 @@ class Draft(Release):
         return self._absolute(f"{name}/{uuid.uuid4().hex}")
 
     def _register(self, name: str, schema: StructType, paths: Sequence[str], *, append: bool = False) -> None:
-        earlier = self.tables[name]["paths"] if append and name in self else []
-        self.tables[name] = {"schema": schema.jsonValue(), "paths": earlier + [_relative(path) for path in paths]}
+        """An append may bring new columns or lack some; they are null in the files without them."""
+        if append and name in self:
+            earlier = self._schema(name)
+            schema = StructType([*earlier, *(field for field in schema if field.name not in earlier.names)])
+            paths = [*self.paths(name), *paths]
+        self.tables[name] = {"schema": schema.jsonValue(), "paths": [_relative(path) for path in paths]}
 
 
 class _Journal:

@@ -43,9 +43,9 @@ def stream_quality_monitor(spark: SparkSession, location: str) -> DataFrame:
     return job.catch_up(Warehouse.temporary(spark)).read(monitors.FEED_QUALITY)
 
 
-def stream_velocity_alerts(spark: SparkSession, location: str) -> DataFrame:
-    """Clients with a burst of transactions within twenty-four hours."""
-    job = monitors.velocity_alerts(_feed(spark, location))
+def stream_velocity_alerts(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Clients with ``threshold`` transactions or more in one ``period``, by default three in 24 hours."""
+    job = monitors.velocity_alerts(_feed(spark, location), **options)
     return job.catch_up(Warehouse.temporary(spark)).read(monitors.VELOCITY_ALERTS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.operators.frames import stack
-from tellerstar.operators.joins import lookup
+from tellerstar.operators.joins import lookup, within_range_of
 from tellerstar.operators.merging import upsert
 from tellerstar.operators.sizing import reusable
 from tellerstar.schema import DONE, FAILED, PENDING
@@ -62,7 +62,8 @@ def pending_settlement(feed: DataFrame, deadline: timedelta = timedelta(hours=16
 
     def follow(draft: Draft, batch: DataFrame) -> None:
         touched = draft.write(STATUS_MESSAGES, batch, append=True).select("transaction_id").distinct()
-        history = reusable(lookup(draft.read(STATUS_MESSAGES), touched, "transaction_id", "left_semi"))
+        stored = within_range_of(draft.read(STATUS_MESSAGES), touched)
+        history = reusable(lookup(stored, touched, "transaction_id", "left_semi"))
         upsert(draft, SETTLEMENTS, settlements(history, deadline), ["transaction_id"])
 
     statuses = feed.select("transaction_id", "recu_le", "message_id", F.trim("statut").alias("statut"))

@@ -72,6 +72,12 @@ def test_a_query_is_printed_or_written(spark, run, bank, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 6
 
 
+def test_a_query_takes_options(run, bank):
+    assert "|65+|6|56.82|340.91|" in run("query", "age_bands", "--data", bank, "--set", "as_of=2100-01-01")
+    top_client = run("query", "top_clients", "--data", bank, "--set", "count=1")
+    assert "Martin" in top_client and "Arc" not in top_client
+
+
 def test_a_refresh_step_by_step(run, exports, target):
     assert "|staging_clients|clients.csv|10|0|10|" in run("stage", *target, *exports)
     assert "|10|7|14|8|0.40|150.25|45.99|0|" in run("clean", *target)

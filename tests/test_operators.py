@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tellerstar.functions.draws import uniform
 from tellerstar.operators import ordered
-from tellerstar.operators.joins import lookup, outer_join
+from tellerstar.operators.joins import lookup, outer_join, within_range_of
 from tellerstar.operators.sampling import exact_sample
 from tellerstar.operators.sizing import is_small, materialise
-from tests.support import bag, rows, setting
+from tests.support import bag, physical_plan, rows, setting
 
 
 @pytest.fixture
@@ -42,6 +42,12 @@ def test_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     assert largest_task_share(lookup(skewed, table, "key", "left")) < 0.2
 
 
+def test_the_range_of_keys_reaches_the_scan_and_keeps_nulls(spark, skewed, as_if_large):
+    nearby = within_range_of(materialise(skewed), spark.range(5, 10, 4).toDF("key"))
+    assert "And(GreaterThanOrEqual(key,5),LessThanOrEqual(key,9))" in physical_plan(nearby)
+    assert bag(nearby) == bag(skewed.where("key BETWEEN 5 AND 9 OR key IS NULL"))
+
+
 def test_outer_join_equals_a_full_join(spark, skewed, either_size):
     others = spark.range(2900, 3100, 3).withColumn("other", -F.col("id"))
     assert bag(outer_join(skewed, others, "id")) == bag(skewed.join(others, "id", "full"))

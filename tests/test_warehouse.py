@@ -55,6 +55,13 @@ def test_inserted_rows_take_the_declared_types_and_defaults(spark, warehouse):
     assert sorted(printed(facts.select(FACT.key, "montant", "frais"))) == ["1, 1.01, 0.00", "2, None, None"]
 
 
+def test_an_append_keeps_the_columns_that_it_lacks(spark, warehouse):
+    draft = warehouse.draft()
+    draft.write("a", spark.sql("SELECT 1 AS id, 'x' AS early"))
+    draft.write("a", spark.sql("SELECT 'y' AS late, 2 AS id"), append=True)
+    assert sorted(rows(draft.read("a"))) == [(1, "x", None), (2, None, "y")]
+
+
 def test_compaction_gathers_small_files_and_leaves_large_ones(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tellerstar.sources.warehouse.SMALL_FILE_BYTES", 10_000)
     draft = warehouse.draft()
