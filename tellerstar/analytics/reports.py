@@ -33,7 +33,7 @@ FACT_DETAILS = ["montant", "type_transaction", "canal", "statut", "frais"]
 _VOLUME = ["nb_transactions", "montant_total"]
 
 # A sample is first looked for among this many times as many facts as it needs.
-_SAMPLE_MARGIN = 100
+_SAMPLE_MARGIN = 3
 
 
 def segment_totals(star: Star) -> DataFrame:
@@ -181,7 +181,9 @@ def star_sample(star: Star, count: int = 10) -> DataFrame:
         return rows.orderBy("transaction_id").limit(count)
 
     if not is_small(star.facts):
-        sample = first_described(materialise(star.facts.orderBy("transaction_id").limit(_SAMPLE_MARGIN * count)))
+        first_ids = star.facts.select("transaction_id").orderBy("transaction_id").limit(_SAMPLE_MARGIN * count)
+        last_id = first_ids.agg(F.max("transaction_id")).first()[0]
+        sample = first_described(materialise(star.facts.where(F.col("transaction_id") <= last_id)))
         if sample.count() == count:
             return sample
     return first_described(star.facts)

@@ -21,13 +21,22 @@ HABITS = {"canal": "canal", "agence": "agence_id", "jour": "jour_semaine"}
 PRIOR_WEIGHT = 5
 # The least variance of log amounts, so that a client who always pays the same is not flagged for a cent.
 MIN_VARIANCE = 0.01
+# Every client is taken to have one more transaction over this many more days, so that a new one has a pace.
+PRIOR_DAYS = 30
 
 
 def anomaly_scores(star: Star) -> DataFrame:
-    """Every dated fact with a score for its amount, channel, branch and weekday, their sum, and the largest."""
+    """Every dated fact with its scores, their sum, and the name of the largest.
+
+    There is a score for the amount, the channel, the branch, the weekday, and a burst (``rafale``) on that day.
+    """
     compared = _with_population(star.with_calendar(star.facts, "date_complete", "jour_semaine"))
-    surprises = {"montant": _amount_surprise(), **{habit: _habit_surprise(column) for habit, column in HABITS.items()}}
-    scored = lookup(compared, reusable(_client_profiles(compared)), "client_id").select(
+    surprises = {
+        "montant": _amount_surprise(),
+        **{habit: _habit_surprise(column) for habit, column in HABITS.items()},
+        "rafale": _burst_surprise(),
+    }
+    scored = lookup(_with_day_counts(compared), reusable(_client_profiles(compared)), "client_id").select(
         "transaction_id",
         "client_id",
         "date_complete",
@@ -60,6 +69,20 @@ def _habit_surprise(column: str) -> Column:
     return F.log(_history() / (other_facts + PRIOR_WEIGHT * F.col(f"{column}_share")))
 
 
+def _burst_surprise() -> Column:
+    """Half the Poisson deviance of the client's other facts that day, if they exceed its pace on the other days."""
+    others = F.col("same_day") - 1
+    pace = (F.col("facts") - F.col("same_day") + 1) / (F.col("active_days") + PRIOR_DAYS)
+    return F.when(others > pace, others * F.log(others / pace) - others + pace).otherwise(0.0)
+
+
+def _with_day_counts(facts: DataFrame) -> DataFrame:
+    """Add ``same_day``, the client's facts on that day; null if the fact is the only one."""
+    client_day = ["client_id", "date_complete"]
+    busy_days = facts.groupBy(client_day).agg(F.count("*").alias("same_day")).where(F.col("same_day") > 1)
+    return lookup(facts, reusable(busy_days), client_day, "left")
+
+
 def _with_population(facts: DataFrame) -> DataFrame:
     """Add each habit's share among all facts, and by how much the log amount exceeds its type's mean."""
     cells = materialise(
@@ -85,6 +108,8 @@ def _client_profiles(compared: DataFrame) -> DataFrame:
         F.count("*").alias("facts"),
         F.sum("excess").alias("excess_sum"),
         F.sum(F.col("excess") ** 2).alias("excess_squares"),
+        F.min("date_complete").alias("first_day"),
+        F.max("date_complete").alias("last_day"),
     )
 
     def facts_per_value(column: str) -> Column:
@@ -93,4 +118,5 @@ def _client_profiles(compared: DataFrame) -> DataFrame:
 
     # Every fact is in one row per habit.
     totals = [(F.sum(name) / len(columns)).alias(name) for name in ("facts", "excess_sum", "excess_squares")]
-    return per_value.groupBy("client_id").agg(*map(facts_per_value, columns), *totals)
+    active_days = F.datediff(F.max("last_day"), F.min("first_day")).alias("active_days")
+    return per_value.groupBy("client_id").agg(*map(facts_per_value, columns), *totals, active_days)

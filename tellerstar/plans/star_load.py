@@ -84,9 +84,9 @@ def with_keys(transactions: DataFrame, branches: DataFrame, calendar: DataFrame)
     """Add ``date_id`` and ``agence_id``, and tag transactions that find none.
 
     A branch is looked up by name and city. ``nb_agences`` tells how many rows matched, so that a branch
-    listed under several regions does not multiply its transactions.
+    listed under several regions does not multiply its transactions. A day listed twice gives its smaller key.
     """
-    days = calendar.select("date_id", F.col("date_complete").alias("date_transaction"))
+    days = calendar.groupBy(F.col("date_complete").alias("date_transaction")).agg(F.min("date_id").alias("date_id"))
     places = branches.groupBy("nom_agence", F.col("ville").alias("ville_agence")).agg(
         F.min("agence_id").alias("agence_id"), F.count("*").alias("nb_agences")
     )

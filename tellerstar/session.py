@@ -20,6 +20,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load or micro-batch generates more classes than Spark keeps by default, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that apply unless the cluster or the caller has made them.
@@ -45,6 +48,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tellerstar").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_defaults(spark, DEFAULT_SETTINGS)
+    if _is_local(spark.sparkContext):
+        # One machine needs one shuffle task per core, and opens a file so fast that a small one is worth splitting.
+        cores = str(spark.sparkContext.defaultParallelism)
+        set_defaults(spark, {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "512k"})
     return spark
 
 
@@ -80,7 +87,7 @@ def _work_root(context: SparkContext, configured: str | None) -> str:
     """The application's own folder within the shared one. Only a local session may go without a shared one."""
     shared = configured or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
     root = Folder(context, f"{shared.rstrip('/')}/tellerstar-{uuid.uuid4().hex}")
@@ -88,6 +95,10 @@ def _work_root(context: SparkContext, configured: str | None) -> str:
     return root.path
 
 
+def _is_local(context: SparkContext) -> bool:
+    return context.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over, before it merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

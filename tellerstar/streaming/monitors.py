@@ -15,6 +15,7 @@ from tellerstar.operators.merging import add_to_totals, latest_per_key, merge_la
 from tellerstar.operators.sizing import materialise
 from tellerstar.sources.warehouse import Draft, Release
 from tellerstar.streaming.job import StreamJob
+from tellerstar.streaming.repeats import first_deliveries, thin_out
 
 SEGMENT_TOTALS = "live_segment_totals"
 SEGMENT_CONTRIBUTIONS = "live_segment_contributions"
@@ -62,7 +63,7 @@ def channel_failure_rate(feed: DataFrame) -> StreamJob:
         upsert(draft, FAILURE_RATES, changed, ["heure", "canal"])
 
     deliveries = feed.select("message_id", "recu_le", F.trim("canal").alias("canal"), F.trim("statut").alias("statut"))
-    hourly = failure_rates(deliveries.dropDuplicates(["message_id"]), F.window("recu_le", "1 hour"), "canal")
+    hourly = failure_rates(first_deliveries(deliveries), F.window("recu_le", "1 hour"), "canal")
     rates = hourly.select(F.col("window.start").alias("heure"), "*").drop("window")
     return StreamJob("channel_failure_rate", rates, store, output_mode="update")
 
@@ -95,27 +96,32 @@ def quality_monitor(feed: DataFrame, clients: DataFrame) -> StreamJob:
     # Every delivery passes as its bare day, and the first of each message passes once more in full.
     received_on = F.col("recu_le").cast("date").alias("jour_recu")
     deliveries = feed.select(received_on, "message_id", "client_id", "date_transaction", "montant")
-    both = stack([deliveries.dropDuplicates(["message_id"]), deliveries.select("jour_recu")])
-    return StreamJob("quality_monitor", both, count)
+    return StreamJob("quality_monitor", stack([first_deliveries(deliveries), deliveries.select("jour_recu")]), count)
 
 
-def velocity_alerts(feed: DataFrame, threshold: int = 3, period: str = "24 hours", every: str = "6 hours") -> StreamJob:
+def velocity_alerts(feed: DataFrame, threshold: int = 3, hours: int = 24, step_hours: int = 6) -> StreamJob:
     """Keep in ``velocity_alerts`` each client and period with at least ``threshold`` distinct transactions.
 
-    State is one small entry per transaction and period, not one growing set per client, so a busy
-    client is spread over all tasks.
+    A period lasts ``hours``, and one starts every ``step_hours``. State is one small entry per transaction
+    and period, not one growing set per client, so a busy client is spread over all tasks.
     """
+    if hours % step_hours:
+        raise ValueError(f"a period of {hours} hours is not a whole number of steps of {step_hours}")
 
     def store(draft: Draft, changed: DataFrame) -> None:
         upsert(draft, VELOCITY_ALERTS, changed, ["client_id", "debut"])
 
-    sightings = feed.dropna(subset=["client_id", "transaction_id"]).select(
-        "client_id", "transaction_id", "recu_le", F.window("recu_le", period, every)["start"].alias("debut")
-    )
+    messages = feed.select("client_id", "transaction_id", "recu_le").dropna()
+    period_start = F.window("recu_le", f"{hours} hours", f"{step_hours} hours")["start"].alias("debut")
+
+    # A transaction's messages within one step fall in the same periods, so any of them can stand for all.
+    stepped = messages.withColumn("step", F.window("recu_le", f"{step_hours} hours")["start"])
+    thinned = thin_out(stepped, ["client_id", "transaction_id", "step"])
+
     # Only a transaction's first sighting in a period adds to the count, but any may move the latest time.
-    first_sightings = sightings.drop("recu_le").dropDuplicates()
+    first_sightings = thinned.select("client_id", period_start, "transaction_id").dropDuplicates()
     alerts = (
-        stack([first_sightings, sightings.drop("transaction_id")])
+        stack([first_sightings, messages.select("client_id", period_start, "recu_le")])
         .groupBy("client_id", "debut")
         .agg(F.count("transaction_id").alias("nb_transactions"), F.max("recu_le").alias("dernier_recu_le"))
         .where(F.col("nb_transactions") >= threshold)

@@ -44,7 +44,7 @@ def stream_quality_monitor(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_velocity_alerts(spark: SparkSession, location: str, **options) -> DataFrame:
-    """Clients with ``threshold`` transactions or more in one ``period``, by default three in 24 hours."""
+    """Clients with ``threshold`` transactions or more within ``hours``, by default three within 24."""
     job = monitors.velocity_alerts(_feed(spark, location), **options)
     return job.catch_up(Warehouse.temporary(spark)).read(monitors.VELOCITY_ALERTS)
 

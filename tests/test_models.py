@@ -175,3 +175,14 @@ def test_a_transaction_out_of_character_tops_its_clients_scores(spark, sample_da
     assert len(scores) == len(facts) + 20 and np.isfinite(scores.score).all() and (scores.score >= 0).all()
     assert area_under_curve(scores.index.to_series() < 0, scores.score) > 0.99
     assert sum(scores.groupby("client_id").score.idxmax() < 0) >= 18
+
+
+def test_a_burst_of_ordinary_payments_stands_out(spark, sample_data):
+    star = open_star(spark, sample_data)
+    regular = star.totals("client_id").where("nb_transactions BETWEEN 20 AND 60").agg(F.min("client_id")).first()[0]
+    usual = star.facts.where(F.col("client_id") == regular).orderBy("montant").collect()[10]
+    # A fraud made up for the test: the client's usual payment, ten more times that day.
+    burst = frame(spark, FACT, [(-number, *usual[1:]) for number in range(1, 11)])
+    scores = indexed(anomalies.anomaly_scores(star.with_facts(star.facts.union(burst))), "transaction_id")
+    planted = scores[scores.index < 0]
+    assert set(planted.facteur_principal) == {"rafale"} and planted.score.min() > scores.score.quantile(0.99)
