@@ -42,6 +42,7 @@ class Measure:
     backwards: bool = False
 
     def over(self, value: Column, by: Sequence[str], order: Sequence[str], last: int) -> Column:
+        """``fold`` of ``value`` as a window function, up to the row at offset ``last``."""
         direction = F.desc if self.backwards else F.asc
         window = Window.partitionBy(*by).orderBy(*map(direction, order))
         return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, last))

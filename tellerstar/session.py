@@ -25,7 +25,7 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Settings that apply unless the cluster or the caller has made them.
+# Settings that apply unless the cluster or the caller chose a value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -56,7 +56,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Make those of the settings that the session does not have yet."""
+    """Apply each setting unless the session already has a value for it."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -32,9 +32,11 @@ class Folder:
         return self._fs.isFile(self._folder)
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
