@@ -1,25 +1,19 @@
-"""Connected components and PageRank over edge tables with 64-bit node ids.
-
-Both work by joins, one written table per step. A graph whose counted size is within ``task_limit``,
-from the start or once it has shrunk that far, is finished with NumPy in one task instead. The functions
-that run in a task are self-contained, so executors need not have this package installed.
-"""
+"""Connected components and PageRank over edge tables with 64-bit node ids, by joins at every size."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.functions.measures import or_zero
+from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise, reusable
 
-# Edges that one task handles in about a second and a few tens of megabytes.
-TASK_LIMIT = 500_000
+STEPS_PER_WRITE = 8
+# A node with more outgoing edges than this shares them among several join keys.
+EDGES_PER_KEY = 100_000
 
 
 def link_by_shared_key(memberships: DataFrame, node: str) -> DataFrame:
@@ -29,119 +23,113 @@ def link_by_shared_key(memberships: DataFrame, node: str) -> DataFrame:
     """
     keys = [column for column in memberships.columns if column != node]
     groups = memberships.groupBy(keys).agg(F.min(node).alias("a"), F.max(node).alias("largest"))
-    shared = reusable(groups.where(F.col("a") < F.col("largest")).drop("largest"))
+    shared = materialise(groups.where(F.col("a") < F.col("largest")).drop("largest"))
     return lookup(memberships, shared, keys).select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 
-def connected_components(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge ``(a, b)``; a component is named by its smallest node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node joins the neighbour with
-    the lowest hash, which removes a fixed share of the nodes per step, even from one long chain.
+    This alternates the small-star and large-star steps of Kiveris and others (2014) until every component
+    is a star around its smallest node. No step adds edges, and a chain of n nodes takes about log n passes.
     """
-    edges, contractions = materialise(_simplified(edges)), []
-    while edges.count() > task_limit:
-        contractions.append(materialise(_pick_leaders(edges, seed=len(contractions))))
-        edges = materialise(_contracted(edges, contractions[-1]))
-
-    labels = materialise(_components_in_task(edges))
-    if not contractions:
-        return labels
-    for leaders in reversed(contractions):
-        inherited = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialise(inherited.select("node", F.coalesce("component", "leader").alias("component")))
-    names = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return lookup(labels, names, "component").select("node", F.col("smallest").alias("component"))
-
-
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, task_limit: int = TASK_LIMIT
-) -> DataFrame:
+    proper = edges.where(F.col("a") != F.col("b"))
+    edges = materialise(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    while not _are_stars(edges):
+        edges = materialise(_large_star(reusable(_small_star(edges))).distinct())
+    centres = edges.select("a", F.col("a").alias("b")).distinct()
+    return stack([edges, centres]).select(F.col("b").alias("node"), F.col("a").alias("component"))
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """``(node, score)`` for weighted edges ``(source, target, weight)`` between the given nodes.
 
     A node without outgoing edges hands its score evenly to all. The scores add up to 1, and their
     errors to at most ``tolerance``.
+
+    Random jumps pass through one extra node, null, so a step is a single join and sum that needs no total.
+    Several steps then fit in one job, and only every ``STEPS_PER_WRITE``-th result is written.
     """
-    node_count = nodes.count()
-    max_steps = math.ceil(math.log(tolerance / 2, damping))
-    if node_count + edges.count() <= task_limit:
-        return _page_rank_in_task(nodes, edges, damping, max_steps)
+    moves = materialise(_with_slices(materialise(_moves(nodes, edges, damping))))
+    arrivals = moves.groupBy(F.col("target").alias("node"), "slices").agg(F.sum("share").alias("score"))
+    scores = materialise(_normalised(arrivals))
+
+    # Dropping the extra node at the end magnifies errors by at most 4 / damping.
+    goal, shrinking = tolerance * damping / 4, damping**STEPS_PER_WRITE
+    for _ in range(math.ceil(math.log(goal / 2, shrinking))):
+        earlier = scores
+        for _ in range(STEPS_PER_WRITE):
+            scores = _hand_on(scores, moves)
+        scores = materialise(scores)
+        if _distance(earlier, scores) * shrinking / (1 - shrinking) <= goal:
+            break
+    return _normalised(scores.where(F.isnotnull("node"))).select("node", "score")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other edge."""
+    ends = edges.select(F.posexplode(F.array("a", "b")).alias("is_larger", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("degree"))
+    return degrees.where((F.col("is_larger") == 1) & (F.col("degree") > 1)).isEmpty()
+
+
+def _with_parent(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``parent``, the smallest among that end of the edge and its neighbours."""
+    parents = edges.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("parent"))
+    found = lookup(edges, parents.withColumnRenamed("child", end), end, "left")
+    return found.withColumn("parent", F.coalesce("parent", end))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are linked to the smallest of them."""
+    other = F.when(F.col("a") == F.col("parent"), F.col("b")).otherwise(F.col("a"))
+    return _with_parent(edges, "b").select(F.col("parent").alias("a"), other.alias("b"))
+
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours on to its parent."""
+    return _with_parent(edges, "a").select(F.col("parent").alias("a"), "b")
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """``(source, target, share)``, where the shares of each source, the extra node included, add up to 1."""
+    edges, jump = edges.where(F.col("weight") > 0), F.lit(None).cast("long")
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialise(lookup(edges, outgoing, "source").withColumn("share", F.col("weight") / F.col("outgoing")))
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(max_steps):
-        step = materialise(_hand_on(scores, shares, damping))
-        unassigned = 1 - step.agg(F.sum("received")).first()[0]
-        new_score = F.col("received") + unassigned / node_count
-        change = step.agg(F.sum(F.abs(new_score - F.col("score")))).first()[0]
-        scores = step.select("node", new_score.alias("score"))
-        if change * damping / (1 - damping) <= tolerance:
-            break
-    return scores
+    sources = nodes.select(F.col("node").alias("source")).join(outgoing, "source", "left")
+    parts = [
+        lookup(edges, outgoing, "source").select("source", "target", damping * F.col("weight") / F.col("outgoing")),
+        sources.select("source", jump, F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)),
+        nodes.select(jump, "node", F.lit(damping / max(nodes.count(), 1))),
+        nodes.limit(1).select(jump, jump, F.lit(1 - damping)),
+    ]
+    return stack(part.toDF("source", "target", "share") for part in parts)
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, leader)``: the one with the lowest hash among a node and its neighbours."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
-
-
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges that remain when each node is replaced by its leader."""
-
-    def with_leader_at(end: str, rows: DataFrame) -> DataFrame:
-        return lookup(rows, leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-
-    return _simplified(with_leader_at("b", materialise(with_leader_at("a", edges))))
-
-
-def _hand_on(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    """``(node, score, received)``: the damped sum of what each node gets along its incoming edges."""
-    handed = lookup(shares, scores.withColumnRenamed("node", "source"), "source")
-    inflow = handed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-    return scores.join(inflow, "node", "left").select("node", "score", (damping * or_zero("inflow")).alias("received"))
-
-
-def _components_in_task(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        # Hang the larger root of each edge under the smaller, then flatten the trees, until no edge spans two.
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
-
-
-def _page_rank_in_task(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    def rank(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        graph = pa.Table.from_batches(batches).sort_by([("source", "ascending"), ("target", "ascending")])
-        ids = np.unique(graph["source"].to_numpy())
-        source, target = (np.searchsorted(ids, graph[end].to_numpy()) for end in ("source", "target"))
-        weight = graph["weight"].to_numpy().astype(float)
-        share = np.divide(weight, np.bincount(source, weight)[source], out=np.zeros_like(weight), where=weight > 0)
-        score = np.full(len(ids), 1 / len(ids))
-        for _ in range(steps):
-            received = damping * np.bincount(target, score[source] * share)
-            score = received + (1 - received.sum()) / len(ids)
-        yield pa.record_batch({"node": ids, "score": score})
-
-    # A weightless loop on every node brings the unconnected ones along.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    return edges.unionByName(loops).coalesce(1).mapInArrow(rank, "node long, score double")
+def _with_slices(moves: DataFrame) -> DataFrame:
+    """Add the ``slice`` of its source that a move belongs to, and how many ``slices`` its target has."""
+    counted = moves.groupBy(F.array("source").alias("end")).agg(F.ceil(F.count("*") / EDGES_PER_KEY).alias("count"))
+    busy = materialise(counted.where(F.col("count") > 1))
+
+    def slices_at(end: str, rows: DataFrame) -> DataFrame:
+        # Inside an array, the extra node equals itself.
+        return lookup(rows.withColumn("end", F.array(end)), busy, "end", "left").fillna({"count": 1}).drop("end")
+
+    sliced = slices_at("source", moves).withColumn("slice", F.pmod(F.xxhash64("target"), "count")).drop("count")
+    return slices_at("target", sliced).withColumnRenamed("count", "slices")
+
+
+def _hand_on(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    """The scores one step later."""
+    copies = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("copy"))
+    handed = moves.join(copies, F.col("source").eqNullSafe(F.col("node")) & (F.col("slice") == F.col("copy")))
+    inflow = F.sum(F.col("score") * F.col("share")).alias("score")
+    return handed.groupBy(F.col("target").alias("node"), "slices").agg(inflow)
+
+
+def _distance(earlier: DataFrame, later: DataFrame) -> float:
+    changes = stack([later, earlier.withColumn("score", -F.col("score"))]).groupBy("node").sum("score")
+    return changes.agg(F.sum(F.abs("sum(score)"))).first()[0] or 0.0
+
+
+def _normalised(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())

@@ -1,4 +1,4 @@
-"""Components and PageRank against textbook solutions, both by joins and within a task."""
+"""Components and PageRank against textbook solutions, on bare graphs and through the queries."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tellerstar.analytics import queries
-from tellerstar.operators.graphs import TASK_LIMIT, connected_components, page_rank
+from tellerstar.operators import graphs
+from tellerstar.operators.graphs import connected_components, page_rank
 from tests.support import duck, rows
 
 
@@ -30,21 +31,21 @@ def solve_page_rank(nodes: list[int], edges: list[tuple[int, int, int]], damping
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
 
 
-@pytest.mark.parametrize("task_limit", [0, 150, TASK_LIMIT])
-def test_components_of_a_long_chain_a_hub_and_scraps(spark, task_limit):
+def test_components_of_a_long_chain_a_hub_and_scraps(spark):
     chance = random.Random(3)
     chain = chance.sample(range(-(2**62), 2**62 - 1), 300)
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(900, 1100)), (7000, 7000)]
     edges += [(chance.randrange(200), chance.randrange(200)) for _ in range(90)]
     graph = spark.createDataFrame(pa.table(dict(zip("ab", zip(*edges)))))
-    assert sorted(rows(connected_components(graph, task_limit))) == sorted(components_by_search(edges).items())
+    assert sorted(rows(connected_components(graph))) == sorted(components_by_search(edges).items())
 
 
-@pytest.mark.parametrize("task_limit", [0, TASK_LIMIT])
-def test_page_rank_with_dead_ends_and_unconnected_nodes(spark, task_limit):
+@pytest.mark.parametrize("edges_per_key", [2, graphs.EDGES_PER_KEY])
+def test_page_rank_with_dead_ends_and_unconnected_nodes(spark, monkeypatch, edges_per_key):
+    monkeypatch.setattr(graphs, "EDGES_PER_KEY", edges_per_key)
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 3, 1), (2, 3, 5)]
     graph = spark.createDataFrame(pa.table(dict(zip(["source", "target", "weight"], zip(*edges)))))
-    scores = page_rank(spark.range(5).toDF("node"), graph, tolerance=1e-4, task_limit=task_limit)
+    scores = page_rank(spark.range(5).toDF("node"), graph, tolerance=1e-4)
     assert dict(rows(scores)) == pytest.approx(solve_page_rank(list(range(5)), edges), abs=1e-4)
 
 
