@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerstar.session import work_folder
+from tellerstar.session import shuffle_partitions, work_folder
+
+_UNKNOWN_BYTES = 2**62
 
 
 def is_small(df: DataFrame) -> bool:
@@ -14,8 +18,21 @@ def is_small(df: DataFrame) -> bool:
     from the sizes of the input files, not from a guess at how much a filter or an aggregation removes.
     A source of unknown size is not small.
     """
+    return input_bytes(df) <= _broadcast_limit(df.sparkSession)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of everything ``df`` reads. Spark takes a source of unknown size to be enormous."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(inputs.apply(i)) for i in range(inputs.size())) <= _broadcast_limit(df.sparkSession)
+    return sum(_bytes(inputs.apply(i)) for i in range(inputs.size()))
+
+
+def tasks_for(df: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks to use every core and give each at most ``bytes_per_task`` of what ``df`` reads."""
+    spark, size = df.sparkSession, input_bytes(df)
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / bytes_per_task))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
