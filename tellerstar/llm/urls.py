@@ -4,6 +4,7 @@ A host's reputation is a beta posterior over its share of bad pages. It starts f
 labelled pages, and is narrowed down through the public suffix and the registered domain to the host. Each
 step takes the mean so far as its prior mean and adds only the pages that the next step will not, so no page
 counts twice. How strong a step's prior is, is estimated from how much siblings at that level really differ.
+That also limits what one child tells about its parent, so a single huge host does not speak for its siblings.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerstar.functions.measures import or_zero
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise
 
@@ -26,7 +29,7 @@ CONFIDENCE = 0.95
 # A prior weighs as much as this many pages: at least, where the data cannot tell, and at most.
 LEAST_STRENGTH, DEFAULT_STRENGTH, MOST_STRENGTH = 2.0, 10.0, 1000.0
 
-LEVELS = ("suffix", "domain", "site")
+LEVELS = ("site", "domain", "suffix")
 # Second-level names under which many country codes register domains, as in co.uk.
 _REGISTRY_NAMES = ("ac", "co", "com", "edu", "go", "gouv", "gov", "ne", "net", "or", "org")
 
@@ -92,49 +95,41 @@ def host_reputation(
     """
     labelled = outcomes.select(host_of(F.col("url")).alias("host"), "bad").dropna().where(F.col("host") != "")
     per_host = labelled.groupBy("host").agg(F.count("*").alias("n"), F.count_if("bad").alias("bad"))
-    nodes = _with_lineage(per_host, suffixes).select("n", "bad", F.inline(F.array(*map(_node, range(len(LEVELS) + 1)))))
-    counts = materialise(nodes.groupBy("depth", "name", "parent").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
-    strengths = prior_strengths(counts)
-    n_all, bad_all = counts.where(F.col("depth") == 0).select("n", "bad").first() or (0, 0)
-
-    rated = _with_lineage(materialise(hosts.select("host").distinct()), suffixes)
-    for depth, level in enumerate(LEVELS, 1):
-        columns = F.col("name").alias(level), F.struct("n", "bad").alias(f"of_{level}")
-        rated = lookup(rated, counts.where(F.col("depth") == depth).select(*columns), level, "left")
-
-    n, bad = ([*(F.coalesce(f"of_{level}.{field}", F.lit(0)) for level in LEVELS), F.lit(0)] for field in ("n", "bad"))
-    mean = F.lit((bad_all + 1) / (n_all + 2))
-    for step, strength in enumerate(strengths):
-        weight = strength + n[step] - n[step + 1]
-        mean = (strength * mean + bad[step] - bad[step + 1]) / weight
+    evidence = _with_lineage(per_host, suffixes).withColumn("root", F.lit(""))
+    rated, strengths = _with_lineage(materialise(hosts.select("host").distinct()), suffixes), {}
+    for number, level in enumerate(LEVELS):
+        lineage = [*LEVELS[number:], "root"]
+        counts = materialise(evidence.groupBy(lineage).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+        strengths[level] = prior_strength(counts, parent=lineage[1])
+        evidence = counts.withColumns(_passed_up(F.col("n"), F.col("bad"), strengths[level]))
+        rated = lookup(rated, counts.select(level, F.struct("n", "bad").alias(f"of_{level}")), level, "left")
+
+    own = {level: [F.coalesce(f"of_{level}.{field}", F.lit(0)) for field in ("n", "bad")] for level in LEVELS}
+    mean = evidence.agg((or_zero(F.sum("bad")) + 1) / (or_zero(F.sum("n")) + 2)).scalar()
+    for level, child in zip_longest(LEVELS[::-1], LEVELS[-2::-1]):
+        yet_to_come = _passed_up(*own[child], strengths[child]) if child else {"n": 0, "bad": 0}
+        n, bad = own[level]
+        weight = strengths[level] + n - yet_to_come["n"]
+        mean = (strengths[level] * mean + bad - yet_to_come["bad"]) / weight
     posterior = rated.select("host", "domain", "suffix", mean.alias("bad_share"), weight.alias("weight"))
     bound = _lower_bound(F.col("bad_share"), F.col("weight"), confidence)
     return posterior.withColumn("bad_share_bound", bound).drop("weight")
 
 
-def prior_strengths(counts: DataFrame) -> list[float]:
-    """Per level, the beta prior's weight in pages, by the method of moments (Williams, 1982).
+def prior_strength(counts: DataFrame, parent: str) -> float:
+    """The weight in pages of a beta prior for rows of ``(n, bad)``, by the method of moments (Williams, 1982).
 
     The more the shares of siblings scatter around their parent's beyond binomial chance, the weaker it is.
     """
-    parents = counts.select(
-        (F.col("depth") + 1).alias("depth"),
-        F.col("name").alias("parent"),
-        F.col("n").alias("parent_n"),
-        (F.col("bad") / F.col("n")).alias("share"),
-    )
     n, share = F.col("n"), F.col("share")
-    children = lookup(counts, parents, ["depth", "parent"]).where((share > 0) & (share < 1))
+    parents = counts.groupBy(parent).agg(F.sum(n).alias("parent_n"), (F.sum("bad") / F.sum(n)).alias("share"))
+    siblings = lookup(counts, parents, parent).where((share > 0) & (share < 1) & (n < F.col("parent_n")))
     freedom = 1 - n / F.col("parent_n")
     excess = (F.col("bad") - n * share) ** 2 / (n * share * (1 - share)) - freedom
-    correlations = dict(children.groupBy("depth").agg(F.try_divide(F.sum(excess), F.sum(freedom * (n - 1)))).collect())
-
-    def strength(correlation: float | None) -> float:
-        if correlation is None:
-            return DEFAULT_STRENGTH
-        return max(LEAST_STRENGTH, 1 / max(correlation, 1 / (MOST_STRENGTH + 1)) - 1)
-
-    return [strength(correlations.get(depth)) for depth in range(1, len(LEVELS) + 1)]
+    (correlation,) = siblings.agg(F.try_divide(F.sum(excess), F.sum(freedom * (n - 1)))).first()
+    if correlation is None:
+        return DEFAULT_STRENGTH
+    return max(LEAST_STRENGTH, 1 / max(correlation, 1 / (MOST_STRENGTH + 1)) - 1)
 
 
 def host_of(url: Column) -> Column:
@@ -163,10 +158,10 @@ def _with_lineage(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     return sites.withColumns({"domain": F.coalesce(F.nullif(domain, F.lit("")), "site"), "suffix": suffix})
 
 
-def _node(depth: int) -> Column:
-    """``(depth, name, parent)`` of a host's ancestor; the root is at depth 0."""
-    names = [F.lit(None).cast("string"), F.lit(""), *map(F.col, LEVELS)]
-    return F.struct(F.lit(depth).alias("depth"), names[depth + 1].alias("name"), names[depth].alias("parent"))
+def _passed_up(n: Column, bad: Column, strength: float) -> dict[str, Column]:
+    """What a child's pages tell about its parent. However many they are, they weigh little more than the prior."""
+    worth = (strength + 1) / (strength + n)
+    return {"n": n * worth, "bad": bad * worth}
 
 
 def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
