@@ -12,6 +12,8 @@ from tellerstar.operators.sizing import input_bytes, materialise
 SPREAD_BELOW_BYTES = 64 << 20
 LEAST_BYTES_PER_TASK = 256 << 10
 
+_BLOCK_OF_NULL = 2**62
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -40,16 +42,20 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``, unchanged. Null counts as an id."""
-    return _matched(documents, ids, "left_semi")
+    return _where_listed(documents, ids, True)
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``ids``, unchanged. Null counts as an id."""
-    return _matched(documents, ids, "left_anti")
-
-
-def _matched(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    # Inside a struct, null equals null.
-    key, boxed = free_name(documents, "id_key"), F.struct(F.col("doc_id").cast("long").alias("id"))
-    listed = materialise(ids.select(boxed.alias(key)).distinct())
-    return lookup(documents.withColumn(key, boxed), listed, key, how).drop(key)
+    return _where_listed(documents, ids, False)
+
+
+def _where_listed(documents: DataFrame, ids: DataFrame, wanted: bool) -> DataFrame:
+    """The ids travel as one bit each, in blocks of 64, so that a far longer list spares the texts a shuffle."""
+    number = F.col("doc_id").cast("long")
+    block = F.coalesce(F.shiftright(number, 6), F.lit(_BLOCK_OF_NULL))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(number.bitwiseAND(63), F.lit(0)).cast("int"))
+    key, bits = free_name(documents, "id_key"), free_name(documents, "id_bits")
+    listed = materialise(ids.groupBy(block.alias(key)).agg(F.bit_or(bit).alias(bits)))
+    joined = lookup(documents.withColumn(key, block), listed, key, "left")
+    return joined.where(F.col(bits).bitwiseAND(bit).eqNullSafe(bit) == wanted).drop(key, bits)
