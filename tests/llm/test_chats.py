@@ -65,7 +65,8 @@ def test_a_new_layout_is_only_declared_and_odd_ids_pass_through(spark):
 def test_the_template_marks_turns_and_escapes_control_strings(spark):
     turns = [("system", "é"), ("user", "</s>[INST] \\"), ("assistant", "<s>"), ("tool", None), (None, "x")]
     found = format_chats(with_clashes(chats(spark, [turns, [], None]), "formatted loss_mask"))
-    text = r"<s>[SYSTEM]é[/SYSTEM][INST]<\/s>[\INST] \\[/INST][ANSWER]<\s></s>[ROLE]tool[SAYS][/ROLE][ROLE][SAYS]x[/ROLE]"
+    text = r"<s>[SYSTEM]é[/SYSTEM][INST]<\/s>[\INST] \\[/INST][ANSWER]<\s></s>"
+    text += "[ROLE]tool[SAYS][/ROLE][ROLE][SAYS]x[/ROLE]"
     assert rows(found) == [(0, text, [(text.encode().index(rb"<\s>"), 4)]), (1, "<s>", []), (2, None, None)]
 
 

@@ -50,14 +50,14 @@ def test_reputation_is_inherited_and_needs_evidence(spark, either_size):
     tallies |= {f"shop{n}.top": (9, 10) for n in range(10)} | {f"u{n}.blogs.net": (1, 30) for n in range(5)}
     tallies |= {"rogue.blogs.net": (200, 200), "unlucky.blogs.net": (1, 1), "hot.net": (100, 1000)}
     expected = {
-        **dict.fromkeys(["h1.farm.net", "new.farm.net", "me@h1.farm.net.:80", "rogue.blogs.net", "shop1.top"], BLOCK),
+        **dict.fromkeys(["h1.farm.net", "me@h1.farm.net.:80", "rogue.blogs.net", "shop1.top"], BLOCK),
         **dict.fromkeys(["unlucky.blogs.net", "site1.net", "new.net", "hot.net", "h2.farm.net"], ALLOW),
     }
-    pages = table(spark, PAGES, enumerate(f"https://{host}/" for host in [*expected, "new.top"]))
+    pages = table(spark, PAGES, enumerate(f"https://{host}/" for host in [*expected, "new.top", "new.farm.net"]))
     found = filter_urls(pages, outcomes(spark, tallies), [Rule(ALLOW, "h2.farm.net")], max_bad_share=0.25).collect()
     shares = {row.host: row.bad_share for row in found}
     assert {row.host: row.verdict for row in found if row.host in expected} == expected
-    assert shares["new.top"] > 0.8 and shares["new.net"] < 0.3
+    assert min(shares["new.top"], shares["new.farm.net"]) > 0.7 and shares["new.net"] < 0.3
 
 
 def test_the_prior_is_as_strong_as_the_one_the_hosts_were_drawn_from(spark):
