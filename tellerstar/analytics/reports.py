@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tellerstar.functions.dates import age_in_years
 from tellerstar.functions.measures import has_failed, mean_amount, percentage
-from tellerstar.operators.frames import size_of
 from tellerstar.operators.sizing import is_small, materialise
 from tellerstar.operators.totals import roll_up, summed_measures
 from tellerstar.star import Star
@@ -65,7 +64,7 @@ def monthly_trend(star: Star) -> DataFrame:
 
 def type_channel_share(star: Star) -> DataFrame:
     """Volume and amount per type and channel, with each pair's share of the count, highest first."""
-    share = percentage(F.col("nb_transactions"), size_of(star.facts))
+    share = percentage(F.col("nb_transactions"), F.sum("nb_transactions").over(Window.partitionBy()))
     return (
         star.totals("type_transaction", "canal")
         .select("type_transaction", "canal", *_VOLUME, share.alias("pourcentage"))

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerstar.catalog import named_queries
 from tellerstar.functions.draws import DEFAULT_SEED
-from tellerstar.plans import defects, deliveries, incremental, refresh, restatement, staging
+from tellerstar.plans import defects, deliveries, incremental, refresh, replay, restatement, retention, staging
 from tellerstar.plans.star_load import Period
+from tellerstar.quality import audit
 from tellerstar.quality.integrity import IntegrityError
 from tellerstar.quality.reconciliation import quarantine_summary
 from tellerstar.schema import CRM_FEED, STAGING_TABLES, STAR_TABLES, TRANSACTION_FEED
 from tellerstar.session import build_session
-from tellerstar.sources.csv_files import open_export
+from tellerstar.sources.csv_files import CsvExport, write_csv
 from tellerstar.sources.tables import open_staging, open_star, read_table
 from tellerstar.sources.warehouse import Warehouse
 from tellerstar.streaming import ingest, monitors, tracking
@@ -47,7 +48,8 @@ ARGUMENTS = {
     "--data": {"required": True, "help": "a warehouse, or a folder of Parquet tables"},
     "--clients": {"required": True, "help": "the CRM's file or folder"},
     "--transactions": {"required": True, "help": "the payment system's file or folder"},
-    "--multiline": {"action": "store_true", "help": "quoted values may hold line breaks; files are then not split"},
+    "--to": {"required": True, "help": "the folder to deliver to; an earlier delivery there is replaced"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "the first day whose facts stay"},
     "--first-day": {"type": date.fromisoformat, "default": Period.first_day, "help": "of the calendar (%(default)s)"},
     "--last-day": {"type": date.fromisoformat, "default": Period.last_day, "help": "of the calendar (%(default)s)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are taken (default: today)"},
@@ -63,7 +65,7 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL over the published tables"},
 }
 
-_EXPORTS = ("--warehouse", "--clients", "--transactions", "--multiline")
+_EXPORTS = ("--warehouse", "--clients", "--transactions")
 _TABLES = ("--warehouse", "--source")
 _PERIOD = ("--first-day", "--last-day")
 
@@ -84,7 +86,7 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild every table from the two CSV exports, or go on with a refresh that stopped."""
     target = Warehouse(spark, args.warehouse)
-    release = refresh.full_refresh(target, args.clients, args.transactions, _period(args), multiline=args.multiline)
+    release = refresh.full_refresh(target, args.clients, args.transactions, _period(args))
     _print(args, refresh.table_counts(release), quarantine_summary(release))
 
 
@@ -92,7 +94,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 def run_check_exports(spark: SparkSession, args: Namespace) -> None:
     """Quarantine and list the CSV records that staging would refuse, without loading the others."""
     paths = zip(STAGING_TABLES, (args.clients, args.transactions))
-    exports = {table: open_export(spark, path, args.multiline) for table, path in paths}
+    exports = {table: CsvExport.from_files(spark, path) for table, path in paths}
     _print(args, staging.rejected_records(staging.check_exports(Warehouse(spark, args.warehouse), exports)))
 
 
@@ -100,7 +102,7 @@ def run_check_exports(spark: SparkSession, args: Namespace) -> None:
 def run_stage(spark: SparkSession, args: Namespace) -> None:
     """Recreate the tables and load the two CSV exports into staging."""
     target = Warehouse(spark, args.warehouse)
-    release = staging.load_staging(target, args.clients, args.transactions, multiline=args.multiline)
+    release = staging.load_staging(target, args.clients, args.transactions)
     _print(args, staging.load_report(release), staging.rejected_records(release), release.read(staging.PREVIEW))
 
 
@@ -108,7 +110,7 @@ def run_stage(spark: SparkSession, args: Namespace) -> None:
 def run_clean(spark: SparkSession, args: Namespace) -> None:
     """Profile and clean the staging tables."""
     release = refresh.run_cleaning(Warehouse(spark, args.warehouse), *open_staging(spark, _source(args)))
-    _print(args, release.read(refresh.STAGING_PROFILE), release.read(refresh.CLEANING_SUMMARY))
+    _print(args, release.read(audit.STAGING_PROFILE), release.read(audit.CLEANING_SUMMARY))
 
 
 @command("load", *_TABLES, *_PERIOD, "--rows")
@@ -136,6 +138,19 @@ def run_apply_feeds(spark: SparkSession, args: Namespace) -> None:
     _print(args, release.read(incremental.MERGE_COUNTS))
 
 
+@command("replay", "--warehouse", "--last-day", "--rows")
+def run_replay(spark: SparkSession, args: Namespace) -> None:
+    """Extend the calendar and load the quarantined transaction messages that have become usable."""
+    outcomes = replay.replay_quarantine(Warehouse(spark, args.warehouse), args.last_day)
+    _print(args, outcomes.groupBy("etat").count().orderBy("etat"))
+
+
+@command("purge", "--warehouse", "--cutoff", "--rows")
+def run_purge(spark: SparkSession, args: Namespace) -> None:
+    """Move the facts before a day to the archive and erase the clients who have none left."""
+    _print(args, refresh.table_counts(retention.purge(Warehouse(spark, args.warehouse), args.cutoff)))
+
+
 @command("reports", *_TABLES, "--as-of", "--rows")
 def run_reports(spark: SparkSession, args: Namespace) -> None:
     """Store the ten standard reports and print their control totals."""
@@ -152,28 +167,23 @@ def run_restate(spark: SparkSession, args: Namespace) -> None:
     _print(args, release.read(restatement.MOVED_MONTHS).orderBy("annee", "mois"))
 
 
-@command("extract", *_TABLES)
+@command("extract", "--data", "--to")
 def run_extract(spark: SparkSession, args: Namespace) -> None:
-    """Store the star as one wide table, by year and month, and print its folder."""
-    release = deliveries.publish_flat_extract(Warehouse(spark, args.warehouse), open_star(spark, _source(args)))
-    print(*release.paths(deliveries.FLAT_EXTRACT))
+    """Deliver the star as one wide table, by year and month."""
+    deliveries.write_flat_extract(open_star(spark, args.data), args.to)
 
 
-@command("export", "table", *_TABLES)
+@command("export", "table", "--data", "--to")
 def run_export(spark: SparkSession, args: Namespace) -> None:
-    """Export a table as CSV files and print their folder."""
-    table = EXPORTABLE[args.table]
-    release = deliveries.export_csv(Warehouse(spark, args.warehouse), {table: read_table(spark, _source(args), table)})
-    print(release.export_folder(table.name))
+    """Deliver a table as a folder of CSV files."""
+    write_csv(read_table(spark, args.data, EXPORTABLE[args.table]), args.to)
 
 
-@command("dirty-exports", *_TABLES, "--seed")
+@command("dirty-exports", "--data", "--to", "--seed")
 def run_dirty_exports(spark: SparkSession, args: Namespace) -> None:
-    """Write a star out as two dirty CSV exports on which to rehearse a refresh, and print their folders."""
-    exports = defects.dirty_exports(open_star(spark, _source(args)), seed=args.seed)
-    release = deliveries.export_csv(Warehouse(spark, args.warehouse), exports)
-    for table in exports:
-        print(release.export_folder(table.name))
+    """Write a star out as two dirty CSV exports on which to rehearse a refresh, and print their paths."""
+    exports = defects.dirty_exports(open_star(spark, args.data), seed=args.seed)
+    print(*deliveries.export_sources(exports, args.to), sep="\n")
 
 
 @command("stream", "stream", *_TABLES, "--transactions", "--every")

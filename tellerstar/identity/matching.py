@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tellerstar.functions.parsing import parse_date, parse_id
 from tellerstar.functions.standardise import clean_email, empty_to_null, phone_digits, plain_letters
-from tellerstar.operators.graphs import link_by_shared_key
+from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import flag_known, lookup
 from tellerstar.operators.ordered import first_per_key
+from tellerstar.operators.pairs import member_pairs
 from tellerstar.operators.sizing import materialise, reusable
 
 # What the CRM enters when it does not know a birth date.
@@ -77,8 +78,8 @@ class MatchModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add agreements, ``poids`` and ``probabilite`` to comparable records in the structs ``left`` and ``right``."""
-        agreements = {f"meme_{name}": (F.col("left")[name] == F.col("right")[name]).eqNullSafe(True) for name in FIELDS}
-        pattern = _as_bits(list(agreements.values()))
+        agreements = {f"meme_{name}": agrees for name, agrees in zip(FIELDS, _agreements())}
+        pattern = _as_bits(_agreements())
         weight = F.get(F.lit(self.weights.tolist()), pattern)
         probability = F.get(F.lit(self.probabilities.tolist()), pattern)
         return pairs.withColumns({**agreements, "poids": weight, "probabilite": probability})
@@ -104,27 +105,59 @@ def count_pairs(records: DataFrame) -> np.ndarray:
     return np.array(pairs, dtype=float).clip(min=0)
 
 
-def match_probabilities(staged_clients: DataFrame, min_probability: float = 0.01) -> DataFrame:
-    """Pairs of client ids that may be one person, with the fields that agree and the learned probability.
+def match_probabilities(
+    staged_clients: DataFrame, min_probability: float = 0.01, fold_copies: bool = False
+) -> DataFrame:
+    """Every pair of client ids that is one person with at least ``min_probability``, and the fields that agree.
 
-    Records that agree on a telling set of fields are each paired with the first of them, in a fixed order.
-    That includes every record's likeliest earlier match, and connects any two records that reach
-    ``min_probability`` through pairs at least as likely, while n copies give n - 1 pairs.
+    An id may have several records, and two ids are judged by the two that agree best. With ``fold_copies``,
+    ids whose records are equal in all fields are paired only with the smallest of them, which stands for
+    them toward others; n copies then give n - 1 pairs.
     """
     records = materialise(_without_unshared_contacts(materialise(comparable_records(staged_clients))))
     model = MatchModel.fit(count_pairs(records))
-    telling = [int(pattern) for pattern in np.flatnonzero(model.probabilities >= min_probability) if pattern]
-    pairs = reusable(link_by_shared_key(_shared_values(records, telling), "record").distinct())
-    details = F.struct("client_id", *FIELDS)
-    for end, side in (("a", "left"), ("b", "right")):
-        pairs = lookup(pairs, records.select(F.col("record").alias(end), details.alias(side)), end)
+    parts = []
+    if fold_copies:
+        firsts = materialise(first_per_key(records, list(FIELDS), ["client_id"]))
+        parts.append(lookup(_by_content(records, "left"), _by_content(firsts, "right"), "content").drop("content"))
+        records = firsts
+    pairs = stack([*parts, _agreeing_pairs(records, _least_patterns(model.probabilities >= min_probability))])
 
     ids = ("left.client_id", "right.client_id")
     identified = pairs.withColumns({"client_id_a": F.least(*ids), "client_id_b": F.greatest(*ids)})
     scored = model.score(identified.where(F.col("client_id_a") != F.col("client_id_b"))).drop(*pairs.columns)
-    # An id may have several records. Two ids are judged by the two that agree best.
     best_first = [F.desc("poids"), *(f"meme_{name}" for name in FIELDS)]
-    return first_per_key(scored, ["client_id_a", "client_id_b"], best_first)
+    likely = scored.where(F.col("probabilite") >= min_probability)
+    return first_per_key(likely, ["client_id_a", "client_id_b"], best_first)
+
+
+def _least_patterns(is_telling: np.ndarray) -> list[int]:
+    """The telling patterns that contain no other. One more agreement never hurts, so every telling one has one."""
+    telling = np.flatnonzero(is_telling).tolist()
+    return [pattern for pattern in telling if not any(part != pattern and part & pattern == part for part in telling)]
+
+
+def _agreeing_pairs(records: DataFrame, patterns: Sequence[int]) -> DataFrame:
+    """``(left, right)`` for each two records that agree on all fields of one of the patterns, once."""
+    grouped = _shared_values(records, patterns).select("record", F.struct("pattern", "values").alias("group"))
+    shared = materialise(grouped.groupBy("group").count().where(F.col("count") > 1).select("group"))
+    details = records.select("record", F.struct("client_id", *FIELDS).alias("member"))
+    members = materialise(lookup(grouped, shared, "group", "left_semi").join(details, "record").drop("record"))
+    pairs = member_pairs(members, shared.withColumn("other", F.col("group")))
+
+    # A pair turns up under each pattern that it shows, and counts under the first.
+    shown = F.col("shown")
+    first = F.coalesce(*(F.when(shown.bitwiseAND(pattern) == pattern, pattern) for pattern in patterns), F.lit(-1))
+    described = pairs.withColumn("shown", _as_bits(_agreements()))
+    return described.where(first == F.col("group.pattern")).select("left", "right")
+
+
+def _by_content(records: DataFrame, side: str) -> DataFrame:
+    return records.select(F.struct(*FIELDS).alias("content"), F.struct("client_id", *FIELDS).alias(side))
+
+
+def _agreements() -> list[Column]:
+    return [(F.col("left")[name] == F.col("right")[name]).eqNullSafe(True) for name in FIELDS]
 
 
 def _without_unshared_contacts(records: DataFrame) -> DataFrame:

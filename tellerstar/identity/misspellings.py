@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerstar.operators.graphs import link_by_shared_key
 from tellerstar.operators.joins import lookup
+from tellerstar.operators.pairs import member_pairs
 from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.session import shuffle_partitions
 
@@ -27,23 +28,19 @@ def near_duplicates(clients: DataFrame) -> DataFrame:
     # Whatever shares a pattern is a match, so this join yields results and no candidates to discard.
     one_apart = (
         patterns.join(patterns.withColumnRenamed("spelling", "other"), ["block", "head", "tail"])
-        .where(F.col("spelling") != F.col("other"))
+        .where(F.col("spelling") < F.col("other"))
         .select("spelling", "other")
         .distinct()
     )
     repeated = spellings.where(F.col("clients") > 1).select("spelling", F.col("spelling").alias("other"))
-    links = materialise(one_apart.unionByName(repeated))
-
-    linked_spellings = reusable(spellings.join(links, "spelling", "left_semi"))
-    members = reusable(lookup(spelled, linked_spellings, _SPELLING).select("spelling", "client_id"))
-    return (
-        lookup(lookup(members, links, "spelling"), members.toDF("other", "client_id_b"), "other")
-        .where(F.col("client_id") < F.col("client_id_b"))
-        .select(
-            F.col("client_id").alias("client_id_a"),
-            "client_id_b",
-            (F.col("spelling") != F.col("other")).cast("int").alias("distance"),
-        )
+    links = materialise(one_apart.unionByName(repeated).toDF("group", "other"))
+
+    ends = links.select(F.explode(F.array("group", "other")).alias("spelling"))
+    members = lookup(spelled, reusable(spellings.join(ends, "spelling", "left_semi")), _SPELLING)
+    return member_pairs(materialise(members.select("spelling", "client_id").toDF("group", "member")), links).select(
+        F.least("left", "right").alias("client_id_a"),
+        F.greatest("left", "right").alias("client_id_b"),
+        (F.col("group") != F.col("other")).cast("int").alias("distance"),
     )
 
 
@@ -95,5 +92,5 @@ def _without_loners(rows: DataFrame, *columns: str) -> DataFrame:
     They are told by counting hashes, which are cheap to shuffle. A collision only lets a loner through.
     """
     hashed = rows.withColumn("digest", F.xxhash64(*columns))
-    shared = reusable(hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+    shared = materialise(hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
     return materialise(lookup(hashed, shared, "digest", "left_semi").drop("digest"))

@@ -24,6 +24,6 @@ def client_contact_groups(spark: SparkSession, location: str) -> DataFrame:
     return groups.contact_groups(read_table(spark, location, DIM_CLIENT))
 
 
-def client_match_probabilities(spark: SparkSession, location: str) -> DataFrame:
-    """Pairs of staged client records with the learned probability that they are the same person."""
-    return matching.match_probabilities(read_table(spark, location, STAGING_CLIENTS))
+def client_match_probabilities(spark: SparkSession, location: str, **options) -> DataFrame:
+    """All pairs of staged clients that are one person with ``min_probability`` (0.01) or more, by a learned model."""
+    return matching.match_probabilities(read_table(spark, location, STAGING_CLIENTS), **options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerstar.functions.measures import or_zero
@@ -13,75 +13,96 @@ from tellerstar.models.learning import feature_vector
 from tellerstar.operators.sizing import materialise
 from tellerstar.star import Star
 
-# A day counts half as much toward a branch's size for every this many days that it lies back.
+# A day counts half as much toward a branch's usual share for every this many days that it lies back.
 HALF_LIFE_DAYS = 120
+# The present volume is that of this many days, the later ones weighing more.
+RECENT_DAYS = 28
+# A branch has changed its size once its recent count is this many standard deviations off.
+SURPRISE = 3
 # The first days of a month, when salaries and standing orders are booked.
 PAY_DAYS = 5
-# A day with more than this many times the median volume is a one-off, such as a bulk booking.
-ONE_OFF_FACTOR = 10
-# The history that it takes to learn a weekly rhythm, and to tell the seasons from a trend.
-DAYS_FOR_RHYTHM = 28
-DAYS_FOR_SEASONS = 400
+# Beyond this many times the volume around it, a day looks like a bulk booking and weighs less and less.
+ONE_OFF_FACTOR = 2
+# A change that lasts longer than this is growth or decline, and a shorter one a season.
+SEASON_DAYS = 75
 
 
 def branch_volume_forecast(star: Star, first_day: date = date(2023, 9, 1), days: int = 28) -> DataFrame:
-    """Per branch and day from ``first_day``, the true count and a forecast made from earlier days only.
+    """Per branch and day from ``first_day``, the true count and a forecast made from all earlier days.
 
-    A single branch has too few facts a day to show a rhythm. The rhythm is therefore learned on the whole
-    network, and each branch only contributes its recent size relative to it.
+    A single branch has too few facts a day to show a rhythm. The rhythm and the present volume are therefore
+    learned on the whole network, and each branch only contributes its share.
     """
     branch_day = ["agence_id", "date_complete"]
     is_past = F.col("date_complete") < first_day
     counts = materialise(star.dated_facts.groupBy(branch_day).agg(F.count("*").alias("nb_transactions")))
-    rhythm = materialise(_network_rhythm(counts.where(is_past), first_day, days))
+    series = materialise(_with_rhythm(materialise(_daily_series(counts.where(is_past), first_day, days))))
 
-    days_ahead = rhythm.where(~is_past).agg(F.collect_list(F.struct("date_complete", "expected"))).scalar()
+    nearness = F.col("weight") * F.greatest(RECENT_DAYS + 1 - F.col("age"), F.lit(0))
+    volume = F.sum(nearness * F.col("total")) / F.sum(nearness * F.col("rhythm"))
+    expected = (F.col("rhythm") * series.where(is_past).agg(volume).scalar()).alias("expected")
+    ahead = series.where(F.col("age").between(1 - days, 0)).select("date_complete", expected)
     forecast = or_zero("share") * F.col("expected")
     return (
-        star.branches.join(_branch_shares(counts, rhythm, first_day), "agence_id", "left")
-        .withColumn("days_ahead", days_ahead)
+        star.branches.join(_branch_shares(counts, series.where(is_past)), "agence_id", "left")
+        .withColumn("days_ahead", ahead.agg(F.collect_list(F.struct("*"))).scalar())
         .select("agence_id", "share", F.inline("days_ahead"))
         .join(counts, branch_day, "left")
         .select(*branch_day, or_zero("nb_transactions").alias("nb_transactions"), forecast.alias("nb_prevu"))
     )
 
 
-def _branch_shares(counts: DataFrame, rhythm: DataFrame, first_day: date) -> DataFrame:
-    """``(agence_id, share)``: a branch's facts over the network's expected ones, recent days weighing more."""
-    recency = F.pow(0.5, F.datediff(F.lit(first_day), "date_complete") / HALF_LIFE_DAYS)
-    examples = rhythm.where("is_example")
-    network_size = examples.agg(F.sum(recency * F.col("expected"))).scalar()
-    return (
-        counts.join(examples, "date_complete")
-        .groupBy("agence_id")
-        .agg(F.sum(recency * F.col("nb_transactions")).alias("size"))
-        .select("agence_id", F.try_divide("size", network_size).alias("share"))
+def _branch_shares(counts: DataFrame, past: DataFrame) -> DataFrame:
+    """``(agence_id, share)``: the usual share, moved toward the recent one as far as chance cannot explain it."""
+    fading = F.col("weight") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
+    lately = F.when(F.col("age") <= RECENT_DAYS, F.col("weight")).otherwise(0.0)
+    network, recent_network = (past.agg(F.sum(weight * F.col("total"))).scalar() for weight in (fading, lately))
+    sizes = counts.join(past, "date_complete").groupBy("agence_id")
+    sized = sizes.agg(
+        F.sum(fading * F.col("nb_transactions")).alias("size"), F.sum(lately * F.col("nb_transactions")).alias("recent")
     )
+    usual = F.try_divide("size", network)
+    excess = F.col("recent") - usual * recent_network
+    credit = F.greatest(1 - F.try_divide(SURPRISE**2 * (usual * recent_network + 1), excess**2), F.lit(0.0))
+    return sized.select("agence_id", (usual + or_zero(F.try_divide(credit * excess, recent_network))).alias("share"))
 
 
-def _network_rhythm(past: DataFrame, first_day: date, days: int) -> DataFrame:
-    """``(date_complete, is_example, expected)`` from the first fact to the last day ahead, by Poisson regression."""
-    daily = past.groupBy("date_complete").agg(F.sum("nb_transactions").alias("label"))
-    opening, median = daily.agg(F.min("date_complete"), or_zero(F.median("label"))).first()
-    history = (first_day - opening).days if opening else 0
+def _daily_series(past: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Per day from the first fact on, its ``age``, the network's ``total``, its ``weight`` and the lasting ``level``.
 
-    calendar = past.sparkSession.range(-history, days, numPartitions=1).select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_complete")
+    There is one row per day, so the calendar bounds these windows. A running median follows a step in volume
+    but not a short peak. The days ahead carry the last volume on, so that it also follows a recent step.
+    """
+    daily = past.groupBy("date_complete").agg(F.sum("nb_transactions").alias("total"))
+    opening = daily.agg(F.min("date_complete")).first()[0] or first_day
+    history = max((first_day - opening).days, 7)
+    calendar = past.sparkSession.range(-history, max(days, SEASON_DAYS), numPartitions=1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_complete"), (-F.col("id")).alias("age")
     )
-    is_example = (F.col("date_complete") < first_day) & (F.col("label") <= ONE_OFF_FACTOR * median)
-    series = calendar.join(daily, "date_complete", "left").fillna(0).withColumn("is_example", is_example)
-    if history < DAYS_FOR_RHYTHM:
-        return series.select("date_complete", "is_example", F.lit(1.0).alias("expected"))
+    total = F.when(F.col("age") > 0, or_zero("total"))
+    series = calendar.join(daily, "date_complete", "left").withColumn("total", total)
+
+    def median(column: str, reach: int, *by: Column) -> Column:
+        return F.percentile(column, 0.5).over(Window.partitionBy(*by).orderBy("age").rowsBetween(-reach, reach))
 
-    described = materialise(series.withColumn("features", _day_features(first_day, history > DAYS_FOR_SEASONS)))
-    learner = GeneralizedLinearRegression(family="poisson", regParam=1e-4, predictionCol="expected")
-    model = learner.fit(described.where("is_example"))
-    return model.transform(described).select("date_complete", "is_example", "expected")
+    around = F.greatest("weekly", median("total", 3, F.weekday("date_complete"))) + 1
+    weight = F.least(F.try_divide(ONE_OFF_FACTOR * around, "total") ** 2, F.lit(1.0))
+    return (
+        series.withColumn("weekly", F.when(F.col("age") > 3, median("total", 3)))
+        .withColumn("weekly", F.last("weekly", ignorenulls=True).over(Window.orderBy("date_complete")))
+        .withColumns({"weight": weight, "level": median("weekly", SEASON_DAYS)})
+    )
 
 
-def _day_features(first_day: date, with_seasons: bool) -> Column:
+def _with_rhythm(series: DataFrame) -> DataFrame:
+    """Add ``rhythm``, a day's volume relative to the level, by Poisson regression. Half a fact keeps logs finite."""
     day = F.col("date_complete")
-    features = [*(F.weekday(day) == weekday for weekday in range(7)), F.dayofmonth(day) <= PAY_DAYS]
-    if with_seasons:
-        features += [*(F.month(day) == month for month in range(1, 13)), F.datediff(day, F.lit(first_day)) / 365]
-    return feature_vector(features)
+    weekdays = [F.weekday(day) == weekday for weekday in range(7)]
+    months = [F.month(day) == month for month in range(1, 13)]
+    described = series.withColumn("features", feature_vector([*weekdays, *months, F.dayofmonth(day) <= PAY_DAYS]))
+    examples = described.withColumns({"label": F.col("total") + 0.5, "offset": F.log(F.col("level") + 0.5)})
+    learner = GeneralizedLinearRegression(
+        family="poisson", regParam=1e-3, weightCol="weight", offsetCol="offset", predictionCol="rhythm"
+    )
+    model = learner.fit(examples.where(F.col("age") > 0))
+    return model.transform(described.withColumn("offset", F.lit(0.0))).select(*series.columns, "rhythm")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tellerstar.functions.draws import DEFAULT_SEED, uniform
 from tellerstar.models.learning import channel_shares, feature_vector, log_amount
 from tellerstar.operators.frames import stack
+from tellerstar.operators.ordered import over_groups, position
 from tellerstar.operators.sizing import materialise
 from tellerstar.session import concurrently
 from tellerstar.star import Star
@@ -21,22 +22,24 @@ from tellerstar.star import Star
 # Birth years at which the model may bend; between two of them it interpolates.
 BIRTH_YEAR_KNOTS = range(1920, 2021, 5)
 
-# With at least this many different clients, K-means has no trouble finding its starting points.
-_AMPLE_VARIETY = 100
+# MLlib fails if it finds fewer starting points than groups, which a short search among few clients may.
+SEARCH_STEPS = 10
 
 
 def predict_segments(star: Star, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each client's segment as predicted from age and behaviour, flagged where it differs from the stored one.
 
-    Clients are split into folds, and each fold is predicted by a model learned on the others.
+    Clients are dealt out over folds in turn, and each fold is predicted by a model learned on the others.
+    A bank's only client gets the only segment there is.
     """
-    fold = F.floor(uniform("client_id", "fold", seed) * folds)
-    clients = materialise(_described_clients(star).withColumn("fold", fold))
-    used_folds = [row.fold for row in clients.select("fold").distinct().collect()]
+    drawn = materialise(_described_clients(star).withColumn("draw", uniform("client_id", "fold", seed)))
+    dealt = over_groups(drawn, [], ["draw", "client_id"], place=position())
+    clients = materialise(dealt.withColumn("fold", (F.col("place") - 1) % folds))
+    used_folds = range(min(folds, clients.count()))
     if len(used_folds) > 1:
         predicted = _predict_across_folds(clients, used_folds)
     else:
-        predicted = clients.withColumn("segment_predit", clients.agg(F.min("segment")).scalar())
+        predicted = clients.withColumn("segment_predit", F.col("segment"))
     differs = F.col("segment") != F.col("segment_predit")
     return predicted.select("client_id", "segment", "segment_predit", differs.alias("a_revoir"))
 
@@ -74,13 +77,12 @@ def behaviour_clusters(star: Star, groups: int = 5, starts: int = 4, seed: int =
     count = F.count("*")
     habits = feature_vector([F.log1p(count), F.log1p(F.sum(F.abs("montant")) / count), *channel_shares()])
     clients = materialise(star.facts.groupBy("client_id").agg(count.alias("nb_transactions"), habits.alias("habits")))
-    variety = clients.select("habits").distinct().limit(_AMPLE_VARIETY).count()
+    variety = clients.select("habits").distinct().limit(groups).count()
     if variety < 2:
         return clients.select("client_id", "nb_transactions", F.lit(1).alias("groupe"))
 
     scaled = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(clients).transform(clients)
-    # MLlib fails if it finds fewer starting points than groups, so it looks longer among few distinct clients.
-    learner = KMeans(k=min(groups, variety), initSteps=2 if variety == _AMPLE_VARIETY else 10, maxIter=30, tol=0.01)
+    learner = KMeans(k=variety, initSteps=SEARCH_STEPS, maxIter=30, tol=0.01)
     runs = (partial(learner.fit, scaled, {learner.seed: seed + start}) for start in range(starts))
     best = min(concurrently(clients.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select("client_id", "nb_transactions", (F.col("prediction") + 1).alias("groupe"))

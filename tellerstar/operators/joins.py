@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from tellerstar.session import shuffle_partitions
 
 # The share of rows that is looked at to find hot keys. It decides how rows are spread, never which are kept.
 SAMPLE_FRACTION = 0.01
-MAX_SALTED_KEYS = 500
 SALTS_PER_TASK = 4
 
 
@@ -38,17 +39,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     if not hot_hashes:
         return rows.join(table, keys, how)
 
+    # At most two keys per task can be that common, which bounds this broadcast.
+    hot = rows.sparkSession.createDataFrame(pa.table({"_hot": hot_hashes}))
+    salts = F.when(F.isnull("_hot"), 1).otherwise(SALTS_PER_TASK * tasks)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot")
+
     # The partition a row comes from separates even identical rows, and is the same when a task is retried.
-    is_hot, salts = key_hash.isin(hot_hashes), SALTS_PER_TASK * tasks
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted = with_salt(rows, F.spark_partition_id() % salts)
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
-    """The commonest values of a non-null column that hold at least ``min_share`` of a sample."""
+    """All values of a non-null column that hold at least ``min_share`` of a sample; no more than its inverse can."""
     counts = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
-    commonest = dict(counts.orderBy(F.desc("count"), "value").limit(MAX_SALTED_KEYS + 1).collect())
+    commonest = dict(counts.orderBy(F.desc("count"), "value").limit(math.ceil(1 / min_share) + 1).collect())
     sample_size = commonest.pop(None, 0)
     return [value for value, count in commonest.items() if count >= min_share * sample_size]
 
@@ -65,19 +72,6 @@ def count_unmatched(rows: DataFrame, keys: DataFrame) -> Column:
     return unmatched.agg(or_zero(F.sum("count"))).scalar()
 
 
-def within_range_of(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """``table`` without the rows that lie outside the range of ``keys`` and so cannot match one.
-
-    The bounds reach the Parquet scan as constants, so a batch of recent keys does not read a table's history.
-    """
-    if is_small(table):
-        return table
-    bounds = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)).first()
-    for (name, kind), (low, high) in zip(keys.dtypes, bounds):
-        table = table.where(F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) | F.isnull(name))
-    return table
-
-
 def outer_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The full outer join on a key that is unique on both sides.
 

@@ -1,4 +1,4 @@
-"""Changing some rows of a stored table. Only the files that hold those rows are written anew."""
+"""Changing some rows of a stored table. It is kept in key order, so only the few files that hold them are touched."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.operators.joins import join_nulls_equal, outer_join, within_range_of
+from tellerstar.operators.joins import join_nulls_equal, outer_join
 from tellerstar.operators.ordered import first_per_key
-from tellerstar.operators.sizing import reusable
+from tellerstar.operators.sizing import is_small
 from tellerstar.schema import ENVELOPE
 from tellerstar.sources.warehouse import Draft
 
@@ -23,22 +23,21 @@ MESSAGE_ORDER = ["recu_le", "message_id"]
 
 
 def upsert(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Replace the stored rows that share a key with ``rows``, nulls being equal, and add the others."""
+    """Replace the stored rows that share a key with ``rows``, a written table, and add the others. Nulls are equal."""
     if name in draft:
-        rows = reusable(rows)
         keys = rows.select(*key)
         neighbours = join_nulls_equal(draft.detach(name, keys), keys, key, "left_anti")
         rows = neighbours.unionByName(rows)
-    draft.write(name, rows, append=True)
+    draft.write_sorted(name, rows, key, append=True)
 
 
 def insert_new(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
     """Add the rows whose key is not stored yet."""
     if name in draft:
         keys = rows.select(key)
-        repeats = within_range_of(draft.read(name).select(key), keys).join(keys, key, "left_semi")
+        repeats = draft.read_around(name, keys).select(key).join(keys, key, "left_semi")
         rows = rows.join(repeats, key, "left_anti").select(rows.columns)
-    draft.write(name, rows, append=True)
+    draft.write_sorted(name, rows, [key], append=True)
 
 
 def add_to_totals(draft: Draft, name: str, deltas: DataFrame, key: Sequence[str]) -> None:
@@ -53,19 +52,20 @@ def latest_per_key(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(messages, key, [F.desc(column) for column in MESSAGE_ORDER])
 
 
-def merge_latest(draft: Draft, name: str, latest: DataFrame, key: str, initial: DataFrame) -> DataFrame:
+def merge_latest(draft: Draft, name: str, latest: DataFrame, key: str, initial: DataFrame | None = None) -> DataFrame:
     """Let each message replace or add the row of its key, unless the stored row came from a later message.
 
     ``latest`` is a written table with one message per key: the table's columns, ``message_id`` and
     ``recu_le``. The last two are stored with the row, so the outcome does not depend on how messages are
-    ordered, batched or repeated. A table that the warehouse lacks starts as a copy of ``initial``, which
-    is made in the same pass as the merge.
+    ordered, batched or repeated. A table that the warehouse lacks starts empty, or as a copy of
+    ``initial``, which is made in the same pass as the merge.
 
     Returns every row that was written, as read back, with its ``effet`` and, if it was updated, the
     earlier row as ``avant``.
     """
     values = [column for column in latest.columns if column not in (key, *MESSAGE_ORDER)]
-    stored = draft.detach(name, latest.select(key)) if name in draft else initial
+    copies = name not in draft and initial is not None
+    stored = draft.detach(name, latest.select(key)) if name in draft else initial if copies else latest.limit(0)
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(key, F.struct(*values, *MESSAGE_ORDER).alias(side))
@@ -82,7 +82,9 @@ def merge_latest(draft: Draft, name: str, latest: DataFrame, key: str, initial:
         .withColumn("effet", F.when(F.isnull("old"), INSERTED).when(is_same, UNCHANGED).otherwise(UPDATED))
         .select(key, "row.*", "effet", F.when(F.col("effet") == UPDATED, F.col("old")).alias("avant"))
     )
-    return draft.write(name, merged, columns=latest.columns, append=True)
+    # Few messages are broadcast, so the copy keeps the order of its source without any shuffle.
+    keeps_order = copies and is_small(latest)
+    return draft.write_sorted(name, merged, [key], columns=latest.columns, append=True, as_it_is=keeps_order)
 
 
 def changed_rows(merged: DataFrame) -> DataFrame:

@@ -238,15 +238,21 @@ def _merged(stored: str, winners: str, key: str) -> str:
     SELECT *, 'unchanged' FROM {stored} ANTI JOIN {winners} USING ({key})"""
 
 
-def _fact_merge_steps(clients: str, branches: str) -> str:
+def _usable_messages(clients: str, branches: str, calendar: str = "star_date") -> str:
     return f"""
-fact_winners AS (
     SELECT {_FACT_COLUMNS}, message_id, recu_le
     FROM (SELECT message_id, recu_le, transaction_id, client_id, {TRANSACTION_VALUES} FROM transaction_feed) m
     JOIN (FROM {branches} QUALIFY count(*) OVER (PARTITION BY nom_agence, ville) = 1) a
         ON a.nom_agence = m.nom_agence AND a.ville = m.ville_agence
-    JOIN star_date ON date_complete = date_transaction
-    WHERE {_FACT_FITS} AND montant IS NOT NULL AND frais IS NOT NULL AND client_id IN (SELECT client_id FROM {clients})
+    JOIN {calendar} ON date_complete = date_transaction
+    WHERE {_FACT_FITS} AND montant IS NOT NULL AND frais IS NOT NULL
+      AND client_id IN (SELECT client_id FROM {clients})"""
+
+
+def _fact_merge_steps(*dimensions: str) -> str:
+    return f"""
+fact_winners AS (
+    {_usable_messages(*dimensions)}
     QUALIFY row_number() OVER (PARTITION BY transaction_id {_LATEST}) = 1
 ),
 merged_facts AS ({_merged("star_transactions", "fact_winners", "transaction_id")})"""
@@ -298,6 +304,43 @@ FROM effects
 GROUP BY table_name
 """
 
+_EXTENDED_DIMENSIONS = ("merged_clients", "merged_branches", "extended_calendar")
+
+QUARANTINE_REPLAY = f"""
+WITH {_CLIENT_MERGE_STEPS}, {_BRANCH_MERGE_STEPS},
+extended_calendar AS (
+    SELECT date_id, date_complete FROM star_date
+    UNION ALL
+    SELECT last_id + later, last_day + later::INTEGER
+    FROM (SELECT *, unnest(generate_series(1, DATE '2024-12-31' - last_day)) AS later
+          FROM (SELECT max(date_id) AS last_id, max(date_complete) AS last_day FROM star_date))
+),
+{_fact_merge_steps(*_EXTENDED_DIMENSIONS)},
+quarantined AS (
+    SELECT DISTINCT message_id, transaction_id FROM transaction_feed
+    WHERE message_id NOT IN (SELECT message_id FROM ({_usable_messages("star_client", "star_agence")}))
+)
+SELECT message_id, transaction_id,
+       CASE WHEN message_id IN (SELECT message_id FROM fact_winners) THEN 'loaded'
+            WHEN message_id IN (SELECT message_id FROM ({_usable_messages(*_EXTENDED_DIMENSIONS)})) THEN 'superseded'
+            ELSE 'held' END AS etat,
+       client_id, agence_id, date_id, montant, statut
+FROM quarantined LEFT JOIN merged_facts USING (transaction_id)
+"""
+
+STAR_RETENTION_PURGE = f"""
+WITH facts AS (
+    SELECT client_id, if(is_old, montant, NULL) AS archived, if(is_old, NULL, montant) AS kept
+    FROM (SELECT *, date_id IN (SELECT date_id FROM star_date WHERE date_complete < DATE '2023-01-01') AS is_old
+          FROM star_transactions)
+)
+SELECT client_id, count(archived) AS nb_archivees, {total_of("archived")} AS montant_archive,
+       count(kept) AS nb_conservees, {total_of("kept")} AS montant_conserve,
+       count(nom) > 0 AND (nb_archivees = 0 OR nb_conservees > 0) AS est_present
+FROM star_client FULL JOIN facts USING (client_id)
+GROUP BY client_id
+"""
+
 MONTHLY_TREND_RESTATEMENT = f"""
 WITH {FACT_MERGE_STEPS},
 both_sides AS (

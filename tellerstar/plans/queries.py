@@ -7,6 +7,7 @@ the result. Nothing at ``location`` changes. Each docstring names the query's ``
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,14 @@ from tellerstar.plans import (
     history,
     incremental,
     refresh,
+    replay,
     restatement,
+    retention,
     staging,
     star_load,
 )
 from tellerstar.plans.star_load import Period
-from tellerstar.quality import profiling
+from tellerstar.quality import audit, profiling
 from tellerstar.schema import (
     CLIENT_LINES,
     CRM_FEED,
@@ -39,7 +42,8 @@ from tellerstar.schema import (
     TRANSACTION_FEED,
     TRANSACTION_LINES,
 )
-from tellerstar.sources.csv_files import CsvExport, read_csv
+from tellerstar.session import concurrently, work_folder
+from tellerstar.sources.csv_files import CsvExport, read_csv, write_csv
 from tellerstar.sources.tables import open_staging, open_star, read_table, table_path
 from tellerstar.sources.warehouse import Warehouse
 
@@ -53,11 +57,12 @@ def ingest_rejects(spark: SparkSession, location: str) -> DataFrame:
     return staging.rejected_records(staging.check_exports(Warehouse.temporary(spark), exports))
 
 
-def csv_export(spark: SparkSession, location: str) -> DataFrame:
-    """The staged transactions, exported as CSV files and read back."""
+def csv_export(spark: SparkSession, location: str, path: str | None = None) -> DataFrame:
+    """The staged transactions, exported as CSV files, in place of those at ``path`` if given, and read back."""
     table = STAGING_TRANSACTIONS
-    release = deliveries.export_csv(Warehouse.temporary(spark), {table: read_table(spark, location, table)})
-    return read_csv(spark, release.export_folder(table.name), table)
+    path = path or f"{work_folder(spark, 'exports')}/{deliveries.EXPORT_NAMES[table]}"
+    write_csv(read_table(spark, location, table), path)
+    return read_csv(spark, path, table)
 
 
 def clean_clients(spark: SparkSession, location: str) -> DataFrame:
@@ -81,7 +86,7 @@ def clean_transactions(spark: SparkSession, location: str) -> DataFrame:
 def cleaning_run(spark: SparkSession, location: str) -> DataFrame:
     """Counts before and after the whole cleaning stage, the range of amounts, and remaining orphans."""
     release = refresh.run_cleaning(Warehouse.temporary(spark), *open_staging(spark, location))
-    return release.read(refresh.CLEANING_SUMMARY)
+    return release.read(audit.CLEANING_SUMMARY)
 
 
 def client_duplicate_map(spark: SparkSession, location: str) -> DataFrame:
@@ -177,6 +182,27 @@ def fact_upsert(spark: SparkSession, location: str) -> DataFrame:
     return merged.select(*FACT.columns, "effet")
 
 
+def quarantine_replay(spark: SparkSession, location: str, last_day: date = date(2024, 12, 31)) -> DataFrame:
+    """What becomes of the unusable messages once the dimensions have caught up, the calendar to ``last_day``."""
+    star, target = open_star(spark, location), Warehouse.temporary(spark)
+    crm, transactions = (read_table(spark, location, feed) for feed in (CRM_FEED, TRANSACTION_FEED))
+    draft = target.draft()
+    concurrently(
+        spark,
+        lambda: incremental.merge_facts(draft, star, transactions),
+        lambda: incremental.merge_dimensions(draft, star, crm, transactions),
+    )
+    draft.publish()
+    return replay.replay_quarantine(target, last_day)
+
+
+def star_retention_purge(spark: SparkSession, location: str, cutoff: date = date(2023, 1, 1)) -> DataFrame:
+    """Per client, the facts that a purge before ``cutoff`` archives and leaves, and whether the client stays."""
+    star, target = open_star(spark, location), Warehouse.temporary(spark)
+    refresh.import_star(target, star)
+    return retention.purge_report(retention.purge(target, cutoff), star.clients)
+
+
 def monthly_trend_restatement(spark: SparkSession, location: str) -> DataFrame:
     """The months of the stored monthly report that late and corrected transactions move."""
     star, feed = open_star(spark, location), read_table(spark, location, TRANSACTION_FEED)
@@ -201,10 +227,9 @@ def report_pack(spark: SparkSession, location: str, as_of: date = reports.DEFAUL
     return deliveries.control_totals(release)
 
 
-def star_flat_extract(spark: SparkSession, location: str) -> DataFrame:
-    """The whole star as one wide table, stored by year and month."""
-    release = deliveries.publish_flat_extract(Warehouse.temporary(spark), open_star(spark, location))
-    return release.read(deliveries.FLAT_EXTRACT)
+def star_flat_extract(spark: SparkSession, location: str, path: str | None = None) -> DataFrame:
+    """The whole star as one wide table, stored by year and month, in place of the one at ``path`` if given."""
+    return deliveries.write_flat_extract(open_star(spark, location), path or work_folder(spark, "extract"))
 
 
 def inject_client_defects(spark: SparkSession, location: str) -> DataFrame:
@@ -224,6 +249,6 @@ def inject_duplicate_clients(spark: SparkSession, location: str) -> DataFrame:
 
 def generate_dirty_exports(spark: SparkSession, location: str) -> DataFrame:
     """The star written out as the two dirty CSV exports that a refresh starts from, and the profile of those files."""
-    release = deliveries.export_csv(Warehouse.temporary(spark), defects.dirty_exports(open_star(spark, location)))
-    written = (read_csv(spark, release.export_folder(table.name), table) for table in STAGING_TABLES)
-    return profiling.raw_profile(*written)
+    paths = deliveries.export_sources(defects.dirty_exports(open_star(spark, location)), work_folder(spark, "exports"))
+    readers = (partial(read_csv, spark, path, table) for path, table in zip(paths, STAGING_TABLES))
+    return profiling.raw_profile(*concurrently(spark, *readers))

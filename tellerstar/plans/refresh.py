@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.functions.measures import or_zero
-from tellerstar.operators.frames import empty_frame, row_counts, stack
+from tellerstar.operators.frames import conform, empty_frame, row_counts, stack
 from tellerstar.operators.screening import declared_rules, is_faulty, passed, screen
 from tellerstar.operators.sizing import materialise
 from tellerstar.plans import cleaning, staging, star_load
 from tellerstar.plans.star_load import Period
 from tellerstar.quality import integrity, profiling
+from tellerstar.quality.audit import CLEANING_SUMMARY, REFRESH_AUDIT, STAGING_PROFILE, refresh_audit
 from tellerstar.schema import (
     CLEAN_CLIENTS,
     CLEAN_TRANSACTIONS,
@@ -23,22 +24,17 @@ from tellerstar.schema import (
     DIM_CLIENT,
     DIM_DATE,
     FACT,
-    STAGING_CLIENTS,
     STAGING_TABLES,
-    STAGING_TRANSACTIONS,
     STAR_TABLES,
     Table,
 )
-from tellerstar.session import concurrently
+from tellerstar.session import concurrently, work_scope
 from tellerstar.sources.files import fingerprint
 from tellerstar.sources.warehouse import Draft, Release, Warehouse
 from tellerstar.star import Star
 
 logger = logging.getLogger(__name__)
 
-STAGING_PROFILE = "staging_profile"
-CLEANING_SUMMARY = "cleaning_summary"
-
 
 def _log_step(step: str) -> None:
     logger.info("full refresh: %s", step)
@@ -50,26 +46,34 @@ def full_refresh(
     transactions_path: str,
     period: Period = Period(),
     *,
-    multiline: bool = False,
     on_step: Callable[[str], None] = _log_step,
 ) -> Release:
     """Rebuild every table from two CSV exports. ``on_step`` is told the name of each step as it starts.
 
-    Readers keep the earlier star until the new one is complete and checked. A run that stopped is simply
-    started again: it goes on after its last finished step, unless the exports or the arguments have changed.
+    Readers keep the earlier star until the new one is complete and checked, and get ``refresh_audit`` with it.
+    A run that stopped is simply started again: it goes on after its last finished step, unless the exports or
+    the arguments have changed.
     """
 
-    def clean(draft: Draft) -> None:
-        cleaning.write_clean_tables(draft, draft.read(STAGING_CLIENTS.name), draft.read(STAGING_TRANSACTIONS.name))
+    def staged(draft: Draft) -> list[DataFrame]:
+        return [draft.read(table.name) for table in STAGING_TABLES]
+
+    def check(draft: Draft) -> None:
+        concurrently(
+            draft.spark,
+            lambda: integrity.require_sound_star(Star.of(draft)),
+            lambda: draft.write(REFRESH_AUDIT, refresh_audit(draft)),
+        )
 
     steps = {
-        "staging": lambda draft: staging.stage_files(draft, clients_path, transactions_path, multiline=multiline),
-        "cleaning": clean,
+        "staging": lambda draft: staging.stage_files(draft, clients_path, transactions_path),
+        "profile": lambda draft: draft.write(STAGING_PROFILE, profiling.raw_profile(*staged(draft))),
+        "cleaning": lambda draft: _clean_and_verify(draft, *staged(draft)),
         "dimensions": lambda draft: star_load.write_dimensions(draft, period),
         "facts": star_load.write_facts,
-        "checks": lambda draft: integrity.require_sound_star(Star.of(draft)),
+        "checks": check,
     }
-    run_key = repr((clients_path, period, multiline, fingerprint(target.spark, clients_path, transactions_path)))
+    run_key = repr((clients_path, period, fingerprint(target.spark, clients_path, transactions_path)))
     return target.run_steps(run_key, steps, on_step).publish()
 
 
@@ -83,11 +87,7 @@ def run_cleaning(target: Warehouse, staged_clients: DataFrame, staged_transactio
     """Profile the staged tables, replace both clean tables, and store what the checks on them found."""
     draft = target.draft()
     draft.write(STAGING_PROFILE, profiling.raw_profile(staged_clients, staged_transactions))
-    cleaning.write_clean_tables(draft, staged_clients, staged_transactions)
-    summary = integrity.cleaning_summary(
-        staged_clients, staged_transactions, draft.read(CLEAN_CLIENTS), draft.read(CLEAN_TRANSACTIONS)
-    )
-    integrity.require_sound_cleaning(draft.write(CLEANING_SUMMARY, summary))
+    _clean_and_verify(draft, staged_clients, staged_transactions)
     return draft.publish()
 
 
@@ -119,13 +119,26 @@ def reload_star_strictly(
 def import_star(target: Warehouse, star: Star) -> Release:
     """Publish a copy of an existing star, as it is."""
     draft = target.draft()
-    concurrently(target.spark, *(partial(draft.replace, table, star.table(table)) for table in STAR_TABLES))
+
+    def copy(table: Table) -> None:
+        draft.write_sorted(table.name, conform(star.table(table), table), [table.key], as_it_is=True)
+
+    concurrently(target.spark, *(partial(copy, table) for table in STAR_TABLES))
     return draft.publish()
 
 
+def _clean_and_verify(draft: Draft, staged_clients: DataFrame, staged_transactions: DataFrame) -> None:
+    cleaning.write_clean_tables(draft, staged_clients, staged_transactions)
+    summary = integrity.cleaning_summary(
+        staged_clients, staged_transactions, draft.read(CLEAN_CLIENTS), draft.read(CLEAN_TRANSACTIONS)
+    )
+    integrity.require_sound_cleaning(draft.write(CLEANING_SUMMARY, summary))
+
+
 def _load_and_publish(draft: Draft, period: Period) -> Release:
-    star_load.write_dimensions(draft, period)
-    star_load.write_facts(draft)
+    with work_scope(draft.spark):
+        star_load.write_dimensions(draft, period)
+        star_load.write_facts(draft)
     integrity.require_sound_star(Star.of(draft))
     return draft.publish()
 

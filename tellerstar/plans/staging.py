@@ -14,7 +14,7 @@ from tellerstar.operators.screening import Rule, refused, screen, within_widths
 from tellerstar.operators.sizing import materialise
 from tellerstar.schema import STAGING_CLIENTS, STAGING_TABLES, STAGING_TRANSACTIONS, STAR_TABLES, Table
 from tellerstar.session import concurrently
-from tellerstar.sources.csv_files import CsvExport, open_export
+from tellerstar.sources.csv_files import CsvExport
 from tellerstar.sources.warehouse import Draft, Release, Warehouse, rejects_of
 
 logger = logging.getLogger(__name__)
@@ -32,9 +32,17 @@ def files_of(table: Table) -> str:
 
 
 def screen_records(table: Table, export: CsvExport, layouts: DataFrame) -> DataFrame:
-    """An export's records, tagged if their file lacks a column of the table or one of their values is too long."""
+    """An export's records, tagged if their file lacks a column, a quote stays open or a value is too long.
+
+    A file that cannot be read under its name is one tagged row, without a line.
+    """
     complete_header = [Rule("missing_column", name, f"positions[{i}] = 0") for i, name in enumerate(table.columns)]
-    return screen(export.records(layouts, table.columns), complete_header + within_widths(table.widths))
+    rules = [*complete_header, Rule("unclosed_quote", "line", "is_open"), *within_widths(table.widths)]
+    screened = screen(export.records(layouts, table.columns), rules)
+    if not export.hidden_files:
+        return screened
+    hidden = screened.sparkSession.range(1).select(F.explode(F.lit(list(export.hidden_files))).alias("file_name"))
+    return stack([screened, screen(hidden, [Rule("hidden_file", "file_name", "true")])])
 
 
 def stage_export(draft: Draft, table: Table, export: CsvExport, *, append: bool = False) -> None:
@@ -44,38 +52,35 @@ def stage_export(draft: Draft, table: Table, export: CsvExport, *, append: bool
     draft.write_screened(table.name, screened, ["file_name", *table.columns], EVIDENCE, append=append)
 
 
-def stage_path(draft: Draft, table: Table, path: str, *, multiline: bool = False) -> int:
-    """Stage a CSV file or folder, and return the number of refused records.
-
-    Set ``multiline`` if quoted values may hold line breaks.
-    """
-    stage_export(draft, table, open_export(draft.spark, path, multiline))
+def stage_path(draft: Draft, table: Table, path: str) -> int:
+    """Stage a CSV file or folder, and return the number of refused records."""
+    stage_export(draft, table, CsvExport.from_files(draft.spark, path))
     refusals = draft.read(rejects_of(table.name)).count()
     logger.info("%s: %d records refused, see %s", path, refusals, rejects_of(table.name))
     return refusals
 
 
-def stage_files(draft: Draft, clients_path: str, transactions_path: str, *, multiline: bool = False) -> None:
+def stage_files(draft: Draft, clients_path: str, transactions_path: str) -> None:
     """Recreate the staging and star tables, empty, and fill the staging tables from two CSV files or folders."""
     draft.create(*STAGING_TABLES, *STAR_TABLES)
     concurrently(
         draft.spark,
-        lambda: stage_path(draft, STAGING_CLIENTS, clients_path, multiline=multiline),
-        lambda: stage_path(draft, STAGING_TRANSACTIONS, transactions_path, multiline=multiline),
+        lambda: stage_path(draft, STAGING_CLIENTS, clients_path),
+        lambda: stage_path(draft, STAGING_TRANSACTIONS, transactions_path),
     )
 
 
-def load_table(target: Warehouse, table: Table, path: str, *, multiline: bool = False) -> Release:
+def load_table(target: Warehouse, table: Table, path: str) -> Release:
     """Replace one staging table by the records of a CSV file or folder."""
     draft = target.draft()
-    stage_path(draft, table, path, multiline=multiline)
+    stage_path(draft, table, path)
     return draft.publish()
 
 
-def load_staging(target: Warehouse, clients_path: str, transactions_path: str, *, multiline: bool = False) -> Release:
+def load_staging(target: Warehouse, clients_path: str, transactions_path: str) -> Release:
     """Run the staging load on its own, and store a preview. The star is empty until it is loaded again."""
     draft = target.draft()
-    stage_files(draft, clients_path, transactions_path, multiline=multiline)
+    stage_files(draft, clients_path, transactions_path)
     draft.write(PREVIEW, preview(draft))
     return draft.publish()
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerstar.functions.dates import is_weekend, month_name, weekday_name
+from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import flag_known, lookup
 from tellerstar.operators.ordered import over_groups, position
-from tellerstar.operators.screening import FAULT, Rule, declared_rules, not_null, passed, refused, screen, within_widths
+from tellerstar.operators.screening import Rule, declared_rules, not_null, passed, refused, screen, within_widths
 from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.plans import cleaning
 from tellerstar.schema import BRANCH_COLUMNS, CLEAN_CLIENTS, CLEAN_TRANSACTIONS, DIM_BRANCH, DIM_CLIENT, DIM_DATE, FACT
@@ -104,22 +105,31 @@ def screen_facts(clean_transactions: DataFrame, dimensions: Star, refused_client
     return screen(with_keys(flagged, dimensions.branches, dimensions.calendar), FACT_RULES)
 
 
-def settle_facts(candidates: DataFrame) -> DataFrame:
-    """The facts among the sound candidates, each with the number of its ``copies``, and the disputed ids, tagged.
+def repeated_ids(transactions: DataFrame) -> DataFrame:
+    """The few transaction ids that occur more than once. Only ids are shuffled to find them."""
+    return transactions.groupBy(FACT.key).count().where(F.col("count") > 1).select(FACT.key)
+
+
+def settle_repeats(candidates: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One version of each repeated id among the sound candidates, with its ``copies`` and ``id_is_disputed``.
 
     An id is disputed if its candidates disagree, as none can be preferred. The least and the greatest
     version are enough to tell, and both combine before the shuffle, however often an id is repeated.
-    A transaction that matches several branches gives no fact either.
     """
     version = F.struct(*FACT.attributes, "nb_agences")
-    versions = (
-        passed(candidates)
+    return (
+        lookup(passed(candidates), repeated, FACT.key, "left_semi")
         .groupBy(FACT.key)
         .agg(F.min(version).alias("least"), F.max(version).alias("greatest"), F.count("*").alias("copies"))
-        .withColumn("id_is_disputed", F.col("least") != F.col("greatest"))
-        .where("id_is_disputed OR least.nb_agences = 1")
+        .select(FACT.key, "least.*", "copies", (F.col("least") != F.col("greatest")).alias("id_is_disputed"))
     )
-    return screen(versions, [CONFLICTING_VERSIONS]).select(FACT.key, "least.*", "copies", FAULT).drop("nb_agences")
+
+
+def facts_among(candidates: DataFrame, settled: DataFrame) -> DataFrame:
+    """The facts, each with the number of its ``copies``. A transaction that matches several branches gives none."""
+    singles = lookup(passed(candidates), settled.select(FACT.key), FACT.key, "left_anti").withColumn("copies", F.lit(1))
+    agreed = stack([singles, settled.where(~F.col("id_is_disputed"))])
+    return agreed.where(F.col("nb_agences") == 1).select(*FACT.columns, "copies")
 
 
 def write_calendar(draft: Draft, period: Period) -> DataFrame:
@@ -157,33 +167,46 @@ def write_dimensions(draft: Draft, period: Period) -> None:
 
 
 def write_facts(draft: Draft) -> None:
-    """Replace the fact table from the draft's clean transactions, quarantining every row that gives no fact."""
+    """Replace the fact table, sorted by id, from the draft's clean transactions, and quarantine what gives no fact."""
     transactions = draft.read(CLEAN_TRANSACTIONS)
-    candidates = screen_facts(transactions, Star.of(draft), draft.read(rejects_of(DIM_CLIENT.name)))
-    draft.write_screened(FACT.name, settle_facts(candidates), FACT.columns, evidence=[FACT.key])
-
-    # So far the quarantine only names the disputed ids. Put all refused rows in their place.
-    disputed_ids = draft.read(rejects_of(FACT.name)).select(FACT.key)
-    explained = screen(flag_known(candidates, disputed_ids, "id_is_disputed"), [CONFLICTING_VERSIONS, AMBIGUOUS_BRANCH])
-    draft.write(rejects_of(FACT.name), refused(explained, transactions.columns))
+    candidates, repeated = concurrently(
+        draft.spark,
+        lambda: materialise(screen_facts(transactions, Star.of(draft), draft.read(rejects_of(DIM_CLIENT.name)))),
+        lambda: materialise(repeated_ids(transactions)),
+    )
+    settled = materialise(settle_repeats(candidates, repeated))
+    flagged = flag_known(candidates, settled.where("id_is_disputed").select(FACT.key), "id_is_disputed")
+    explained = screen(flagged, [CONFLICTING_VERSIONS, AMBIGUOUS_BRANCH])
+    concurrently(
+        draft.spark,
+        lambda: draft.write_sorted(FACT.name, facts_among(candidates, settled).drop("copies"), [FACT.key]),
+        lambda: draft.write(rejects_of(FACT.name), refused(explained, transactions.columns)),
+    )
 
 
 def star_from_clean(clean_clients: DataFrame, clean_transactions: DataFrame, period: Period) -> Star:
     """The star that a load would give, without a warehouse. Its facts also have their number of ``copies``."""
     spark = clean_clients.sparkSession
-    clients, branches = concurrently(
+    clients, branches, repeated = concurrently(
         spark,
         lambda: materialise(screen_clients(clean_clients)),
         lambda: materialise(passed(screen_branches(clean_transactions))),
+        lambda: materialise(repeated_ids(clean_transactions)),
     )
     calendar = build_calendar(spark, period)
     dimensions = Star({DIM_DATE: calendar, DIM_CLIENT: passed(clients), DIM_BRANCH: number_branches(branches)}.get)
     candidates = screen_facts(clean_transactions, dimensions, refused(clients, ["client_id"]))
-    return dimensions.with_facts(passed(settle_facts(candidates)))
+    return dimensions.with_facts(facts_among(candidates, materialise(settle_repeats(candidates, repeated))))
 
 
 def star_from_staged(staged_clients: DataFrame, staged_transactions: DataFrame, period: Period = Period()) -> Star:
     """The star that cleaning and loading would give, to run reports on staged data without publishing it."""
-    clients = materialise(cleaning.clean_clients(staged_clients))
-    transactions = reusable(cleaning.clean_transactions(staged_transactions, cleaning.distinct_ids(clients)))
-    return star_from_clean(clients, transactions, period)
+
+    def clean_clients() -> DataFrame:
+        return materialise(cleaning.clean_clients(staged_clients))
+
+    def clean_transactions() -> DataFrame:
+        client_ids = reusable(cleaning.surviving_ids(staged_clients))
+        return passed(materialise(cleaning.screen_transactions(staged_transactions, client_ids).drop(cleaning.SOURCE)))
+
+    return star_from_clean(*concurrently(staged_clients.sparkSession, clean_clients, clean_transactions), period)

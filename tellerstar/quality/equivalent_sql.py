@@ -5,7 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from tellerstar.functions.equivalent_sql import date_of, fee_of, id_of, money_of, rows_where, total_of, trimmed
-from tellerstar.plans.equivalent_sql import CLEANING_STEPS, CLIENT_CLEANING_STEPS, CLIENT_VALUES, STAR_STEPS
+from tellerstar.plans.equivalent_sql import (
+    CLEANING_RUN,
+    CLEANING_STEPS,
+    CLIENT_CLEANING_STEPS,
+    CLIENT_VALUES,
+    STAR_STEPS,
+)
 from tellerstar.schema import (
     DIM_DATE,
     DIMENSIONS,
@@ -239,3 +245,38 @@ fates AS (
 )
 SELECT motif, count(*) AS nb_lignes, {total_of("montant")} AS montant_total FROM fates GROUP BY motif
 """
+
+
+def _through_csv(table: Table) -> str:
+    """Defines ``<table>_exported`` with whether each row ``fits``, and the table as staged from the export."""
+    values = ", ".join(f"nullif({name}, '') AS {name}" for name in table.columns)
+    fits = " AND ".join(f"length(coalesce({name}, '')) <= {width}" for name, width in table.widths.items())
+    return f"""
+{table.name}_exported AS (
+    SELECT {values}, {fits} AS fits, regexp_matches(concat({", ".join(table.columns)}), '[\\r\\n]') AS has_break
+    FROM main.{table.name}
+),
+{table.name} AS (SELECT * EXCLUDE (fits, has_break) FROM {table.name}_exported WHERE fits)"""
+
+
+def _as_figures(stage: str, one_row: str) -> str:
+    return f"""
+    SELECT '{stage}', mesure, valeur
+    FROM (SELECT COLUMNS(*)::DECIMAL(22, 2) FROM ({one_row}))
+    UNPIVOT INCLUDE NULLS (valeur FOR mesure IN (COLUMNS(*)))"""
+
+
+REFRESH_AUDIT_TRAIL = f"""
+WITH {_through_csv(STAGING_CLIENTS)}, {_through_csv(STAGING_TRANSACTIONS)}, {STAR_STEPS},
+exported AS (FROM staging_clients_exported UNION ALL BY NAME FROM staging_transactions_exported),
+figures(etape, mesure, valeur) AS (
+    SELECT 'staging', 'rejets', {rows_where("NOT fits")} FROM exported
+    UNION ALL SELECT 'staging', 'multilignes', {rows_where("fits AND has_break")} FROM exported
+    UNION ALL {_as_figures("raw", RAW_PROFILE)}
+    UNION ALL {_as_figures("clean", CLEANING_RUN)}
+    UNION ALL SELECT 'raw_genre', genre, count(*) FROM staging_clients GROUP BY genre
+    UNION ALL SELECT 'clean_genre', genre, count(*) FROM staging_clients_clean GROUP BY genre
+    {" ".join(f"UNION ALL SELECT 'star', '{table.name}', count(*) FROM {table.name}" for table in STAR_TABLES)}
+)
+SELECT etape, mesure, valeur::DECIMAL(22, 2) AS valeur FROM figures
+"""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerstar.operators.frames import row_counts
 from tellerstar.operators.sizing import reusable
-from tellerstar.plans import cleaning, refresh
+from tellerstar.plans import cleaning, deliveries, refresh
 from tellerstar.plans.star_load import Period
-from tellerstar.quality import constraints, integrity, profiling, reconciliation
+from tellerstar.quality import audit, constraints, integrity, profiling, reconciliation
 from tellerstar.schema import STAGING_CLIENTS, STAGING_TABLES, STAGING_TRANSACTIONS, STAR_TABLES, TRANSACTION_FEED
+from tellerstar.session import work_folder
 from tellerstar.sources.tables import open_staging, open_star, open_tables, read_table
 from tellerstar.sources.warehouse import Warehouse
 
@@ -96,3 +97,10 @@ def _clean_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFr
     staged_clients, staged_transactions = open_staging(spark, location)
     clients = reusable(cleaning.clean_clients(staged_clients))
     return clients, cleaning.clean_transactions(staged_transactions, cleaning.distinct_ids(clients))
+
+
+def refresh_audit_trail(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """The audit of a full refresh from the staged tables, written out as the two exports, into ``folder`` if given."""
+    staged = dict(zip(STAGING_TABLES, open_staging(spark, location)))
+    exports = deliveries.export_sources(staged, folder or work_folder(spark, "exports"))
+    return refresh.full_refresh(Warehouse.temporary(spark), *exports).read(audit.REFRESH_AUDIT)

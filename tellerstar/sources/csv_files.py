@@ -1,72 +1,74 @@
 """CSV exports in which every file has its own header.
 
-Spark's CSV source applies one column order to a whole folder and cannot say which line a record was on.
-Exports are therefore read as numbered lines of text, and ``from_csv`` splits each under its file's header.
+Spark's CSV source applies one column order to a whole folder, cannot say which line a record was on, and
+gives a whole file to one task if values may hold line breaks. Exports are therefore read as numbered lines
+of text. The few lines that a quoted value spans are put together, and each record is split under its
+file's header.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerstar.functions.measures import or_zero
-from tellerstar.functions.standardise import empty_to_null
 from tellerstar.operators.joins import lookup
+from tellerstar.operators.ordered import over_groups, previous, running_sum
 from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.schema import Table
 from tellerstar.session import set_defaults
+from tellerstar.sources import csv_syntax
+from tellerstar.sources.csv_syntax import record_of, split_fields, unquoted
 from tellerstar.sources.files import Folder
 
-# Commas between fields, quotes doubled inside quotes, nothing trimmed, backslashes ordinary.
-DIALECT = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-_HEADER_FIELD = r'("(?:[^"]|"")*+"|[^,]*),'
+# A quote that stays open for more lines is taken for a stray one, which costs its own line and no other.
+MAX_RECORD_LINES = 2**17
+
+# Spark reads no file whose name starts like this.
+_HIDDEN_CSV = "[_.]*.{csv,CSV,csv.gz}"
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest bits.
 _ROW_BITS = 33
 
+_PLACE = ["file_name", "line_no"]
+
 
 @dataclass(frozen=True)
 class CsvExport:
-    """All ``lines`` of some files and the ``headers`` among them, both as ``(file_name, line_no, line)``."""
+    """All ``lines`` of some files and the ``headers`` among them, both as ``(file_name, line_no, line)``.
+
+    A record with quoted line breaks is one row, under the number of its first line. ``hidden_files`` are
+    those that Spark will not read.
+    """
 
     lines: DataFrame
     headers: DataFrame
+    hidden_files: Sequence[str] = ()
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> CsvExport:
         """An export that is kept as a table of numbered lines."""
         first_lines = reusable(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
-        return cls(lines, lookup(lines, first_lines, ["file_name", "line_no"], "left_semi"))
+        edges = lines.select(*_PLACE, _quote_edge().alias("edge")).dropna()
+        ended = lines.withColumn("line_end", F.lit("\r\n"))
+        return cls._assembled(ended, lookup(lines, first_lines, _PLACE, "left_semi"), edges)
 
     @classmethod
     def from_files(cls, spark: SparkSession, path: str) -> CsvExport:
-        """A CSV file or a folder of them, one record per line. A large file is read by many tasks."""
-        return cls.from_splits(locate_lines(spark.read.options(**TEXT_OPTIONS).text(path)), path)
-
-    @classmethod
-    def from_multiline_files(cls, spark: SparkSession, path: str, max_columns: int = 64) -> CsvExport:
-        """Files whose quoted values may hold line breaks. Each is read by one task; ``line_no`` counts records."""
-        reader = spark.read.schema(_text_fields(max_columns)).options(**DIALECT, recursiveFileLookup=True)
-        without_padding = F.rtrim(F.to_csv(F.struct("*"), DIALECT), F.lit(","))
-        record = F.coalesce(empty_to_null(without_padding), F.lit(","))
-
-        # Spark keeps the line breaks within values only if it is told the line end, which may differ by file.
-        uses_crlf = F.col("path").isin(_files_with_crlf(spark, path))
-        crlf_records = _with_split(reader.csv(path, multiLine=True, lineSep="\r\n"), record).where(uses_crlf)
-        lf_records = _with_split(reader.csv(path, multiLine=True, lineSep="\n"), record).where(~uses_crlf)
-        return cls.from_splits(crlf_records.union(lf_records), path)
+        """A CSV file or a folder of them. A large file is read by many tasks."""
+        export = cls.from_splits(locate_lines(spark.read.options(**TEXT_OPTIONS).text(path)), path)
+        return replace(export, hidden_files=Folder(spark.sparkContext, path).find(_HIDDEN_CSV))
 
     @classmethod
     def from_splits(cls, located: DataFrame, root: str) -> CsvExport:
         """Number the output of :func:`locate_lines` from the line count of each split, without moving a line."""
         spark = located.sparkSession
-        # The files are scanned twice and must be split alike, even if executors come or go in between.
+        # The files are scanned again and must be split alike, even if executors come or go in between.
         set_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
 
         counted = located.withColumn("ordinal", F.monotonically_increasing_id())
@@ -76,105 +78,138 @@ class CsvExport:
         place_in_split = F.col("ordinal") - F.col("first_ordinal") + 1
         was_counted = place_in_split.between(1, F.col("lines"))
         error = F.raise_error(F.concat(F.lit("a file changed while it was being read: "), "path"))
-        line_no = F.when(was_counted, F.col("earlier_lines") + place_in_split).otherwise(error)
-        lines = lookup(counted, splits.drop("header"), ["path", "split_start"], "left")
+        line_no = F.when(was_counted, F.col("earlier_lines") + place_in_split).otherwise(error).alias("line_no")
+        lines = lookup(counted, splits.drop("header", "edges"), ["path", "split_start"], "left")
         openings = splits.where(F.col("split_start") == 0)
-        return cls(
-            lines.select("file_name", line_no.alias("line_no"), "line"),
+        return cls._assembled(
+            lines.select("file_name", line_no, "line", "line_end"),
             openings.select("file_name", F.lit(1).cast("long").alias("line_no"), F.col("header").alias("line")),
+            splits.select("*", F.inline("edges")).select("file_name", line_no, "edge"),
         )
 
-    def layouts(self, columns: Sequence[str]) -> DataFrame:
-        """Per file, its ``header_no`` and the ``positions`` of the columns in it, from 1; 0 for one it lacks."""
+    @classmethod
+    def _assembled(cls, lines: DataFrame, headers: DataFrame, edges: DataFrame) -> CsvExport:
+        """Put together the lines of each record that has several. Only those lines are shuffled."""
+        if edges.isEmpty():
+            return cls(lines.drop("line_end"), headers)
+        members = materialise(_spanned_lines(edges))
+        pieces = F.sort_array(F.collect_list(F.struct("line_no", F.concat("line", "line_end").alias("text"))))
+        records = materialise(
+            lookup(lines, members, _PLACE)
+            .withColumn("line_end", F.when(F.col("line_no") < F.col("last_no"), F.col("line_end")).otherwise(""))
+            .groupBy("file_name", "first_no")
+            .agg(F.array_join(pieces["text"], "").alias("record"))
+            .withColumnRenamed("first_no", "line_no")
+        )
+        single_lines = lookup(lines.drop("line_end"), members, _PLACE, "left_anti")
+        return cls(
+            single_lines.unionByName(records.withColumnRenamed("record", "line")),
+            headers.join(records, _PLACE, "left").select(*_PLACE, F.coalesce("record", "line").alias("line")),
+        )
 
-        def position(name: Column) -> Column:
-            quoted = F.format_string('"%s"', name)
-            return F.greatest(F.array_position("names", name), F.array_position("names", quoted)).cast("int")
+    def layouts(self, columns: Sequence[str]) -> DataFrame:
+        """Per file, its ``header_no`` and the ``positions`` of the columns in it, from 1; 0 for one it lacks.
 
-        names = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_HEADER_FIELD))
-        return self.headers.withColumn("names", names).select(
-            "file_name",
-            F.col("line_no").alias("header_no"),
-            F.transform(F.lit(list(columns)), position).alias("positions"),
-        )
+        A byte-order mark is not part of the first name.
+        """
+        fields = split_fields(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))
+        positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int"))
+        named = self.headers.withColumn("names", F.transform(fields, unquoted))
+        return named.select("file_name", F.col("line_no").alias("header_no"), positions.alias("positions"))
 
     def records(self, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The non-empty lines after the headers, with their file's ``positions`` and a value for each column.
+        """The non-empty records after the headers, with their file's ``positions`` and a value for each column.
 
-        Empty and missing fields are null, and surplus ones are ignored.
+        Empty and missing fields are null, and surplus ones are ignored. ``is_open`` marks an unclosed quote.
         """
-        last_position = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
-        values = [F.expr(f"get(fields, positions[{i}] - 1)").alias(name) for i, name in enumerate(columns)]
+        fields = {name: F.expr(f"get(fields, positions[{i}] - 1)") for i, name in enumerate(columns)}
+        values = [F.when(~F.col(name).isin("", '""'), unquoted(F.col(name))).alias(name) for name in columns]
+        parsed = F.struct(*values, csv_syntax.leaves_quote_open(F.col("line")).alias("is_open"))
         return (
             lookup(self.lines, layouts, "file_name")
             .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
-            .withColumn("fields", F.from_csv("line", _text_fields(last_position), DIALECT))
-            .withColumn("fields", F.array("fields.*"))
+            .withColumn("fields", split_fields(F.col("line")))
+            .withColumns(fields)
             # Filters stop at a generator. Pushed further down, they would parse the line anew for every condition.
-            .select("file_name", "line_no", "line", "positions", F.inline(F.array(F.struct(*values))))
+            .select(*_PLACE, "line", "positions", F.inline(F.array(parsed)))
         )
 
 
-def open_export(spark: SparkSession, path: str, multiline: bool = False) -> CsvExport:
-    """A CSV file or a folder of them. Set ``multiline`` only if quoted values may hold line breaks."""
-    return CsvExport.from_multiline_files(spark, path) if multiline else CsvExport.from_files(spark, path)
-
-
 def locate_lines(text: DataFrame) -> DataFrame:
-    """A batch or streaming text source as ``(path, split_start, line)``, for LF and CRLF line ends alike."""
+    """A batch or streaming text source as ``(path, split_start, line, line_end)``, for LF and CRLF alike."""
     value = F.col("value")
     without_last_byte = F.substring(value.cast("binary"), 1, F.octet_length(value) - 1).cast("string")
-    return _with_split(text, F.when(value.endswith("\r"), without_last_byte).otherwise(value))
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(value.endswith("\r"), without_last_byte).otherwise(value).alias("line"),
+        F.when(value.endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
+    )
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write UTF-8 CSV files with CRLF line ends and a header in each, keeping every value as it is.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Put a folder of UTF-8 ``.csv`` files at ``path``, with CRLF line ends and a header in each.
 
     Spark's CSV sink would also turn the line feeds inside values into CRLF, so records go out as text.
     A first file with only the header keeps an empty export readable.
     """
     header = ",".join(df.columns)
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
-    records = df.select(F.concat(F.when(opens_file, f"{header}\r\n").otherwise(""), F.to_csv(F.struct("*"), DIALECT)))
+    records = df.select(F.concat(F.when(opens_file, f"{header}\r\n").otherwise(""), record_of(df.columns)))
     header_file = df.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    header_file.union(records).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
+    with Folder(df.sparkSession.sparkContext, path).replacement() as fresh:
+        header_file.union(records).write.option("maxRecordsPerFile", 0).text(fresh.path, lineSep="\r\n")
+        fresh.change_extensions(".txt", ".csv")
 
 
-def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read back what :func:`write_csv` wrote. A file with another header is an error."""
-    options = {**DIALECT, "header": True, "enforceSchema": False, "multiLine": True, "lineSep": "\r\n"}
-    return spark.read.schema(table.schema).options(**options).csv(folder)
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The records of an export as staging reads them, with the table's columns as text and none refused."""
+    export = CsvExport.from_files(spark, path)
+    return export.records(export.layouts(table.columns), table.columns).select(table.columns)
 
 
-def _describe_splits(counted: DataFrame) -> DataFrame:
-    """One row per split: its first ordinal, its lines, those before it, and the header if it opens its file."""
-    splits = counted.groupBy("path", "split_start").agg(
-        F.min("ordinal").alias("first_ordinal"),
-        F.count("*").alias("lines"),
-        F.min_by(F.when(F.col("split_start") == 0, F.col("line")), "ordinal").alias("header"),
-    )
-    earlier_splits = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    return splits.withColumn("earlier_lines", or_zero(F.sum("lines").over(earlier_splits)))
+def _quote_edge() -> Column:
+    """``(opens, closes, keeps_open)`` of a line at which a record of several lines could start or end, else null."""
+    line = F.col("line")
+    opens, closes = csv_syntax.leaves_quote_open(line), csv_syntax.closes_quote(line)
+    edge = F.struct(opens.alias("opens"), closes.alias("closes"), csv_syntax.keeps_quote_open(line).alias("keeps_open"))
+    return F.when(opens | closes, edge)
 
 
-def _files_with_crlf(spark: SparkSession, path: str) -> list[str]:
-    """The files whose first line ends in CRLF."""
-    lines = _with_split(spark.read.options(**TEXT_OPTIONS).text(path), F.col("value"))
-    openings = lines.where(F.col("split_start") == 0).withColumn("ordinal", F.monotonically_increasing_id())
-    files = openings.groupBy("path").agg(F.min_by(F.col("line").endswith("\r"), "ordinal").alias("crlf"))
-    return [file.path for file in files.where("crlf").collect()]
+def _spanned_lines(edges: DataFrame) -> DataFrame:
+    """``(file_name, first_no, last_no, line_no)`` for each line from one that opens a quote to the one that closes it.
 
+    After most edges it is plain whether a quote is open. One that could both open and close flips the state,
+    so the state before any edge follows from the last plain one and the number of flips since.
+    """
 
-def _text_fields(count: int) -> str:
-    return ", ".join(f"_{i} string" for i in range(count))
+    def in_file_order(rows: DataFrame, **measures) -> DataFrame:
+        return over_groups(reusable(rows), ["file_name"], ["line_no"], **measures)
 
+    opens, closes, flips = F.col("edge.opens"), F.col("edge.closes"), F.col("flips")
+    flip = (opens & closes).cast("long")
+    counted = in_file_order(edges, flips=running_sum(flip))
+    stated = in_file_order(counted, state=previous(F.when(flip == 0, opens.cast("long") + flips)))
+    is_inside = (or_zero("state") + flips - flip) % 2 == 1
+    starts = opens & ~(is_inside & (closes | F.col("edge.keeps_open")))
+    started = in_file_order(stated, first_no=previous(F.when(starts, F.col("line_no"))))
+    ends = started.where(is_inside & closes & (F.col("line_no") - F.col("first_no") < MAX_RECORD_LINES))
+    lines = F.explode(F.sequence("first_no", "line_no"))
+    return ends.select("file_name", "first_no", F.col("line_no").alias("last_no"), lines.alias("line_no"))
 
-def _with_split(source: DataFrame, line: Column) -> DataFrame:
-    return source.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        line.alias("line"),
+
+def _describe_splits(counted: DataFrame) -> DataFrame:
+    """One row per split: its first ordinal, its lines and those before it, its quote edges, and any header."""
+    edge = F.col("edge")
+    splits = counted.withColumn("edge", _quote_edge()).groupBy("path", "split_start")
+    described = splits.agg(
+        F.min("ordinal").alias("first_ordinal"),
+        F.count("*").alias("lines"),
+        F.min_by(F.when(F.col("split_start") == 0, F.col("line")), "ordinal").alias("header"),
+        F.collect_list(F.when(edge.isNotNull(), F.struct("ordinal", edge))).alias("edges"),
     )
+    earlier_splits = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    return described.withColumn("earlier_lines", or_zero(F.sum("lines").over(earlier_splits)))
 
 
 def _relative_name(uri: Column, root: Folder) -> Column:

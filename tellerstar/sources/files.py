@@ -18,6 +18,7 @@ class Folder:
         hadoop_path = context._jvm.org.apache.hadoop.fs.Path
         self._fs = hadoop_path(path).getFileSystem(context._jsc.hadoopConfiguration())
         self._folder = hadoop_path(self._fs.makeQualified(hadoop_path(path)).toString())
+        self._context = context
         self.path = path.rstrip("/")
 
     @property
@@ -35,6 +36,38 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
+    def count(self, pattern: str) -> int:
+        """How many entries of the folder match a glob pattern."""
+        return len(self._glob(pattern))
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths, from this folder, of the entries at any depth whose names match a glob pattern."""
+        found, depth = [], 0
+        while self.count("*/" * depth + "*"):
+            matches = (match.getPath().toString() for match in self._glob("*/" * depth + pattern))
+            found += ["/".join(path.split("/")[-depth - 1 :]) for path in matches]
+            depth += 1
+        return found
+
+    def change_extensions(self, old: str, new: str) -> None:
+        """Rename the files of the folder that end in ``old``."""
+        for match in self._glob(f"*{old}"):
+            self._rename(match.getPath(), self._child(match.getPath().getName().removesuffix(old) + new))
+
+    @contextmanager
+    def replacement(self) -> Iterator[Folder]:
+        """A new folder to write, which takes this one's place on leaving, unless writing failed.
+
+        Whatever was here is set aside under ``_replaced`` next to it, for a retention policy to remove.
+        """
+        parent, name = self._folder.getParent(), f"{self._folder.getName()}-{uuid.uuid4().hex}"
+        fresh = Folder(self._context, f"{parent.toString()}/_{name}")
+        yield fresh
+        if self.exists():
+            self._fs.mkdirs(parent.suffix("/_replaced"))
+            self._rename(self._folder, parent.suffix(f"/_replaced/{name}"))
+        self._rename(fresh._folder, self._folder)
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._fs.open(self._child(name))
@@ -73,6 +106,13 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._folder)
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._child(pattern)) or []
+
+    def _rename(self, source, target) -> None:
+        if not self._fs.rename(source, target):
+            raise OSError(f"could not rename {source.toString()} to {target.toString()}")
+
     def _child(self, name: str):
         return self._folder.suffix(f"/{name}")
 

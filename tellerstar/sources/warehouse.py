@@ -1,10 +1,11 @@
 """A folder of Parquet tables that are published together or not at all.
 
 Parquet has no transaction across tables, so a job writes into new folders and then publishes a release:
-one small JSON file naming the folders and files that make up each table. Readers open the latest release
-and never see work in progress. Nothing is overwritten or deleted, so earlier releases stay readable::
+one small JSON file naming the folders that make up each table, and those of their files that merges have
+retired. Readers open the latest release and never see work in progress. Nothing is overwritten or deleted,
+so earlier releases stay readable::
 
-    <root>/tables/<table>/<write id>/    Parquet files, or the CSV files of an export
+    <root>/tables/<table>/<write id>/    Parquet files; if sorted, under by_<key>/, with by_<key>_ranges/
     <root>/releases/<n>.json             what readers see
     <root>/progress/<run>/<n>.json       the finished steps of a run that has not published yet
 
@@ -15,19 +16,22 @@ from __future__ import annotations
 
 import hashlib
 import json
+import posixpath
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellerstar.operators.frames import conform, empty_frame
-from tellerstar.operators.joins import join_nulls_equal, within_range_of
+from tellerstar.operators.frames import conform, empty_frame, stack
+from tellerstar.operators.joins import join_nulls_equal
 from tellerstar.operators.screening import FAULT, is_faulty
 from tellerstar.schema import Table
-from tellerstar.session import work_folder
+from tellerstar.session import work_folder, work_scope
+from tellerstar.sources import key_ranges
 from tellerstar.sources.files import Folder, list_files
 
 # Compaction rewrites the files below this size.
@@ -76,7 +80,8 @@ class Warehouse:
             draft = Draft(self, draft.number, progress.read(finished))
         for number, name in enumerate(list(steps)[finished:], start=finished + 1):
             on_step(name)
-            steps[name](draft)
+            with work_scope(self.spark):
+                steps[name](draft)
             progress.write(number, draft.content)
         return draft
 
@@ -94,8 +99,8 @@ class Warehouse:
 class Release:
     """One unchanging state of a warehouse.
 
-    ``tables`` holds each table's schema and paths, ``exports`` the folder of each CSV export, and ``notes``
-    what jobs left for their next run. Paths are relative, so a warehouse can be moved.
+    ``tables`` holds each table's schema, folders, retired files and sort order, and ``notes`` what jobs left
+    for their next run. Paths are relative, so a warehouse can be moved.
     """
 
     def __init__(self, warehouse: Warehouse, number: int, content: Mapping[str, dict]):
@@ -103,7 +108,6 @@ class Release:
         self.spark = warehouse.spark
         self.number = number
         self.tables = dict(content.get("tables", {}))
-        self.exports = dict(content.get("exports", {}))
         self.notes = dict(content.get("notes", {}))
 
     def __contains__(self, name: str) -> bool:
@@ -112,11 +116,18 @@ class Release:
     @property
     def content(self) -> dict[str, dict]:
         """What the release's JSON file holds."""
-        return {"tables": self.tables, "exports": self.exports, "notes": self.notes}
+        return {"tables": self.tables, "notes": self.notes}
 
     def read(self, name: str) -> DataFrame:
         """A table. Raises ``LookupError`` if there is none of that name."""
-        return self._scan(self._schema(name), self.paths(name))
+        return self._read_folders(name, self.paths(name))
+
+    def read_around(self, name: str, keys: DataFrame) -> DataFrame:
+        """A part of a table that has every row matching the first column of ``keys``.
+
+        Of what was written sorted by that column, only the files with one of the keys in their range are opened.
+        """
+        return stack([empty_frame(self.spark, self._schema(name)), *self._scans_around(name, keys)])
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         """The table, or ``default`` if there is none of that name yet."""
@@ -128,21 +139,17 @@ class Release:
             self.read(name).createOrReplaceTempView(name)
 
     def paths(self, name: str) -> list[str]:
-        """The folders and files that hold a table."""
+        """The folders that hold a table. They may also hold retired files, so read it through :meth:`read`."""
         return [self._absolute(path) for path in self._entry(name)["paths"]]
 
-    def export_folder(self, name: str) -> str:
-        """The folder of a table's latest CSV export."""
-        return self._absolute(self.exports[name])
-
     def folders(self) -> set[str]:
         """Every written folder of which this release uses a file."""
-        paths = [path for table in self.tables.values() for path in table["paths"]] + list(self.exports.values())
+        paths = [path for table in self.tables.values() for path in table["paths"]]
         return {self._absolute("/".join(path.split("/")[:2])) for path in paths}
 
     def version_of(self, name: str) -> str:
         """A token that changes whenever the table is written."""
-        return _digest(repr(self._entry(name)["paths"]))
+        return _digest(repr([self._entry(name)["paths"], self._retired(name)]))
 
     def _entry(self, name: str) -> dict:
         if name not in self:
@@ -152,6 +159,27 @@ class Release:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
 
+    def _retired(self, name: str) -> list[str]:
+        return self._entry(name).get("retired", [])
+
+    def _scans_around(self, name: str, keys: DataFrame) -> Iterator[DataFrame]:
+        key = keys.columns[0]
+        ranged = {path for path in self.paths(name) if path.endswith(f"/by_{key}")}
+        if unranged := set(self.paths(name)) - ranged:
+            yield self._read_folders(name, sorted(unranged))
+        if ranged:
+            ranges = self.spark.read.parquet(*(f"{path}_ranges" for path in sorted(ranged)))
+            if files := _names(key_ranges.files_around(ranges, keys, key)) - set(self._retired(name)):
+                yield self._read_files(name, files)
+
+    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Spark applies a filter on file paths to its listing, so a retired file is never opened."""
+        rows, retired = self._scan(self._schema(name), folders), self._retired(name)
+        return rows.where(~key_ranges.file_of_row().isin(retired)) if folders and retired else rows
+
+    def _read_files(self, name: str, files: set[str]) -> DataFrame:
+        return self._scan(self._schema(name), [self._absolute(path) for path in sorted(files)])
+
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
@@ -185,9 +213,31 @@ class Draft(Release):
         """
         folder = self._new_folder(name)
         df.write.save(folder, format="parquet", **options)
-        self._register(name, StructType([df.schema[c] for c in columns or df.columns]), [folder], append=append)
+        self._register(name, df.select(*columns or df.columns).schema, [folder], append=append)
         return self._scan(df.schema, [folder])
 
+    def write_sorted(
+        self,
+        name: str,
+        df: DataFrame,
+        order: Sequence[str],
+        *,
+        columns: Sequence[str] | None = None,
+        append: bool = False,
+        as_it_is: bool = False,
+    ) -> DataFrame:
+        """Like :meth:`write`, with each file covering one range of ``order``, which starts with an id or a time.
+
+        A later change of some keys then reads and rewrites only their files. Rows written ``as_it_is`` are
+        not shuffled, and have their ranges noted all the same.
+        """
+        folder = f"{self._new_folder(name)}/by_{order[0]}"
+        (df if as_it_is else df.orderBy(*order)).write.parquet(folder)
+        written = self._scan(df.schema, [folder])
+        key_ranges.summarise(written, order[0]).write.parquet(f"{folder}_ranges")
+        self._register(name, df.select(*columns or df.columns).schema, [folder], append=append, order=list(order))
+        return written
+
     def write_screened(
         self, name: str, screened: DataFrame, columns: Sequence[str], evidence: Sequence[str], *, append: bool = False
     ) -> None:
@@ -213,27 +263,27 @@ class Draft(Release):
         register(name, columns, "refused=false")
         register(rejects_of(name), [*evidence, "motif", "colonne"], "refused=true")
 
-    def new_export_folder(self, name: str) -> str:
-        """A path for the CSV export of a table, which takes the place of the earlier export."""
-        self.exports[name] = _relative(self._new_folder(f"{name}_export"))
-        return self.export_folder(name)
-
     def detach(self, name: str, keys: DataFrame) -> DataFrame:
         """Take the files that hold any of ``keys`` out of a table and return all their rows, to be written anew.
 
-        Only the key columns are scanned to find them.
+        To find them, only the key columns of the files around the keys are scanned.
         """
-        if not self.paths(name):
-            return self.read(name)
-        located = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        holders = join_nulls_equal(within_range_of(located, keys), keys, keys.columns, "left_semi")
-        return self._take_out(name, holders.select("_file"))
+        holders: set[str] = set()
+        for scan in self._scans_around(name, keys):
+            located = scan.select(*keys.columns, key_ranges.file_of_row().alias("_file"))
+            holders |= _names(join_nulls_equal(located, keys, keys.columns, "left_semi").select("_file"))
+        return self._retire(name, holders)
 
     def compact(self, name: str) -> None:
-        """Rewrite the small files that appends and merges have left in a table as few larger ones."""
-        if len(self.paths(name)) > 1:
-            small_files = list_files(self.spark, self.paths(name)).where(F.col("length") < SMALL_FILE_BYTES)
-            self.write(name, self._take_out(name, small_files.select("path")).hint("rebalance"), append=True)
+        """Rewrite the small files that appends and merges have left in a table as few larger ones, in its order."""
+        if len(self.paths(name)) < 2:
+            return
+        listed = list_files(self.spark, self.paths(name)).where(F.col("length") < SMALL_FILE_BYTES)
+        rows = self._retire(name, set(map(_relative, _names(listed.select("path")))) - set(self._retired(name)))
+        if order := self._entry(name).get("order"):
+            self.write_sorted(name, rows, order, append=True)
+        else:
+            self.write(name, rows.hint("rebalance"), append=True)
 
     def publish(self, **notes) -> Release:
         """Make every write visible at once."""
@@ -241,24 +291,31 @@ class Draft(Release):
         self.warehouse.releases.write(self.number, self.content)
         return Release(self.warehouse, self.number, self.content)
 
-    def _take_out(self, name: str, files: DataFrame) -> DataFrame:
-        """Only file names are collected, which Spark holds for any scan of the table anyway."""
-        taken = {_relative(path) for (path,) in files.distinct().collect()}
-        if taken:
-            remaining = {_relative(path) for path in self.read(name).inputFiles()} - taken
-            self._register(name, self._schema(name), [self._absolute(path) for path in sorted(remaining)])
-        return self._scan(self._schema(name), [self._absolute(path) for path in sorted(taken)])
+    def _retire(self, name: str, files: set[str]) -> DataFrame:
+        """Take files out of a table and return their rows. A folder is forgotten once all its files are out."""
+        retired = files.union(self._retired(name))
+        counts = Counter(map(posixpath.dirname, retired))
+        emptied = {
+            path
+            for path in set(map(posixpath.dirname, files))
+            if Folder(self.spark.sparkContext, self._absolute(path)).count("part-*") == counts[path]
+        }
+        self.tables[name] = self._entry(name) | {
+            "paths": [path for path in self._entry(name)["paths"] if path not in emptied],
+            "retired": sorted(path for path in retired if posixpath.dirname(path) not in emptied),
+        }
+        return self._read_files(name, files)
 
     def _new_folder(self, name: str) -> str:
         return self._absolute(f"{name}/{uuid.uuid4().hex}")
 
-    def _register(self, name: str, schema: StructType, paths: Sequence[str], *, append: bool = False) -> None:
+    def _register(self, name: str, schema: StructType, paths: Sequence[str], *, append: bool = False, **more) -> None:
         """An append may bring new columns or lack some; they are null in the files without them."""
         if append and name in self:
             earlier = self._schema(name)
             schema = StructType([*earlier, *(field for field in schema if field.name not in earlier.names)])
-            paths = [*self.paths(name), *paths]
-        self.tables[name] = {"schema": schema.jsonValue(), "paths": [_relative(path) for path in paths]}
+            paths, more = [*self.paths(name), *paths], self._entry(name) | more
+        self.tables[name] = more | {"schema": schema.jsonValue(), "paths": [_relative(path) for path in paths]}
 
 
 class _Journal:
@@ -284,6 +341,11 @@ class _Journal:
         return self._folder.has(f"{number}.json")
 
 
+def _names(files: DataFrame) -> set[str]:
+    """The files that a job is about to open. Those that it leaves alone are never listed here."""
+    return {path for (path,) in files.distinct().collect()}
+
+
 def _relative(path: str) -> str:
     """The part of a path or URI below the warehouse's ``tables`` folder."""
     return path.rpartition("/tables/")[2]

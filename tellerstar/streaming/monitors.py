@@ -33,7 +33,7 @@ def segment_totals(feed: DataFrame, clients: DataFrame) -> StreamJob:
     def update(draft: Draft, messages: DataFrame) -> None:
         contributions = lookup(messages, clients.select("client_id", "segment"), "client_id").drop("client_id")
         latest = materialise(latest_per_key(contributions, ["transaction_id"]))
-        merged = merge_latest(draft, SEGMENT_CONTRIBUTIONS, latest, "transaction_id", initial=latest.limit(0))
+        merged = merge_latest(draft, SEGMENT_CONTRIBUTIONS, latest, "transaction_id")
         sign = F.col("sign")
         deltas = (
             signed_changes(merged, ["segment", "montant"])
@@ -109,7 +109,7 @@ def velocity_alerts(feed: DataFrame, threshold: int = 3, hours: int = 24, step_h
         raise ValueError(f"a period of {hours} hours is not a whole number of steps of {step_hours}")
 
     def store(draft: Draft, changed: DataFrame) -> None:
-        upsert(draft, VELOCITY_ALERTS, changed, ["client_id", "debut"])
+        upsert(draft, VELOCITY_ALERTS, changed, ["debut", "client_id"])
 
     messages = feed.select("client_id", "transaction_id", "recu_le").dropna()
     period_start = F.window("recu_le", f"{hours} hours", f"{step_hours} hours")["start"].alias("debut")

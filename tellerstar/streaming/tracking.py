@@ -1,7 +1,7 @@
 """Streams that follow transactions over time: until their client is known, and until they are settled.
 
-What these jobs remember has no bound per key, so it is kept in tables and not in one state entry. Each
-batch works out again only the rows that it can have changed.
+What these jobs remember has no bound per key, so it is kept in tables and not in one state entry. They
+are sorted by client or transaction, and a batch opens only the files around its own keys.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerstar.operators.frames import stack
-from tellerstar.operators.joins import lookup, within_range_of
+from tellerstar.operators.joins import lookup
 from tellerstar.operators.merging import upsert
-from tellerstar.operators.sizing import reusable
+from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.schema import DONE, FAILED, PENDING
 from tellerstar.sources.warehouse import Draft
 from tellerstar.streaming.job import StreamJob
@@ -33,26 +33,35 @@ def orphan_release(transaction_feed: DataFrame, crm_feed: DataFrame, clients: Da
     message = ["message_id", "client_id", "recu_le"]
 
     def follow(draft: Draft, batch: DataFrame) -> None:
-        strangers = reusable(lookup(batch, clients.select("client_id"), "client_id", "left_anti"))
+        strangers = materialise(lookup(batch, clients.select("client_id"), "client_id", "left_anti"))
         news = _record_arrivals(draft, strangers.where("from_crm"))
         incoming = strangers.where(~F.col("from_crm")).select(message)
-        waiting = lookup(draft.read_or(ORPHANS, incoming.limit(0)), news, "client_id", "left_semi").select(message)
-        affected = lookup(incoming.unionByName(waiting), draft.read(CLIENT_ARRIVALS), "client_id", "left").distinct()
+        waiting = _stored_rows(draft, ORPHANS, news.select("client_id"), like=incoming)
+        arrivals = draft.read_around(CLIENT_ARRIVALS, strangers.select("client_id"))
+        affected = lookup(incoming.unionByName(waiting), arrivals, "client_id", "left").distinct()
         came_later = F.col("connu_le") > F.col("recu_le")
         state = F.when(F.isnull("connu_le"), "held").when(came_later, "released").otherwise("known")
-        upsert(draft, ORPHANS, affected.select(*message, "connu_le", state.alias("etat")), ["message_id"])
+        judged = materialise(affected.select(*message, "connu_le", state.alias("etat")))
+        upsert(draft, ORPHANS, judged, ["client_id", "message_id"])
 
     feeds = {False: transaction_feed, True: crm_feed}
     both = stack(feed.select(*message, F.lit(from_crm).alias("from_crm")) for from_crm, feed in feeds.items())
     return StreamJob("orphan_release", both.dropna(subset="client_id"), follow)
 
 
+def _stored_rows(draft: Draft, name: str, keys: DataFrame, like: DataFrame) -> DataFrame:
+    """The rows of a table that have one of the distinct ``keys``, with the columns of ``like``."""
+    stored = draft.read_around(name, keys) if name in draft else like.limit(0)
+    return lookup(stored, keys, keys.columns, "left_semi").select(like.columns)
+
+
 def _record_arrivals(draft: Draft, crm_messages: DataFrame) -> DataFrame:
     """Store each client's earliest time of receipt, and return the clients for which it is new or has moved."""
     arrivals = crm_messages.groupBy("client_id").agg(F.min("recu_le").alias("connu_le"))
-    stored = draft.read_or(CLIENT_ARRIVALS, arrivals.limit(0)).withColumnRenamed("connu_le", "stored")
+    known = _stored_rows(draft, CLIENT_ARRIVALS, arrivals.select("client_id"), like=arrivals)
+    stored = known.withColumnRenamed("connu_le", "stored")
     is_news = F.isnull("stored") | (F.col("connu_le") < F.col("stored"))
-    news = reusable(arrivals.join(stored, "client_id", "left").where(is_news).drop("stored"))
+    news = materialise(arrivals.join(stored, "client_id", "left").where(is_news).drop("stored"))
     upsert(draft, CLIENT_ARRIVALS, news, ["client_id"])
     return news
 
@@ -61,14 +70,13 @@ def pending_settlement(feed: DataFrame, deadline: timedelta = timedelta(hours=16
     """Keep in ``pending_settlements`` each transaction that was ever pending, with its outcome if it came in time."""
 
     def follow(draft: Draft, batch: DataFrame) -> None:
-        touched = draft.write(STATUS_MESSAGES, batch, append=True).select("transaction_id").distinct()
-        stored = within_range_of(draft.read(STATUS_MESSAGES), touched)
-        history = reusable(lookup(stored, touched, "transaction_id", "left_semi"))
-        upsert(draft, SETTLEMENTS, settlements(history, deadline), ["transaction_id"])
+        logged = draft.write_sorted(STATUS_MESSAGES, batch.distinct(), ["transaction_id", "message_id"], append=True)
+        history = reusable(_stored_rows(draft, STATUS_MESSAGES, logged.select("transaction_id").distinct(), like=batch))
+        upsert(draft, SETTLEMENTS, materialise(settlements(history, deadline)), ["transaction_id"])
 
     statuses = feed.select("transaction_id", "recu_le", "message_id", F.trim("statut").alias("statut"))
     relevant = statuses.where(F.isnotnull("transaction_id") & F.col("statut").isin(PENDING, DONE, FAILED))
-    return StreamJob("pending_settlement", relevant, follow, copy_batches=False)
+    return StreamJob("pending_settlement", relevant, follow)
 
 
 def settlements(statuses: DataFrame, deadline: timedelta) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tellerstar.schema import Table
@@ -92,6 +93,17 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().simpleString()
 
 
+def files_read(df: DataFrame) -> set[str]:
+    """The files that rows come from. ``inputFiles`` would also list the retired ones, which are never opened."""
+    return {path for (path,) in df.select(F.input_file_name()).distinct().collect()}
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage makes."""
+    counts = [row["count"] for row in df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(counts) / sum(counts)
+
+
 def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
     """For a fixture: start ``check`` on the parameters of every selected test of the module that uses it.
 

@@ -111,10 +111,20 @@ def test_reports_are_stored_and_restated(run, bank, target, transaction_feed):
     assert "|2024|1|2|2|150.25|160.25|" in run("restate", *target, "--source", bank, *transaction_feed)
 
 
-def test_deliveries_print_their_folders(run, bank, target):
-    assert (Path(run("extract", *target, "--source", bank).strip()) / "annee=2024" / "mois=2").is_dir()
-    folders = run("export", "dim_agence", *target, "--source", bank) + run("dirty-exports", *target, "--source", bank)
-    headers = [min(Path(folder).glob("part-*")).read_text().partition(",")[0] for folder in folders.split()]
+def test_a_held_message_is_replayed_and_old_facts_are_purged(run, bank, target, crm_feed, tmp_path):
+    next_year = (3, RECEIVED, 101, 1, *KNOWN_BRANCH, "2026-01-02", "Depot", "1", "GAB", "Effectuee", "")
+    feed = write_part(tmp_path / "feed", TRANSACTION_FEED, [next_year])
+    run("apply-feeds", *target, "--source", bank, *crm_feed, "--transactions", feed)
+    assert "|loaded|1|" in run("replay", *target, "--last-day", "2026-12-31")
+    assert "|fact_transactions|4|" in run("purge", *target, "--cutoff", "2025-01-01")
+
+
+def test_deliveries_go_to_the_named_folders(run, bank, tmp_path):
+    run("extract", "--data", bank, "--to", tmp_path / "flat")
+    assert (tmp_path / "flat" / "annee=2024" / "mois=2").is_dir()
+    run("export", "dim_agence", "--data", bank, "--to", tmp_path / "branches")
+    folders = [tmp_path / "branches", *run("dirty-exports", "--data", bank, "--to", tmp_path).split()]
+    headers = [min(Path(folder).glob("*.csv")).read_text().partition(",")[0] for folder in folders]
     assert headers == ["agence_id", "client_id", "transaction_id"]
 
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import csv
 import gzip
+import io
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tellerstar.operators.screening import passed
-from tellerstar.plans import deliveries, staging
-from tellerstar.schema import Field, Table
-from tellerstar.sources.csv_files import CsvExport, read_csv
+from tellerstar.operators.sizing import materialise
+from tellerstar.plans import staging
+from tellerstar.schema import CLIENT_LINES, Field, Table
+from tellerstar.sources.csv_files import CsvExport, read_csv, write_csv
 from tellerstar.sources.warehouse import rejects_of
 from tests.support import bag, frame, physical_plan, rows, setting
 
@@ -19,10 +23,11 @@ NOTES = Table("notes", (Field("a", width=5), Field("b", width=5), Field("c", wid
 
 LINE_BREAKS = ["a\nb", "a\r\nb", "a\r", "\n"]
 AWKWARD_VALUES = [*LINE_BREAKS, " a ", "\t", "", None, 'a"b', '"', '""', "a,b", "\\", 'a\\"', "#a", "é𡈽", "null"]
+PIECES = [*'aé𡈽 ,,""\\\n\r\t#\0\x85\u2028\uffff\ufeff', "\r\n", '",', ',"']
 
 
-def stage(warehouse, path: Path | str, **options):
-    release = staging.load_table(warehouse, NOTES, str(path), **options)
+def stage(warehouse, path: Path | str):
+    release = staging.load_table(warehouse, NOTES, str(path))
     return release.read(NOTES.name), release.read(rejects_of(NOTES.name))
 
 
@@ -60,8 +65,8 @@ def test_each_file_is_read_under_its_own_header(warehouse, tmp_path):
 def test_a_line_is_parsed_once_however_many_rules_look_at_it(spark, tmp_path):
     (tmp_path / "in.csv").write_text("a,b,c\n1,2,3\n")
     export = CsvExport.from_files(spark, str(tmp_path))
-    screened = staging.screen_records(NOTES, export, export.layouts(NOTES.columns))
-    assert physical_plan(passed(screened)).count("from_csv") == 1
+    screened = staging.screen_records(NOTES, export, materialise(export.layouts(NOTES.columns)))
+    assert physical_plan(passed(screened)).count("regexp_extract_all") == 1
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_size):
@@ -82,34 +87,81 @@ def test_lines_are_never_numbered_by_other_splits_than_they_were_counted_by(spar
         export.lines.collect()
 
 
-def test_an_export_is_read_back_without_loss_by_spark_python_and_staging(spark, warehouse):
+def test_an_export_replaces_the_earlier_one_and_is_read_back_by_spark_python_and_staging(spark, warehouse, tmp_path):
     records = [(value, "x", value) for value in AWKWARD_VALUES] + [(None, None, None), (" ", None, " ")] * 2
-    expected = bag([tuple(value or None for value in record) for record in records])
-    for _ in range(2):
-        release = deliveries.export_csv(warehouse, {NOTES: frame(spark, NOTES, records).repartition(3)})
-    folder = warehouse.current().export_folder(NOTES.name)
-    assert folder == release.export_folder(NOTES.name)
-    assert bag(read_csv(spark, folder, NOTES)) == expected
+    expected, folder = bag([tuple(value or None for value in record) for record in records]), tmp_path / "notes.csv"
+    for files in (5, 3):
+        write_csv(frame(spark, NOTES, records).repartition(files), str(folder))
+    assert bag(read_csv(spark, str(folder), NOTES)) == expected
 
     found = []
-    for path in Path(folder).glob("part-*"):
+    for path in folder.rglob("[!._]*"):
+        assert path.suffix == ".csv"
         assert path.read_bytes().startswith(b"a,b,c\r\n") and path.read_bytes().endswith(b"\r\n")
         with path.open(encoding="utf-8", newline="") as file:
             found += [[value or None for value in record.values()] for record in csv.DictReader(file)]
     assert bag(found) == expected
 
-    staged, rejected = stage(warehouse, folder, multiline=True)
+    staged, rejected = stage(warehouse, folder)
     assert bag(staged.drop("file_name")) == expected and rejected.isEmpty()
 
 
-def test_an_empty_export_still_has_a_header(spark, warehouse):
-    folder = deliveries.export_csv(warehouse, {NOTES: frame(spark, NOTES, [])}).export_folder(NOTES.name)
-    assert [path.read_bytes() for path in Path(folder).glob("part-*")] == [b"a,b,c\r\n"]
+def test_a_failed_export_leaves_the_earlier_one_and_a_replaced_one_is_set_aside(spark, tmp_path):
+    target = tmp_path / "notes.csv"
+    target.write_text("earlier")
+    with pytest.raises(Exception, match="made to fail"):
+        write_csv(spark.range(1).select(F.raise_error("made to fail").alias("a")), str(target))
+    assert target.read_text() == "earlier"
+
+    write_csv(frame(spark, NOTES, []), str(target))
+    assert [path.read_bytes() for path in target.glob("*.csv")] == [b"a,b,c\r\n"]
+    assert [path.read_text() for path in (tmp_path / "_replaced").iterdir()] == ["earlier"]
 
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
-def test_multiline_files_with_either_line_end(warehouse, tmp_path, end):
-    (tmp_path / "in.csv").write_bytes(f'c,b,a{end}1,"x\ny","3"{end}{end}4,5,too long{end}'.encode())
-    staged, rejected = stage(warehouse, tmp_path / "in.csv", multiline=True)
+def test_quoted_line_breaks_with_either_line_end(warehouse, tmp_path, end):
+    (tmp_path / "in.csv").write_bytes(f'c,b,a,"d{end}e"{end}1,"x\ny","3"{end}{end}4,5,"too{end}long"{end}'.encode())
+    staged, rejected = stage(warehouse, tmp_path / "in.csv")
     assert rows(staged) == [("in.csv", "3", "x\ny", "1")]
-    assert rows(rejected.select("motif", "colonne")) == [("too_long", "a")]
+    assert rows(rejected) == [("in.csv", 6, f'4,5,"too{end}long"', "too_long", "a")]
+
+
+def test_random_text_in_many_splits_is_read_as_python_reads_it(spark, tmp_path, either_size):
+    chance, text = random.Random(1), io.StringIO()
+    text.write("a,b,c\r\n" + '5" disk,"quoted"tail,"two\nlines"\r\n')
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL) * 1000:
+        values = ["".join(chance.choices(PIECES, k=chance.randrange(5))) for _ in range(chance.randrange(1, 5))]
+        csv.writer(text, quoting=quoting).writerow(values)
+    (tmp_path / "in.csv").write_bytes(text.getvalue().encode())
+    records = csv.DictReader(io.StringIO(text.getvalue(), newline=""))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        found = bag(read_csv(spark, str(tmp_path), NOTES))
+    assert found == bag([[record[name] or None for name in NOTES.columns] for record in records])
+
+
+def test_a_wide_file_with_line_breaks_is_staged_whole(warehouse, tmp_path):
+    filler = ",".join(map(str, range(197)))
+    (tmp_path / "in.csv").write_text(f'{filler},a,b,c\n{filler},1,"x\ny",3\n')
+    staged, rejected = stage(warehouse, tmp_path / "in.csv")
+    assert rows(staged) == [("in.csv", "1", "x\ny", "3")] and rejected.isEmpty()
+
+
+def test_files_and_line_tables_are_split_alike_and_a_stray_quote_costs_one_line(spark, warehouse, tmp_path):
+    lines = ["\ufeffa,b,c", "1,A\uffffB,x", '2,"open,x', "3,y,z", '4,"p', 'q",z', "too long,,", '5,"also open']
+    (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
+    staged, rejected = stage(warehouse, tmp_path / "in.csv")
+    assert sorted(rows(staged.drop("file_name"))) == [("1", "A\uffffB", "x"), ("3", "y", "z"), ("4", "p\r\nq", "z")]
+    refusals = [(3, "unclosed_quote"), (7, "too_long"), (8, "unclosed_quote")]
+    assert sorted(rows(rejected.select("line_no", "motif"))) == refusals
+
+    as_table = CsvExport.from_lines(frame(spark, CLIENT_LINES, [("in.csv", *line) for line in enumerate(lines, 1)]))
+    assert bag(staging.check_exports(warehouse, {NOTES: as_table}).read(rejects_of(NOTES.name))) == bag(rejected)
+
+
+def test_a_file_that_spark_skips_for_its_name_is_reported(warehouse, tmp_path):
+    (tmp_path / "in" / "day 2").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", "day 2/.c.csv", "_SUCCESS"):
+        (tmp_path / "in" / name).write_text("a,b,c\n1,2,3\n")
+    staged, rejected = stage(warehouse, tmp_path / "in")
+    assert staged.count() == 1
+    assert dict(rows(rejected.select("file_name", "motif"))) == dict.fromkeys(["_b.csv", "day 2/.c.csv"], "hidden_file")

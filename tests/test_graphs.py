@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tellerstar.analytics import queries
+from tellerstar.identity import queries as identity
 from tellerstar.operators import graphs
 from tellerstar.operators.graphs import connected_components, page_rank
-from tests.support import duck, rows
+from tellerstar.schema import DIM_CLIENT, FACT
+from tests.support import duck, rows, write_tables
 
 
 def components_by_search(edges: list[tuple[int, int]]) -> dict[int, int]:
@@ -40,6 +43,21 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark):
     assert sorted(rows(connected_components(graph))) == sorted(components_by_search(edges).items())
 
 
+def test_the_client_queries_follow_a_long_chain_and_a_hub(spark, tmp_path):
+    chain, hub = random.Random(4).sample(range(100), 100), range(100, 400)
+    # Clients made up for the test. Along the chain, neighbours are a letter apart and share an email or a phone.
+    details = [("a" * (n + 1), f"{n // 2}@example.com", f"{10**9 + (n + 1) // 2}") for n in range(len(chain))]
+    details += [("Hub", f"own{key}@example.com", "0100000000") for key in hub]
+    clients = [
+        (key, name, "Lou", date(1990, 1, 1), None, email, phone, None, "Senior")
+        for key, (name, email, phone) in zip([*chain, *hub], details)
+    ]
+    folder = write_tables(tmp_path, {DIM_CLIENT: clients, FACT: []}, files=4)
+    expected = components_by_search([*zip(chain, chain[1:]), *zip(hub, hub[1:])])
+    for query in (identity.client_identity_clusters, identity.client_contact_groups):
+        assert {row[0]: row[1] for row in query(spark, folder).collect()} == expected
+
+
 @pytest.mark.parametrize("edges_per_key", [2, graphs.EDGES_PER_KEY])
 def test_page_rank_with_dead_ends_and_unconnected_nodes(spark, monkeypatch, edges_per_key):
     monkeypatch.setattr(graphs, "EDGES_PER_KEY", edges_per_key)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tellerstar.identity import groups, matching
+from tellerstar.identity import groups, matching, misspellings, queries
+from tellerstar.operators import pairs
 from tellerstar.schema import DIM_CLIENT, FACT, STAGING_CLIENTS
+from tellerstar.session import shuffle_partitions
 from tellerstar.sources.tables import open_star, read_table
 from tellerstar.star import Star
+from tests.support import largest_task_share
 
 
 def pattern_of(left, right) -> int:
@@ -23,20 +28,25 @@ def test_pattern_counts_equal_those_of_comparing_every_pair(spark, awkward_data)
     assert matching.count_pairs(records).tolist() == np.bincount(patterns, minlength=64).tolist()
 
 
-def test_every_records_likeliest_earlier_match_is_reported(spark, data_root):
-    staged = read_table(spark, str(data_root / "sf0.001"), STAGING_CLIENTS)
-    records = matching.comparable_records(staged)
-    probabilities = matching.MatchModel.fit(matching.count_pairs(records)).probabilities
-    matches = matching.match_probabilities(staged).collect()
-    found = {(row.client_id_a, row.client_id_b): row.probabilite for row in matches}
-    ordered, checked = records.orderBy("record").collect(), 0
-    for place, record in enumerate(ordered[1:], start=1):
-        best = max(ordered[:place], key=lambda other: probabilities[pattern_of(record, other)])
-        chance = probabilities[pattern_of(record, best)]
-        if chance >= 0.01 and best.client_id != record.client_id:
-            assert found[tuple(sorted((best.client_id, record.client_id)))] == chance
-            checked += 1
-    assert checked
+@pytest.mark.parametrize("scenario, least", [("awkward", 0.01), ("sample", 0.9)])
+def test_every_pair_that_reaches_the_probability_is_reported(scenarios, monkeypatch, scenario, least):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 5)
+    spark, folder = scenarios[scenario]
+    records = matching.comparable_records(read_table(spark, folder, STAGING_CLIENTS))
+    probabilities, expected = matching.MatchModel.fit(matching.count_pairs(records)).probabilities, {}
+    for left, right in combinations(records.orderBy("client_id").toArrow().to_pylist(), 2):
+        ids, chance = (left["client_id"], right["client_id"]), probabilities[pattern_of(left, right)]
+        if chance >= least and ids[0] != ids[1]:
+            expected[ids] = max(chance, expected.get(ids, 0))
+    found = queries.client_match_probabilities(spark, folder, min_probability=least).collect()
+    assert expected and {(row.client_id_a, row.client_id_b): row.probabilite for row in found} == expected
+
+
+def test_the_pairs_of_thousands_of_identical_clients_are_spread_over_all_tasks(spark):
+    same = {"nom": F.lit("Roux"), "prenom": F.lit("Lou"), "date_naissance": F.lit(date(1900, 1, 1))}
+    found = misspellings.near_duplicates(spark.range(4000, numPartitions=1).toDF("client_id").withColumns(same))
+    assert found.where("client_id_a < client_id_b AND distance = 0").count() == 7_998_000
+    assert largest_task_share(found) < 2 / shuffle_partitions(spark)
 
 
 def test_planted_duplicates_are_found_and_namesakes_are_not(spark, sample_data):
@@ -70,4 +80,4 @@ def test_a_huge_group_of_copies_is_linked_without_forming_its_pairs(spark, sampl
     persons = groups.identity_clusters(Star({DIM_CLIENT: clients, FACT: star.facts}.get))
     assert persons.where("personne_id = 0").count() > 30_000
     staged = clients.select(*(F.col(name).cast("string") for name in clients.columns))
-    assert 30_000 <= matching.match_probabilities(staged).count() < 32_000
+    assert 30_000 <= matching.match_probabilities(staged, fold_copies=True).count() < 32_000

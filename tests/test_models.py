@@ -118,19 +118,40 @@ def test_behaviour_clusters_are_tight(spark, data):
     assert distances[np.arange(len(own)), own].sum() < 0.6 * (scaled**2).sum()
 
 
-def test_the_forecast_beats_the_same_weekday_of_the_last_four_weeks(spark, data):
-    facts = dated_facts(data)
+def assert_beats_last_four_weeks(star: Star, facts: pd.DataFrame) -> None:
     recent = facts[facts.date_complete.between("2023-08-04", "2023-08-31")]
     usual = recent.groupby(["agence_id", recent.date_complete.dt.weekday]).size() / 4
     true_counts = facts.groupby(["agence_id", facts.date_complete.dt.date]).size()
-    found = indexed(forecast.branch_volume_forecast(open_star(spark, data)), "agence_id", "date_complete")
-    assert len(found) == 28 * open_star(spark, data).branches.count()
+    found = indexed(forecast.branch_volume_forecast(star), "agence_id", "date_complete")
+    assert len(found) == 28 * star.branches.count()
     assert list(found.nb_transactions) == [true_counts.get(key, 0) for key in found.index]
     simple = [usual.get((branch, day.weekday()), 0) for branch, day in found.index]
     assert (found.nb_prevu >= 0).all()
     assert ((found.nb_transactions - found.nb_prevu) ** 2).mean() < 0.9 * ((found.nb_transactions - simple) ** 2).mean()
 
 
+def test_the_forecast_beats_the_same_weekday_of_the_last_four_weeks(spark, data):
+    assert_beats_last_four_weeks(open_star(spark, data), dated_facts(data))
+
+
+# Histories made up for the test: how many copies there are of each fact.
+UPHEAVALS = {
+    "step up": "int(date_complete >= '2023-07-01' OR transaction_id % 15 = 0)",
+    "recent step up": "int(date_complete >= '2023-08-10' OR transaction_id % 15 = 0)",
+    "step down": "int(date_complete < '2023-07-20' OR transaction_id % 15 = 0)",
+    "some branches grow": "int(date_complete >= '2023-07-01' OR agence_id % 3 > 0 OR transaction_id % 15 = 0)",
+    "one huge day": "if(date_complete = '2023-07-27', 300, 1)",
+}
+
+
+@pytest.mark.parametrize("upheaval", UPHEAVALS)
+def test_the_forecast_follows_lasting_changes_but_not_a_bulk_booking(spark, data_root, upheaval):
+    star = open_star(spark, str(data_root / "sf0.1"))
+    facts = star.dated_facts.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.expr(UPHEAVALS[upheaval]))))
+    days = facts.select("agence_id", "date_complete").toArrow().to_pandas(date_as_object=False)
+    assert_beats_last_four_weeks(star.with_facts(facts.select(FACT.columns)), days)
+
+
 def test_the_forecast_does_not_see_the_weeks_it_predicts(spark, sample_data):
     star = open_star(spark, sample_data)
     stars = (star, before(star, SEPTEMBER))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tellerstar.functions.draws import uniform
-from tellerstar.operators import ordered
-from tellerstar.operators.joins import lookup, outer_join, within_range_of
+from tellerstar.operators import joins, ordered, pairs
+from tellerstar.operators.joins import lookup, outer_join
 from tellerstar.operators.sampling import exact_sample
 from tellerstar.operators.sizing import is_small, materialise
-from tests.support import bag, physical_plan, rows, setting
+from tests.support import bag, rows, setting
 
 
 @pytest.fixture
@@ -42,10 +43,17 @@ def test_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     assert largest_task_share(lookup(skewed, table, "key", "left")) < 0.2
 
 
-def test_the_range_of_keys_reaches_the_scan_and_keeps_nulls(spark, skewed, as_if_large):
-    nearby = within_range_of(materialise(skewed), spark.range(5, 10, 4).toDF("key"))
-    assert "And(GreaterThanOrEqual(key,5),LessThanOrEqual(key,9))" in physical_plan(nearby)
-    assert bag(nearby) == bag(skewed.where("key BETWEEN 5 AND 9 OR key IS NULL"))
+def test_lookup_salts_every_hot_key_however_many(spark, as_if_large):
+    many_hot_keys = spark.range(1400).select((F.col("id") % 700).alias("key"))
+    assert sorted(joins._hot_values(many_hot_keys, F.col("key"), min_share=0.5 / 400)) == list(range(700))
+
+
+def test_member_pairs_lists_each_pair_once_across_blocks(spark, either_size, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 4)
+    members = materialise(spark.range(60).select((F.col("id") % 3).alias("group"), F.col("id").alias("member")))
+    found = pairs.member_pairs(members, spark.sql("VALUES (0L, 0L), (0L, 1L)").toDF("group", "other"))
+    expected = [(a, b) for a, b in combinations(range(60), 2) if sorted([a % 3, b % 3]) in ([0, 0], [0, 1])]
+    assert sorted(rows(found.select(F.least("left", "right"), F.greatest("left", "right")))) == expected
 
 
 def test_outer_join_equals_a_full_join(spark, skewed, either_size):

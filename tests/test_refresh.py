@@ -12,6 +12,7 @@ from tellerstar.analytics import reports
 from tellerstar.catalog import named_queries
 from tellerstar.plans import defects, deliveries, refresh, staging, star_load
 from tellerstar.plans.star_load import Period
+from tellerstar.quality.audit import REFRESH_AUDIT
 from tellerstar.quality.integrity import IntegrityError, star_violations
 from tellerstar.quality.reconciliation import quarantine_summary
 from tellerstar.schema import CLEAN_CLIENTS, CLEAN_TRANSACTIONS, DIM_BRANCH, DIM_CLIENT, DIM_DATE, FACT
@@ -93,6 +94,19 @@ def test_table_counts(bank):
     assert dict(rows(refresh.table_counts(bank.current()))) == TABLE_COUNTS
 
 
+def test_the_audit_is_published_with_the_star(bank):
+    audit = {(row.etape, row.mesure): row.valeur for row in bank.current().read(REFRESH_AUDIT).collect()}
+    some_figures = {
+        ("staging", "rejets"): 0,
+        ("raw", "transactions_orphelines"): 3,
+        ("raw_genre", "F"): 1,
+        ("clean", "montant_moyen"): Decimal("45.99"),
+        ("clean_genre", None): 3,
+        ("star", "fact_transactions"): 7,
+    }
+    assert len(audit) == 2 + 7 + 10 + 8 + 3 + 4 and some_figures.items() < audit.items()
+
+
 def test_dimensions(bank):
     star = Star.of(bank.current())
     assert printed(star.clients.orderBy("client_id")) == [
@@ -169,9 +183,8 @@ def test_each_reason_to_refuse_a_fact(warehouse, tmp_path):
 
 def test_a_refresh_of_generated_exports_gives_back_every_fact_that_can_be_repaired(spark, warehouse, sample_data):
     star = Star.of(refresh.reload_star(warehouse, *open_staging(spark, sample_data)))
-    exports = defects.dirty_exports(star)
-    written = deliveries.export_csv(warehouse, exports)
-    release = refresh.full_refresh(warehouse, *(written.export_folder(table.name) for table in exports), multiline=True)
+    exports = deliveries.export_sources(defects.dirty_exports(star), f"{warehouse.root}/exports")
+    release = refresh.full_refresh(warehouse, *exports)
 
     lost = release.read(rejects_of(CLEAN_TRANSACTIONS))
     shares = {reason: count / star.facts.count() for reason, count in rows(lost.groupBy("motif").count())}
@@ -264,11 +277,11 @@ def test_the_staging_load_empties_the_star_and_reports_per_file(bank, warehouse,
     assert release.read(FACT.name).isEmpty()
 
 
-def test_one_month_of_the_flat_extract_is_read_without_the_others(spark, bank, warehouse):
+def test_one_month_of_the_flat_extract_is_read_without_the_others(spark, bank, tmp_path):
+    folder = str(tmp_path / "flat")
     for _ in range(2):
-        release = deliveries.publish_flat_extract(warehouse, Star.of(bank.current()))
-    (folder,) = release.paths(deliveries.FLAT_EXTRACT)
-    assert release.read(deliveries.FLAT_EXTRACT).count() == 7
+        extract = deliveries.write_flat_extract(Star.of(bank.current()), folder)
+    assert extract.count() == spark.read.parquet(folder).count() == 7
     assert spark.read.parquet(f"{folder}/annee=2025/mois=4").agg(F.sum("montant")).first()[0] == Decimal("50.00")
 
 

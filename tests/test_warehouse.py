@@ -9,7 +9,7 @@ from tellerstar.operators.merging import add_to_totals, insert_new, upsert
 from tellerstar.schema import FACT
 from tellerstar.session import concurrently, work_folder, work_scope
 from tellerstar.sources.files import Folder
-from tests.support import bag, printed, rows
+from tests.support import bag, files_read, printed, rows
 
 
 def test_writes_are_hidden_until_published_together(spark, warehouse):
@@ -99,10 +99,17 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, eit
     before = draft.write("a", spark.range(40, numPartitions=4).select(key, F.lit("old").alias("age")))
     upsert(draft, "a", spark.range(0, 80, 35).select(key, F.lit("new").alias("age")), ["key"])
     after = draft.publish().read("a")
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    assert len(set(before.inputFiles()) & files_read(after)) == 2
     assert bag(after) == bag({**dict.fromkeys(range(1, 40), "old"), None: "new", 35: "new", 70: "new"}.items())
 
 
+def test_a_file_with_stray_keys_claims_nothing_between_them(spark, warehouse):
+    draft = warehouse.draft()
+    draft.write_sorted("a", spark.sql("VALUES (-5L), (9000000L), (NULL)").toDF("id"), ["id"])
+    around = [draft.read_around("a", spark.sql(f"SELECT bigint({key}) AS id")) for key in (-5, "NULL", 0, 9000001)]
+    assert [len(part.inputFiles()) for part in around] == [1, 1, 0, 0]
+
+
 def test_insert_new_and_add_to_totals(spark, warehouse):
     draft = warehouse.draft()
     for keys in (spark.range(3), spark.range(2, 4)):
