@@ -27,7 +27,7 @@ Permute = Callable[[Column, Column], Column]
 _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 # The 73,049 days of 1900 to 2099 are exactly 17 times 4,297.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
-# Where two layouts fit the same text, only one can be listed, or a pseudonym could not be undone.
+# How a date starts, and its layout. A text that can be read with the day first is read so.
 _DATE_LAYOUTS = {
     r"^\d{4}-": "yyyy-MM-dd",
     r"^\d{4}/": "yyyy/MM/dd",
@@ -164,6 +164,28 @@ def _date(value: Column, permute: Permute) -> Column:
     return let(let(F.split(value, "[-/.]"), read), changed)
 
 
+def _month_first_date(value: Column, permute: Permute) -> Column:
+    """A day past the 12th, as in 12/25/2024, becomes another such day. A leap day moves to another leap year."""
+    common_year = F.sequence(F.lit(date(2001, 1, 1)), F.lit(date(2001, 12, 31)))
+    late_days = F.filter(common_year, lambda day: F.dayofmonth(day) > 12)
+    month_day, year = F.left(value, F.lit(5)), F.right(value, F.lit(4)).cast("int") - _FIRST_DAY.year
+
+    def spelt(day: Column) -> Column:
+        return F.format_string("%02d/%02d", F.month(day), F.dayofmonth(day))
+
+    def changed(days: Column, first_year: int, step: int) -> Column:
+        def written(new: Column) -> Column:
+            return F.format_string("%s/%d", F.get(days, new[0]), _FIRST_DAY.year + first_year + step * new[1])
+
+        place, years = F.array_position(days, month_day) - 1, len(range(first_year, 200, step))
+        is_valid = (place >= 0) & (year >= first_year) & (year % step == 0)
+        symbols, radices = F.array(place, (year - first_year) / step), F.array(F.size(days), F.lit(years))
+        return F.when(is_valid, let(permute(symbols, radices), written))
+
+    usual = let(F.transform(late_days, spelt), lambda days: changed(days, first_year=0, step=1))
+    return F.coalesce(usual, changed(F.lit(["02/29"]), first_year=4, step=4))
+
+
 def _standing_alone(pattern: str) -> str:
     """``pattern`` where it is not part of a longer word or number."""
     return rf"(?<![0-9A-Za-z])(?<!\d[.-])(?:{pattern})(?![0-9A-Za-z]|[.-]\d)"
@@ -178,6 +200,7 @@ FORMATS = (
     Format("card", _standing_alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     Format("ip_address", _standing_alone(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
     Format("social_security", _standing_alone(r"\d{3}-\d\d-\d{4}"), _social_security),
+    Format("month_first_date", _standing_alone(rf"\d\d/(?:1[3-9]|[23]\d)/{_YEAR}"), _month_first_date),
     Format("date", _standing_alone(rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:/\d\d/|\.\d\d\.|-\d\d-){_YEAR}"), _date),
     Format("phone", _standing_alone(f"{_AMERICAN_PHONE}|{_WORLD_PHONE}"), _phone),
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 from itertools import product
 
@@ -45,6 +45,10 @@ VALID = {
     ),
     "iban": (["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606"], is_iban),
     "date": ([str(date(1900, 1, 1) + timedelta(n)) for n in (*range(0, 73_049, 499), 73_048)], date.fromisoformat),
+    "month first": (
+        ["02/29/2024", *(f"{date(1900, 1, 13) + timedelta(n):%m/%d/%Y}" for n in (*range(19), 73_036))],
+        lambda text: datetime.strptime(text, "%m/%d/%Y").day > 12,
+    ),
     "ip": (["1.20.255.0", *(str(ip_address(CHANCE.getrandbits(32))) for _ in range(99))], ip_address),
     "social": (
         [f"{area:03}-01-9999" for area in (*range(1, 900, 9), 665, 899)],
@@ -63,7 +67,7 @@ SAME_VALUE = [
 INNOCENT = [
     *("4111111111111112", "GB83WEST12345698765432", "2023-02-29", "31/04/2024", "1066-10-14", "256.1.1.1"),
     *("1.2.3.4.5", "666-12-3456", "123-00-4567", "+1 23", "version 4.0", "a4111111111111111"),
-    *("@home", "3.1415926535897"),
+    *("@home", "3.1415926535897", "02/29/1900", "02/30/2024", "13/13/2024"),
 ]
 
 
