@@ -43,8 +43,9 @@ def write_token_files(
     No documents give a store without rows. Other columns are ignored.
     """
     spark, texts = documents.sparkSession, texts_of(documents)
-    ranges = texts.repartitionByRange(tasks_for(texts, SHARD_BYTES), "doc_id")
-    encoded = encode_texts(ranges.sortWithinPartitions("doc_id", F.xxhash64("text")), vocabulary, end_id)
+    order = ["doc_id", F.xxhash64("text")]
+    ranges = texts.repartitionByRange(tasks_for(texts, SHARD_BYTES), *order).sortWithinPartitions(*order)
+    encoded = encode_texts(ranges, vocabulary, end_id)
     rows = encoded.select(
         "doc_id", F.spark_partition_id().alias("shard"), "offset", F.size("ids").cast("long").alias("n_tokens"), "ids"
     )
