@@ -7,13 +7,15 @@ empty input gives an empty result. The operators' docstrings say what becomes of
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerstar.llm import decontamination, packing, pseudonyms, quality, simhash
 from tellerstar.llm.corpus import read_table
 from tellerstar.llm.queries import pseudonym_key
 from tellerstar.llm.tokens import default_vocabulary
-from tellerstar.session import work_folder, work_scope
+from tellerstar.session import build_session, work_folder, work_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +52,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet, and its intermediate data removed."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is Parquet under its name in ``output``, or the work folder."""
+    docs, output = read_table(spark, sf_dir, "documents"), output or work_folder(spark, "corpus")
     for name, stage in STAGES:
-        folder = work_folder(spark, name)
+        folder = f"{output}/{name}"
         with work_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a corpus into batches for training.")
+    parser.add_argument("corpus", help="the folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for each stage's result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
