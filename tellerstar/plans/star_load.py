@@ -105,20 +105,21 @@ def screen_facts(clean_transactions: DataFrame, dimensions: Star, refused_client
     return screen(with_keys(flagged, dimensions.branches, dimensions.calendar), FACT_RULES)
 
 
-def repeated_ids(transactions: DataFrame) -> DataFrame:
-    """The few transaction ids that occur more than once. Only ids are shuffled to find them."""
-    return transactions.groupBy(FACT.key).count().where(F.col("count") > 1).select(FACT.key)
+def with_repeated_id(transactions: DataFrame) -> DataFrame:
+    """The few transactions whose id occurs more than once. Only ids are shuffled to find them."""
+    repeated = transactions.groupBy(FACT.key).count().where(F.col("count") > 1).select(FACT.key)
+    return lookup(transactions, reusable(repeated), FACT.key, "left_semi")
 
 
-def settle_repeats(candidates: DataFrame, repeated: DataFrame) -> DataFrame:
-    """One version of each repeated id among the sound candidates, with its ``copies`` and ``id_is_disputed``.
+def settle_repeats(candidates: DataFrame) -> DataFrame:
+    """One version of each id among the sound candidates, with its ``copies`` and ``id_is_disputed``.
 
     An id is disputed if its candidates disagree, as none can be preferred. The least and the greatest
     version are enough to tell, and both combine before the shuffle, however often an id is repeated.
     """
     version = F.struct(*FACT.attributes, "nb_agences")
     return (
-        lookup(passed(candidates), repeated, FACT.key, "left_semi")
+        passed(candidates)
         .groupBy(FACT.key)
         .agg(F.min(version).alias("least"), F.max(version).alias("greatest"), F.count("*").alias("copies"))
         .select(FACT.key, "least.*", "copies", (F.col("least") != F.col("greatest")).alias("id_is_disputed"))
@@ -126,7 +127,7 @@ def settle_repeats(candidates: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def facts_among(candidates: DataFrame, settled: DataFrame) -> DataFrame:
-    """The facts, each with the number of its ``copies``. A transaction that matches several branches gives none."""
+    """The facts, each with its ``copies``, given the settled repeats. A row of several branches gives none."""
     singles = lookup(passed(candidates), settled.select(FACT.key), FACT.key, "left_anti").withColumn("copies", F.lit(1))
     agreed = stack([singles, settled.where(~F.col("id_is_disputed"))])
     return agreed.where(F.col("nb_agences") == 1).select(*FACT.columns, "copies")
@@ -138,10 +139,14 @@ def write_calendar(draft: Draft, period: Period) -> DataFrame:
 
 
 def write_clients(draft: Draft, clean_clients: DataFrame) -> DataFrame:
-    """Replace the client dimension and its quarantine, and return the dimension."""
+    """Replace the client dimension, sorted by id, and its quarantine, and return the dimension."""
     screened = screen_clients(clean_clients)
-    draft.write_screened(DIM_CLIENT.name, screened, DIM_CLIENT.columns, evidence=DIM_CLIENT.columns)
-    return draft.read(DIM_CLIENT.name)
+    clients, _ = concurrently(
+        draft.spark,
+        lambda: draft.write_sorted(DIM_CLIENT.name, passed(screened).select(DIM_CLIENT.columns), [DIM_CLIENT.key]),
+        lambda: draft.write(rejects_of(DIM_CLIENT.name), refused(screened, DIM_CLIENT.columns)),
+    )
+    return clients
 
 
 def write_branches(draft: Draft, clean_transactions: DataFrame) -> DataFrame:
@@ -169,12 +174,12 @@ def write_dimensions(draft: Draft, period: Period) -> None:
 def write_facts(draft: Draft) -> None:
     """Replace the fact table, sorted by id, from the draft's clean transactions, and quarantine what gives no fact."""
     transactions = draft.read(CLEAN_TRANSACTIONS)
-    candidates, repeated = concurrently(
+    dimensions, refused_clients = Star.of(draft), draft.read(rejects_of(DIM_CLIENT.name))
+    candidates, settled = concurrently(
         draft.spark,
-        lambda: materialise(screen_facts(transactions, Star.of(draft), draft.read(rejects_of(DIM_CLIENT.name)))),
-        lambda: materialise(repeated_ids(transactions)),
+        lambda: materialise(screen_facts(transactions, dimensions, refused_clients)),
+        lambda: materialise(settle_repeats(screen_facts(with_repeated_id(transactions), dimensions, refused_clients))),
     )
-    settled = materialise(settle_repeats(candidates, repeated))
     flagged = flag_known(candidates, settled.where("id_is_disputed").select(FACT.key), "id_is_disputed")
     explained = screen(flagged, [CONFLICTING_VERSIONS, AMBIGUOUS_BRANCH])
     concurrently(
@@ -187,16 +192,18 @@ def write_facts(draft: Draft) -> None:
 def star_from_clean(clean_clients: DataFrame, clean_transactions: DataFrame, period: Period) -> Star:
     """The star that a load would give, without a warehouse. Its facts also have their number of ``copies``."""
     spark = clean_clients.sparkSession
-    clients, branches, repeated = concurrently(
+    clients, branches = concurrently(
         spark,
         lambda: materialise(screen_clients(clean_clients)),
         lambda: materialise(passed(screen_branches(clean_transactions))),
-        lambda: materialise(repeated_ids(clean_transactions)),
     )
     calendar = build_calendar(spark, period)
     dimensions = Star({DIM_DATE: calendar, DIM_CLIENT: passed(clients), DIM_BRANCH: number_branches(branches)}.get)
-    candidates = screen_facts(clean_transactions, dimensions, refused(clients, ["client_id"]))
-    return dimensions.with_facts(facts_among(candidates, materialise(settle_repeats(candidates, repeated))))
+    candidates, repeats = (
+        screen_facts(rows, dimensions, refused(clients, ["client_id"]))
+        for rows in (clean_transactions, with_repeated_id(clean_transactions))
+    )
+    return dimensions.with_facts(facts_among(candidates, materialise(settle_repeats(repeats))))
 
 
 def star_from_staged(staged_clients: DataFrame, staged_transactions: DataFrame, period: Period = Period()) -> Star:

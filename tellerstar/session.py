@@ -31,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Spark describes a plan for its event log anew after every stage, and the long form is slow to write.
+    "spark.sql.ui.explainMode": "simple",
     # A table and its quarantine are written in one pass; this spares that pass a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Lateness has no bound, so a stream's state only grows. It belongs on disk, not on the heap.

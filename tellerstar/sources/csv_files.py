@@ -20,8 +20,7 @@ from tellerstar.operators.ordered import over_groups, previous, running_sum
 from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.schema import Table
 from tellerstar.session import set_defaults
-from tellerstar.sources import csv_syntax
-from tellerstar.sources.csv_syntax import record_of, split_fields, unquoted
+from tellerstar.sources.csv_syntax import closes_quote, keeps_quote_open, leaves_quote_open, record_of, split_fields
 from tellerstar.sources.files import Folder
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -112,9 +111,8 @@ class CsvExport:
 
         A byte-order mark is not part of the first name.
         """
-        fields = split_fields(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))
         positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int"))
-        named = self.headers.withColumn("names", F.transform(fields, unquoted))
+        named = self.headers.withColumn("names", split_fields(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}"))))
         return named.select("file_name", F.col("line_no").alias("header_no"), positions.alias("positions"))
 
     def records(self, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,14 +120,12 @@ class CsvExport:
 
         Empty and missing fields are null, and surplus ones are ignored. ``is_open`` marks an unclosed quote.
         """
-        fields = {name: F.expr(f"get(fields, positions[{i}] - 1)") for i, name in enumerate(columns)}
-        values = [F.when(~F.col(name).isin("", '""'), unquoted(F.col(name))).alias(name) for name in columns]
-        parsed = F.struct(*values, csv_syntax.leaves_quote_open(F.col("line")).alias("is_open"))
+        values = [F.expr(f"nullif(get(fields, positions[{i}] - 1), '')").alias(name) for i, name in enumerate(columns)]
+        parsed = F.struct(*values, leaves_quote_open(F.col("line")).alias("is_open"))
         return (
             lookup(self.lines, layouts, "file_name")
             .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
             .withColumn("fields", split_fields(F.col("line")))
-            .withColumns(fields)
             # Filters stop at a generator. Pushed further down, they would parse the line anew for every condition.
             .select(*_PLACE, "line", "positions", F.inline(F.array(parsed)))
         )
@@ -171,8 +167,8 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def _quote_edge() -> Column:
     """``(opens, closes, keeps_open)`` of a line at which a record of several lines could start or end, else null."""
     line = F.col("line")
-    opens, closes = csv_syntax.leaves_quote_open(line), csv_syntax.closes_quote(line)
-    edge = F.struct(opens.alias("opens"), closes.alias("closes"), csv_syntax.keeps_quote_open(line).alias("keeps_open"))
+    opens, closes = leaves_quote_open(line), closes_quote(line)
+    edge = F.struct(opens.alias("opens"), closes.alias("closes"), keeps_quote_open(line).alias("keeps_open"))
     return F.when(opens | closes, edge)
 
 

@@ -11,20 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_FIELD = rf'(?:"({_IN_QUOTES})"|(?!"))([^,]*+)'
 _TIDY_FIELD = rf'(?:"{_IN_QUOTES}"|[^,"]*+)'
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def unquoted(field: Column) -> Column:
-    """A field's value. Text after its closing quote is kept."""
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    """The values of a record. Text after a closing quote is kept."""
+    quoted, bare = (F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{_FIELD},"), part) for part in (1, 2))
+    values = F.zip_with(quoted, bare, lambda inside, after: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    return F.when(record.contains('"'), values).otherwise(F.split(record, ","))
 
 
 def leaves_quote_open(line: Column) -> Column:

@@ -66,7 +66,7 @@ def test_a_line_is_parsed_once_however_many_rules_look_at_it(spark, tmp_path):
     (tmp_path / "in.csv").write_text("a,b,c\n1,2,3\n")
     export = CsvExport.from_files(spark, str(tmp_path))
     screened = staging.screen_records(NOTES, export, materialise(export.layouts(NOTES.columns)))
-    assert physical_plan(passed(screened)).count("regexp_extract_all") == 1
+    assert physical_plan(passed(screened)).count("split(") == 1
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, either_size):
