@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +39,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
         return rows.join(table, keys, how)
 
     # At most two keys per task can be that common, which bounds this broadcast.
-    hot = rows.sparkSession.createDataFrame(pa.table({"_hot": hot_hashes}))
+    listed = F.from_json(F.lit(str(hot_hashes)), "array<long>")
+    hot = rows.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("_hot"))
     salts = F.when(F.isnull("_hot"), 1).otherwise(SALTS_PER_TASK * tasks)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

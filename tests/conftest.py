@@ -10,12 +10,16 @@ import pytest
 from tellerstar.operators import joins, ordered
 from tellerstar.session import DEFAULT_SETTINGS, build_session, set_defaults
 from tellerstar.sources.warehouse import Warehouse
-from tests import awkward_tables
+from tests import awkward_tables, parallel
 from tests.support import setting, write_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.register(parallel)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """Its time zone has daylight saving time, which must not affect any result."""
@@ -24,10 +28,11 @@ def spark():
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny jobs, whose time goes into planning and compiling.
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.ui.retainedExecutions": "5",
     }
     session = build_session("local[*]", settings)
