@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tellerstar.llm.arrays import flat_bytes, text_chunks
 from tellerstar.llm.corpus import spread, texts_of
+from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise
 
 UNDETERMINED = "und"
@@ -38,15 +39,13 @@ def learn_languages(
     """One row ``(lang, size, sources, labels, targets)`` per language: the edges of its suffix automaton.
 
     ``labelled`` has ``lang`` and ``text``; rows with a null language or without a letter are left out. The fit
-    is bounded: of each language, the ``sample_texts`` distinct texts with the lowest hash are cut into
+    is bounded: of each language, up to about ``sample_texts`` distinct texts, chosen by hash, are cut into
     passages, and at most ``reference_bytes`` of those, again by hash, form the reference.
     """
     usable = labelled.select("lang", "text").where(F.isnotnull("lang") & _has_letter())
     drawn = usable.withColumn("draw", F.xxhash64("text"))
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    places = drawn.select("lang", "draw").distinct().withColumn("place", F.row_number().over(by_draw))
-    chosen = places.where(F.col("place") <= sample_texts).groupBy("lang").agg(F.max("draw").alias("last_draw"))
-    sample = drawn.join(materialise(chosen), "lang").where(F.col("draw") <= F.col("last_draw"))
+    strides = drawn.groupBy("lang").agg(F.ceil(F.approx_count_distinct("draw") / sample_texts).alias("stride"))
+    sample = lookup(drawn, materialise(strides), "lang").where(F.pmod("draw", "stride") == 0)
 
     cut = F.regexp_extract_all(_words(), F.lit(rf".{{1,{PASSAGE_CHARACTERS}}}\S{{0,30}}"), 0)
     passages = sample.select("lang", F.explode(cut).alias("passage")).distinct()
