@@ -23,9 +23,12 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
     """Slices of the batches with about ``size`` bytes of ``text`` each. A text is never cut."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        parts = max(round(ends[-1] / size), 1)
+        cuts = np.flatnonzero(np.diff((ends - 1) * parts // ends[-1])) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # The worker lives on, and Arrow would keep the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array, ending: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +66,11 @@ def split_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     A line break is a sign, as is each character from U+2000 on, which covers the scripts without spaces.
     """
     data, text_bounds = flat_bytes(texts, b" ")
-    firsts = np.flatnonzero((data & 0xC0) != 0x80)
-    kinds = _KIND_BY_FIRST_BYTE[data[firsts]]
+    is_first = (data & 0xC0) != 0x80
+    kinds = _KIND_BY_FIRST_BYTE[data[is_first]]
     follows_word = np.concatenate([[False], kinds[:-1] == _WORD])
     is_start = np.zeros(len(data), bool)
-    is_start[firsts] = (kinds == _SIGN) | ((kinds == _WORD) & ~follows_word)
+    is_start[is_first] = (kinds == _SIGN) | ((kinds == _WORD) & ~follows_word)
 
     is_kept = _KIND_BY_FIRST_BYTE[data] != _SPACE
     tokens = cut_strings(data[is_kept], np.flatnonzero(np.append(is_start[is_kept], True)))

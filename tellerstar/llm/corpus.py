@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import input_bytes, materialise
+from tellerstar.session import set_defaults
 
+BATCH_BYTES = 4 << 20
 # Above this size a table has enough row groups to keep the cluster busy as it is.
 SPREAD_BELOW_BYTES = 64 << 20
 LEAST_BYTES_PER_TASK = 256 << 10
@@ -20,8 +22,14 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the Arrow batches, unless the session has a bound. An executor holds several copies of each."""
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     """Only ``doc_id``, ``text`` with null as empty, and ``more``, so that no other column can clash."""
+    keep_batches_small(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 

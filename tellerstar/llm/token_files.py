@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerstar.llm.arrays import bounds_of
-from tellerstar.llm.corpus import texts_of
+from tellerstar.llm.corpus import keep_batches_small, texts_of
 from tellerstar.llm.tokens import encode_texts
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.ordered import over_groups, running_sum
@@ -88,6 +88,7 @@ def with_checksums(stored: DataFrame) -> DataFrame:
         bounds = bounds_of(pc.list_value_length(ids).to_numpy())
         return pa.array([zlib.crc32(values[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
 
+    keep_batches_small(stored.sparkSession)
     return stored.withColumn("ids_crc32", checksum("ids")).drop("ids")
 
 

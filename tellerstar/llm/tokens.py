@@ -16,8 +16,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tellerstar.llm.arrays import bounds_of, cut_strings, flat_bytes, lists_of, text_chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-ENCODING_CHUNK_BYTES = 6 << 20
-REMEMBERED_BYTES = 48 << 20
+ENCODING_CHUNK_BYTES = 4 << 20
+REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 512
 
 # The last byte but one of each white space character outside ASCII, in UTF-8.
