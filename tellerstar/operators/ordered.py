@@ -146,13 +146,19 @@ def _cut_points(df: DataFrame, key: Column, chunks: int) -> DataFrame:
 
 
 def _with_chunk(df: DataFrame, key: Column, cuts: DataFrame, chunks: int) -> DataFrame:
-    """Add ``_chunk``, the number of cuts below the row's key, found by bisection from its highest bit down."""
-    sorted_cuts, chunk = cuts.scalar(), F.col("_chunk")
-    df = df.withColumns({"_key": key, "_chunk": F.lit(0)})
-    for bit in (2**power for power in reversed(range(chunks.bit_length()))):
-        is_past = F.get(sorted_cuts, chunk.bitwiseOR(bit - 1)) < F.col("_key")
-        df = df.withColumn("_chunk", F.when(is_past, chunk.bitwiseOR(bit)).otherwise(chunk))
-    return df.drop("_key")
+    """Add ``_chunk``, the number of cuts below the row's key, found by bisection from its highest bit down.
+
+    It is one fold. As a chain of columns, Spark's optimiser would expand it to a size exponential in the bits.
+    """
+
+    def halve(search: Column, bit: Column) -> Column:
+        is_past = F.get(search["cuts"], search["chunk"] + bit - 1) < search["key"]
+        return F.struct(search["cuts"], search["key"], search["chunk"] + F.when(is_past, bit).otherwise(0))
+
+    bits = F.lit([2**power for power in reversed(range(chunks.bit_length()))])
+    start = F.struct(cuts.scalar().alias("cuts"), key.alias("key"), F.lit(0).alias("chunk"))
+    chunk = F.aggregate(bits, "_start", halve, lambda search: search["chunk"])
+    return df.withColumn("_start", start).withColumn("_chunk", chunk).drop("_start")
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -14,7 +14,7 @@ from tellerstar.operators import joins, ordered, pairs
 from tellerstar.operators.joins import lookup, outer_join
 from tellerstar.operators.sampling import exact_sample
 from tellerstar.operators.sizing import is_small, materialise
-from tests.support import bag, rows, setting
+from tests.support import bag, physical_plan, rows, setting
 
 
 @pytest.fixture
@@ -90,6 +90,15 @@ def test_over_groups_spreads_a_large_group(skewed, as_if_large, by):
     assert largest_task_share(ordered.over_groups(skewed, by, ["id"], place=ordered.position())) < 0.3
 
 
+def test_the_plan_of_over_groups_does_not_grow_with_the_cluster(spark, skewed, as_if_large, monkeypatch):
+    cuts = ordered._cut_points(skewed, F.struct("key", "id"), 4)
+    monkeypatch.setattr(ordered, "_cut_points", lambda *_: cuts)
+    with setting(spark, "spark.sql.shuffle.partitions", "20000"):
+        plan = physical_plan(ordered.over_groups(skewed, ["key"], ["id"], place=ordered.position()))
+    # As a column of their own, the cuts would be copied into every row.
+    assert len(plan) < 20_000 and "_start" not in plan
+
+
 def test_first_per_key_keeps_whole_rows_and_groups_nulls(skewed):
     firsts = ordered.first_per_key(skewed, ["key"], [F.desc("id")])
     assert bag(firsts) == bag(skewed.join(skewed.groupBy("key").agg(F.max("id").alias("id")), "id", "left_semi"))
