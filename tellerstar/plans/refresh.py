@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tellerstar.functions.measures import or_zero
 from tellerstar.operators.frames import conform, empty_frame, row_counts, stack
 from tellerstar.operators.screening import declared_rules, is_faulty, passed, screen
-from tellerstar.operators.sizing import materialise
+from tellerstar.operators.sizing import materialise, reusable
 from tellerstar.plans import cleaning, staging, star_load
 from tellerstar.plans.star_load import Period
 from tellerstar.quality import integrity, profiling
-from tellerstar.quality.audit import CLEANING_SUMMARY, REFRESH_AUDIT, STAGING_PROFILE, refresh_audit
+from tellerstar.quality.audit import CLEANING_SUMMARY, REFRESH_AUDIT, STAGING_PROFILE, source_audit, star_audit
 from tellerstar.schema import (
     CLEAN_CLIENTS,
     CLEAN_TRANSACTIONS,
@@ -58,20 +58,21 @@ def full_refresh(
     def staged(draft: Draft) -> list[DataFrame]:
         return [draft.read(table.name) for table in STAGING_TABLES]
 
-    def check(draft: Draft) -> None:
-        concurrently(
-            draft.spark,
-            lambda: integrity.require_sound_star(Star.of(draft)),
-            lambda: draft.write(REFRESH_AUDIT, refresh_audit(draft)),
-        )
+    def audit_sources(draft: Draft) -> None:
+        _verify_cleaning(draft, *staged(draft))
+        draft.write(REFRESH_AUDIT, source_audit(draft))
 
     steps = {
         "staging": lambda draft: staging.stage_files(draft, clients_path, transactions_path),
-        "profile": lambda draft: draft.write(STAGING_PROFILE, profiling.raw_profile(*staged(draft))),
-        "cleaning": lambda draft: _clean_and_verify(draft, *staged(draft)),
-        "dimensions": lambda draft: star_load.write_dimensions(draft, period),
-        "facts": star_load.write_facts,
-        "checks": check,
+        "cleaning and dimensions": _side_by_side(
+            lambda draft: _clean_into_dimensions(draft, *staged(draft), period),
+            lambda draft: draft.write(STAGING_PROFILE, profiling.raw_profile(*staged(draft))),
+        ),
+        "facts": _side_by_side(star_load.write_facts, audit_sources),
+        "checks": _side_by_side(
+            lambda draft: integrity.require_sound_star(Star.of(draft)),
+            lambda draft: draft.write(REFRESH_AUDIT, star_audit(draft), append=True),
+        ),
     }
     run_key = repr((clients_path, period, fingerprint(target.spark, clients_path, transactions_path)))
     return target.run_steps(run_key, steps, on_step).publish()
@@ -86,8 +87,12 @@ def table_counts(release: Release) -> DataFrame:
 def run_cleaning(target: Warehouse, staged_clients: DataFrame, staged_transactions: DataFrame) -> Release:
     """Profile the staged tables, replace both clean tables, and store what the checks on them found."""
     draft = target.draft()
-    draft.write(STAGING_PROFILE, profiling.raw_profile(staged_clients, staged_transactions))
-    _clean_and_verify(draft, staged_clients, staged_transactions)
+    concurrently(
+        target.spark,
+        lambda: cleaning.write_clean_tables(draft, staged_clients, staged_transactions),
+        lambda: draft.write(STAGING_PROFILE, profiling.raw_profile(staged_clients, staged_transactions)),
+    )
+    _verify_cleaning(draft, staged_clients, staged_transactions)
     return draft.publish()
 
 
@@ -96,8 +101,9 @@ def reload_star(
 ) -> Release:
     """Clean staged tables and replace the star. A violation costs its row, not the run."""
     draft = target.draft()
-    cleaning.write_clean_tables(draft, staged_clients, staged_transactions)
-    return _load_and_publish(draft, period)
+    with work_scope(target.spark):
+        _clean_into_dimensions(draft, staged_clients, staged_transactions, period)
+        return _load_facts_and_publish(draft)
 
 
 def reload_star_strictly(
@@ -127,8 +133,31 @@ def import_star(target: Warehouse, star: Star) -> Release:
     return draft.publish()
 
 
-def _clean_and_verify(draft: Draft, staged_clients: DataFrame, staged_transactions: DataFrame) -> None:
-    cleaning.write_clean_tables(draft, staged_clients, staged_transactions)
+def _side_by_side(*parts: Callable[[Draft], object]) -> Callable[[Draft], object]:
+    """One step made of parts that neither read nor write each other's tables."""
+    return lambda draft: concurrently(draft.spark, *(partial(part, draft) for part in parts))
+
+
+def _clean_into_dimensions(
+    draft: Draft, staged_clients: DataFrame, staged_transactions: DataFrame, period: Period
+) -> None:
+    """Replace the clean tables and the dimensions, and empty the facts, whose keys are now void.
+
+    The transactions need only the ids that survive, so they do not wait for the clients to be written.
+    """
+
+    def clients() -> None:
+        star_load.write_clients(draft, cleaning.write_clean_clients(draft, staged_clients))
+
+    def transactions() -> None:
+        client_ids = reusable(cleaning.surviving_ids(staged_clients))
+        star_load.write_branches(draft, cleaning.write_clean_transactions(draft, staged_transactions, client_ids))
+
+    draft.create(FACT)
+    concurrently(draft.spark, transactions, clients, lambda: star_load.write_calendar(draft, period))
+
+
+def _verify_cleaning(draft: Draft, staged_clients: DataFrame, staged_transactions: DataFrame) -> None:
     summary = integrity.cleaning_summary(
         staged_clients, staged_transactions, draft.read(CLEAN_CLIENTS), draft.read(CLEAN_TRANSACTIONS)
     )
@@ -138,7 +167,11 @@ def _clean_and_verify(draft: Draft, staged_clients: DataFrame, staged_transactio
 def _load_and_publish(draft: Draft, period: Period) -> Release:
     with work_scope(draft.spark):
         star_load.write_dimensions(draft, period)
-        star_load.write_facts(draft)
+        return _load_facts_and_publish(draft)
+
+
+def _load_facts_and_publish(draft: Draft) -> Release:
+    star_load.write_facts(draft)
     integrity.require_sound_star(Star.of(draft))
     return draft.publish()
 

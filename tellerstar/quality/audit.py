@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.operators.frames import stack
+from tellerstar.operators.frames import row_counts, stack
 from tellerstar.schema import AMOUNT_TOTAL, CLEAN_CLIENTS, STAGING_CLIENTS, STAGING_TABLES, STAR_TABLES
 from tellerstar.sources.warehouse import Release, rejects_of
 
@@ -14,8 +14,8 @@ CLEANING_SUMMARY = "cleaning_summary"
 REFRESH_AUDIT = "refresh_audit"
 
 
-def refresh_audit(release: Release) -> DataFrame:
-    """``(etape, mesure, valeur)`` from the tables of a refresh. A null figure keeps its row."""
+def source_audit(release: Release) -> DataFrame:
+    """``(etape, mesure, valeur)`` from the staged and the clean tables. A null figure keeps its row."""
 
     def figures(stage: str, name: str) -> DataFrame:
         row = release.read(name)
@@ -26,13 +26,19 @@ def refresh_audit(release: Release) -> DataFrame:
     return stack([counts, figures("raw", STAGING_PROFILE), figures("clean", CLEANING_SUMMARY)])
 
 
+def star_audit(release: Release) -> DataFrame:
+    """The size of each table of the star, in the columns of :func:`source_audit`."""
+    sizes = row_counts({table.name: release.read(table.name) for table in STAR_TABLES})
+    figures = sizes.select(F.lit("star"), "table_name", F.col("nb_lignes").cast(AMOUNT_TOTAL))
+    return figures.toDF("etape", "mesure", "valeur")
+
+
 def _counted_rows(release: Release) -> DataFrame:
     """``(etape, mesure, row)`` for each row that a figure counts. One without ``row`` lets a figure be 0."""
     multiline = (release.read(t.name).where(F.concat_ws("", *t.columns).rlike("[\r\n]")) for t in STAGING_TABLES)
     fixed = {
         ("staging", "rejets"): stack(release.read(rejects_of(table.name)) for table in STAGING_TABLES),
         ("staging", "multilignes"): stack(multiline),
-        **{("star", table.name): release.read(table.name) for table in STAR_TABLES},
     }
     by_gender = {"raw_genre": release.read(STAGING_CLIENTS.name), "clean_genre": release.read(CLEAN_CLIENTS)}
     labels = F.array(*(F.struct(F.lit(stage), F.lit(name), F.lit(None).cast("int")) for stage, name in fixed))

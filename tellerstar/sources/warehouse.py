@@ -72,9 +72,9 @@ class Warehouse:
     def run_steps(
         self, run_key: str, steps: Mapping[str, Callable[[Draft], object]], on_step: Callable[[str], None]
     ) -> Draft:
-        """Apply named steps to a draft, skipping those that an unpublished run with the same key has finished."""
+        """Apply named steps to a draft, skipping those that an unpublished run with the same key and steps finished."""
         draft = self.draft()
-        progress = _Journal(self.spark, f"{self.root}/progress/{draft.number}-{_digest(run_key)}")
+        progress = _Journal(self.spark, f"{self.root}/progress/{draft.number}-{_digest(repr([run_key, *steps]))}")
         finished = progress.last_number()
         if finished:
             draft = Draft(self, draft.number, progress.read(finished))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerstar.analytics import reports
 from tellerstar.catalog import named_queries
-from tellerstar.plans import defects, deliveries, refresh, staging, star_load
+from tellerstar.plans import cleaning, defects, deliveries, refresh, staging, star_load
 from tellerstar.plans.star_load import Period
 from tellerstar.quality.audit import REFRESH_AUDIT
 from tellerstar.quality.integrity import IntegrityError, star_violations
@@ -236,6 +236,25 @@ def test_a_star_that_fails_its_checks_is_not_published(spark, bank, warehouse, m
     assert not warehouse.current().tables
 
 
+def test_a_refresh_whose_cleaning_leaves_orphans_is_not_published(warehouse, tmp_path, monkeypatch):
+    clean_clients = cleaning.clean_clients
+    monkeypatch.setattr(cleaning, "clean_clients", lambda staged: clean_clients(staged).where("client_id > 1"))
+    with pytest.raises(IntegrityError, match="the clean tables are not sound"):
+        refresh.full_refresh(warehouse, *small_bank.write_exports(tmp_path))
+    assert not warehouse.current().tables
+
+
+def test_a_stopped_run_starts_over_if_its_steps_have_changed(warehouse):
+    def idle_steps(*names: str) -> dict:
+        return dict.fromkeys(names, lambda draft: None)
+
+    with pytest.raises(Crash):
+        warehouse.run_steps("same key", idle_steps("staging", "profile", "facts"), crash_before_facts)
+    started = []
+    warehouse.run_steps("same key", idle_steps("staging", "facts"), started.append)
+    assert started == ["staging", "facts"]
+
+
 def test_each_kind_of_violation_is_found(bank):
     star = Star.of(bank.current())
     broken = {
