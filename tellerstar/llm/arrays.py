@@ -31,6 +31,22 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
     pa.default_memory_pool().release_unused()
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """One large row at a time, by column name. Lists stay Arrow arrays."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            values = (cell.values if isinstance(cell, pa.ListScalar) else cell.as_py() for cell in cells)
+            yield dict(zip(batch.schema.names, values))
+
+
+def values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | int) -> np.ndarray:
+    """The value of each ``wanted`` key among the sorted ``keys``, or ``default`` where it is missing."""
+    if not len(keys):
+        return np.broadcast_to(default, wanted.shape)
+    found = np.searchsorted(keys[:-1], wanted)
+    return np.where(keys[found] == wanted, values[found], default)
+
+
 def flat_bytes(texts: pa.Array, ending: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts in a row, each followed by ``ending``, and the offsets that bound them."""
     texts = texts.cast(pa.large_binary())
