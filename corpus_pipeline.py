@@ -19,8 +19,9 @@ from tellerstar.session import build_session, work_folder, work_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, blank, or far more perplexing than trusted text of their language."""
-    return quality.drop_low_quality(docs, quality.trusted_by(read_table(spark, sf_dir, "labels")))
+    """Drop the documents that are null, blank, or more perplexing than the labels of their language allow."""
+    labels = read_table(spark, sf_dir, "labels")
+    return quality.drop_low_quality(docs, quality.trusted_by(labels), rejected=quality.rejected_by(labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

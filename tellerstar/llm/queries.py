@@ -40,8 +40,8 @@ def orc_token_files(spark: SparkSession, location: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, location: str) -> DataFrame:
     """Every document's perplexity under a model of the well-labelled ones, and whether it is kept."""
-    trusted = quality.trusted_by(read_table(spark, location, "labels"))
-    return quality.judge_quality(read_table(spark, location, "documents"), trusted)
+    documents, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
+    return quality.judge_quality(documents, quality.trusted_by(labels), rejected=quality.rejected_by(labels))
 
 
 def feistel_pseudonyms(spark: SparkSession, location: str) -> DataFrame:
