@@ -2,6 +2,7 @@
 
 Seeds are runs of ``min_match`` words. Documents and items are joined on the seeds they share, each pair that
 could reach the threshold is tiled greedily, and the share of the item's words under tiles is its coverage.
+One long tile is a leak too, however small a share of its item it is.
 
 A tile consists of shared seeds, so the rest of a document cannot matter. One scan therefore reduces each
 document to an excerpt, the words under seeds that pass a Bloom filter, and no text is shuffled. The filter's
@@ -26,6 +27,7 @@ from tellerstar.operators.sizing import materialise
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
+LONG_TILE = 13
 # The Bloom filter has at most 2**23 cells of 8 bytes.
 MAX_FILTER_BITS = 23
 
@@ -33,7 +35,11 @@ _TILES = pa.list_(pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(),
 
 
 def screen_documents(
-    documents: DataFrame, items: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    documents: DataFrame,
+    items: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    long_tile: int = LONG_TILE,
 ) -> DataFrame:
     """``(doc_id, contaminated, n_items, item_id, coverage, n_tiles)`` for every distinct id, null included.
 
@@ -41,7 +47,8 @@ def screen_documents(
     A tie goes to the smaller ``item_id``.
     """
     overlap = F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", F.size("tiles").alias("n_tiles"))
-    overlaps = find_overlaps(documents, items, min_match, min_coverage).select("doc_id", overlap.alias("overlap"))
+    found = find_overlaps(documents, items, min_match, min_coverage, long_tile)
+    overlaps = found.select("doc_id", overlap.alias("overlap"))
     grouped = stack([texts_of(documents).select("doc_id"), overlaps]).groupBy("doc_id")
     best = grouped.agg(F.count("overlap").alias("n_items"), F.min("overlap").alias("best"))
     is_contaminated = (F.col("n_items") > 0).alias("contaminated")
@@ -54,23 +61,31 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, **options) -> Data
 
 
 def find_overlaps(
-    documents: DataFrame, items: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    documents: DataFrame,
+    items: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    long_tile: int = LONG_TILE,
 ) -> DataFrame:
-    """``(doc_id, item_id, coverage, tiles)`` wherever tiles cover at least ``min_coverage`` of an item's words.
+    """``(doc_id, item_id, coverage, tiles)`` wherever a document leaks an item.
 
+    It does if tiles cover at least ``min_coverage`` of the item's words, or one has ``long_tile`` words or more.
     ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored, and tiles are placed by word
     number. A text that is null or has fewer than ``min_match`` words overlaps nothing. Null ids are reported
     as such, repeated rows once, and different rows with one id apart. Other columns are ignored.
     """
-    if min_match < 1 or min_coverage <= 0:
-        raise ValueError("min_match and min_coverage must be positive")
+    if min_match < 1 or min_coverage <= 0 or long_tile < 1:
+        raise ValueError("min_match, min_coverage and long_tile must be positive")
     tests = materialise(_items(items, min_match))
     seeds = materialise(tests.withColumn("seed", F.explode("seeds")).groupBy("item", "size", "seed").count())
     excerpts = materialise(_excerpts(spread(texts_of(documents)), _bloom_filter(seeds), min_match))
 
     shared = lookup(excerpts.select("source", F.explode("seeds").alias("seed")), seeds, "seed")
-    at_most = shared.groupBy("source", "item", "size").agg((F.sum("count") * min_match / F.col("size")).alias("bound"))
-    candidates = at_most.where(F.col("bound") >= min_coverage).join(excerpts.drop("seeds"), "source")
+    seeded = shared.groupBy("source", "item", "size").agg(F.sum("count").alias("n_seeds"))
+    # Each of an item's seeds covers min_match words at most, and a tile of n words holds n - min_match + 1 seeds.
+    may_cover = F.col("n_seeds") * min_match / F.col("size") >= min_coverage
+    may_run = F.col("n_seeds") > long_tile - min_match
+    candidates = seeded.where(may_cover | may_run).join(excerpts.drop("seeds"), "source")
     paired = lookup(candidates, tests.select("item", F.col("words").alias("pattern")), "item")
 
     @F.arrow_udf("array<struct<item_start long, doc_start long, length long>>")
@@ -82,7 +97,7 @@ def find_overlaps(
     tiled = materialise(paired.select("source.doc_id", "item.item_id", "size", tiles))
     covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda so_far, length: so_far + length)
     measured = tiled.select("doc_id", "item_id", (covered / F.col("size")).alias("coverage"), "tiles")
-    return measured.where(F.col("coverage") >= min_coverage)
+    return measured.where((F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= long_tile))
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -76,7 +76,7 @@ def host_reputation_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def benchmark_tiling(spark: SparkSession, location: str) -> DataFrame:
-    """Whether each document holds most of a benchmark item, and which."""
+    """Whether each document holds most of a benchmark item or a long passage of one, and which."""
     documents, items = (read_table(spark, location, name) for name in ("documents", "benchmark"))
     return decontamination.screen_documents(documents, items)
 

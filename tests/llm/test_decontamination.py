@@ -68,6 +68,16 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_data
     assert bag(found) == bag(zip(corpus.doc_id, quotes)) and any(quotes)
 
 
+def test_a_long_quote_is_a_leak_however_long_the_item(spark):
+    words = [f"w{number}" for number in range(200)]
+    quotes = [words[50:149], words[187:], words[:12], words[:12] + words[100:112]]
+    corpus = documents(spark, [(n, " ".join([prose(n, 30), *quote, "end"])) for n, quote in enumerate(quotes)])
+    items = table(spark, ITEMS, [(1, " ".join(words))])
+    flagged = [(0, True, 1, 1, 99 / 200, 1), (1, True, 1, 1, 13 / 200, 1)]
+    clean = [(key, False, 0, None, None, None) for key in (2, 3)]
+    assert bag(decontamination.screen_documents(corpus, items)) == bag(flagged + clean)
+
+
 def test_reordered_passages_and_odd_rows(spark):
     scattered = f" {prose(1, 50_000)} ".join(reversed(PASSAGES)).upper()
     records = [(1, scattered), (2, PASSAGES[0] * 9), (3, None), (4, ""), (5, QUESTION), (5, QUESTION), (None, QUESTION)]
