@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerstar.llm.expressions import let
@@ -21,6 +21,11 @@ SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 TURNS = "array<struct<role string, text string>>"
 # Objects and lists nested deeper than this add nothing to a fingerprint.
 MAX_DEPTH = 8
+# A run spans at most 2**RUN_BITS turn numbers, and all its turns start within RUN_BYTES.
+RUN_BITS = 8
+RUN_BYTES = 1 << 20
+# About what a layout writes around a turn, so that empty turns fill a run too.
+_TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -107,19 +112,20 @@ LAYOUTS = (
 )
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keep: Sequence[str] = ()) -> DataFrame:
     """``(conv_id, fingerprint, layout, turns)`` per row of ``(conv_id, record)``, where ``record`` is JSON text.
 
     Fields that no layout names are ignored. A null role or text is empty, and a text given as a list of parts
     is their ``text`` fields joined. A record that is null, is not JSON or fits no layout keeps its row, with
-    null ``layout`` and ``turns``. Null and repeated ids pass through, and other columns are ignored. The
+    null ``layout`` and ``turns``; so does one too large for a variant, which is best given in runs of turns.
+    Null and repeated ids pass through, as do the columns ``keep``, and other columns are ignored. The
     records are read twice, and shuffled only if their distinct schemas are too many to broadcast.
     """
     chosen = materialise(schema_census(records, layouts).select("fingerprint", "layout"))
-    matched = lookup(_fingerprinted(records), chosen, "fingerprint", "left")
+    matched = lookup(_fingerprinted(records, keep), chosen, "fingerprint", "left")
     readings = [F.when(F.col("layout") == layout.name, layout.read(F.col("value"))) for layout in layouts]
     turns = F.coalesce(*readings, F.lit(None).cast(TURNS))
-    return matched.select("conv_id", "fingerprint", "layout", turns.alias("turns"))
+    return matched.select("conv_id", *keep, "fingerprint", "layout", turns.alias("turns"))
 
 
 def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -155,15 +161,35 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     """``(conv_id, turns)`` from one row ``(conv_id, turn, role, text)`` per turn.
 
     Every row stays. They are ordered by ``turn``, null last, and then by role and text, of which null is empty.
-    A conversation is one training example, so it must fit in one value.
+    Each conversation must fit in one value; :func:`gather_runs` has no such limit.
     """
+    return _said(rows).groupBy("conv_id").agg(_in_order())
+
+
+def gather_runs(rows: DataFrame) -> DataFrame:
+    """``(conv_id, run, turns)``: the turns of :func:`gather_turns`, cut into bounded runs that sort by ``run``.
+
+    Ranges of turn numbers spread a long conversation over tasks, and each is cut again by size. No turn is split.
+    """
+    ranged = _said(rows).withColumn("range", F.coalesce(F.shiftright("turn", RUN_BITS), F.lit(2**63 - 1)))
+    earlier = Window.partitionBy("conv_id", "range").orderBy("turn", "said").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.octet_length("said.role") + F.octet_length("said.text") + _TURN_BYTES
+    cut = ranged.withColumn("part", F.floor(F.coalesce(F.sum(size).over(earlier), F.lit(0)) / RUN_BYTES))
+    runs = cut.groupBy("conv_id", "range", "part").agg(_in_order())
+    return runs.select("conv_id", F.struct("range", "part").alias("run"), "turns")
+
+
+def _said(rows: DataFrame) -> DataFrame:
     said = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said.alias("said"))))
-    return rows.groupBy("conv_id").agg(in_order["said"].alias("turns"))
+    return rows.select("conv_id", "turn", said.alias("said"))
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "said")))["said"].alias("turns")
 
 
-def _fingerprinted(records: DataFrame) -> DataFrame:
-    parsed = records.select("conv_id", F.try_parse_json("record").alias("value"))
+def _fingerprinted(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    parsed = records.select("conv_id", *keep, F.try_parse_json("record").alias("value"))
     described = parsed.withColumn("paths", field_paths(F.col("value")))
     return described.withColumn("fingerprint", F.xxhash64("paths"))
 

@@ -66,8 +66,7 @@ def read_back_digests(chats: DataFrame) -> DataFrame:
     formatted, others = F.col("formatted"), [c for c in chats.columns if c not in ("conv_id", "formatted", "loss_mask")]
 
     def of_turns(turns: Column) -> Column:
-        lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-        digest = F.sha2(F.array_join(lines, ""), 256)
+        digest = F.sha2(_lines(turns), 256)
         return F.struct(F.size(turns).cast("long").alias("n_turns"), digest.alias("turns_sha256"))
 
     def of_loss(text: Column) -> Column:
@@ -83,6 +82,44 @@ def read_back_digests(chats: DataFrame) -> DataFrame:
     return read.select("conv_id", "turns.*", "loss.*", "formatted_chars", "others.*")
 
 
+def read_back_runs(runs: DataFrame) -> DataFrame:
+    """Like :func:`read_back_digests`, per ``conv_id``, for conversations formatted in pieces that sort by ``run``.
+
+    Each run is read on its own, and other columns come from the first. A run that is null fails the job. Only
+    the two digested texts are joined, as SQL has no SHA-256 in pieces.
+    """
+    others = [c for c in runs.columns if c not in ("conv_id", "run", "formatted", "loss_mask")]
+    unread = F.raise_error(F.format_string("a run of conversation %s could not be read", "conv_id"))
+    formatted = F.col("formatted")
+
+    def piece(turns: Column) -> Column:
+        return F.struct(
+            "run",
+            F.size(turns).alias("n_turns"),
+            _lines(turns).alias("lines"),
+            text_under_mask(formatted, F.col("loss_mask")).alias("loss"),
+            (F.length(F.coalesce(formatted, unread)) - len(BEGIN)).alias("chars"),
+        )
+
+    read = runs.select("conv_id", let(read_turns(formatted), piece).alias("piece"), F.struct(*others).alias("others"))
+    whole = read.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("piece")).alias("pieces"),
+        F.sum("piece.n_turns").alias("n_turns"),
+        (len(BEGIN) + F.sum("piece.chars")).alias("formatted_chars"),
+        F.min_by("others", "piece.run").alias("others"),
+    )
+    loss = F.array_join("pieces.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("pieces.lines", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "others.*",
+    )
+
+
 def escaped(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), _NEEDS_BACKSLASH, r"$0\\")
 
@@ -91,6 +128,11 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
+def _lines(turns: Column) -> Column:
+    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return F.array_join(lines, "")
+
+
 def _written(turn: Column) -> Column:
     def marked(text: Column) -> Column:
         usual = [F.when(turn["role"] == role, F.concat(F.lit(a), text, F.lit(b))) for role, (a, b) in MARKS.items()]

@@ -6,12 +6,14 @@ import json
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from tellerstar.llm import chat_layouts, chat_template
 from tellerstar.llm.chat_layouts import TURNS, Each, Layout, Turn, canonical_turns, gather_turns, schema_census
 from tellerstar.llm.chat_template import CONTROL_STRINGS, format_chats, read_turns, text_under_mask
 from tests.llm.support import table, with_clashes
-from tests.support import physical_plan, rows
+from tests.support import bag, physical_plan, rows
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Yo")]
 BRIEFED = [("system", "Be brief"), *EXCHANGE]
@@ -97,5 +99,22 @@ def test_rows_are_gathered_by_turn_with_ties_nulls_and_repeats(spark):
     }
 
 
+def test_bounded_runs_give_the_digests_of_whole_conversations(spark, monkeypatch):
+    monkeypatch.setattr(chat_layouts, "RUN_BYTES", 1000)
+    listed = [(1, n, ["user", "assistant", "tool"][n % 3], f"é</s>{n}\\") for n in range(-5, 600)]
+    listed += [(None, turn, "assistant", str(n % 30)) for turn in (None, 7) for n in range(50)] + [(2, 0, None, None)]
+    said = table(spark, "conv_id long, turn long, role string, text string", listed)
+    runs = chat_layouts.gather_runs(said)
+    assert max(len(row.turns) for row in runs.collect()) < 20
+    whole = chat_template.read_back_digests(format_chats(gather_turns(said)))
+    assert bag(chat_template.read_back_runs(format_chats(runs))) == bag(whole)
+
+
+def test_an_unread_run_fails_the_job(spark):
+    runs = format_chats(chats(spark, [EXCHANGE, None])).withColumns({"run": F.col("conv_id"), "conv_id": F.lit(5)})
+    with pytest.raises(Exception, match="a run of conversation 5 could not be read"):
+        chat_template.read_back_runs(runs).collect()
+
+
 def test_no_records(spark):
     assert rows(format_chats(canonical_turns(records(spark, [])))) == []
