@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerstar.llm import kneser_ney
-from tellerstar.llm.corpus import without_ids
+from tellerstar.llm.corpus import with_ids, without_ids
+from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise
 
-TRAINING_DOCUMENTS = 1_000_000
+FOLDS = 2
 # Only for a language whose labels do not show where junk begins.
 QUANTILE = 0.99
 SLACK = 2.0
@@ -25,17 +24,17 @@ def judge_quality(
     trusted: DataFrame,
     quantile: float = QUANTILE,
     slack: float = SLACK,
-    training_documents: int = TRAINING_DOCUMENTS,
     order: int = kneser_ney.ORDER,
     rejected: DataFrame | None = None,
 ) -> DataFrame:
     """``(doc_id, lang, n_tokens, perplexity, cutoff, keep)`` for every id of ``(doc_id, text, lang)``.
 
     ``trusted`` lists the ``doc_id`` of good documents and ``rejected`` that of bad ones; an id in both is good.
-    Half of the good ones, chosen by hash and thinned to about ``training_documents``, train a Kneser-Ney model.
-    All the others show what good text scores when it is new. A language's ``cutoff`` is the lowest quantile of
-    theirs that misjudges the fewest of them and of its bad documents. As a few documents understate how high
-    good text can score, it then moves ``1 / (1 + sqrt(n))`` of the way to the next bad one, for ``n`` good ones.
+    Every good one both trains a Kneser-Ney model and sets the cutoffs. As a model flatters the text that it has
+    seen, the ids are dealt into ``FOLDS`` by hash, and each fold is scored by a model of all good documents
+    outside it. A language's ``cutoff`` is the lowest quantile of its good documents that misjudges the fewest of
+    them and of its bad ones. As a few documents understate how high good text can score, it then moves
+    ``1 / (1 + sqrt(n))`` of the way to the next bad one, for ``n`` good ones.
 
     Without a bad document above it, the cutoff is ``slack`` times their ``quantile``, and without good ones
     the median of all the language's documents stands in for that. A document exactly at the cutoff is kept.
@@ -44,20 +43,16 @@ def judge_quality(
     included, are one document, in the first of their languages. Other columns are ignored.
     """
     known = materialise(trusted.select(F.col("doc_id").cast("long")).dropna().distinct())
-    stride = max(2, math.ceil(known.count() / training_documents))
-    trains = F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0
-    # The stride was chosen from the count to keep this side within training_documents.
-    training = documents.select("doc_id", "text").join(F.broadcast(known.where(trains)), "doc_id", "left_semi")
-    scores = kneser_ney.perplexities(documents, kneser_ney.train(training, order))
+    scores = stack(_score_fold(documents, known, fold, order) for fold in range(FOLDS))
 
     described = documents.groupBy(F.col("doc_id").cast("long").alias("id")).agg(
         F.min("lang").alias("lang"), F.count("*").alias("n_rows")
     )
-    held_out = known.where(~trains).withColumn("is_good", F.lit(True))
+    labelled = known.withColumn("is_good", F.lit(True))
     if rejected is not None:
         bad = rejected.select(F.col("doc_id").cast("long")).distinct().join(known, "doc_id", "left_anti")
-        held_out = held_out.unionByName(bad.withColumn("is_good", F.lit(False)))
-    scored = scores.join(described, F.col("doc_id").eqNullSafe(F.col("id"))).join(held_out, "doc_id", "left")
+        labelled = labelled.unionByName(bad.withColumn("is_good", F.lit(False)))
+    scored = scores.join(described, F.col("doc_id").eqNullSafe(F.col("id"))).join(labelled, "doc_id", "left")
     scored = materialise(scored.drop("id")).withColumn("language", F.array("lang"))
 
     judged = lookup(scored, materialise(_cutoffs(scored.where(_has_tokens()), quantile, slack)), "language", "left")
@@ -80,6 +75,14 @@ def rejected_by(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("quality") == 0)
 
 
+def _score_fold(documents: DataFrame, trusted: DataFrame, fold: int, order: int) -> DataFrame:
+    """The perplexities of one fold's documents under a model of the trusted ones of all other folds."""
+    texts = documents.select("doc_id", "text")
+    inside = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FOLDS)) == fold
+    model = kneser_ney.train(with_ids(texts.where(~inside), trusted), order)
+    return kneser_ney.perplexities(texts.where(inside), model)
+
+
 def _has_tokens() -> Column:
     """Whether there is more than the end of each row."""
     return F.col("n_tokens") > F.col("n_rows")
