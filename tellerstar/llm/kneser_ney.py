@@ -5,8 +5,11 @@ all its n-grams of all orders; an unseen one weighs nothing. A weight is the log
 count lifts its probability, plus the log of its back-off weight as a context. Scoring is then a join of the
 documents' n-gram counts with that table, which is never collected or broadcast.
 
-The join is sharded by the last two symbols, which an n-gram shares with its shorter ends. Each chunk of
-documents sends a shard one compressed row: its distinct n-grams, their counts, and the documents they are in.
+N-grams travel in compressed blocks. Each order is counted in shards that hold whole contexts, and then meets
+the order below in shards by its end.
+
+The scoring join is sharded by the last two symbols, which an n-gram shares with its shorter ends. Each chunk
+of documents sends a shard one compressed row: its distinct n-grams, their counts, and the documents they are in.
 A shard is served by several tasks, so no n-gram is too common. Within it, n-grams are found by 64-bit hashes.
 """
 
@@ -15,17 +18,32 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.llm.arrays import each_row, owners, squeezed, unsqueezed, values_at
+from tellerstar.llm.arrays import each_row, lists_of, owners
 from tellerstar.llm.corpus import spread, texts_of
+from tellerstar.llm.ngram_tables import (
+    COLUMNS,
+    block,
+    by_shard,
+    dealt,
+    ending_hashes,
+    grouped,
+    hashes,
+    map_blocks,
+    merged,
+    summed,
+    unpacked,
+)
 from tellerstar.llm.symbols import RARE, REPEATS, START, Symbols
 from tellerstar.operators.frames import stack
-from tellerstar.operators.sizing import materialise, tasks_for
+from tellerstar.operators.sizing import input_bytes, materialise, materialise_only, tasks_for
 
 ORDER = 3
 # A symbol for rare or repeated tokens shares its probability evenly among this many spellings.
@@ -39,26 +57,20 @@ WEIGHT_UNIT = 1e-6
 NGRAMS_PER_SHARD = 3_000_000
 LEAST_SHARDS = 8
 SCORED_BYTES_PER_TASK = 32 << 20
-
-_PACKED = pa.schema(
-    {
-        "shard": pa.int32(),
-        "gaps": pa.binary(),
-        "numbers": pa.binary(),
-        "places": pa.binary(),
-        "doc_ids": pa.list_(pa.int64()),
-    }
-)
-_PACKED_COLUMNS = "shard int, gaps binary, numbers binary, places binary, doc_ids array<long>"
+COUNTED_BYTES_PER_TASK = 16 << 20
+# The n-grams of a text take several times its disk space, so a large corpus is scored in parts, one after another.
+MOST_PASSES = 4
+LEAST_BYTES_PER_PASS = 128 << 20
 
 
 @dataclass(frozen=True)
 class Model:
-    """``weights`` is a written table of ``(s0, s1, ..., weight)``: symbols from the last back, then zeros."""
+    """``weights`` is a written table of blocks of n-grams with their weights, dealt into ``shards``."""
 
     symbols: Symbols
     order: int
     weights: DataFrame
+    shards: int
 
 
 def train(documents: DataFrame, order: int = ORDER) -> Model:
@@ -70,27 +82,9 @@ def train(documents: DataFrame, order: int = ORDER) -> Model:
         raise ValueError("need an order from 2")
     texts = spread(texts_of(documents))
     symbols = Symbols.learn(texts)
-
-    # Below the highest order, an n-gram counts the distinct symbols seen before it.
-    counts = {order: materialise(_count_ngrams(texts, symbols, order))}
-    for length in range(order - 1, 0, -1):
-        counts[length] = materialise(counts[length + 1].groupBy(_ending(length)).agg(F.count("*").alias("n")))
-    low_counts = stack(rows.select(F.lit(length).alias("length"), "n") for length, rows in counts.items())
-    tallies = low_counts.where(F.col("n") <= 4).groupBy("length", "n").count().collect()
-
-    everything = symbols.predicted.toDF("s0")
-    size = everything.count()
-    parts = [everything.withColumn("weight", _in_units(_uniform_weight(size)))]
-    joined = everything.join(counts[1], "s0", "left").fillna(0).withColumn("lower", F.lit(1 / size))
-    for length in range(1, order + 1):
-        level = _interpolate(joined, length, discounts({n: count for at, n, count in tallies if at == length}))
-        level = materialise(level if length < order else level.drop("p"))
-        parts.append(_back_off_weights(level, length))
-        if length < order:
-            parts.append(level.select(*_ending(length), "weight"))
-            joined = counts[length + 1].join(level.select(*_ending(length), F.col("p").alias("lower")), _ending(length))
-    shorter_grams = stack(parts).groupBy(_ending(order - 1)).agg(F.sum("weight").cast("int").alias("weight"))
-    return Model(symbols, order, stack([level.select(*_ending(order), "weight"), materialise(shorter_grams)]).fillna(0))
+    weights = materialise_only(texts.sparkSession, partial(_estimate, texts, symbols, order))
+    # Every shard holds the unigrams, so none is empty.
+    return Model(symbols, order, weights, weights.agg(F.max("shard")).first()[0] + 1)
 
 
 def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
@@ -109,159 +103,195 @@ def perplexities(documents: DataFrame, model: Model) -> DataFrame:
     A null or empty text is just that end. Rows that share an id, null included, are scored as one document.
     Other columns are ignored.
     """
-    texts, symbols, order = spread(texts_of(documents)), model.symbols, model.order
-    shards = max(LEAST_SHARDS, math.ceil(model.weights.count() / NGRAMS_PER_SHARD))
-    copies = math.ceil(tasks_for(texts, SCORED_BYTES_PER_TASK) / shards)
+    texts = texts_of(documents)
+    passes = min(MOST_PASSES, input_bytes(texts) // LEAST_BYTES_PER_PASS + 1)
+    copies = math.ceil(tasks_for(texts, SCORED_BYTES_PER_TASK * passes) / model.shards)
+    parts = (spread(texts.where(F.pmod(F.hash("doc_id"), F.lit(passes)) == number)) for number in range(passes))
+    return stack(materialise_only(texts.sparkSession, partial(_score, part, model, copies)) for part in parts)
 
-    requests = symbols.map_ngrams(texts, order, lambda *chunk: _pack_counts(*chunk, shards), _PACKED_COLUMNS)
-    weights = model.weights.mapInArrow(lambda batches: _pack_weights(batches, order, shards), _PACKED_COLUMNS)
-    # A partition holds the same documents when its task is run again, so each still reaches a shard once.
-    both = stack(
-        [
-            requests.withColumn("copy", F.spark_partition_id() % copies),
-            weights.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
-        ]
-    )
-    met = both.repartitionById(shards * copies, F.col("shard") * copies + F.col("copy"))
-    sums = met.sortWithinPartitions(F.isnotnull("doc_ids")).mapInArrow(
-        lambda batches: _join_shard(batches, order), "doc_id long, n_tokens long, weight long"
-    )
-    return sums.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.exp(-WEIGHT_UNIT * F.sum("weight") / F.sum("n_tokens")).alias("perplexity"),
-    )
 
+def _estimate(texts: DataFrame, symbols: Symbols, order: int) -> DataFrame:
+    """The blocks of a model's weights."""
+    tasks = tasks_for(texts, COUNTED_BYTES_PER_TASK)
 
-def _count_ngrams(texts: DataFrame, symbols: Symbols, order: int) -> DataFrame:
-    names = [*_ending(order), "n"]
+    def tally(grams):
+        distinct, _, bounds = grouped(grams)
+        return dealt(distinct, [np.diff(bounds)], distinct[1:], tasks)
 
-    def tally(_, grams, bounds):
-        predicted = np.delete(grams, bounds[:-1], axis=1)
-        distinct, counts = _runs(predicted[:, _sorting(predicted)])
-        yield pa.record_batch([*distinct, counts], names=names)
+    def count_longest():
+        def predicted(_, grams, bounds):
+            return tally(np.delete(grams, bounds[:-1], axis=1))
 
-    tallies = symbols.map_ngrams(texts, order, tally, ", ".join(f"{name} long" for name in names))
-    return tallies.groupBy(_ending(order)).agg(F.sum("n").alias("n"))
+        return summed(symbols.map_ngrams(texts, order, predicted, COLUMNS), tasks)
 
+    # Below the highest order, an n-gram counts the distinct symbols seen before it.
+    counts = {order: materialise_only(texts.sparkSession, count_longest)}
+    for length in range(order - 1, 1, -1):
+        counts[length] = materialise(summed(map_blocks(counts[length + 1], lambda grams, _: tally(grams[:-1])), tasks))
+    endings = map_blocks(counts[2], _count_last_symbols, "s0 long, n long").groupBy("s0").agg(F.sum("n").alias("n"))
+    unigrams = materialise(symbols.predicted.toDF("s0").join(endings, "s0", "left").fillna(0))
+
+    longer = map_blocks(stack(counts.values()), _count_counts, "length long, n long, ngrams long")
+    every_order = stack([longer, unigrams.selectExpr("1L AS length", "least(n, 5) AS n", "1L AS ngrams")])
+    tallies = every_order.groupBy("length", "n").sum("ngrams").collect()
+    shards = max(LEAST_SHARDS, math.ceil(sum(count for *_, count in tallies) / NGRAMS_PER_SHARD))
+
+    def taken(length: int) -> tuple[float, ...]:
+        return 0.0, *discounts({n: count for at, n, count in tallies if at == length})
+
+    level, parts = materialise(_unigram_level(unigrams, taken(1))), []
+    for length in range(2, order + 1):
+        back_offs = map_blocks(counts[length], partial(_back_off_weights, taken=taken(length), shards=shards))
+        own_weights = map_blocks(level, lambda grams, numbers: _for_scoring(grams, numbers[0], shards))
+        parts.append(summed(stack([own_weights, back_offs]), shards))
+        if length < order:
+            level = materialise(_interpolate(counts[length], level, length, taken(length), tasks))
+    longest = _interpolate(counts[order], level, order, taken(order), tasks, shards)
+    return stack([*parts, summed(longest, shards)])
 
-def _interpolate(counts: DataFrame, length: int, taken: tuple[float, ...]) -> DataFrame:
-    """Per n-gram, its probability ``p``, the ``weight`` of its own count, and its context's ``back_off``."""
-    discount = F.lit([0.0, *taken])[F.least("n", F.lit(3)).cast("int")]
-    sums = {"total": F.sum("n"), "taken": F.sum(discount)}
-    if length == 1:
-        # A window over the empty context would put the whole vocabulary in one task.
-        summed = counts.crossJoin(F.broadcast(counts.agg(*(value.alias(name) for name, value in sums.items()))))
-    else:
-        context = Window.partitionBy(_ending(length)[1:])
-        summed = counts.withColumns({name: value.over(context) for name, value in sums.items()})
-    own = F.coalesce(F.try_divide(F.col("n") - discount, "total"), F.lit(0.0))
-    back_off = F.coalesce(F.try_divide("taken", "total"), F.lit(1.0))
-    handed_down = back_off * F.col("lower")
-    return summed.select(
-        *_ending(length),
-        (own + handed_down).alias("p"),
-        _in_units(F.log1p(own / handed_down)).alias("weight"),
-        _in_units(F.log(back_off)).alias("back_off"),
-    )
+
+def _count_last_symbols(grams: np.ndarray, _) -> Iterator[pa.RecordBatch]:
+    distinct, _, bounds = grouped(grams[:1])
+    yield pa.record_batch({"s0": distinct[0], "n": np.diff(bounds)})
 
 
-def _back_off_weights(level: DataFrame, length: int) -> DataFrame:
-    """A context pays its back-off where it ends. The empty one comes before every symbol, which pays for it."""
-    names = _ending(length)
-    payer = [F.col(earlier).alias(name) for earlier, name in zip(names[1:] or names, names)]
-    return level.groupBy(payer).agg(F.min("back_off").alias("weight"))
+def _count_counts(grams: np.ndarray, numbers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How many n-grams have each count, where 5 stands for all higher ones too."""
+    ngrams = np.bincount(np.minimum(numbers[0], 5))
+    yield pa.record_batch({"length": np.full_like(ngrams, len(grams)), "n": np.arange(len(ngrams)), "ngrams": ngrams})
 
 
-def _uniform_weight(symbols: int) -> Column:
+def _unigram_level(counts: DataFrame, taken: tuple[float, ...]) -> DataFrame:
+    """Blocks of each symbol's weight and probability. With nothing below it, the weight is the whole log."""
+    discount = F.lit(list(taken))[F.least("n", F.lit(3)).cast("int")]
+    # A window over the empty context would put the whole vocabulary in one task.
+    sums = counts.agg(F.sum("n").alias("total"), F.sum(discount).alias("taken"), F.count("*").alias("symbols"))
+    own = F.coalesce(F.try_divide(F.col("n") - discount, "total"), F.lit(0.0))
+    p = own + F.coalesce(F.try_divide("taken", "total"), F.lit(1.0)) / F.col("symbols")
     spellings = F.when(F.col("s0").isin(*REPEATS, *RARE), SPELLINGS).otherwise(1)
-    return -F.log(spellings) - math.log(symbols)
 
+    def pack(batches):
+        for batch in filter(len, batches):
+            last, chances, nats = (column.to_numpy() for column in batch.sort_by("s0").columns)
+            yield block(0, last[np.newaxis], [_in_units(nats), _to_bits(chances)])
 
-def _ending(length: int) -> list[str]:
-    return [f"s{back}" for back in range(length)]
+    level = counts.crossJoin(F.broadcast(sums)).select("s0", p.alias("p"), F.log(p / spellings).alias("nats"))
+    return level.mapInArrow(pack, COLUMNS)
 
 
-def _in_units(nats: Column) -> Column:
-    return F.round(nats / WEIGHT_UNIT).cast("int")
+def _interpolate(
+    counts: DataFrame, lower: DataFrame, length: int, taken: tuple[float, ...], tasks: int, shards: int | None = None
+) -> DataFrame:
+    """Blocks of the weight of each n-gram's own count and of its probability, given those of the order below.
+
+    The highest order needs no probabilities. Given ``shards``, the weights alone are dealt into them for scoring.
+    """
+
+    def by_ending(grams, numbers):
+        _, context, lifts, back_offs = _discounted(grams, numbers[0], taken)
+        shares = [lifts] if shards else [lifts, back_offs[context]]
+        return dealt(grams, [*map(_to_bits, shares)], grams[:-1], tasks)
+
+    def meet(batches):
+        blocks = {length - 1: [], length: []}
+        for row in each_row(batches):
+            blocks[row["length"]].append(unpacked(row))
+        if not blocks[length]:
+            return
+        (ends, (below,)), (grams, shares) = map(merged, blocks.values())
+        shares = [*map(_from_bits, shares)]
+        below = _from_bits(below)[pd.Index(hashes(ends)).get_indexer(hashes(grams[:-1]))]
+        weights = _in_units(np.log1p(shares[0] / below))
+        if shards:
+            yield from _for_scoring(grams, weights, shards)
+        else:
+            yield block(0, grams, [weights, _to_bits(shares[1] * (shares[0] + below))])
+
+    chances = map_blocks(lower, lambda grams, numbers: dealt(grams, numbers[1:], grams, tasks))
+    return stack([chances, map_blocks(counts, by_ending)]).repartitionById(tasks, "shard").mapInArrow(meet, COLUMNS)
+
+
+def _discounted(grams: np.ndarray, counts: np.ndarray, taken: tuple[float, ...]) -> tuple[np.ndarray, ...]:
+    """The contexts, each n-gram's among them, its own probability over that one's back-off, and their back-offs."""
+    contexts, sorting, bounds = grouped(grams[1:])
+    context = np.empty_like(sorting)
+    context[sorting] = owners(bounds)
+    discount = np.array(taken)[np.minimum(counts, 3)]
+    handed_down = np.bincount(context, discount)
+    return contexts, context, (counts - discount) / handed_down[context], handed_down / np.bincount(context, counts)
 
 
-def _ending_hashes(grams: np.ndarray) -> list[np.ndarray]:
-    """The hashes of the last symbol, of the last two, and so on. The zeros before a short n-gram change nothing."""
-    hashes = [np.uint64(0)]
-    for symbols in grams:
-        mixed = hashes[-1] ^ symbols.astype(np.uint64)
-        for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9):
-            mixed *= np.uint64(factor)
-            mixed ^= mixed >> 31
-        hashes.append(np.where(symbols == 0, hashes[-1], mixed))
-    return hashes[1:]
+def _back_off_weights(grams: np.ndarray, numbers: list, taken: tuple[float, ...], shards: int) -> Iterable:
+    """A context pays its back-off where it ends."""
+    contexts, _, _, back_offs = _discounted(grams, numbers[0], taken)
+    return _for_scoring(contexts, _in_units(np.log(back_offs)), shards)
 
 
-def _sorting(grams: np.ndarray) -> np.ndarray:
-    return np.lexsort(grams[::-1].astype(np.min_scalar_type(grams.max(initial=0))))
+def _for_scoring(grams: np.ndarray, weights: np.ndarray, shards: int) -> Iterable[pa.RecordBatch]:
+    """Blocks of weights by the last two symbols. Every shard gets the unigrams."""
+    if len(grams) == 1:
+        return (block(shard, grams, [weights]) for shard in range(shards))
+    return dealt(grams, [weights], grams[:2], shards)
 
 
-def _runs(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of sorted n-grams, and their counts."""
-    starts = np.flatnonzero(np.diff(grams, prepend=0).any(axis=0))
-    return grams.take(starts, axis=1), np.diff(starts, append=grams.shape[1])
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats / WEIGHT_UNIT).astype(np.int64)
 
 
-def _to_gaps(grams: np.ndarray) -> np.ndarray:
-    """Sorted n-grams in one row, with each last symbol as its step from the one before."""
-    return np.concatenate([np.diff(grams[0], prepend=0), *grams[1:]])
+def _to_bits(values: np.ndarray) -> np.ndarray:
+    """Fractions as whole numbers for a block, in single precision, which is finer than ``WEIGHT_UNIT``."""
+    return values.astype(np.float32).view(np.uint32)
 
 
-def _from_gaps(gaps: np.ndarray, order: int) -> np.ndarray:
-    steps, *earlier = np.split(gaps, order)
-    return np.stack([np.cumsum(steps), *earlier])
+def _from_bits(bits: np.ndarray) -> np.ndarray:
+    return bits.astype(np.uint32).view(np.float32).astype(np.float64)
+
+
+def _score(texts: DataFrame, model: Model, copies: int) -> DataFrame:
+    shards = model.shards
+    pack = partial(_pack_counts, shards=shards)
+    requests = model.symbols.map_ngrams(texts, model.order, pack, f"{COLUMNS}, doc_ids array<long>")
+    # A partition holds the same documents when its task is run again, so each still reaches a shard once.
+    both = stack(
+        [
+            requests.withColumn("copy", F.spark_partition_id() % copies),
+            model.weights.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
+        ]
+    )
+    met = both.repartitionById(shards * copies, F.col("shard") * copies + F.col("copy"))
+    sums = met.sortWithinPartitions(F.isnotnull("doc_ids")).mapInArrow(
+        _join_shard, "doc_id long, n_tokens long, weight long"
+    )
+    return sums.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.exp(-WEIGHT_UNIT * F.sum("weight") / F.sum("n_tokens")).alias("perplexity"),
+    )
 
 
 def _pack_counts(doc_ids: pa.Array, grams: np.ndarray, bounds: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """Per shard: gaps between a chunk's sorted n-grams, their counts, and the document of each occurrence."""
-    places, ids = owners(bounds), doc_ids.to_pylist()
-    for shard, members in _by_shard(grams, shards):
-        members = members[_sorting(grams[:, members])]
-        distinct, counts = _runs(grams[:, members])
-        packed = map(squeezed, (_to_gaps(distinct), counts, places[members]))
-        yield pa.record_batch([[value] for value in (shard, *packed, ids)], _PACKED)
-
-
-def _pack_weights(batches: Iterable, order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Per batch and shard: gaps between its sorted n-grams, and their weights. Every shard gets the unigrams."""
-    for batch in batches:
-        grams, weights = np.stack([batch[name].to_numpy() for name in _ending(order)]), batch["weight"].to_numpy()
-        unigrams = np.flatnonzero(grams[1] == 0)
-        for shard, members in _by_shard(grams, shards):
-            members = np.concatenate([unigrams, members[grams[1, members] != 0]])
-            members = members[_sorting(grams[:, members])]
-            packed = map(squeezed, (_to_gaps(grams[:, members]), weights[members]))
-            yield pa.record_batch([[value] for value in (shard, *packed, None, None)], _PACKED)
-
-
-def _by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the positions of its n-grams."""
-    shard_of = ((_ending_hashes(grams[:2])[-1] >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
-    ends = np.cumsum(np.bincount(shard_of, minlength=shards))
-    return enumerate(np.split(shard_of.argsort(kind="stable"), ends[:-1]))
-
-
-def _join_shard(batches: Iterable, order: int) -> Iterator[pa.RecordBatch]:
-    """Read a shard's weights, which come first, then add them up per document for each row of counts."""
-    parts, known, weights = [np.zeros((2, 0), np.int64)], None, None
+    """Per shard: a block of a chunk's n-grams, their counts, and the document of each occurrence."""
+    places, ids = owners(bounds), lists_of(doc_ids, np.array([0, len(doc_ids)]))
+    for shard, members in by_shard(grams[:2], shards):
+        distinct, sorting, runs = grouped(grams.take(members, axis=1))
+        yield block(shard, distinct, [np.diff(runs), places[members[sorting]]]).append_column("doc_ids", ids)
+
+
+def _join_shard(batches: Iterable) -> Iterator[pa.RecordBatch]:
+    """Read a shard's weights, which come first, a block per order. Then add them up per document for each chunk."""
+    known = {}
     for row in each_row(batches):
-        grams, numbers = _from_gaps(unsqueezed(row["gaps"]), order), unsqueezed(row["numbers"])
-        endings = [hashes.view(np.int64) for hashes in _ending_hashes(grams)]
+        grams, numbers = unpacked(row)
         if row["doc_ids"] is None:
-            parts.append(np.stack([endings[-1], numbers]))
+            # An unseen n-gram is found at -1, where it weighs nothing.
+            known[len(grams)] = pd.Index(hashes(grams)), np.append(numbers[0], 0)
             continue
-        if known is None:
-            table = np.hstack(parts)
-            parts.clear()
-            known, weights = table = table.take(table[0].argsort(), axis=1)
-
-        summed = sum(values_at(known, weights, hashes, 0) for hashes in endings)
-        places, is_predicted = unsqueezed(row["places"]), grams[0] != START
-        totals = (np.bincount(places, np.repeat(each, numbers), len(row["doc_ids"])) for each in (is_predicted, summed))
+
+        weights = np.zeros(grams.shape[1], np.int64)
+        for length, endings in enumerate(ending_hashes(grams), 1):
+            if length in known:
+                index, values = known[length]
+                weights += values[index.get_indexer(endings)]
+        (counts, places), is_predicted = numbers, grams[0] != START
+        totals = (np.bincount(places, np.repeat(each, counts), len(row["doc_ids"])) for each in (is_predicted, weights))
         columns = [row["doc_ids"], *(total.astype(np.int64) for total in totals)]
         yield pa.record_batch(columns, names=["doc_id", "n_tokens", "weight"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tellerstar.llm import kneser_ney
 from tellerstar.llm.corpus import with_ids, without_ids
 from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import lookup
-from tellerstar.operators.sizing import materialise
+from tellerstar.operators.sizing import materialise, materialise_only
 
 FOLDS = 2
 # Only for a language whose labels do not show where junk begins.
@@ -43,7 +45,8 @@ def judge_quality(
     included, are one document, in the first of their languages. Other columns are ignored.
     """
     known = materialise(trusted.select(F.col("doc_id").cast("long")).dropna().distinct())
-    scores = stack(_score_fold(documents, known, fold, order) for fold in range(FOLDS))
+    score = partial(_score_fold, documents, known, order=order)
+    scores = stack(materialise_only(documents.sparkSession, partial(score, fold)) for fold in range(FOLDS))
 
     described = documents.groupBy(F.col("doc_id").cast("long").alias("id")).agg(
         F.min("lang").alias("lang"), F.count("*").alias("n_rows")
