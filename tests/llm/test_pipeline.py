@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tellerstar.llm import kneser_ney
 from tellerstar.operators.sizing import materialise
 from tests.llm.support import documents, prose, table, with_clashes
 from tests.support import rows
@@ -54,6 +55,19 @@ def test_each_stage_removes_or_changes_only_its_own_cases(spark, tmp_path):
     assert changed.doc_id == 8 and ADDRESS not in changed.text
 
 
+def test_the_quality_stage_counts_every_trusted_document(spark, tmp_path, monkeypatch):
+    counted, train = [], kneser_ney.train
+
+    def noting(texts, *options):
+        counted.extend(row.doc_id for row in texts.select("doc_id").collect())
+        return train(texts, *options)
+
+    monkeypatch.setattr(kneser_ney, "train", noting)
+    folder = write_corpus(spark, tmp_path, CLEAN + ODD[:4])
+    corpus_pipeline.filter_quality(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sorted(counted) == [key for key, *_ in CLEAN]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert "batch_id" in packed.columns and rows(packed) == []
