@@ -48,6 +48,14 @@ def test_lookup_salts_every_hot_key_however_many(spark, as_if_large):
     assert sorted(joins._hot_values(many_hot_keys, F.col("key"), min_share=0.5 / 400)) == list(range(700))
 
 
+@pytest.mark.parametrize(("room", "join"), [(joins.HASHED_BYTES_PER_TASK, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_flag_known_hashes_only_keys_that_fit_the_tasks(spark, skewed, as_if_large, monkeypatch, room, join):
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", room)
+    flagged = joins.flag_known(skewed, spark.range(50).toDF("key"), "known").select("id", "known")
+    assert join in physical_plan(flagged)
+    assert bag(flagged) == bag(skewed.selectExpr("id", "coalesce(key < 50, false)"))
+
+
 def test_member_pairs_lists_each_pair_once_across_blocks(spark, either_size, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 4)
     members = materialise(spark.range(60).select((F.col("id") % 3).alias("group"), F.col("id").alias("member")))
