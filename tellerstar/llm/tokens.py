@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,8 @@ WORDS_PER_CALL = 512
 
 # The last byte but one of each white space character outside ASCII, in UTF-8.
 _BEFORE_WIDE_SPACE_END = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+# Where a pair of bytes lets a text be cut: between them, or before the first as well.
+_BETWEEN, _ALSO_BEFORE = 1, 2
 
 
 def default_vocabulary() -> str:
@@ -92,15 +96,16 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(token.content.isascii() and " " not in token.content and not token.rstrip for token in added)
-        and not any(token.lstrip for token in added)
+        and all(token.content.isascii() and token.content.split() == [token.content] for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
 
 class WordEncoder:
     """Gives a byte-level tokenizer each distinct word once, which yields the same ids several times faster.
 
-    Such a tokenizer never joins a visible character to the space after it, so a text may be cut there.
+    Such a tokenizer never joins a visible character to the space after it, nor letters, digits and signs to
+    each other, so a text may be cut there. A word is then the same whatever signs and line breaks surround it.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -108,12 +113,13 @@ class WordEncoder:
         self._tokenizer = tokenizer
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._cuts = _cuts_between_bytes(token.content for token in tokenizer.get_added_tokens_decoder().values())
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
-        word_bounds = _word_bounds(data, text_bounds)
+        word_bounds = _word_bounds(data, text_bounds, self._cuts)
         remembered = len(self._words)
         coded = pa.concat_arrays([self._words, cut_strings(data, word_bounds)]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[remembered:])])
@@ -124,21 +130,53 @@ class WordEncoder:
         return per_word.values.to_numpy(), bounds.astype(np.int64)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Every string has its cost, so words that the tokenizer is sure to part again go to it as one."""
+        data, word_ends = flat_bytes(words)
+        is_apart = _cuts_in(data, self._cuts)[word_ends] != _BETWEEN
+        is_apart[::WORDS_PER_CALL] = True
+        runs = cut_strings(data, word_ends[is_apart]).to_numpy(zero_copy_only=False)
         parts = [np.empty(0, np.int32)]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].to_pylist()
+        for start, stop in pairwise([*bounds_of(is_apart)[: len(words) : WORDS_PER_CALL], len(runs)]):
+            some = runs[start:stop].tolist()
             (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
             parts.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(parts)
-        word_ends = bounds_of(pc.binary_length(words).to_numpy())
         return lists_of(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_ends))
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the spaces that follow a character that is surely not white space."""
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[2:-1] = (data[2:] == ord(" ")) & (data[1:-1] > ord(" "))
-    wide = np.flatnonzero(is_bound[2:-1] & (data[1:-1] >= 0x80))
-    is_bound[wide[_BEFORE_WIDE_SPACE_END[data[wide]]] + 2] = False
-    is_bound[text_bounds] = True
+def _cuts_between_bytes(added_tokens: Iterable[str]) -> np.ndarray:
+    """For each byte and the next, where the tokenizer is sure to start anew. Added tokens stay whole."""
+    kinds = string.ascii_letters, string.digits, string.punctuation, "\t\n\r"
+    letters, digits, signs, breaks = (list(kind.encode()) for kind in kinds)
+    visible = letters + digits + signs
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(visible, visible)] = _BETWEEN
+    cuts[ord(" ") + 1 :, [ord(" "), *breaks]] = _BETWEEN
+    # A line break or tab before a visible character stands alone.
+    cuts[np.ix_(breaks, visible)] = _ALSO_BEFORE
+    for kind in (letters, digits, signs):
+        cuts[np.ix_(kind, kind)] = 0
+    cuts[ord("'"), letters] = 0
+    for token in added_tokens:
+        spelling = list(token.encode())
+        cuts[spelling[:-1], spelling[1:]] = 0
+        cuts[breaks, spelling[0]] = 0
+    return cuts
+
+
+def _cuts_in(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Which of the ``cuts`` holds at each offset. None does after what may be white space outside ASCII."""
+    found = np.zeros(len(data) + 1, np.uint8)
+    found[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    wide = np.flatnonzero((found[2:-1] > 0) & (data[1:-1] >= 0x80))
+    found[wide[_BEFORE_WIDE_SPACE_END[data[wide]]] + 2] = 0
+    return found
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and the places within them where they may be cut."""
+    found = _cuts_in(data, cuts)
+    found[text_bounds] = _BETWEEN
+    is_bound = found > 0
+    is_bound[:-1] |= found[1:] == _ALSO_BEFORE
     return np.flatnonzero(is_bound)

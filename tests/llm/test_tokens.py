@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 import zlib
 from collections import Counter
 from itertools import accumulate, combinations
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import orc
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tellerstar.llm import packing, queries, token_files, tokens
 from tests.llm.support import documents, prose, stored, table, with_clashes
@@ -46,6 +47,23 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(vocabulary, monkeypa
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_word_is_encoded_once_whatever_signs_and_line_breaks_surround_it(vocabulary):
+    encode = tokens.encoder_for(Tokenizer.from_file(vocabulary))
+    encode(pa.array(["ledger, (ledger)", "ledger.\n\nledger\tledger", "12ledger-ledger34"]))
+    assert [word for word in encode._words.to_pylist() if "ledger" in word] == ["ledger"]
+
+
+@pytest.mark.parametrize("added", [[], ["a1.", "[X]"], ["s\n"], [AddedToken("ab", single_word=True)]])
+def test_cutting_at_signs_and_line_breaks_changes_no_id(vocabulary, added):
+    tokenizer, chance = Tokenizer.from_file(vocabulary), random.Random(2)
+    tokenizer.add_tokens(added)
+    pieces = [*PIECES * 3, *string.punctuation, *"\n\n\n\v\fZ9²«»—", "\r\n", "'re", "'T", "00", "a1.", "[X]", "ab"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(20))) for _ in range(10_000)]
+    ids, bounds = tokens.encoder_for(tokenizer)(pa.array(texts))
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_the_files_give_back_every_documents_ids_and_place(spark, sample_data, ids_of):
     texts = stored(sample_data, "documents").sort_values("doc_id")
     ids = [ids_of(text) for text in texts.text]
