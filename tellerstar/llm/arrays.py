@@ -71,6 +71,23 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first occurs, from the smallest up, and every key's number. None may be negative."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - bits):
+        return np.unique(keys, return_index=True, return_inverse=True)[1:]
+    # Sorting keys with their positions in the low bits is several times faster than sorting the positions.
+    packed = keys << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    sorting = packed & (2**bits - 1)
+    packed >>= bits
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = packed[1:] != packed[:-1]
+    packed[sorting] = np.cumsum(is_first) - 1
+    return sorting.compress(is_first), packed
+
+
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """``values`` cut into one list per pair of consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -96,11 +113,17 @@ def split_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def squeezed(numbers: np.ndarray) -> bytes:
     """Small whole numbers compressed for a shuffle, with their bytes of equal weight side by side."""
     width = np.min_scalar_type(numbers.max(initial=0)).itemsize if numbers.min(initial=0) >= 0 else 8
-    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    planes = np.empty((width, len(numbers)), np.uint8)
+    for place, plane in enumerate(planes):
+        plane[:] = numbers >> 8 * place if place else numbers
+    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unsqueezed(packed: bytes) -> np.ndarray:
     """Undo :func:`squeezed`."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.ascontiguousarray(planes.T).view(f"<u{packed[0]}").ravel().astype(np.int64)
+    numbers = planes[-1].astype(f"u{packed[0]}")
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers.astype(np.int64)

@@ -58,12 +58,20 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _where_listed(documents, ids, False)
 
 
-def _where_listed(documents: DataFrame, ids: DataFrame, wanted: bool) -> DataFrame:
-    """The ids travel as one bit each, in blocks of 64, so that a far longer list spares the texts a shuffle."""
+def flag_ids(documents: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean column telling whether a document's ``doc_id`` is in ``ids``. Null counts as an id.
+
+    The ids travel as one bit each, in blocks of 64, so that a far longer list spares the texts a shuffle.
+    """
     number = F.col("doc_id").cast("long")
     block = F.coalesce(F.shiftright(number, 6), F.lit(_BLOCK_OF_NULL))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(number.bitwiseAND(63), F.lit(0)).cast("int"))
     key, bits = free_name(documents, "id_key"), free_name(documents, "id_bits")
     listed = materialise(ids.groupBy(block.alias(key)).agg(F.bit_or(bit).alias(bits)))
     joined = lookup(documents.withColumn(key, block), listed, key, "left")
-    return joined.where(F.col(bits).bitwiseAND(bit).eqNullSafe(bit) == wanted).drop(key, bits)
+    return joined.withColumn(flag, F.col(bits).bitwiseAND(bit).eqNullSafe(bit)).drop(key, bits)
+
+
+def _where_listed(documents: DataFrame, ids: DataFrame, wanted: bool) -> DataFrame:
+    flag = free_name(documents, "is_listed")
+    return flag_ids(documents, ids, flag).where(F.col(flag) == wanted).drop(flag)

@@ -1,90 +1,85 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), and perplexity under it.
 
-The model is a table of one weight per n-gram, such that a text's log probability is the sum of the weights of
-all its n-grams of all orders; an unseen one weighs nothing. A weight is the log of how much the n-gram's own
-count lifts its probability, plus the log of its back-off weight as a context. Scoring is then a join of the
-documents' n-gram counts with that table, which is never collected or broadcast.
+The model is a table of counts. Each n-gram has its own count and, as a context, the total of its followers' counts
+and how many of those are 1, 2, and more. Scoring joins the distinct n-grams of each chunk of documents with that
+table and brings their counts back to the chunk. A task thus holds one bounded part of the table or one chunk.
 
-N-grams travel in compressed blocks. Each order is counted in shards that hold whole contexts, and then meets
-the order below in shards by its end.
-
-The scoring join is sharded by the last two symbols, which an n-gram shares with its shorter ends. Each chunk
-of documents sends a shard one compressed row: its distinct n-grams, their counts, and the documents they are in.
-A shard is served by several tasks, so no n-gram is too common. Within it, n-grams are found by 64-bit hashes.
+A document that the model was trained on takes its own share out of those counts, and is so scored by all the others.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.llm.arrays import each_row, lists_of, owners
-from tellerstar.llm.corpus import spread, texts_of
-from tellerstar.llm.ngram_tables import (
-    COLUMNS,
-    block,
-    by_shard,
-    dealt,
-    ending_hashes,
-    grouped,
-    hashes,
-    map_blocks,
-    merged,
-    summed,
-    unpacked,
-)
-from tellerstar.llm.symbols import RARE, REPEATS, START, Symbols
+from tellerstar.llm.arrays import each_row, numbered, unsqueezed
+from tellerstar.llm.corpus import flag_ids, spread, texts_of
+from tellerstar.llm.ngram_tables import COLUMNS, Table, dealt, grouped, map_blocks, summed
+from tellerstar.llm.symbols import RARE, REPEATS, START, Symbols, ngrams_of
 from tellerstar.operators.frames import stack
-from tellerstar.operators.sizing import input_bytes, materialise, materialise_only, tasks_for
+from tellerstar.operators.sizing import input_bytes, materialise_only
 
 ORDER = 3
 # A symbol for rare or repeated tokens shares its probability evenly among this many spellings.
 SPELLINGS = 2**12
 # For an order whose counts are too few or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# Weights are whole millionths of a nat, so their sums do not depend on the order of adding.
+# A text's weight is its log probability in whole millionths of a nat, so sums do not depend on the order of adding.
 WEIGHT_UNIT = 1e-6
 
-# Every shard answers for every document, so shards are as large as a task can hold and therefore few.
-NGRAMS_PER_SHARD = 3_000_000
+# A text has no more n-grams of one order than symbols, so this bounds what a task adds up.
+SYMBOLS_PER_SHARD = 1_500_000
 LEAST_SHARDS = 8
-SCORED_BYTES_PER_TASK = 32 << 20
-COUNTED_BYTES_PER_TASK = 16 << 20
 # The n-grams of a text take several times its disk space, so a large corpus is scored in parts, one after another.
-MOST_PASSES = 4
-LEAST_BYTES_PER_PASS = 128 << 20
+MOST_PASSES = 5
+LEAST_BYTES_PER_PASS = 64 << 20
 
 
 @dataclass(frozen=True)
 class Model:
-    """``weights`` is a written table of blocks of n-grams with their weights, dealt into ``shards``."""
+    """``weights`` is a written table of blocks of n-grams with their counts, dealt into ``shards``.
+
+    ``tallies`` tells, per length, how many n-grams have each count, where 5 stands for all higher ones too.
+    """
 
     symbols: Symbols
     order: int
     weights: DataFrame
     shards: int
+    tallies: Mapping[int, Mapping[int, int]]
 
 
 def train(documents: DataFrame, order: int = ORDER) -> Model:
-    """Estimate the model from every whole ``text``. Without any text, all symbols are equally likely.
-
-    No context has more followers than there are symbols, which bounds every group and join key here.
-    """
+    """Estimate the model from every whole ``text``. Without any text, all symbols are equally likely."""
     if order < 2:
         raise ValueError("need an order from 2")
-    texts = spread(texts_of(documents))
-    symbols = Symbols.learn(texts)
-    weights = materialise_only(texts.sparkSession, partial(_estimate, texts, symbols, order))
-    # Every shard holds the unigrams, so none is empty.
-    return Model(symbols, order, weights, weights.agg(F.max("shard")).first()[0] + 1)
+    spark, texts = documents.sparkSession, spread(texts_of(documents))
+    symbols, shards = Symbols.learn(texts), LEAST_SHARDS
+
+    def count_longest():
+        nonlocal shards
+        chunks = symbols.encode(_row_by_row(texts.withColumn("is_seen", F.lit(False))))
+        shards = max(shards, math.ceil((chunks.agg(F.sum("size")).first()[0] or 0) / SYMBOLS_PER_SHARD))
+        return summed(chunks.mapInArrow(partial(_count_longest, order=order, shards=shards), COLUMNS), shards)
+
+    levels = [materialise_only(spark, count_longest)]
+    for _ in range(1, order):
+        shorter = map_blocks(levels[-1], partial(_count_shorter, shards=shards))
+        levels.append(materialise_only(spark, partial(summed, shorter, shards)))
+
+    weights = stack(levels)
+    found = map_blocks(weights, _count_counts, "length long, n long, ngrams long").groupBy("length", "n").sum("ngrams")
+    tallies = {length: {} for length in range(1, order + 1)}
+    for length, n, ngrams in found.collect():
+        tallies[length][n] = ngrams
+    return Model(symbols, order, weights, shards, tallies)
 
 
 def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
@@ -97,201 +92,142 @@ def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def perplexities(documents: DataFrame, model: Model) -> DataFrame:
+def perplexities(documents: DataFrame, model: Model, seen: DataFrame | None = None) -> DataFrame:
     """``(doc_id, n_tokens, perplexity)`` per id, over the whole ``text`` and its end, which counts as a token.
 
-    A null or empty text is just that end. Rows that share an id, null included, are scored as one document.
+    ``seen`` lists the ``doc_id`` of documents that the model was trained on. Each is scored without its own counts
+    in any order, and with a class for each token that the others hold less than twice. The discounts and the
+    symbols of the other documents stay those of the whole model.
+
+    A null or empty text is just its end. Rows that share an id, null included, are scored as one document.
     Other columns are ignored.
     """
     texts = texts_of(documents)
     passes = min(MOST_PASSES, input_bytes(texts) // LEAST_BYTES_PER_PASS + 1)
-    copies = math.ceil(tasks_for(texts, SCORED_BYTES_PER_TASK * passes) / model.shards)
+    texts = texts.withColumn("is_seen", F.lit(False)) if seen is None else flag_ids(texts, seen, "is_seen")
+    repeated = texts.where("is_seen").groupBy("doc_id").count().where(F.col("count") > 1)
+    arrange = _row_by_row if repeated.isEmpty() else _seen_rows_together
     parts = (spread(texts.where(F.pmod(F.hash("doc_id"), F.lit(passes)) == number)) for number in range(passes))
-    return stack(materialise_only(texts.sparkSession, partial(_score, part, model, copies)) for part in parts)
-
+    return stack(materialise_only(texts.sparkSession, partial(_score, arrange(part), model)) for part in parts)
 
-def _estimate(texts: DataFrame, symbols: Symbols, order: int) -> DataFrame:
-    """The blocks of a model's weights."""
-    tasks = tasks_for(texts, COUNTED_BYTES_PER_TASK)
 
-    def tally(grams):
-        distinct, _, bounds = grouped(grams)
-        return dealt(distinct, [np.diff(bounds)], distinct[1:], tasks)
-
-    def count_longest():
-        def predicted(_, grams, bounds):
-            return tally(np.delete(grams, bounds[:-1], axis=1))
-
-        return summed(symbols.map_ngrams(texts, order, predicted, COLUMNS), tasks)
-
-    # Below the highest order, an n-gram counts the distinct symbols seen before it.
-    counts = {order: materialise_only(texts.sparkSession, count_longest)}
-    for length in range(order - 1, 1, -1):
-        counts[length] = materialise(summed(map_blocks(counts[length + 1], lambda grams, _: tally(grams[:-1])), tasks))
-    endings = map_blocks(counts[2], _count_last_symbols, "s0 long, n long").groupBy("s0").agg(F.sum("n").alias("n"))
-    unigrams = materialise(symbols.predicted.toDF("s0").join(endings, "s0", "left").fillna(0))
-
-    longer = map_blocks(stack(counts.values()), _count_counts, "length long, n long, ngrams long")
-    every_order = stack([longer, unigrams.selectExpr("1L AS length", "least(n, 5) AS n", "1L AS ngrams")])
-    tallies = every_order.groupBy("length", "n").sum("ngrams").collect()
-    shards = max(LEAST_SHARDS, math.ceil(sum(count for *_, count in tallies) / NGRAMS_PER_SHARD))
-
-    def taken(length: int) -> tuple[float, ...]:
-        return 0.0, *discounts({n: count for at, n, count in tallies if at == length})
-
-    level, parts = materialise(_unigram_level(unigrams, taken(1))), []
-    for length in range(2, order + 1):
-        back_offs = map_blocks(counts[length], partial(_back_off_weights, taken=taken(length), shards=shards))
-        own_weights = map_blocks(level, lambda grams, numbers: _for_scoring(grams, numbers[0], shards))
-        parts.append(summed(stack([own_weights, back_offs]), shards))
-        if length < order:
-            level = materialise(_interpolate(counts[length], level, length, taken(length), tasks))
-    longest = _interpolate(counts[order], level, order, taken(order), tasks, shards)
-    return stack([*parts, summed(longest, shards)])
-
-
-def _count_last_symbols(grams: np.ndarray, _) -> Iterator[pa.RecordBatch]:
-    distinct, _, bounds = grouped(grams[:1])
-    yield pa.record_batch({"s0": distinct[0], "n": np.diff(bounds)})
-
-
-def _count_counts(grams: np.ndarray, numbers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """How many n-grams have each count, where 5 stands for all higher ones too."""
-    ngrams = np.bincount(np.minimum(numbers[0], 5))
-    yield pa.record_batch({"length": np.full_like(ngrams, len(grams)), "n": np.arange(len(ngrams)), "ngrams": ngrams})
+def _row_by_row(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", "is_seen", F.array("text").alias("texts"))
 
 
-def _unigram_level(counts: DataFrame, taken: tuple[float, ...]) -> DataFrame:
-    """Blocks of each symbol's weight and probability. With nothing below it, the weight is the whole log."""
-    discount = F.lit(list(taken))[F.least("n", F.lit(3)).cast("int")]
-    # A window over the empty context would put the whole vocabulary in one task.
-    sums = counts.agg(F.sum("n").alias("total"), F.sum(discount).alias("taken"), F.count("*").alias("symbols"))
-    own = F.coalesce(F.try_divide(F.col("n") - discount, "total"), F.lit(0.0))
-    p = own + F.coalesce(F.try_divide("taken", "total"), F.lit(1.0)) / F.col("symbols")
-    spellings = F.when(F.col("s0").isin(*REPEATS, *RARE), SPELLINGS).otherwise(1)
+def _seen_rows_together(texts: DataFrame) -> DataFrame:
+    """A document can take out the counts of all its rows only if they are in one chunk."""
+    together = texts.where("is_seen").groupBy("doc_id", "is_seen").agg(F.collect_list("text").alias("texts"))
+    return stack([_row_by_row(texts.where(~F.col("is_seen"))), together])
 
-    def pack(batches):
-        for batch in filter(len, batches):
-            last, chances, nats = (column.to_numpy() for column in batch.sort_by("s0").columns)
-            yield block(0, last[np.newaxis], [_in_units(nats), _to_bits(chances)])
 
-    level = counts.crossJoin(F.broadcast(sums)).select("s0", p.alias("p"), F.log(p / spellings).alias("nats"))
-    return level.mapInArrow(pack, COLUMNS)
+def _count_longest(batches: Iterable, order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    for chunk in each_row(batches):
+        for grams, which in ngrams_of(chunk, order):
+            if len(grams) == order:
+                # The first is all ``START``, which is never predicted.
+                yield from dealt(grams[:, 1:], [np.bincount(which)[1:]], shards)
 
 
-def _interpolate(
-    counts: DataFrame, lower: DataFrame, length: int, taken: tuple[float, ...], tasks: int, shards: int | None = None
-) -> DataFrame:
-    """Blocks of the weight of each n-gram's own count and of its probability, given those of the order below.
+def _count_shorter(grams: np.ndarray, numbers: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+    """What n-grams add to the order below, where an n-gram counts the distinct symbols seen before it."""
+    is_counted = numbers[0] > 0
+    grams, counts = grams.compress(is_counted, axis=1), numbers[0][is_counted]
+    ends, _, bounds = grouped(grams[:-1])
+    yield from dealt(ends, [np.diff(bounds), *np.zeros((4, ends.shape[1]), np.uint8)], shards)
 
-    The highest order needs no probabilities. Given ``shards``, the weights alone are dealt into them for scoring.
-    """
-
-    def by_ending(grams, numbers):
-        _, context, lifts, back_offs = _discounted(grams, numbers[0], taken)
-        shares = [lifts] if shards else [lifts, back_offs[context]]
-        return dealt(grams, [*map(_to_bits, shares)], grams[:-1], tasks)
-
-    def meet(batches):
-        blocks = {length - 1: [], length: []}
-        for row in each_row(batches):
-            blocks[row["length"]].append(unpacked(row))
-        if not blocks[length]:
-            return
-        (ends, (below,)), (grams, shares) = map(merged, blocks.values())
-        shares = [*map(_from_bits, shares)]
-        below = _from_bits(below)[pd.Index(hashes(ends)).get_indexer(hashes(grams[:-1]))]
-        weights = _in_units(np.log1p(shares[0] / below))
-        if shards:
-            yield from _for_scoring(grams, weights, shards)
-        else:
-            yield block(0, grams, [weights, _to_bits(shares[1] * (shares[0] + below))])
-
-    chances = map_blocks(lower, lambda grams, numbers: dealt(grams, numbers[1:], grams, tasks))
-    return stack([chances, map_blocks(counts, by_ending)]).repartitionById(tasks, "shard").mapInArrow(meet, COLUMNS)
-
-
-def _discounted(grams: np.ndarray, counts: np.ndarray, taken: tuple[float, ...]) -> tuple[np.ndarray, ...]:
-    """The contexts, each n-gram's among them, its own probability over that one's back-off, and their back-offs."""
     contexts, sorting, bounds = grouped(grams[1:])
-    context = np.empty_like(sorting)
-    context[sorting] = owners(bounds)
-    discount = np.array(taken)[np.minimum(counts, 3)]
-    handed_down = np.bincount(context, discount)
-    return contexts, context, (counts - discount) / handed_down[context], handed_down / np.bincount(context, counts)
-
-
-def _back_off_weights(grams: np.ndarray, numbers: list, taken: tuple[float, ...], shards: int) -> Iterable:
-    """A context pays its back-off where it ends."""
-    contexts, _, _, back_offs = _discounted(grams, numbers[0], taken)
-    return _for_scoring(contexts, _in_units(np.log(back_offs)), shards)
-
-
-def _for_scoring(grams: np.ndarray, weights: np.ndarray, shards: int) -> Iterable[pa.RecordBatch]:
-    """Blocks of weights by the last two symbols. Every shard gets the unigrams."""
-    if len(grams) == 1:
-        return (block(shard, grams, [weights]) for shard in range(shards))
-    return dealt(grams, [weights], grams[:2], shards)
-
-
-def _in_units(nats: np.ndarray) -> np.ndarray:
-    return np.rint(nats / WEIGHT_UNIT).astype(np.int64)
-
-
-def _to_bits(values: np.ndarray) -> np.ndarray:
-    """Fractions as whole numbers for a block, in single precision, which is finer than ``WEIGHT_UNIT``."""
-    return values.astype(np.float32).view(np.uint32)
+    counts = counts[sorting]
+    followers = [np.add.reduceat(each, bounds[:-1]) for each in (counts, counts == 1, counts == 2, counts > 2)]
+    yield from dealt(contexts, [np.zeros(contexts.shape[1], np.uint8), *followers], shards)
 
 
-def _from_bits(bits: np.ndarray) -> np.ndarray:
-    return bits.astype(np.uint32).view(np.float32).astype(np.float64)
+def _count_counts(grams: np.ndarray, numbers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    ngrams = np.bincount(np.minimum(numbers[0], 5))
+    yield pa.record_batch({"length": np.full_like(ngrams, len(grams)), "n": np.arange(len(ngrams)), "ngrams": ngrams})
 
 
-def _score(texts: DataFrame, model: Model, copies: int) -> DataFrame:
-    shards = model.shards
-    pack = partial(_pack_counts, shards=shards)
-    requests = model.symbols.map_ngrams(texts, model.order, pack, f"{COLUMNS}, doc_ids array<long>")
-    # A partition holds the same documents when its task is run again, so each still reaches a shard once.
-    both = stack(
-        [
-            requests.withColumn("copy", F.spark_partition_id() % copies),
-            model.weights.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
-        ]
-    )
-    met = both.repartitionById(shards * copies, F.col("shard") * copies + F.col("copy"))
-    sums = met.sortWithinPartitions(F.isnotnull("doc_ids")).mapInArrow(
-        _join_shard, "doc_id long, n_tokens long, weight long"
-    )
+def _score(documents: DataFrame, model: Model) -> DataFrame:
+    table = Table(model.weights, model.shards, sum(sum(tally.values()) for tally in model.tallies.values()))
+    ask = partial(_distinct_ngrams, order=model.order)
+    weigh = partial(_weigh, tallies=model.tallies, predicted=model.symbols.predicted)
+    sums = table.look_up(model.symbols.encode(documents), ask, weigh, "doc_id long, n_tokens long, weight long")
     return sums.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.exp(-WEIGHT_UNIT * F.sum("weight") / F.sum("n_tokens")).alias("perplexity"),
     )
 
 
-def _pack_counts(doc_ids: pa.Array, grams: np.ndarray, bounds: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """Per shard: a block of a chunk's n-grams, their counts, and the document of each occurrence."""
-    places, ids = owners(bounds), lists_of(doc_ids, np.array([0, len(doc_ids)]))
-    for shard, members in by_shard(grams[:2], shards):
-        distinct, sorting, runs = grouped(grams.take(members, axis=1))
-        yield block(shard, distinct, [np.diff(runs), places[members[sorting]]]).append_column("doc_ids", ids)
-
-
-def _join_shard(batches: Iterable) -> Iterator[pa.RecordBatch]:
-    """Read a shard's weights, which come first, a block per order. Then add them up per document for each chunk."""
-    known = {}
-    for row in each_row(batches):
-        grams, numbers = unpacked(row)
-        if row["doc_ids"] is None:
-            # An unseen n-gram is found at -1, where it weighs nothing.
-            known[len(grams)] = pd.Index(hashes(grams)), np.append(numbers[0], 0)
-            continue
-
-        weights = np.zeros(grams.shape[1], np.int64)
-        for length, endings in enumerate(ending_hashes(grams), 1):
-            if length in known:
-                index, values = known[length]
-                weights += values[index.get_indexer(endings)]
-        (counts, places), is_predicted = numbers, grams[0] != START
-        totals = (np.bincount(places, np.repeat(each, counts), len(row["doc_ids"])) for each in (is_predicted, weights))
-        columns = [row["doc_ids"], *(total.astype(np.int64) for total in totals)]
-        yield pa.record_batch(columns, names=["doc_id", "n_tokens", "weight"])
+def _distinct_ngrams(chunk: dict, order: int) -> Iterator[np.ndarray]:
+    return (grams for grams, _ in ngrams_of(chunk, order))
+
+
+def _weigh(chunk: dict, numbers_of: Callable[..., np.ndarray], tallies: Mapping, predicted: int) -> pa.RecordBatch:
+    """The tokens and the weight of each text of a chunk."""
+    order = len(tallies)
+    taken = {length: np.array([0, *discounts(tally)]) for length, tally in tallies.items()}
+    bounds, documents, new_texts = unsqueezed(chunk["bounds"]), unsqueezed(chunk["documents"]), chunk["new_texts"]
+
+    # By length: the n-gram at each place, and each n-gram's count and what it totals and hands down as a context.
+    # The empty context is followed by all symbols, whose counts add up to the number of distinct pairs.
+    which, counts = {0: np.broadcast_to(0, bounds[-1])}, {}
+    totals = {0: np.array([sum(ngrams for n, ngrams in tallies[2].items() if n)])}
+    handed = {0: np.array([math.fsum(taken[1][min(n, 3)] * ngrams for n, ngrams in tallies[1].items())])}
+    for length, (grams, places) in enumerate(ngrams_of(chunk, order), 1):
+        numbers = numbers_of(grams, 5 if length < order else 1)
+        which[length], counts[length] = places, numbers[0].copy()
+        if length < order:
+            totals[length] = numbers[1].copy()
+            handed[length] = sum(discount * ngrams for discount, ngrams in zip(taken[length + 1][1:], numbers[2:]))
+    del grams, numbers
+
+    bounds = bounds[: len(documents) + 1]
+    seen, end = bounds[new_texts], bounds[-1]
+    holders = np.repeat(documents[new_texts:], np.diff(bounds[new_texts:]))
+    shares = _own_shares(holders, {length: places[seen:] for length, places in which.items()}, counts, taken)
+    chances, left = np.zeros(end), np.ones(end)
+    for length, own in zip(range(order, 0, -1), shares):
+        contexts = np.roll(which[length - 1][:end], 1)
+        found = counts[length][which[length][:end]], totals[length - 1][contexts], handed[length - 1][contexts]
+        for whole, share in zip(found, own):
+            whole[seen:] -= share
+        count, total, handed_down = found
+        left /= np.maximum(total, 1)
+        chances += left * (count - taken[length].take(count, mode="clip"))
+        left *= np.where(total > 0, handed_down, 1)
+
+    codes = which[1][:end]
+    nats = np.log(chances + left / predicted) - math.log(SPELLINGS) * ((codes >= REPEATS.start) & (codes < RARE.stop))
+    nats[codes == START] = 0
+    weights = np.rint(np.add.reduceat(nats, bounds[:-1]) / WEIGHT_UNIT).astype(np.int64)
+    columns = [chunk["doc_ids"].take(documents), np.diff(bounds) - 1, weights]
+    return pa.record_batch(columns, names=["doc_id", "n_tokens", "weight"])
+
+
+def _own_shares(documents: np.ndarray, which: dict, counts: dict, taken: dict) -> Iterator[tuple[np.ndarray, ...]]:
+    """What the document at each place gave to its n-gram's count, and to what the context totals and hands down.
+
+    The longest n-grams come first. ``which`` holds every place twice: as it is scored, then as it was learned.
+    """
+    order, places = len(counts), len(documents)
+    documents = np.tile(documents, 2)
+
+    def paired(length: int) -> tuple[np.ndarray, np.ndarray]:
+        return numbered(documents * len(counts[length]) + which[length] if length else documents)
+
+    firsts, pairs = paired(order)
+    own = np.bincount(pairs[places:][which[1][places:] != START], minlength=len(firsts))
+    for length in range(order, 0, -1):
+        given = np.flatnonzero(own)
+        at = firsts[given]
+        whole = counts[length][which[length][at]]
+        rest = whole - own[given]
+        if rest.min(initial=0) < 0:
+            raise ValueError("a document is listed as seen, but the model was not trained on it")
+        firsts, shorter = paired(length - 1)
+        discount = taken[length].take(whole, mode="clip") - taken[length].take(rest, mode="clip")
+        total, handed_down = (np.bincount(shorter[at - 1], each, len(firsts)) for each in (own[given], discount))
+        contexts = np.roll(shorter[:places], 1)
+        yield own[pairs[:places]], total[contexts].astype(np.int64), handed_down[contexts]
+        # An n-gram that no other document holds no longer counts for its end.
+        own, pairs = np.bincount(shorter[at[rest == 0]], minlength=len(firsts)), shorter

@@ -1,25 +1,93 @@
 """Tables of n-grams in compressed blocks, which take a fraction of the disk and time of one row per n-gram.
 
-A block is a row of ``COLUMNS``: sorted n-grams, some whole numbers for each, and the shard that they belong to.
-Unpacked, ``grams`` and ``numbers`` have a column per n-gram, and the first row of ``grams`` holds the last symbols.
+A block is a row of ``COLUMNS``: sorted n-grams, some whole numbers for each, and the shard that their last two
+symbols lead to. Unpacked, ``grams`` and ``numbers`` have a column per n-gram, and the first row of ``grams`` holds
+the last symbols.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerstar.llm.arrays import each_row, squeezed, unsqueezed
-
-COLUMNS = "shard int, length int, gaps binary, numbers array<binary>"
-_SCHEMA = pa.schema({"shard": pa.int32(), "length": pa.int32(), "gaps": pa.binary(), "numbers": pa.list_(pa.binary())})
+from tellerstar.operators.frames import stack
+from tellerstar.operators.sizing import tasks_for
+
+COLUMNS = "shard int, length int, size long, gaps binary, numbers array<binary>"
+_SCHEMA = pa.schema(
+    {
+        "shard": pa.int32(),
+        "length": pa.int32(),
+        "size": pa.int64(),
+        "gaps": pa.binary(),
+        "numbers": pa.list_(pa.binary()),
+    }
+)
+# What a chunk asks of a part of a table, or is told by it: one entry per length of n-gram.
+_MESSAGE_COLUMNS = "chunk long, part int, entries array<binary>"
+_MESSAGE = pa.schema({"chunk": pa.int64(), "part": pa.int32(), "entries": pa.list_(pa.binary())})
+
+# Every part of a table answers every chunk, so parts are as large as a task can hold and therefore few.
+NGRAMS_PER_PART = 3_000_000
+CHUNK_BYTES_PER_TASK = 8 << 20
 # A task adds up what it has read once so many n-grams wait, so that repeats do not fill its memory.
 _WAITING_NGRAMS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Table:
+    """Written ``blocks`` that hold ``size`` distinct n-grams, dealt into ``shards``. No number is negative."""
+
+    blocks: DataFrame
+    shards: int
+    size: int
+
+    def look_up(
+        self, chunks: DataFrame, ask: Callable[[dict], Iterable], use: Callable[..., pa.RecordBatch], columns: str
+    ) -> DataFrame:
+        """Join the n-grams of each chunk with this table, which is never collected or broadcast.
+
+        ``chunks`` is written, with the ids of :func:`with_chunk_ids`. ``ask(chunk)`` gives its sorted n-grams of
+        length 1, 2 and so on. The result is the batches of ``use(chunk, numbers_of)``, in which
+        ``numbers_of(grams, width)`` gives their ``width`` rows of numbers, with zeros for an unseen n-gram.
+
+        A chunk sends one row to each part of the table. A small table is copied to keep all tasks busy.
+        """
+        tasks = tasks_for(chunks, CHUNK_BYTES_PER_TASK)
+        together = max(1, self.shards // max(tasks, math.ceil(self.size / NGRAMS_PER_PART)))
+        parts = math.ceil(self.shards / together)
+        copies = max(1, tasks // parts)
+        split = partial(by_shard, shards=self.shards, together=together)
+
+        # An id is made of a chunk's partition and its place there. Their sum deals the chunks out evenly.
+        turn = (F.shiftright("chunk", 33) + F.col("chunk") % 2**33).cast("int")
+        questions = chunks.mapInArrow(partial(_ask, ask=ask, split=split), _MESSAGE_COLUMNS)
+        copied = self.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        held = copied.withColumn("part", F.floor(F.col("shard") / together).cast("int"))
+        met = stack([questions.withColumn("copy", turn % copies), held])
+        met = met.repartitionById(parts * copies, F.col("part") * copies + F.col("copy"))
+        answers = met.sortWithinPartitions(F.desc_nulls_last("length")).mapInArrow(_answer, _MESSAGE_COLUMNS)
+        answered = stack([chunks, answers]).repartitionById(tasks, turn % tasks).sortWithinPartitions("chunk", "part")
+        return answered.mapInArrow(partial(_use, use=use, split=split), columns)
+
+
+def with_chunk_ids(chunks: DataFrame) -> DataFrame:
+    """Add the column ``chunk``, whose values are fixed only once the rows are written."""
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+
+
 def map_blocks(table: DataFrame, work: Callable[..., Iterable], columns: str = COLUMNS) -> DataFrame:
     """The batches that ``work(grams, numbers)`` makes of each block."""
 
@@ -30,8 +98,11 @@ def map_blocks(table: DataFrame, work: Callable[..., Iterable], columns: str = C
     return table.mapInArrow(apply, columns)
 
 
-def summed(table: DataFrame, shards: int) -> DataFrame:
-    """One block per shard, with each of its n-grams once and that n-gram's numbers added up."""
+def summed(table: DataFrame, shards: int, finish: Callable[..., pa.RecordBatch] | None = None) -> DataFrame:
+    """One block per shard, with each of its n-grams once and that n-gram's numbers added up.
+
+    ``finish(shard, grams, numbers)`` makes that block in place of :func:`block`.
+    """
 
     def add(batches):
         parts, held, waiting = [], 0, 0
@@ -42,53 +113,44 @@ def summed(table: DataFrame, shards: int) -> DataFrame:
             parts.append(unpacked(row))
             waiting += parts[-1][0].shape[1]
         if parts:
-            yield block(row["shard"], *merged(parts))
+            yield (finish or block)(row["shard"], *merged(parts))
 
     return table.repartitionById(shards, "shard").mapInArrow(add, COLUMNS)
 
 
 def block(shard: int, grams: np.ndarray, numbers: Iterable[np.ndarray]) -> pa.RecordBatch:
-    """Sorted n-grams in one row, with each last symbol as its step from the one before."""
-    gaps = squeezed(np.concatenate([np.diff(grams[0], prepend=0), *grams[1:]]))
-    return pa.record_batch([[shard], [len(grams)], [gaps], [[*map(squeezed, numbers)]]], _SCHEMA)
+    """Sorted n-grams and their numbers in one row."""
+    row = shard, *grams.shape, _as_gaps(grams), [*map(squeezed, numbers)]
+    return pa.record_batch([[value] for value in row], _SCHEMA)
 
 
 def unpacked(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
     """Undo :func:`block`."""
-    grams = unsqueezed(row["gaps"]).reshape(row["length"], -1)
-    np.cumsum(grams[0], out=grams[0])
-    return grams, [unsqueezed(packed) for packed in row["numbers"].to_pylist()]
+    return _from_gaps(row["gaps"], row["length"]), [unsqueezed(packed) for packed in row["numbers"].to_pylist()]
 
 
-def dealt(grams: np.ndarray, numbers: list[np.ndarray], keys: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """Sorted n-grams as a block for each shard that their ``keys``, which are some of their symbols, lead to."""
-    for shard, members in by_shard(keys, shards):
+def dealt(grams: np.ndarray, numbers: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+    """Sorted n-grams as a block for each shard that gets any."""
+    for shard, members in by_shard(grams, shards):
         yield block(shard, grams.take(members, axis=1), [each[members] for each in numbers])
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that gets any of the keys, with their ascending positions."""
-    shard_of = ((hashes(keys) >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
-    ends = np.cumsum(np.bincount(shard_of, minlength=shards))
-    places = np.split(shard_of.argsort(kind="stable"), ends[:-1])
+def by_shard(grams: np.ndarray, shards: int, together: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard, or run of ``together`` shards, that gets any of the n-grams, with their ascending positions."""
+    shard_of = ((hashes(grams[:2]) >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards)) // together
+    places = np.split(shard_of.argsort(kind="stable"), np.cumsum(np.bincount(shard_of))[:-1])
     return ((shard, members) for shard, members in enumerate(places) if len(members))
 
 
-def ending_hashes(grams: np.ndarray) -> Iterator[np.ndarray]:
-    """The hashes of the last symbol, of the last two, and so on."""
-    mixed = np.uint64(0)
+def hashes(grams: np.ndarray) -> np.ndarray:
+    """The 64-bit hashes of the n-grams."""
+    mixed = np.zeros(grams.shape[1], np.uint64)
     for symbols in grams:
-        mixed = mixed ^ symbols.astype(np.uint64)
+        mixed ^= symbols.view(np.uint64)
         for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9):
             mixed *= np.uint64(factor)
             mixed ^= mixed >> 31
-        yield mixed
-
-
-def hashes(grams: np.ndarray) -> np.ndarray:
-    """The hashes of the whole n-grams."""
-    *_, whole = ending_hashes(grams)
-    return whole
+    return mixed
 
 
 def grouped(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,3 +174,67 @@ def merged(parts: list[tuple]) -> tuple[np.ndarray, list[np.ndarray]]:
     parts.clear()
     distinct, sorting, bounds = grouped(grams)
     return distinct, [np.add.reduceat(each[sorting], bounds[:-1]) for each in numbers]
+
+
+def _as_gaps(grams: np.ndarray) -> bytes:
+    """Sorted n-grams compressed, with each last symbol as its step from the one before."""
+    return squeezed(np.concatenate([np.diff(grams[0], prepend=0), *grams[1:]]))
+
+
+def _from_gaps(gaps: bytes, length: int) -> np.ndarray:
+    grams = unsqueezed(gaps).reshape(length, -1)
+    np.cumsum(grams[0], out=grams[0])
+    return grams
+
+
+def _ask(batches: Iterable, ask: Callable, split: Callable) -> Iterator[pa.RecordBatch]:
+    for chunk in each_row(batches):
+        asked = defaultdict(dict)
+        for grams in ask(chunk):
+            for part, members in split(grams):
+                asked[part][len(grams)] = _as_gaps(grams.take(members, axis=1))
+        entries = [[gaps.get(length + 1) for length in range(max(gaps))] for gaps in asked.values()]
+        yield pa.record_batch([[chunk["chunk"]] * len(asked), [*asked], entries], _MESSAGE)
+
+
+def _answer(batches: Iterable) -> Iterator[pa.RecordBatch]:
+    """Index a part's blocks, which come first and by length. Then give each chunk the numbers of its n-grams."""
+    known = {}
+
+    def numbers_of(length: int, gaps: bytes | None) -> bytes | None:
+        if gaps is None or length not in known:
+            return None
+        index, numbers = known[length]
+        return squeezed(numbers.take(index.get_indexer(hashes(_from_gaps(gaps, length))), axis=0).T.ravel())
+
+    for length, rows in groupby(each_row(batches), itemgetter("length")):
+        if length:
+            known[length] = _indexed(map(unpacked, rows))
+            continue
+        for row in rows:
+            entries = [numbers_of(*asked) for asked in enumerate(row["entries"].to_pylist(), 1)]
+            yield pa.record_batch([[row["chunk"]], [row["part"]], [entries]], _MESSAGE)
+
+
+def _indexed(blocks: Iterable[tuple]) -> tuple[pd.Index, np.ndarray]:
+    """The hashes of n-grams, and a row of numbers for each. An unseen one is found at -1, where all are zero."""
+    keys, rows = [], []
+    for grams, numbers in blocks:
+        keys.append(hashes(grams))
+        rows.append(np.stack([each.astype(np.min_scalar_type(each.max(initial=0))) for each in numbers], axis=1))
+    return pd.Index(np.concatenate(keys)), np.concatenate([*rows, np.zeros((1, rows[0].shape[1]), np.uint8)])
+
+
+def _use(batches: Iterable, use: Callable, split: Callable) -> Iterator[pa.RecordBatch]:
+    """Each chunk comes just before its answers."""
+
+    def numbers_of(answers: dict, grams: np.ndarray, width: int) -> np.ndarray:
+        numbers = np.zeros((width, grams.shape[1]), np.int64)
+        for part, members in split(grams):
+            if packed := answers[part][len(grams) - 1].as_py():
+                for row, found in zip(numbers, unsqueezed(packed).reshape(width, -1)):
+                    row[members] = found
+        return numbers
+
+    for _, (chunk, *rows) in groupby(each_row(batches), itemgetter("chunk")):
+        yield use(chunk, partial(numbers_of, {row["part"]: row["entries"] for row in rows}))

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from tellerstar.llm import kneser_ney
 from tellerstar.llm.corpus import with_ids, without_ids
-from tellerstar.operators.frames import stack
 from tellerstar.operators.joins import lookup
 from tellerstar.operators.sizing import materialise, materialise_only
 
-FOLDS = 2
 # Only for a language whose labels do not show where junk begins.
 QUANTILE = 0.99
 SLACK = 2.0
@@ -32,11 +30,11 @@ def judge_quality(
     """``(doc_id, lang, n_tokens, perplexity, cutoff, keep)`` for every id of ``(doc_id, text, lang)``.
 
     ``trusted`` lists the ``doc_id`` of good documents and ``rejected`` that of bad ones; an id in both is good.
-    Every good one both trains a Kneser-Ney model and sets the cutoffs. As a model flatters the text that it has
-    seen, the ids are dealt into ``FOLDS`` by hash, and each fold is scored by a model of all good documents
-    outside it. A language's ``cutoff`` is the lowest quantile of its good documents that misjudges the fewest of
-    them and of its bad ones. As a few documents understate how high good text can score, it then moves
-    ``1 / (1 + sqrt(n))`` of the way to the next bad one, for ``n`` good ones.
+    One Kneser-Ney model is trained on all good documents, and all of them set the cutoffs. As a model flatters the
+    text that it has seen, each good document is scored with its own counts taken out, and so by all the others.
+    A language's ``cutoff`` is the lowest quantile of its good documents that misjudges the fewest of them and of
+    its bad ones. As a few documents understate how high good text can score, it then moves ``1 / (1 + sqrt(n))``
+    of the way to the next bad one, for ``n`` good ones.
 
     Without a bad document above it, the cutoff is ``slack`` times their ``quantile``, and without good ones
     the median of all the language's documents stands in for that. A document exactly at the cutoff is kept.
@@ -45,8 +43,7 @@ def judge_quality(
     included, are one document, in the first of their languages. Other columns are ignored.
     """
     known = materialise(trusted.select(F.col("doc_id").cast("long")).dropna().distinct())
-    score = partial(_score_fold, documents, known, order=order)
-    scores = stack(materialise_only(documents.sparkSession, partial(score, fold)) for fold in range(FOLDS))
+    scores = materialise_only(documents.sparkSession, partial(_score, documents, known, order))
 
     described = documents.groupBy(F.col("doc_id").cast("long").alias("id")).agg(
         F.min("lang").alias("lang"), F.count("*").alias("n_rows")
@@ -78,12 +75,10 @@ def rejected_by(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("quality") == 0)
 
 
-def _score_fold(documents: DataFrame, trusted: DataFrame, fold: int, order: int) -> DataFrame:
-    """The perplexities of one fold's documents under a model of the trusted ones of all other folds."""
+def _score(documents: DataFrame, trusted: DataFrame, order: int) -> DataFrame:
+    """Each document's perplexity under a model of all trusted ones but itself."""
     texts = documents.select("doc_id", "text")
-    inside = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FOLDS)) == fold
-    model = kneser_ney.train(with_ids(texts.where(~inside), trusted), order)
-    return kneser_ney.perplexities(texts.where(inside), model)
+    return kneser_ney.perplexities(texts, kneser_ney.train(with_ids(texts, trusted), order), seen=trusted)
 
 
 def _has_tokens() -> Column:

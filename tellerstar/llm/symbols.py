@@ -1,6 +1,6 @@
 """The symbols that the n-gram model sees: one for every token seen twice, and classes for the others.
 
-The vocabulary is a table keyed by 64-bit hashes of the tokens, and grows with the text that it is learned from.
+The vocabulary is a table keyed by 63-bit hashes of the tokens, and grows with the text that it is learned from.
 """
 
 from __future__ import annotations
@@ -12,16 +12,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerstar.llm.arrays import each_row, owners, split_tokens, squeezed, text_chunks, unsqueezed, values_at
-from tellerstar.operators.sizing import is_small, materialise, tasks_for
+from tellerstar.llm.arrays import (
+    bounds_of,
+    cut_strings,
+    each_row,
+    flat_bytes,
+    numbered,
+    owners,
+    split_tokens,
+    squeezed,
+    text_chunks,
+    unsqueezed,
+    values_at,
+)
+from tellerstar.llm.ngram_tables import COLUMNS, Table, block, dealt, map_blocks, summed, with_chunk_ids
+from tellerstar.operators.sizing import is_small, materialise, materialise_only, tasks_for
 
 CHUNK_BYTES = 4 << 20
-ENCODED_BYTES_PER_TASK = 16 << 20
-# Tokens are numbered in this many interleaved sequences, so that no task sorts the whole vocabulary.
-_LANES = 1024
+TEXT_BYTES_PER_SHARD = 64 << 20
 
 # No symbol is 0, which fills the places before a shorter n-gram.
 START, END = 1, 2
@@ -32,114 +43,166 @@ REPEATS = range(3, 19)
 _SHAPES, _LENGTHS = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_digit), 8
 RARE = range(REPEATS.stop, REPEATS.stop + (len(_SHAPES) + 1) * _LENGTHS)
 
+# A chunk is one row with a few megabytes of texts as ``codes``, each of which is a place in its ``alphabet``.
+# ``documents`` gives each text's place in ``doc_ids``. The first ``new_texts`` are those that were not learned from.
 _CHUNK = pa.schema(
     {
         "doc_ids": pa.list_(pa.int64()),
-        "tokens": pa.list_(pa.int64()),
-        "classes": pa.binary(),
+        "documents": pa.binary(),
+        "new_texts": pa.int64(),
+        "alphabet": pa.binary(),
         "codes": pa.binary(),
         "bounds": pa.binary(),
     }
 )
-_CHUNK_COLUMNS = "doc_ids array<long>, tokens array<long>, classes binary, codes binary, bounds binary"
+_CHUNK_COLUMNS = "doc_ids array<long>, documents binary, new_texts long, alphabet binary, codes binary, bounds binary"
+# Until it meets the vocabulary, the alphabet holds hashes of tokens, and each has a class to fall back on.
+_TOKENS, _TOKENS_COLUMNS = _CHUNK.append(pa.field("classes", pa.binary())), f"{_CHUNK_COLUMNS}, classes binary"
 
 
 @dataclass(frozen=True)
 class Symbols:
-    """``vocabulary`` is a written table of ``(token, symbol)``, where ``token`` is a hash."""
+    """``table`` holds the hashes of the tokens, each with its symbol and its count."""
 
-    vocabulary: DataFrame
+    table: Table
 
     @classmethod
     def learn(cls, texts: DataFrame) -> Symbols:
         """Number every token that ``texts`` hold twice or more. Common ones get small numbers, which compress well."""
+        shards = tasks_for(texts, TEXT_BYTES_PER_SHARD)
 
         def tally(batches):
-            for chunk in text_chunks(batches):
+            for chunk in text_chunks(batches, CHUNK_BYTES):
                 tokens, _ = split_tokens(chunk["text"])
-                counts = np.bincount(tokens.indices.to_numpy())
-                yield pa.record_batch({"token": _hashes(tokens.dictionary), "n": counts})
+                distinct, counts = _hashes(tokens.dictionary), np.bincount(tokens.indices.to_numpy())
+                sorting = distinct.argsort()
+                yield from dealt(distinct[np.newaxis, sorting], [counts[sorting]], shards)
+
+        def number(shard, tokens, numbers):
+            # Tokens seen once stay out, so that the model also learns how often new ones turn up.
+            is_repeated = numbers[0] > 1
+            counts = numbers[0][is_repeated]
+            ranks = (-counts).argsort(kind="stable").argsort()
+            return block(shard, tokens[:, is_repeated], [RARE.stop + ranks * shards + shard, counts])
 
-        tallies = texts.select("text").mapInArrow(tally, "token long, n long")
-        # Tokens seen once stay out, so that the model also learns how often new ones turn up.
-        repeated = tallies.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
-        lane = F.pmod("token", F.lit(_LANES))
-        rank = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("n"), "token")).cast("long") - 1
-        return cls(materialise(repeated.select("token", (RARE.stop + rank * _LANES + lane).alias("symbol"))))
+        tallies = texts.select("text").mapInArrow(tally, COLUMNS)
+        blocks = materialise_only(texts.sparkSession, lambda: summed(tallies, shards, number))
+        return cls(Table(blocks, shards, blocks.agg(F.sum("size")).first()[0] or 0))
 
     @property
-    def predicted(self) -> DataFrame:
-        """Each ``symbol`` that can follow a context."""
-        special = self.vocabulary.sparkSession.range(END, RARE.stop, numPartitions=1)
-        return self.vocabulary.select("symbol").union(special)
+    def vocabulary(self) -> DataFrame:
+        """``(token, symbol, n)``, where ``token`` is a hash and ``n`` its count."""
 
-    def map_ngrams(self, texts: DataFrame, order: int, work: Callable[..., Iterable], columns: str) -> DataFrame:
-        """The batches that ``work(doc_ids, grams, bounds)`` makes of each chunk of ``(doc_id, text)``.
+        def as_rows(tokens, numbers):
+            yield pa.record_batch([*tokens, *numbers], names=["token", "symbol", "n"])
 
-        Per text, ``grams`` has a column for the n-gram that ends at ``START``, at each symbol and at ``END``. Its
-        first row holds the last symbols, and places before the text are filled with ``START``.
+        return map_blocks(self.table.blocks, as_rows, "token long, symbol long, n long")
+
+    @property
+    def predicted(self) -> int:
+        """How many symbols can follow a context."""
+        return self.table.size + RARE.stop - END
+
+    def encode(self, documents: DataFrame) -> DataFrame:
+        """A written table of chunks for ``(doc_id, texts, is_seen)``, each with its ``size`` in symbols.
+
+        Every text is framed by ``START`` and ``END``. Seen documents are among those that the vocabulary was
+        learned from. Their texts come last in a chunk, and twice: first with a class for each token that the
+        other documents hold less than twice, then as they were learned.
 
         A vocabulary within Spark's broadcast limit is sent to the texts. A larger one is joined with each chunk's
         distinct tokens, which gives the same symbols.
         """
+        spark, columns = documents.sparkSession, f"{_CHUNK_COLUMNS}, size long"
+        sizes = F.transform("texts", F.octet_length).alias("sizes")
+        joined = documents.select("doc_id", "is_seen", F.concat_ws("", "texts").alias("text"), sizes)
 
-        def apply(chunk: dict, known: np.ndarray, symbols: np.ndarray) -> Iterable:
-            return work(chunk["doc_ids"], *_ngrams(chunk, known, symbols, order))
-
-        if is_small(self.vocabulary):
+        def by_broadcast():
             table = self.vocabulary.toArrow().sort_by("token")
-            shipped = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+            shipped = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
 
-            def from_texts(batches):
-                for chunk in each_row(_encode(batches)):
-                    yield from apply(chunk, *shipped.value)
+            def numbers_of(tokens, _):
+                known, *numbers = shipped.value
+                return np.stack([values_at(known, each, tokens[0], 0) for each in numbers])
 
-            return texts.mapInArrow(from_texts, columns)
+            def apply(batches):
+                return (_as_symbols(chunk, numbers_of) for chunk in each_row(_as_tokens(batches)))
 
-        def from_joined(batches):
-            for chunk in each_row(batches):
-                yield from apply(chunk, chunk["known"].to_numpy(), chunk["symbols"].to_numpy())
+            return with_chunk_ids(joined.mapInArrow(apply, columns))
 
-        encoded = texts.mapInArrow(_encode, _CHUNK_COLUMNS)
-        chunks = materialise(encoded.withColumn("chunk", F.monotonically_increasing_id()))
-        tasks = tasks_for(chunks, ENCODED_BYTES_PER_TASK)
-        found = chunks.select("chunk", F.explode("tokens").alias("token")).join(self.vocabulary, "token")
-        entries = F.sort_array(F.collect_list(F.struct("token", "symbol"))).alias("entries")
-        gathered = found.repartition(tasks, "chunk").groupBy("chunk").agg(entries)
-        joined = chunks.repartition(tasks, "chunk").join(gathered.hint("merge"), "chunk", "left")
-        listed = {"known": F.coalesce("entries.token", F.array()), "symbols": F.coalesce("entries.symbol", F.array())}
-        return joined.withColumns(listed).drop("entries").mapInArrow(from_joined, columns)
+        def by_join():
+            chunks = materialise(with_chunk_ids(joined.mapInArrow(_as_tokens, _TOKENS_COLUMNS)))
+            return with_chunk_ids(self.table.look_up(chunks, _sorted_tokens, _as_symbols, columns))
+
+        return materialise_only(spark, by_broadcast if is_small(self.table.blocks) else by_join)
+
+
+def ngrams_of(chunk: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``, a chunk's sorted distinct n-grams, and which of them ends at each place.
+
+    Places before a text are filled with ``START``.
+    """
+    alphabet, starts = np.cumsum(unsqueezed(chunk["alphabet"])), unsqueezed(chunk["bounds"])[:-1]
+    grams = alphabet[np.newaxis]
+    which = earliest = unsqueezed(chunk["codes"])
+    yield grams, which
+    for _ in range(1, order):
+        earliest = np.roll(earliest, 1)
+        earliest[starts] = START
+        firsts, longer = numbered(which * len(alphabet) + earliest)
+        grams, which = np.vstack([grams.take(which[firsts], axis=1), alphabet[earliest[firsts]]]), longer
+        yield grams, which
 
 
 def _hashes(tokens: pa.Array) -> np.ndarray:
     spellings = tokens.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)) >> 1).view(np.int64)
 
 
-def _encode(batches: Iterable) -> Iterator[pa.RecordBatch]:
-    """Per chunk, its distinct tokens and their classes. A code is one of ``REPEATS``, or beyond them a token."""
+def _as_tokens(batches: Iterable) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, CHUNK_BYTES):
-        tokens, bounds = split_tokens(chunk["text"])
-        distinct, which = tokens.dictionary, tokens.indices.to_numpy()
+        chunk = chunk.sort_by("is_seen")
+        documents = pc.list_parent_indices(chunk["sizes"]).to_numpy()
+        texts = cut_strings(flat_bytes(chunk["text"])[0], bounds_of(chunk["sizes"].flatten().to_numpy()))
+        tokens, bounds = split_tokens(texts)
+        distinct = tokens.dictionary
         has_shape = [test(distinct).to_numpy(zero_copy_only=False) for test in _SHAPES]
         shape = np.select(has_shape, range(len(_SHAPES)), len(_SHAPES))
         classes = RARE.start + shape * _LENGTHS + np.minimum(pc.binary_length(distinct).to_numpy() // 3, _LENGTHS - 1)
-        repeats = _repeats_in_a_row(which, bounds)
-        codes = np.where(repeats > 1, np.minimum(REPEATS.start + repeats - 2, REPEATS[-1]), REPEATS.stop + which)
-        row = chunk["doc_id"].to_pylist(), _hashes(distinct), *map(squeezed, (classes, codes, bounds))
-        yield pa.record_batch([[value] for value in row], _CHUNK)
-
-
-def _ngrams(chunk: dict, known: np.ndarray, symbols: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    of_tokens = values_at(known, symbols, chunk["tokens"].to_numpy(), unsqueezed(chunk["classes"]))
-    running = np.concatenate([np.arange(REPEATS.stop), of_tokens])[unsqueezed(chunk["codes"])]
-    bounds = unsqueezed(chunk["bounds"])
-    rows = [np.insert(running, np.repeat(bounds, 2)[1:-1], np.tile([START, END], len(bounds) - 1))]
-    bounds = bounds + 2 * np.arange(len(bounds))
-    for _ in range(1, order):
-        rows.append(np.roll(rows[-1], 1))
-        rows[-1][bounds[:-1]] = START
-    return np.stack(rows), bounds
+        new_texts = documents.searchsorted(chunk["is_seen"].false_count)
+        packed = map(squeezed, (tokens.indices.to_numpy(), bounds, classes))
+        row = chunk["doc_id"].to_pylist(), squeezed(documents), new_texts, _hashes(distinct).tobytes(), *packed
+        yield pa.record_batch([[value] for value in row], _TOKENS)
+
+
+def _sorted_tokens(chunk: dict) -> list[np.ndarray]:
+    return [np.sort(np.frombuffer(chunk["alphabet"], np.int64))[np.newaxis]]
+
+
+def _as_symbols(chunk: dict, numbers_of: Callable[..., np.ndarray]) -> pa.RecordBatch:
+    tokens = np.frombuffer(chunk["alphabet"], np.int64)
+    sorting, (symbols, counts) = tokens.argsort(), np.empty((2, len(tokens)), np.int64)
+    symbols[sorting], counts[sorting] = numbers_of(tokens[np.newaxis, sorting], 2)
+    which, bounds, classes = (unsqueezed(chunk[name]) for name in ("codes", "bounds", "classes"))
+
+    # Every alphabet starts with all symbols that are no token, so that each is its own code.
+    symbols = np.concatenate([np.arange(RARE.stop), np.where(counts > 0, symbols, classes)])
+    firsts, places = numbered(symbols)
+    repeats = _repeats_in_a_row(which, bounds)
+    codes = np.where(repeats > 1, np.minimum(repeats + (REPEATS.start - 2), REPEATS[-1]), places[RARE.stop :][which])
+
+    lengths, new_texts = np.diff(bounds), chunk["new_texts"]
+    seen = slice(bounds[new_texts], None)
+    documents = np.repeat(unsqueezed(chunk["documents"])[new_texts:], lengths[new_texts:])
+    _, pairs = numbered(documents * len(tokens) + which[seen])
+    is_own = (counts[which[seen]] - np.bincount(pairs)[pairs] < 2) & (codes[seen] >= RARE.stop)
+    codes = np.concatenate([codes[: seen.start], np.where(is_own, classes[which[seen]], codes[seen]), codes[seen]])
+    lengths = np.concatenate([lengths, lengths[new_texts:]])
+
+    framed = np.insert(codes, np.repeat(bounds_of(lengths), 2)[1:-1], np.tile([START, END], len(lengths)))
+    packed = map(squeezed, (np.diff(symbols[firsts], prepend=0), framed, bounds_of(lengths + 2)))
+    row = chunk["doc_ids"].to_pylist(), chunk["documents"], new_texts, *packed
+    return pa.record_batch([[value] for value in row], _CHUNK).append_column("size", pa.array([len(framed)]))
 
 
 def _repeats_in_a_row(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:

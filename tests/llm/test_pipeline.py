@@ -68,6 +68,19 @@ def test_the_quality_stage_counts_every_trusted_document(spark, tmp_path, monkey
     assert sorted(counted) == [key for key, *_ in CLEAN]
 
 
+def test_the_quality_stage_judges_by_one_model_of_all_trusted_documents(spark, tmp_path, monkeypatch):
+    sizes, train = [], kneser_ney.train
+
+    def noting(texts, *options):
+        sizes.append(texts.count())
+        return train(texts, *options)
+
+    monkeypatch.setattr(kneser_ney, "train", noting)
+    folder = write_corpus(spark, tmp_path, CLEAN + ODD[:4])
+    corpus_pipeline.filter_quality(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sizes == [len(CLEAN)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert "batch_id" in packed.columns and rows(packed) == []
