@@ -37,6 +37,12 @@ def test_lookup_equals_a_join(spark, skewed, either_size, how):
     assert bag(lookup(skewed, table, "key", how)) == bag(skewed.join(table, "key", how))
 
 
+def test_count_unmatched_equals_an_anti_join(spark, skewed):
+    keys = spark.range(120).selectExpr("int(nullif(id % 60, 5)) AS key")
+    counted = spark.range(1).select(joins.count_unmatched(skewed, keys))
+    assert counted.first()[0] == skewed.join(keys, "key", "left_anti").count()
+
+
 def test_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     table = spark.range(101).select(F.col("id").alias("key"), F.lit("x").alias("found"))
     assert largest_task_share(skewed.join(table, "key", "left")) > 1 / 3
