@@ -38,7 +38,8 @@ WEIGHT_UNIT = 1e-6
 SYMBOLS_PER_SHARD = 1_500_000
 LEAST_SHARDS = 8
 # The n-grams of a text take several times its disk space, so a large corpus is scored in parts, one after another.
-MOST_PASSES = 5
+# Each part shuffles the model anew, so they are few.
+MOST_PASSES = 4
 LEAST_BYTES_PER_PASS = 64 << 20
 
 

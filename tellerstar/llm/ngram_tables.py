@@ -177,13 +177,23 @@ def merged(parts: list[tuple]) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _as_gaps(grams: np.ndarray) -> bytes:
-    """Sorted n-grams compressed, with each last symbol as its step from the one before."""
-    return squeezed(np.concatenate([np.diff(grams[0], prepend=0), *grams[1:]]))
+    """Sorted n-grams compressed. Up to the first symbol that differs from the n-gram before, each is a step from it."""
+    gaps, is_same = grams.copy(), True
+    for steps, symbols in zip(gaps[:, 1:], grams):
+        steps -= symbols[:-1] * is_same
+        is_same = is_same & (steps == 0)
+    return squeezed(gaps.ravel())
 
 
 def _from_gaps(gaps: bytes, length: int) -> np.ndarray:
     grams = unsqueezed(gaps).reshape(length, -1)
+    is_new = grams[0] != 0
     np.cumsum(grams[0], out=grams[0])
+    for steps in grams[1:]:
+        sums = np.cumsum(steps)
+        sums -= np.maximum.accumulate((sums - steps) * is_new)
+        is_new |= steps != 0
+        steps[:] = sums
     return grams
 
 
