client_running_totals: search for a chunk only in groups that are cut

Symptom: Statements cost far more CPU than a window needs, and more per row with more partitions; with 211 the run was stopped at 3,000 MB on an executor.
Evidence: On 1.8 million facts the stage before the shuffle took 13 of 23 JVM CPU seconds. In it, over_groups made every row bisect all cuts in a fold that Spark interprets, though few groups hold a cut.
Fix: Rows look up their group in the small table of cut groups. Only those found bisect, only over their own group's cuts, and only they have a chunk number to fetch carried totals by. Results are unchanged for every user of over_groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1764 -> 302 s, shuffle 0.34 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 127 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 9258 -> 802 s, shuffle 2.00 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 365 -> 17 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 2006 -> 348 s, shuffle 0.33 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 138 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -109,17 +109,14 @@ def over_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], **measur
     key = F.struct(*by, *order)
     chunks = CHUNKS_PER_TASK * shuffle_partitions(df.sparkSession)
     cuts = _cut_points(df, key, chunks)
-    own = _within(_with_chunk(df, key, cuts, chunks), [*by, "_chunk"], order, measures)
-
-    # Both broadcasts are bounded by the number of chunks, whatever the size of the data.
-    cut_groups = F.broadcast(cuts.select(F.inline("cuts")).select(*by))
-    straddling = join_nulls_equal(df, cut_groups, by, "left_semi") if by else df
-    carried = _carried(_with_chunk(straddling, key, cuts, chunks), by, order, measures)
+    own = _within(_with_chunk(df, by, key, cuts, chunks, "left"), [*by, "_chunk"], order, measures)
+    carried = _carried(_with_chunk(df, by, key, cuts, chunks, "inner"), by, order, measures)
     merged = [
         measure.merge(F.col(name), F.col(f"_carried_{name}")).cast(own.schema[name].dataType).alias(name)
         for name, measure in measures.items()
     ]
-    return join_nulls_equal(own, F.broadcast(carried), [*by, "_chunk"], "left").select(*df.columns, *merged)
+    # This broadcast, like that of the cut groups, is bounded by the number of chunks, whatever the size of the data.
+    return own.join(F.broadcast(carried), "_chunk", "left").select(*df.columns, *merged)
 
 
 def _within(df: DataFrame, by: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
@@ -127,14 +124,14 @@ def _within(df: DataFrame, by: Sequence[str], order: Sequence[str], measures: di
 
 
 def _carried(chunked: DataFrame, by: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """Per group and chunk, what the group's other chunks contribute to each measure."""
+    """Per chunk, what the other chunks of its group contribute to each measure."""
     summaries = chunked.groupBy(*by, "_chunk").agg(
         *(m.summary(F.struct(*order)).alias(name) for name, m in measures.items())
     )
     carried = [
         m.over(F.col(name), by, ["_chunk"], m.last_chunk).alias(f"_carried_{name}") for name, m in measures.items()
     ]
-    return summaries.select(*by, "_chunk", *carried)
+    return summaries.select("_chunk", *carried)
 
 
 def _cut_points(df: DataFrame, key: Column, chunks: int) -> DataFrame:
@@ -145,20 +142,34 @@ def _cut_points(df: DataFrame, key: Column, chunks: int) -> DataFrame:
     return materialise(ends.agg(F.sort_array(F.collect_list("key")).alias("cuts")))
 
 
-def _with_chunk(df: DataFrame, key: Column, cuts: DataFrame, chunks: int) -> DataFrame:
-    """Add ``_chunk``, the number of cuts below the row's key, found by bisection from its highest bit down.
+def _with_chunk(df: DataFrame, by: Sequence[str], key: Column, cuts: DataFrame, chunks: int, how: str) -> DataFrame:
+    """Add ``_chunk``, which rises at each cut within a group. No two groups share a number.
 
-    It is one fold. As a chain of columns, Spark's optimiser would expand it to a size exponential in the bits.
+    The rows of a group without a cut get null if ``how`` is "left", and are left out if it is "inner". The others
+    bisect their group's cuts in one fold. Spark interprets a fold, so each step is costly, but its optimiser would
+    expand a chain of columns to a size exponential in the steps.
     """
 
-    def halve(search: Column, bit: Column) -> Column:
-        is_past = F.get(search["cuts"], search["chunk"] + bit - 1) < search["key"]
-        return F.struct(search["cuts"], search["key"], search["chunk"] + F.when(is_past, bit).otherwise(0))
-
-    bits = F.lit([2**power for power in reversed(range(chunks.bit_length()))])
-    start = F.struct(cuts.scalar().alias("cuts"), key.alias("key"), F.lit(0).alias("chunk"))
-    chunk = F.aggregate(bits, "_start", halve, lambda search: search["chunk"])
-    return df.withColumn("_start", start).withColumn("_chunk", chunk).drop("_start")
+    def halve(cuts_passed: Column, step: Column) -> Column:
+        further = cuts_passed + step
+        return F.when(F.get("_cuts", further - 1) < F.col("_key"), further).otherwise(cuts_passed)
+
+    steps = F.lit([2**power for power in reversed(range(chunks.bit_length()))])
+    keyed = df.withColumn("_key", key)
+    if by:
+        rows = join_nulls_equal(keyed, F.broadcast(_cut_groups(cuts, by, steps)), by, how)
+    else:
+        rows = keyed.withColumns({"_first_cut": F.lit(0), "_steps": steps})
+    # A group's last chunk has passed as many cuts as the next group's first. Adding the start tells them apart.
+    chunk = F.aggregate("_steps", "_first_cut", halve) + F.col("_first_cut")
+    return rows.withColumn("_cuts", cuts.scalar()).select(*df.columns, chunk.alias("_chunk"))
+
+
+def _cut_groups(cuts: DataFrame, by: Sequence[str], steps: Column) -> DataFrame:
+    """Each group that holds cuts, with the index of the first and those of ``steps`` needed to bisect them."""
+    listed = cuts.select(F.posexplode("cuts").alias("_index", "_cut")).select("_index", "_cut.*")
+    groups = listed.groupBy(*by).agg(F.min("_index").alias("_first_cut"), F.count("*").alias("_held"))
+    return groups.select(*by, "_first_cut", F.filter(steps, lambda step: step <= F.col("_held")).alias("_steps"))
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

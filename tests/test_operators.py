@@ -110,7 +110,45 @@ def test_the_plan_of_over_groups_does_not_grow_with_the_cluster(spark, skewed, a
     with setting(spark, "spark.sql.shuffle.partitions", "20000"):
         plan = physical_plan(ordered.over_groups(skewed, ["key"], ["id"], place=ordered.position()))
     # As a column of their own, the cuts would be copied into every row.
-    assert len(plan) < 20_000 and "_start" not in plan
+    assert len(plan) < 20_000 and "_start" not in plan and "_cuts" not in plan
+
+
+@pytest.mark.parametrize("by", [["key"], []])
+def test_the_cuts_are_not_copied_into_rows_with_a_computed_order(skewed, as_if_large, by):
+    drawn = skewed.withColumn("draw", F.xxhash64("id"))
+    assert "_cuts" not in physical_plan(ordered.over_groups(drawn, by, ["draw", "id"], place=ordered.position()))
+
+
+def test_only_rows_of_a_cut_group_search_for_their_chunk(spark, skewed, as_if_large, monkeypatch):
+    cut_keys = spark.sql("VALUES (NULL, 700L), (0L, 300L), (0L, 900L), (0L, 2100L), (5L, 1000L)").toDF("key", "id")
+    cuts = materialise(cut_keys.agg(F.sort_array(F.collect_list(F.struct("key", "id"))).alias("cuts")))
+    windowed, within = [], ordered._within
+    monkeypatch.setattr(ordered, "_cut_points", lambda *_: cuts)
+    monkeypatch.setattr(ordered, "_within", lambda df, *rest: windowed.append(df) or within(df, *rest))
+    found = ordered.over_groups(skewed, ["key"], ["id"], place=ordered.position())
+    assert bag(found) == bag(skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id"))))
+
+    chunks = rows(windowed[0].where(F.isnotnull("_chunk")).select("key", "_chunk").distinct())
+    assert Counter(key for key, _ in chunks) == {None: 2, 0: 4, 5: 2}
+    assert len({chunk for _, chunk in chunks}) == len(chunks)
+
+
+@pytest.mark.parametrize("tasks", ["1", "3", "40"])
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_over_groups_with_null_keys_and_repeated_rows(spark, skewed, as_if_large, tasks, count):
+    some = skewed.where(F.col("id") < count).withColumn("label", F.expr("elt(int(id % 4) + 1, NULL, '', 'a', 'a')"))
+    twice = some.unionAll(some)
+    by, order, value = ["key", "label"], ["value", "id"], F.col("value")
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    expected = twice.select(
+        "*",
+        F.row_number().over(in_order),
+        F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        F.last(value, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    measures = {"place": ordered.position(), "so_far": ordered.running_sum(value), "before": ordered.previous(value)}
+    with setting(spark, "spark.sql.shuffle.partitions", tasks):
+        assert bag(ordered.over_groups(twice, by, order, **measures)) == bag(expected)
 
 
 def test_first_per_key_keeps_whole_rows_and_groups_nulls(skewed):
