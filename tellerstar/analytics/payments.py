@@ -9,9 +9,9 @@ from tellerstar.analytics.reports import failure_counts
 from tellerstar.functions.draws import DEFAULT_SEED
 from tellerstar.functions.measures import has_failed, or_zero, quotient
 from tellerstar.operators.joins import lookup
-from tellerstar.operators.ordered import following, group_sum, over_groups, position
+from tellerstar.operators.ordered import following, group_sum, over_groups, position, running_min
 from tellerstar.operators.sampling import exact_sample
-from tellerstar.operators.sizing import reusable
+from tellerstar.operators.sizing import is_small, reusable
 from tellerstar.schema import AMOUNT_TOTAL, DONE, FAILED
 from tellerstar.star import Star
 
@@ -58,20 +58,33 @@ def failed_payment_retries(star: Star, within_days: int = 7) -> DataFrame:
 
 
 def amount_outliers(star: Star, factor: int = 10, min_history: int = 10) -> DataFrame:
-    """Facts above ``factor`` times the exact lower median of their client and type, given enough history."""
+    """Facts above ``factor`` times the exact lower median of their client and type, given enough history.
+
+    The ranking that finds the medians also rules out most facts, so only the rest are joined to their median.
+    """
     group = ["client_id", "type_transaction"]
     facts = star.facts.select("transaction_id", *group, "montant")
+    amount, place, count = F.col("montant"), F.col("place"), F.col("nb_transactions")
     ranked = over_groups(
-        facts, by=group, order=["montant", "transaction_id"], place=position(), nb_transactions=group_sum(F.lit(1))
-    )
-    count = F.col("nb_transactions")
-    is_median = F.col("place") == quotient(count + 1, 2)
-    medians = ranked.where(is_median & (count >= min_history) & (F.col("montant") > 0)).select(
-        *group, F.col("montant").alias("montant_median"), count
+        facts,
+        by=group,
+        order=["montant", "transaction_id"],
+        place=position(),
+        lowest=running_min(amount),
+        nb_transactions=group_sum(F.lit(1)),
     )
+    middle = quotient(count + 1, 2)
+    is_median = (place == middle) & (amount > 0)
+    # What exceeds a multiple of the median lies past the middle, and exceeds that multiple of the lowest amount too.
+    is_suspect = (place > middle) & (amount > factor * F.col("lowest")) if factor >= 1 else F.lit(True)
+    judged = ranked.where((count >= min_history) & (is_median | is_suspect))
+    shortlist = reusable(judged.select(*facts.columns, count, is_median.alias("is_median")))
+    medians = shortlist.where("is_median").select(*group, amount.alias("montant_median"), count)
+    # A small table's shortlist is not written, and reading the facts again costs less than ranking them again.
+    suspects = facts if is_small(facts) else shortlist.select(facts.columns)
     return (
-        lookup(facts, reusable(medians), group)
-        .where(F.col("montant") > factor * F.col("montant_median"))
+        lookup(suspects, reusable(medians), group)
+        .where(amount > factor * F.col("montant_median"))
         .select(*facts.columns, "montant_median", count)
     )
 

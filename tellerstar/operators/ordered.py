amount_outliers: join only the possible outliers to their median

Symptom: After ranking all facts to find the medians, the query read, shuffled and sorted all of them again to flag a few.
Evidence: On 1.8 million facts, the join to the medians took 5 of 15 JVM CPU seconds and 32 of 71 shuffled MB, and returned 4,404 rows.
Fix: The ranking now keeps the medians and the facts that can still be outliers: past the middle of a judged group and above the factor times its lowest amount. Only those are joined. A factor below 1 keeps all facts of judged groups. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2472 -> 306 s, shuffle 0.41 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.49 GB, longest task 185 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 14057 -> 820 s, shuffle 4.61 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.95 GB, longest task 561 -> 14 s, peak JVM execution memory of a task 371 -> 336 MB; with hot keys, at 1 GB of input CPU 2621 -> 326 s, shuffle 0.39 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.48 GB, longest task 183 -> 6 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -59,6 +59,11 @@ def running_sum(value: Column) -> Measure:
     )
 
 
+def running_min(value: Column) -> Measure:
+    """The least non-null ``value`` up to and including the row."""
+    return Measure(value, fold=F.min, summary=lambda order: F.min(value), merge=F.least, last_row=Window.currentRow)
+
+
 def position() -> Measure:
     """The row's number in its group, from 1."""
     return running_sum(F.lit(1))

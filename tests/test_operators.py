@@ -82,6 +82,8 @@ def test_over_groups_equals_window_functions(skewed, either_size, by):
         "*",
         F.row_number().over(in_order),
         F.sum(value).over(in_order),
+        F.min(value - F.col("id")).over(in_order),
+        F.min(value).over(in_order),
         F.sum(value).over(Window.partitionBy(*by)),
         F.last(value, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         F.first(value, True).over(in_order.rowsBetween(1, Window.unboundedFollowing)),
@@ -92,6 +94,8 @@ def test_over_groups_equals_window_functions(skewed, either_size, by):
         ["id"],
         place=ordered.position(),
         so_far=ordered.running_sum(value),
+        falling=ordered.running_min(value - F.col("id")),
+        lowest=ordered.running_min(value),
         total=ordered.group_sum(value),
         before=ordered.previous(value),
         after=ordered.following(value),
