failed_payment_retries: sort only the payments that have a failure

Symptom: Every completed payment was sorted and passed through a window, although only those sharing client, type and amount with a failure can be a retry.
Evidence: On 1.8 million facts, shuffling and ordering 1,709,541 attempts took 8 of 13 JVM CPU seconds; only 134,804 of them belong to a payment with a failure.
Fix: Attempts are matched against hashes of the failed payments first, and only the matches are ordered. If one payment dominates the facts, this step is skipped so that it is still cut into chunks. Results are unchanged, also for null keys. The notes record the figures.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2388 -> 235 s, shuffle 0.72 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.47 GB, longest task 193 -> 3 s, peak JVM execution memory of a task 268 -> 68 MB; at 6 GB of input CPU 12882 -> 595 s, shuffle 4.23 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.93 GB, longest task 573 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 2352 -> 281 s, shuffle 0.72 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.50 GB, longest task 187 -> 4 s, peak JVM execution memory of a task 302 -> 69 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerstar.analytics.reports import failure_counts
 from tellerstar.functions.draws import DEFAULT_SEED
 from tellerstar.functions.measures import has_failed, or_zero, quotient
-from tellerstar.operators.joins import lookup
+from tellerstar.operators.joins import has_hot_key, keep_known, lookup
 from tellerstar.operators.ordered import following, group_sum, over_groups, position, running_min
 from tellerstar.operators.sampling import exact_sample
 from tellerstar.operators.sizing import is_small, reusable
@@ -37,17 +37,17 @@ def failed_payment_retries(star: Star, within_days: int = 7) -> DataFrame:
     """Each failed payment, with the client's next completed one of that type and amount if it came in time.
 
     Attempts are put in order and each failure looks ahead, so failures are never joined to all successes.
+    Payments that never failed are dropped before that sort, unless a single payment dominates the facts.
     """
+    payment, order = ["client_id", "montant", "type_transaction"], ["date_complete", "transaction_id"]
     attempts = star.dated_facts.where(F.col("statut").isin(FAILED, DONE))
-    completion = F.when(~has_failed(), F.struct("transaction_id", "date_complete"))
-    ordered = over_groups(
-        attempts,
-        by=["client_id", "montant", "type_transaction"],
-        order=["date_complete", "transaction_id"],
-        retry=following(completion),
+    outcomes = attempts.select(
+        *payment, *order, has_failed().alias("failed"), F.when(has_failed(), F.col("canal")).alias("canal")
     )
+    completion = F.when(~F.col("failed"), F.struct("transaction_id", "date_complete"))
+    ordered = over_groups(_worth_sorting(outcomes, payment), by=payment, order=order, retry=following(completion))
     delay = F.datediff("retry.date_complete", "date_complete")
-    return ordered.where(has_failed()).select(
+    return ordered.where("failed").select(
         "transaction_id",
         "client_id",
         "canal",
@@ -57,6 +57,20 @@ def failed_payment_retries(star: Star, within_days: int = 7) -> DataFrame:
     )
 
 
+def _worth_sorting(outcomes: DataFrame, payment: list[str]) -> DataFrame:
+    """At least all outcomes of each payment that has a failed one, in a form that is cheap to read several times.
+
+    Payments are matched by a hash, which is small to hold and lets null match null. A collision loses nothing:
+    it only keeps a payment without failures too.
+    """
+    payment_hash = F.xxhash64(*payment)
+    # The join would gather a hot payment in one task and one file, whereas ``over_groups`` cuts it up.
+    if has_hot_key(outcomes, payment_hash):
+        return outcomes
+    failures = reusable(outcomes.where("failed").select(payment_hash.alias("failed_hash")).distinct())
+    return reusable(keep_known(outcomes, payment_hash, failures))
+
+
 def amount_outliers(star: Star, factor: int = 10, min_history: int = 10) -> DataFrame:
     """Facts above ``factor`` times the exact lower median of their client and type, given enough history.
 

@@ -68,6 +68,11 @@ def _hot_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
     return [value for value, count in commonest.items() if count >= min_share * sample_size]
 
 
+def has_hot_key(rows: DataFrame, key: Column) -> bool:
+    """Whether some value of the non-null ``key`` is so common that :func:`lookup` would salt it."""
+    return not is_small(rows) and bool(_hot_values(rows, key, min_share=0.5 / shuffle_partitions(rows.sparkSession)))
+
+
 def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column telling whether a row has a match in ``keys``, whose rows must be distinct.
 
@@ -80,6 +85,20 @@ def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return found.withColumn(flag, F.isnotnull(flag))
 
 
+def keep_known(rows: DataFrame, key: Column, known: DataFrame) -> DataFrame:
+    """The rows whose computed ``key`` is in ``known``, a single column of distinct values with a name of its own.
+
+    As in :func:`flag_known`, rows are sorted only if the keys do not fit the tasks. The key is not shuffled with
+    them, and is not salted: see :func:`has_hot_key`.
+    """
+    if fits_broadcast(known):
+        known = F.broadcast(known)
+    elif input_bytes(known) <= HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession):
+        known = known.hint("shuffle_hash")
+    (name,) = known.columns
+    return rows.join(known, key == F.col(name)).drop(name)
+
+
 def count_unmatched(rows: DataFrame, keys: DataFrame) -> Column:
     """How many rows have no match in ``keys``, as a value for another query. Null matches nothing.
 

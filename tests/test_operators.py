@@ -62,6 +62,14 @@ def test_flag_known_hashes_only_keys_that_fit_the_tasks(spark, skewed, as_if_lar
     assert bag(flagged) == bag(skewed.selectExpr("id", "coalesce(key < 50, false)"))
 
 
+@pytest.mark.parametrize(("room", "join"), [(joins.HASHED_BYTES_PER_TASK, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_keep_known_hashes_only_keys_that_fit_the_tasks(spark, skewed, as_if_large, monkeypatch, room, join):
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", room)
+    kept = joins.keep_known(skewed, F.col("key") + 1, spark.range(50).toDF("known"))
+    assert join in physical_plan(kept)
+    assert bag(kept) == bag(skewed.where("key < 49"))
+
+
 def test_member_pairs_lists_each_pair_once_across_blocks(spark, either_size, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 4)
     members = materialise(spark.range(60).select((F.col("id") % 3).alias("group"), F.col("id").alias("member")))
